@@ -33,8 +33,8 @@ def decode_and_strip(raw_line: str) -> str:
 
 def line_date(raw_line: str) -> str:
     """The date of an unstripped line; null unless a valid time precedes its first `;`."""
-    lead = f"substring_index(cast({raw_line} AS string), ';', 1)"
-    return f"date({parse_bar_time(lead)})"
+    time = parse_bar_time(f"cast({raw_line} AS string)", followed_by=r"(?:;|\z)")
+    return f"date({time})"
 
 
 def split_fields(line: str, count: int) -> str:

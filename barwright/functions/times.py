@@ -5,16 +5,20 @@ SECONDS_PER_DAY = 86_400
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 # `yyyyMMdd HHmmss` in ASCII digits, from year 1 on.
-_BAR_TIME_SHAPE = r"\A(?!0000)[0-9]{8} [0-9]{6}\z"
+_BAR_TIME_SHAPE = r"\A(?!0000)[0-9]{8} [0-9]{6}"
 
 
-def parse_bar_time(text: str) -> str:
-    """The time written as exactly `yyyyMMdd HHmmss`; null for any other text or unreal time."""
+def parse_bar_time(text: str, followed_by: str = r"\z") -> str:
+    """The time written as exactly `yyyyMMdd HHmmss`; null for any other text or unreal time.
+
+    `followed_by` is a pattern for what must come after the time: by default, nothing.
+    """
     iso = (
         f"concat(substr({text}, 1, 4), '-', substr({text}, 5, 2), '-', substr({text}, 7, 5),"
         f" ':', substr({text}, 12, 2), ':', substr({text}, 14, 2))"
     )
-    return f"if({text} RLIKE r'{_BAR_TIME_SHAPE}', try_cast({iso} AS timestamp_ntz), NULL)"
+    has_shape = f"{text} RLIKE r'{_BAR_TIME_SHAPE}{followed_by}'"
+    return f"if({has_shape}, try_cast({iso} AS timestamp_ntz), NULL)"
 
 
 def format_bar_time(time: str) -> str:

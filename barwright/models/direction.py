@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.expressions import named
 from barwright.operators.activity import with_bar_return
-from barwright.operators.indicators import IN_DAY
+from barwright.operators.chunked import IN_DAY
 from barwright.sources.scratch import materialize
 
 _LAGS = range(3)

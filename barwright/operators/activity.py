@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.expressions import named
 from barwright.functions.prices import as_total, log_ratio
-from barwright.operators.chunked import RUNNING, WHOLE
-from barwright.operators.indicators import IN_DAY
+from barwright.operators.chunked import IN_DAY, RUNNING, WHOLE, by_day
 from barwright.schemas import NUMBER_TYPE
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -41,7 +40,7 @@ def volume_profile(bars: DataFrame, tail_percent: int = 15) -> DataFrame:
         return f"min(close_price) FILTER (WHERE below * 100 >= total * {percent})"
 
     return (
-        bars.repartition("contract", "trade_date")
+        by_day(bars)
         .groupBy("contract", "trade_date", "close_price")
         .agg(*named(volume="sum(volume)"))
         .select(

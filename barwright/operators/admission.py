@@ -13,11 +13,12 @@ IS_LOADED = f"status = '{LOADED}'"
 # Work on a file is keyed by blocks of this many lines, so no file becomes a hot key.
 BLOCK_LINES = 65_536
 
-# The dates of the first and last physical lines, which need not be the extremes.
-_DATE_SPAN = {
-    "n_lines": "count(*)",
-    "first_date": "if(count(*) > 1, min_by(line_date, line_no), NULL)",
-    "last_date": "if(count(*) > 1, max_by(line_date, line_no), NULL)",
+# A line's date depends only on this many of its bytes: a time and the separator after it.
+_DATED_BYTES = len("yyyyMMdd HHmmss;")
+
+_ENDS = {
+    "first_line": f"min_by(substr(raw_line, 1, {_DATED_BYTES}), line_no)",
+    "last_line": f"max_by(substr(raw_line, 1, {_DATED_BYTES}), line_no)",
 }
 
 _FAULTS = {
@@ -35,11 +36,18 @@ def with_line_date(lines: DataFrame) -> DataFrame:
 def summarize_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Add each file's line count, the dates of its two ends, and where its faults begin.
 
-    One pass that aggregates before the shuffle. Both dates are null for a file with fewer than
-    two lines.
+    One pass that aggregates before the shuffle. The dates are those of the first and last
+    physical lines, not the extremes, and are null for a file with fewer than two lines.
     """
+    dates = {
+        "first_date": f"if(n_lines > 1, {line_date('first_line')}, NULL)",
+        "last_date": f"if(n_lines > 1, {line_date('last_line')}, NULL)",
+    }
     summaries = (
-        with_line_date(parse_lines(lines)).groupBy("file_id").agg(*named(**_DATE_SPAN, **_FAULTS))
+        parse_lines(lines)
+        .groupBy("file_id")
+        .agg(*named(n_lines="count(*)", **_ENDS, **_FAULTS))
+        .select("file_id", "n_lines", *named(**dates), *_FAULTS)
     )
     return files.join(summaries, "file_id", "left").fillna(0, ["n_lines", "n_faulty"])
 

@@ -14,6 +14,10 @@ RUNNING = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
+# The chunk of a contract's bars, and the window over it.
+DAY = ["contract", "trade_date"]
+IN_DAY = "PARTITION BY contract, trade_date ORDER BY bar_time"
+
 
 def first_per(frame: DataFrame, keys: str, order: str) -> DataFrame:
     """The first row of each group.
@@ -86,7 +90,15 @@ def carry_forward(
     )
 
 
+def by_day(bars: DataFrame) -> DataFrame:
+    """The bars shuffled by contract and trading day, once for all branches of a plan.
+
+    A join would infer the filter on only one of its sides, and the two could not share.
+    """
+    return bars.where("contract IS NOT NULL AND trade_date IS NOT NULL").repartition(*DAY)
+
+
 def pack_days(bars: DataFrame, *fields: str) -> DataFrame:
     """One row per contract and trading day, with `bars`: its times and `fields` in time order."""
-    days = bars.repartition("contract", "trade_date").groupBy("contract", "trade_date")
-    return days.agg(*named(bars=f"sort_array(collect_list(struct(bar_time, {', '.join(fields)})))"))
+    in_order = f"sort_array(collect_list(struct(bar_time, {', '.join(fields)})))"
+    return by_day(bars).groupBy(*DAY).agg(*named(bars=in_order))

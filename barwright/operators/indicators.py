@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 
 from barwright.functions.expressions import named
 from barwright.functions.prices import as_total
-from barwright.operators.chunked import RUNNING, carry_forward, over_series
+from barwright.operators.chunked import DAY, IN_DAY, RUNNING, by_day, carry_forward, over_series
 
-IN_DAY = "PARTITION BY contract, trade_date ORDER BY bar_time"
-
-_PLACE = ("contract", "trade_date", "bar_time")
+_PLACE = (*DAY, "bar_time")
 _CONTRACT_SERIES = {"series": "contract", "chunk": "trade_date", "order": "bar_time"}
 
 # Within a block, the weights of an exponential average grow to at most e to this power.
@@ -81,25 +79,26 @@ def with_exponential_averages(bars: DataFrame, **averages: tuple[str, float]) ->
         ends[f"{name}_sum"] = f"max_by({name}_sum, row_no)"
 
     rows = (
-        bars.select("*", *named(row_no=f"row_number() OVER ({IN_DAY}) - 1"))
+        by_day(bars)
+        .select("*", *named(row_no=f"row_number() OVER ({IN_DAY}) - 1"))
         .select("*", *named(block=f"row_no div {block_rows}", **scales))
         .select("*", *named(**sums))
     )
     first = ", ".join(f"chunks[0].{name}_first AS {name}" for name in averages)
     after = ", ".join(f"(state.{n} + chunk.{n}_sum) / chunk.{n}_scale AS {n}" for n in averages)
     starts = carry_forward(
-        rows.groupBy("contract", "trade_date", "block").agg(*named(**ends)),
+        rows.groupBy(*DAY, "block").agg(*named(**ends)),
         series="contract",
         chunk=["trade_date", "block"],
         initial=f"struct({first})",
         step=f"struct({after})",
     )
     # Joining by day, not by block, leaves the rows where they are.
-    days = starts.groupBy("contract", "trade_date").agg(
+    days = starts.groupBy(*DAY).agg(
         *named(starts="sort_array(collect_list(struct(block, state))).state")
     )
     values = {name: f"(starts[block].{name} + {name}_sum) / {name}_scale" for name in averages}
-    return rows.join(days, ["contract", "trade_date"]).select(*bars.columns, *named(**values))
+    return rows.join(days, DAY).select(*bars.columns, *named(**values))
 
 
 def ema_macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:

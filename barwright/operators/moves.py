@@ -12,12 +12,9 @@ from barwright.functions import contracts
 from barwright.functions.expressions import named
 from barwright.functions.prices import in_millionths
 from barwright.functions.times import epoch_seconds
-from barwright.operators.chunked import EARLIER, RUNNING, first_per, pack_days
-from barwright.operators.indicators import IN_DAY
+from barwright.operators.chunked import DAY, EARLIER, IN_DAY, RUNNING, by_day, first_per, pack_days
 from barwright.schemas import NUMBER_TYPE
 
-_DAY = ["contract", "trade_date"]
-
 
 def max_drawdown(bars: DataFrame) -> DataFrame:
     """Each contract's deepest fall from an earlier high close, and when the price got back.
@@ -25,7 +22,7 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
     A day's deepest fall either starts at a peak of the same day, or runs from the peak of the
     days before to the day's lowest close. So days are summed up alone and then compared.
     """
-    closes = bars.select(*_DAY, "bar_time", "close_price")
+    closes = by_day(bars.select(*DAY, "bar_time", "close_price"))
     # Structs compare field by field: the least `peak` is the earliest highest close, and the
     # least `fall` is the deepest one with the earliest trough and then the earliest peak.
     peak = "struct(-close_price AS negated, bar_time)"
@@ -38,23 +35,23 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
 
     days = (
         closes.select(
-            *_DAY,
+            *DAY,
             *named(
                 peak=f"min({peak}) OVER ({IN_DAY} {RUNNING})", bar="struct(close_price, bar_time)"
             ),
         )
-        .groupBy(*_DAY)
+        .groupBy(*DAY)
         .agg(*named(peak="min(peak)", low="min(bar)", fall=f"min({fall('peak', 'bar')})"))
         .select(
             "*", *named(old=f"min(peak) OVER (PARTITION BY contract ORDER BY trade_date {EARLIER})")
         )
         .select("*", *named(deepest=f"least(fall, nvl2(old, {fall('old', 'low')}, NULL))"))
-        .select(*_DAY, "peak", *named(worst="min(deepest) OVER (PARTITION BY contract)"))
+        .select(*DAY, "peak", *named(worst="min(deepest) OVER (PARTITION BY contract)"))
     )
-    days_at_peak = days.where("-peak.negated >= worst.peak_close").select(*_DAY, "worst.*")
+    days_at_peak = days.where("-peak.negated >= worst.peak_close").select(*DAY, "worst.*")
     recovered = "bar_time > trough_time AND close_price >= peak_close"
     return (
-        closes.join(days_at_peak, _DAY)
+        closes.join(days_at_peak, DAY)
         .groupBy(
             "contract",
             *named(drawdown=f"cast(-depth AS {NUMBER_TYPE})"),
@@ -74,7 +71,7 @@ def trailing_swings(bars: DataFrame, seconds: int) -> DataFrame:
     """
     second = epoch_seconds("bar_time")
     cells = bars.select(
-        *_DAY,
+        *DAY,
         "bar_time",
         "high_price",
         "low_price",
@@ -93,7 +90,7 @@ def trailing_swings(bars: DataFrame, seconds: int) -> DataFrame:
         f" min(if(is_own, NULL, low_price)) {falling})"
     )
     swings = cells.select("*", *named(swing=f"cast({high} - {low} AS {NUMBER_TYPE})"))
-    return swings.where("is_own").select(*_DAY, "bar_time", "swing")
+    return swings.where("is_own").select(*DAY, "bar_time", "swing")
 
 
 def largest_moves(bars: DataFrame, top: int = 10, seconds: int = 1_800) -> DataFrame:

@@ -6,9 +6,9 @@ from barwright.functions import fields
 from barwright.functions.expressions import first_that_applies, named
 from barwright.schemas import BAR_FIELDS, NUMBER_TYPE, NUMBERS
 
-# A time and five short or empty numbers, without quotes or padding. Nearly every line is like
+# A time and five short, unsigned numbers, without quotes or padding. Nearly every line is like
 # this, cannot have a fault, and needs only a split.
-_PLAIN_LINE = r"\A[0-9]{8} [0-9]{6}(?:;(?:-?+[0-9]{1,12}+(?:\.[0-9]{1,6}+)?+)?+){5}+\z"
+_PLAIN_LINE = r"\A\d{8} \d{6}" + r";\d{1,6}+\.?+\d{0,6}+" * len(NUMBERS) + r"\z"
 
 
 def strip_lines(lines: DataFrame) -> DataFrame:
@@ -31,24 +31,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         {
             "ENCODING": "_text IS NULL",
             "FIELDS": "_fields IS NULL",
-            "NO_TIMESTAMP": "_bar_timestamp IS NULL",
-            "NUMBER": " OR ".join(f"_{n} IS NOT NULL AND _{n}_value IS NULL" for n in NUMBERS),
+            "NO_TIMESTAMP": "_fields[0] IS NULL",
+            "NUMBER": "exists(_numbers, number -> number.is_bad)",
         }
     )
-    plain = {
-        "bar_timestamp": "_parts[0]",
-        **{
-            name: f"try_cast(nullif(_parts[{place}], '') AS {NUMBER_TYPE})"
-            for place, name in enumerate(NUMBERS, start=1)
-        },
-    }
-    unusual = {"bar_timestamp": "_bar_timestamp", **{name: f"_{name}_value" for name in NUMBERS}}
+    numbers = f"""transform(
+        transform(slice(_fields, 2, {len(NUMBERS)}),
+            text -> struct(text, {fields.parse_number("text")} AS value)),
+        number -> struct(number.value, number.text IS NOT NULL AND number.value IS NULL AS is_bad)
+    )"""
+    cut = fields.split_fields("_text", len(BAR_FIELDS))
     steps = [
         {"_plain": f"cast(raw_line AS string) RLIKE r'{_PLAIN_LINE}'"},
         {"_text": f"if(_plain, NULL, {fields.decode_and_strip('raw_line')})"},
-        {"_fields": fields.split_fields("_text", len(BAR_FIELDS))},
-        {f"_{name}": fields.unquote(f"_fields[{place}]") for place, name in enumerate(BAR_FIELDS)},
-        {f"_{name}_value": fields.parse_number(f"_{name}") for name in NUMBERS},
+        {"_fields": f"transform({cut}, field -> {fields.unquote('field')})"},
+        {"_numbers": numbers},
         {
             "fault": f"if(_plain, NULL, {fault})",
             "_parts": "if(_plain, split(cast(raw_line AS string), ';'), NULL)",
@@ -57,8 +54,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     parsed = lines
     for step in steps:
         parsed = parsed.select("*", *named(**step))
+
+    def either(plain: str, unusual: str) -> str:
+        return f"CASE WHEN _plain THEN {plain} WHEN fault IS NULL THEN {unusual} END"
+
     values = {
-        name: f"CASE WHEN _plain THEN {plain[name]} WHEN fault IS NULL THEN {unusual[name]} END"
-        for name in BAR_FIELDS
+        name: either(f"cast(_parts[{place + 1}] AS {NUMBER_TYPE})", f"_numbers[{place}].value")
+        for place, name in enumerate(NUMBERS)
     }
-    return parsed.select(*lines.columns, *named(**values), "fault")
+    return parsed.select(
+        *lines.columns, *named(bar_timestamp=either("_parts[0]", "_fields[0]"), **values), "fault"
+    )

@@ -24,7 +24,7 @@ AUDIT = Table(
     "audit",
     {
         "load_no": "bigint",
-        "folder": "string",
+        **FILE_COLUMNS,
         "source_file": "string",
         "status": "string",
         "level": "string",
@@ -140,8 +140,8 @@ def set_up_warehouse(
         warehouse.gold: (DAILY_BARS, FIVE_MINUTE_BARS),
     }
     for layer, tables in contents.items():
-        layer.folder.create()
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer.schema}`")
+        create = f"CREATE SCHEMA IF NOT EXISTS `{layer.schema}` LOCATION :folder"
+        spark.sql(create, args={"folder": layer.folder.uri})
         layer.show_in_catalog(tables)
     if BRONZE_BARS.name not in warehouse.bronze.snapshot().folders:
         with warehouse.bronze.commit() as commit:

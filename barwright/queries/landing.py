@@ -134,7 +134,7 @@ def ingest_audit_log(
         read_recorded_delivery(spark, data_dir),
         read_table(spark, data_dir, "listings"),
     )
-    return records.drop("load_no")
+    return records.select(*_FILE, "status", "level", "message", "detail", "logged_at")
 
 
 def bronze_jdbc_sink(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:

@@ -3,9 +3,12 @@
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording where each column was built costs a dozen calls into the JVM per column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load compiles more classes than the default cache holds, and the next needs the same.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -14,8 +14,8 @@ class Folder:
     """A folder that need not exist yet. Methods take names relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark.sparkContext._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._new_path = self._hadoop.Path
         path = self._new_path(location)
         self._system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.uri: str = self._system.makeQualified(path).toString()
@@ -29,10 +29,11 @@ class Folder:
     def create(self, name: str = "") -> None:
         self._system.mkdirs(self._path(name))
 
-    def subfolders(self, pattern: str) -> list[str]:
-        """The last name of each folder that matches a glob below this one."""
-        found = self._system.globStatus(self._new_path(f"{escape_glob(self.uri)}/{pattern}"))
-        return sorted(entry.getPath().getName() for entry in found or () if entry.isDirectory())
+    def subfolders(self, name: str = "", pattern: str = "*") -> list[str]:
+        """The names of the folders in `name` that match a glob."""
+        matching = self._hadoop.GlobFilter(pattern)
+        found = self._system.listStatus(self._path(name), matching)
+        return sorted(entry.getPath().getName() for entry in found if entry.isDirectory())
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))

@@ -30,10 +30,19 @@ _CONTRACT_FILES = f"{{[A-Z],[A-Z][A-Z],[A-Z][A-Z][A-Z]}}[{MONTH_CODES}][0-9][0-9
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Delivered files have no checksum files, and on a mounted folder Hadoop fails while looking for
+# one if the name holds a colon. The second and third option make it not look.
+_TEXT_OPTIONS = {
+    "recursiveFileLookup": True,
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 _ENTRY_COLUMNS = {**FILE_COLUMNS, "is_folder": "boolean"}
 
 _BLOCK_COLUMNS = {
     **FILE_COLUMNS,
+    "file_id": "bigint",
     "file_uri": "string",
     "block_start": "bigint",
     "line_offset": "bigint",
@@ -98,13 +107,10 @@ def scan_text(spark: SparkSession, landing_dir: str) -> DataFrame:
     _limit_listing_tasks(spark)
     landing = Folder(spark, landing_dir)
     # Spark skips folders that start with a dot or an underscore unless it is pointed at them.
-    roots = [landing.uri, *(f"{landing.uri}/{name}" for name in landing.subfolders("[._]*"))]
-    text = spark.read.text(
-        [escape_glob(root) for root in roots],
-        pathGlobFilter=_CONTRACT_FILES,
-        recursiveFileLookup=True,
-    )
-    return text.selectExpr(*_TEXT_COLUMNS)
+    hidden = landing.subfolders(pattern="[._]*")
+    roots = [landing.uri, *(f"{landing.uri}/{name}" for name in hidden)]
+    reader = spark.read.options(**_TEXT_OPTIONS, pathGlobFilter=_CONTRACT_FILES)
+    return reader.text([escape_glob(root) for root in roots]).selectExpr(*_TEXT_COLUMNS)
 
 
 def stream_text(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
@@ -114,11 +120,13 @@ def stream_text(spark: SparkSession, landing_dir: str, files_per_batch: int) ->
     with a dot or an underscore go unnoticed.
     """
     _limit_listing_tasks(spark)
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    text = reader.text(
-        Folder(spark, landing_dir).uri, pathGlobFilter=f"*{FILE_ENDING}", recursiveFileLookup=True
+    reader = spark.readStream.options(
+        **_TEXT_OPTIONS,
+        pathGlobFilter=f"*{FILE_ENDING}",
+        maxFilesPerTrigger=files_per_batch,
+        maxFileAge="36500d",
     )
-    return text.selectExpr(*_TEXT_COLUMNS)
+    return reader.text(escape_glob(Folder(spark, landing_dir).uri)).selectExpr(*_TEXT_COLUMNS)
 
 
 def _limit_listing_tasks(spark: SparkSession) -> None:
@@ -141,38 +149,45 @@ def with_file_place(frame: DataFrame, landing_dir: str) -> DataFrame:
     )
 
 
-def number_lines(
+def as_delivery(
     text: DataFrame, landing_dir: str, scratch: Scratch, files: DataFrame | None = None
 ) -> Delivery:
     """Turn scanned text into a delivery of `files`, or of all the files that it came from.
 
     The text is copied to `scratch` once, so what is validated is what is loaded, even if a
-    file changes or an executor is lost in between. Rows of one read block get consecutive ids
-    on the way, which makes a line number its id plus one offset per block: no line is sorted.
-    A file that changed between being listed and being read is left out, for the next run.
+    file changes or an executor is lost in between. A file that changed between being listed
+    and being read is left out, for the next run.
+    """
+    blocks, lines = _number_lines(text, landing_dir, scratch, files)
+    first_blocks = blocks.where("coalesce(block_start, 0) = 0")
+    return Delivery(
+        files=first_blocks.select("file_id", *FILE_COLUMNS, "source_file"),
+        lines=lines.select("file_id", "line_no", "raw_line"),
+    )
+
+
+def _number_lines(
+    text: DataFrame, landing_dir: str, scratch: Scratch, files: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The blocks in which the files were read, and the numbered lines with their block's columns.
+
+    The rows of a block get consecutive ids as they are copied, which makes a line number its id
+    plus one offset per block: no line is sorted.
     """
     rows = scratch.keep(text.withColumn("row_id", F.monotonically_increasing_id()))
     blocks = _locate_blocks(rows, landing_dir)
     if files is not None:
-        listed = files.selectExpr("folder", "file_name", "struct(file_size, modified_at) AS listed")
-        blocks = (
-            listed.join(blocks, ["folder", "file_name"], "left")
-            .where("file_uri IS NULL OR listed = struct(file_size, modified_at)")
-            .selectExpr("* EXCEPT (listed, file_size, modified_at)", "listed.*")
-        )
+        blocks = _blocks_of(files, blocks)
     blocks = scratch.keep(_with_byte_order_mark(blocks, landing_dir)).select(
-        "*", *named(file_id="concat(folder, '/', file_name)", source_file=stem("file_name"))
+        "*", *named(source_file=stem("file_name"))
     )
-    lines = rows.join(blocks, ["file_uri", "block_start"]).select(
-        "file_id",
-        *named(
-            line_no="row_id + line_offset",
-            raw_line=f"if(has_mark AND row_id + line_offset = 1,"
-            f" concat(X'{codecs.BOM_UTF8.hex()}', raw_line), raw_line)",
-        ),
+    line = named(
+        line_no="row_id + line_offset",
+        raw_line="if(has_mark AND row_id + line_offset = 1,"
+        f" concat(X'{codecs.BOM_UTF8.hex()}', raw_line), raw_line)",
     )
-    first_blocks = blocks.where("coalesce(block_start, 0) = 0")
-    return Delivery(first_blocks.select("file_id", *FILE_COLUMNS, "source_file"), lines)
+    lines = rows.join(blocks, ["file_uri", "block_start"])
+    return blocks, lines.select("file_id", "folder", "file_name", "source_file", *line)
 
 
 def _locate_blocks(rows: DataFrame, landing_dir: str) -> DataFrame:
@@ -180,17 +195,32 @@ def _locate_blocks(rows: DataFrame, landing_dir: str) -> DataFrame:
     blocks = rows.groupBy("file_uri", "file_size", "file_modification_time", "block_start").agg(
         *named(n_lines="count(*)", last_row_id="max(row_id)")
     )
-    last_line_no = f"sum(n_lines) OVER (PARTITION BY file_uri ORDER BY block_start {RUNNING})"
+    so_far = f"OVER (PARTITION BY file_uri ORDER BY block_start {RUNNING})"
     located = with_file_place(blocks, landing_dir).select(
         "*",
         *named(
+            file_id=f"first(last_row_id) {so_far}",
+            line_offset=f"sum(n_lines) {so_far} - last_row_id",
             modified_at=from_epoch("unix_millis(file_modification_time)", "MILLISECOND"),
-            line_offset=f"{last_line_no} - last_row_id",
         ),
     )
     return located.select(*_BLOCK_COLUMNS)
 
 
+def _blocks_of(files: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The blocks of the listed files that were read unchanged; an unread file gets an empty one."""
+    listed = files.selectExpr("folder", "file_name", "struct(file_size, modified_at) AS listed")
+    return (
+        listed.join(blocks, ["folder", "file_name"], "left")
+        .where("file_uri IS NULL OR listed = struct(file_size, modified_at)")
+        .selectExpr(
+            "* EXCEPT (listed, file_size, modified_at, file_id)",
+            "listed.*",
+            "coalesce(file_id, -1 - monotonically_increasing_id()) AS file_id",
+        )
+    )
+
+
 def _with_byte_order_mark(blocks: DataFrame, landing_dir: str) -> DataFrame:
     """Add `has_mark`: whether the block begins a file with the mark that the text source drops."""
     landing_uri = Folder(blocks.sparkSession, landing_dir).uri
@@ -214,15 +244,10 @@ def read_delivery(spark: SparkSession, landing_dir: str) -> Delivery:
     """All candidates of a landing folder, with the lines of those named like a contract."""
     scratch = Scratch(spark)
     files = scratch.keep(list_candidates(spark, landing_dir))
-    return number_lines(scan_text(spark, landing_dir), landing_dir, scratch, files)
+    return as_delivery(scan_text(spark, landing_dir), landing_dir, scratch, files)
 
 
 def read_contract_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines of a folder's contract files, each with its file's place and stem."""
-    lines = number_lines(scan_text(spark, folder), folder, Scratch(spark)).lines
-    placed = lines.select(
-        *named(folder="split_part(file_id, '/', 1)", file_name="split_part(file_id, '/', 2)"),
-        "line_no",
-        "raw_line",
-    )
-    return placed.select("*", *named(source_file=stem("file_name")))
+    _, lines = _number_lines(scan_text(spark, folder), folder, Scratch(spark))
+    return lines

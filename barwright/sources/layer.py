@@ -91,13 +91,14 @@ class Layer:
         return rows if paths else rows.limit(0)
 
     @contextmanager
-    def commit(self) -> Iterator["Commit"]:
+    def commit(self, base: "Snapshot | None" = None) -> Iterator["Commit"]:
         """Publish what the block writes when it ends, or nothing if it raises.
 
-        Of two writers that start from the same snapshot, the second fails with FileExistsError.
+        The commit follows `base`, by default the latest snapshot. Of two writers that start
+        from the same one, the second fails with FileExistsError.
         """
         with Scratch(self.spark, self.folder.uri, "_draft") as draft:
-            commit = Commit(self.snapshot(), draft)
+            commit = Commit(base or self.snapshot(), draft)
             yield commit
             manifest = {"folders": commit.folders, "progress": commit.progress}
             draft.write_text(_MANIFEST, json.dumps(manifest))
@@ -192,7 +193,7 @@ class Commit:
 
         written = [folder]
         if part:
-            written = [f"{folder}/{name}" for name in self._draft.subfolders(f"{folder}/part=*")]
+            written = [f"{folder}/{name}" for name in self._draft.subfolders(folder, "part=*")]
         self.tables[table.name] = table
         self.folders[table.name] = kept + [f"{_commit_name(self.version)}/{w}" for w in written]
         return self.base.layer.read_folders(table, [f"{self._draft.name}/{folder}"])
