@@ -10,8 +10,8 @@ from barwright.operators.parsing import parse_lines
 LOADED = "LOADED"
 IS_LOADED = f"status = '{LOADED}'"
 
-# Work on a file is keyed by blocks of this many lines, so no file becomes a hot key.
-BLOCK_LINES = 65_536
+# Lines meet their file's verdict in blocks of this many, so no file becomes a hot join key.
+BLOCK_LINES = 1_000_000
 
 # A line's date depends only on this many of its bytes: a time and the separator after it.
 _DATED_BYTES = len("yyyyMMdd HHmmss;")
@@ -81,19 +81,15 @@ def judge_files(files: DataFrame, lines: DataFrame, listings: DataFrame) -> Data
     )
 
 
-def lines_of(verdicts: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines of the given files, each with its file's columns and its `line_block`."""
-    blocks = verdicts.select(
-        "*", *named(line_block=f"explode(sequence(0, n_lines div {BLOCK_LINES}))")
-    )
-    keyed = lines.select("*", *named(line_block=f"line_no div {BLOCK_LINES}"))
-    return keyed.join(blocks, ["file_id", "line_block"])
-
+def lines_of(verdicts: DataFrame, lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """The lines of the given files, each with its file's columns.
 
-def tag_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """`lines_of` for files whose lines have not been counted yet."""
-    counts = lines.groupBy("file_id").agg(*named(n_lines="max(line_no)"))
-    return lines_of(files.join(counts, "file_id"), lines)
+    Store the verdicts first (`scratch.materialize`): Spark then knows their size, and leaves
+    the lines where they are if it is small enough to broadcast.
+    """
+    blocks = verdicts.select("*", *named(_block=f"explode(sequence(0, n_lines div {block_lines}))"))
+    keyed = lines.select("*", *named(_block=f"line_no div {block_lines}"))
+    return keyed.join(blocks, ["file_id", "_block"]).drop("_block")
 
 
 def accepted_bars(verdicts: DataFrame, lines: DataFrame) -> DataFrame:

@@ -18,6 +18,9 @@ WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 DAY = ["contract", "trade_date"]
 IN_DAY = "PARTITION BY contract, trade_date ORDER BY bar_time"
 
+# The chunk of a file or a log, in lines.
+CHUNK_LINES = 16_384
+
 
 def first_per(frame: DataFrame, keys: str, order: str) -> DataFrame:
     """The first row of each group.

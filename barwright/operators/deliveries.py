@@ -6,12 +6,15 @@ from barwright.functions.expressions import named, named_once
 from barwright.functions.fields import line_date
 from barwright.functions.prices import FIVE_NUMBERS
 from barwright.functions.times import format_month, parse_bar_time
-from barwright.operators.admission import IS_LOADED, accepted_bars, lines_of
-from barwright.operators.chunked import first_per, over_series
+from barwright.operators.admission import accepted_bars, lines_of
+from barwright.operators.chunked import CHUNK_LINES, first_per, over_series
 from barwright.operators.naming import listed_contracts
 
 _FILE = ("file_id", "folder", "source_file")
 
+# A group of copies is spread over this many join keys.
+_SALTS = 256
+
 
 def audit_accepted_times(verdicts: DataFrame, lines: DataFrame) -> DataFrame:
     """Count the junk, out-of-window, backward and repeated times inside each accepted file."""
@@ -22,10 +25,12 @@ def audit_accepted_times(verdicts: DataFrame, lines: DataFrame) -> DataFrame:
         .select(
             *_FILE,
             "n_lines",
-            "line_block",
             "line_no",
             "bar_time",
-            *named(outside="date(bar_time) NOT BETWEEN window_start AND expiry"),
+            *named(
+                line_block=f"line_no div {CHUNK_LINES}",
+                outside="date(bar_time) NOT BETWEEN window_start AND expiry",
+            ),
         )
     )
     ordered = over_series(
@@ -89,13 +94,16 @@ def duplicate_deliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
     contents = digests.groupBy("file_id").agg(
         *named(n_lines="count(*)", fingerprint=f"array({', '.join(folds)})")
     )
-    printed = files.join(contents, "file_id")
+    salt = named(salt=f"pmod(hash(file_id), {_SALTS})")
+    printed = files.join(contents, "file_id").select("*", *salt)
+    keys, in_group = ["n_lines", "fingerprint", "salt"], "OVER (PARTITION BY n_lines, fingerprint)"
     groups = (
-        printed.groupBy("n_lines", "fingerprint")
-        .agg(*named(original="min(struct(arrived_at, folder, file_name))", n_copies="count(*)"))
+        printed.groupBy(*keys)
+        .agg(*named(earliest="min(struct(arrived_at, folder, file_name))", n="count(*)"))
+        .select(*keys, *named(original=f"min(earliest) {in_group}", n_copies=f"sum(n) {in_group}"))
         .where("n_copies > 1")
     )
-    return printed.join(groups, ["n_lines", "fingerprint"]).selectExpr(
+    return printed.join(groups, keys).selectExpr(
         "folder",
         "file_name",
         "original.folder AS original_folder",

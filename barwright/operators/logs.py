@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 
 from barwright.functions.expressions import first_that_applies, named, named_once
-from barwright.operators.admission import BLOCK_LINES
 from barwright.operators.audit import MESSAGE_STARTS
-from barwright.operators.chunked import RUNNING, WHOLE
+from barwright.operators.chunked import CHUNK_LINES, RUNNING, WHOLE
 
 # An entry begins `yyyy-MM-dd HH:mm:ss,SSS LEVEL `, from year 1 on.
 _ENTRY_START = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} [A-Z]++ "
@@ -13,6 +12,8 @@ _TIME_WIDTH = len("yyyy-MM-dd HH:mm:ss,SSS")
 
 _HEAD = ("logged_at", "level", "outcome", "source_file")
 
+_FAILED = "outcome <> 'LOADED'"
+
 
 def read_entry_starts(log: DataFrame) -> DataFrame:
     """Add what a line says if it starts an entry, and its `text`. Works on streams.
@@ -41,7 +42,7 @@ def read_entry_starts(log: DataFrame) -> DataFrame:
     return log.drop("_claimed", "_rest")
 
 
-def parse_log(log: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def parse_log(log: DataFrame, block_lines: int = CHUNK_LINES) -> DataFrame:
     """One row per entry, its `message` joined with the lines that follow up to the next entry.
 
     Logs are read in blocks of lines. Only the two pieces of a block that can belong to an entry
@@ -105,14 +106,8 @@ def rejection_streaks(log: DataFrame) -> DataFrame:
     in_hour = "PARTITION BY source_file, hour ORDER BY logged_at, log_id, line_no"
     by_hour = "PARTITION BY source_file ORDER BY hour"
     runs = (
-        file_outcomes(log)
-        .select(
-            "*",
-            *named(
-                hour="unix_date(date(logged_at)) * 24 + hour(logged_at)",
-                failed="outcome <> 'LOADED'",
-            ),
-        )
+        _bursts(file_outcomes(log))
+        .select("*", *named(hour="unix_date(date(logged_at)) * 24 + hour(logged_at)"))
         .select("*", *named(opens=f"failed AND NOT lag(failed, 1, false) OVER ({in_hour})"))
         .select("*", *named(run_no=f"count_if(opens) OVER ({in_hour} {RUNNING})"))
         .groupBy(*hour_keys, "run_no")
@@ -120,7 +115,7 @@ def rejection_streaks(log: DataFrame) -> DataFrame:
             *named(
                 first_at="min(logged_at) FILTER (WHERE failed)",
                 last="max(struct(logged_at, log_id, line_no, outcome)) FILTER (WHERE failed)",
-                n_failures="count_if(failed)",
+                n_failures="sum(if(failed, n_entries, 0))",
                 fixed_at="min(logged_at) FILTER (WHERE NOT failed)",
             )
         )
@@ -158,11 +153,28 @@ def rejection_streaks(log: DataFrame) -> DataFrame:
     )
 
 
+def _bursts(outcomes: DataFrame) -> DataFrame:
+    """Neighbouring failures, or successes, of one name and instant as one row, like the last.
+
+    This keeps an hour small even when a log repeats the same line very many times.
+    """
+    instant = ["source_file", "logged_at", "log_id", "block"]
+    in_order = f"OVER (PARTITION BY {', '.join(instant)} ORDER BY line_no {RUNNING})"
+    others_before = f"if(failed, count_if(NOT failed) {in_order}, count_if(failed) {in_order})"
+    last = named(n_entries="count(*)", line_no="max(line_no)", outcome="max_by(outcome, line_no)")
+    return (
+        outcomes.select("*", *named(block=f"line_no div {CHUNK_LINES}", failed=_FAILED))
+        .select("*", *named(others_before=others_before))
+        .groupBy(*instant, "failed", "others_before")
+        .agg(*last)
+    )
+
+
 def rejection_alerts(
     log: DataFrame, min_failures: int = 5, length: str = "10 minutes", every: str = "5 minutes"
 ) -> DataFrame:
     """The sliding windows in which a file name failed `min_failures` times. Works on streams."""
-    failures = read_entry_starts(log).where("source_file IS NOT NULL AND outcome <> 'LOADED'")
+    failures = file_outcomes(log).where(_FAILED)
     return (
         failures.groupBy("source_file", *named(span=f"window(logged_at, '{length}', '{every}')"))
         .agg(*named(n_failures="count(*)", last_at="max(logged_at)"))

@@ -20,12 +20,10 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return naming.candidate_files(read_table(spark, data_dir, "landing_files"))
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "landing_lines")
-
-
 def _tagged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return admission.tag_lines(*read_recorded_delivery(spark, data_dir))
+    """A plain join of two scans: Spark broadcasts few files, or else splits a skewed one."""
+    files, lines = read_recorded_delivery(spark, data_dir)
+    return lines.join(files, "file_id")
 
 
 def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +31,10 @@ def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return admission.judge_files(*delivery, read_table(spark, data_dir, "listings"))
 
 
+def _verdicts_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return materialize(_verdicts(spark, data_dir)), read_recorded_delivery(spark, data_dir).lines
+
+
 def contract_code_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's stem split into root, month and year; null where it is no contract code."""
     return naming.with_contract_code(_files(spark, data_dir)).select(*_FILE, *_CODE)
@@ -120,8 +122,8 @@ def bronze_id_and_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id and load time of each accepted line, if all were loaded when the last file arrived."""
     last_id = read_table(spark, data_dir, "bronze_bars").selectExpr("nvl(max(id), 0)").first()[0]
     verdicts, _ = identity.reserve_ids(_verdicts(spark, data_dir), last_id, materialize)
-    last_arrival = verdicts.selectExpr("nvl(max(arrived_at), localtimestamp())").first()[0]
-    rows = identity.bronze_rows(verdicts, _lines(spark, data_dir), last_arrival)
+    loaded_at = verdicts.selectExpr("nvl(max(arrived_at), localtimestamp())").first()[0]
+    rows = identity.bronze_rows(verdicts, read_table(spark, data_dir, "landing_lines"), loaded_at)
     return rows.select(*_LINE, "id", "loaded_at")
 
 
@@ -157,13 +159,13 @@ def rejected_line_quarantine(
 
 def accepted_file_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the check of a file's two ends lets through: bad times on its inner lines."""
-    return deliveries.audit_accepted_times(_verdicts(spark, data_dir), _lines(spark, data_dir))
+    return deliveries.audit_accepted_times(*_verdicts_and_lines(spark, data_dir))
 
 
 def misnamed_file_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file rejected on its dates, the listed contract that fits its bars best."""
     return deliveries.suggest_contracts(
-        _verdicts(spark, data_dir), _lines(spark, data_dir), read_table(spark, data_dir, "listings")
+        *_verdicts_and_lines(spark, data_dir), read_table(spark, data_dir, "listings")
     )
 
 
@@ -175,7 +177,7 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bars of each accepted file are new, already in bronze, or corrections."""
     bronze = read_table(spark, data_dir, "bronze_bars")
-    return deliveries.redelivery_diff(_verdicts(spark, data_dir), _lines(spark, data_dir), bronze)
+    return deliveries.redelivery_diff(*_verdicts_and_lines(spark, data_dir), bronze)
 
 
 def delivery_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,4 +15,13 @@ SETTINGS = {
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to `spark-submit` is used."""
     builder = SparkSession.builder.appName("barwright").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    limit_listing_tasks(spark)
+    return spark
+
+
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """List files with a task per core. Unless told otherwise, Spark starts one for every path."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)

@@ -37,5 +37,6 @@ def export_contract_files(bars: DataFrame, export_dir: str) -> None:
     )
     parent, name = posixpath.split(target.uri)
     with Scratch(spark, parent, "_draft") as draft:
-        assemble_files(pieces, draft.uri)
-        Folder(spark, parent).publish(draft.name, name)
+        draft.create("files")
+        assemble_files(pieces, f"{draft.uri}/files")
+        Folder(spark, parent).publish(f"{draft.name}/files", name)

@@ -1,5 +1,6 @@
 """Folders on whichever file system the session reads and writes, through its Hadoop client."""
 
+import posixpath
 import re
 
 from pyspark.sql import SparkSession
@@ -54,5 +55,5 @@ class Folder:
         """Give the subfolder `draft` its final name in one step, unless that name is taken."""
         taken = self.exists(name) or not self._system.rename(self._path(draft), self._path(name))
         # A rename that loses a race puts the draft inside the folder that won it.
-        if taken or self.exists(f"{name}/{draft}"):
+        if taken or self.exists(f"{name}/{posixpath.basename(draft)}"):
             raise FileExistsError(f"{self.uri}/{name} already exists")

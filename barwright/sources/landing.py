@@ -28,8 +28,6 @@ from barwright.sources.task_files import map_rows, open_folder, split_uri, sprea
 # Names that can be a contract code. Other files are rejected on their name and never opened.
 _CONTRACT_FILES = f"{{[A-Z],[A-Z][A-Z],[A-Z][A-Z][A-Z]}}[{MONTH_CODES}][0-9][0-9]{FILE_ENDING}"
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 # Delivered files have no checksum files, and on a mounted folder Hadoop fails while looking for
 # one if the name holds a colon. The second and third option make it not look.
 _TEXT_OPTIONS = {
@@ -104,7 +102,6 @@ def list_candidates(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def scan_text(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The unnumbered lines of the files that are named like a contract."""
-    _limit_listing_tasks(spark)
     landing = Folder(spark, landing_dir)
     # Spark skips folders that start with a dot or an underscore unless it is pointed at them.
     hidden = landing.subfolders(pattern="[._]*")
@@ -119,7 +116,6 @@ def stream_text(spark: SparkSession, landing_dir: str, files_per_batch: int) ->
     A path is read once, however old its modification time. Empty files and names that start
     with a dot or an underscore go unnoticed.
     """
-    _limit_listing_tasks(spark)
     reader = spark.readStream.options(
         **_TEXT_OPTIONS,
         pathGlobFilter=f"*{FILE_ENDING}",
@@ -129,12 +125,6 @@ def stream_text(spark: SparkSession, landing_dir: str, files_per_batch: int) ->
     return reader.text(escape_glob(Folder(spark, landing_dir).uri)).selectExpr(*_TEXT_COLUMNS)
 
 
-def _limit_listing_tasks(spark: SparkSession) -> None:
-    """Unless told otherwise, Spark starts a task per listed path, which dwarfs the listing."""
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-
-
 def with_file_place(frame: DataFrame, landing_dir: str) -> DataFrame:
     """Add `folder` and `file_name` from `file_uri`, and drop files that lie too deep."""
     top = split_uri(Folder(frame.sparkSession, landing_dir).uri)[2].rstrip("/")

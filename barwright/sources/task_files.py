@@ -71,18 +71,19 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 def assemble_files(pieces: DataFrame, folder_uri: str) -> None:
     """Write one file per `path` by streaming its `content` pieces in `position` order.
 
-    Each attempt writes under a hidden name of its own and renames when complete.
+    Each attempt writes into `<folder>.unfinished` and moves the file over when it is complete,
+    so a lost task leaves nothing in the folder itself.
     """
 
     def write(rows: Iterator[dict]) -> None:
         system, top = open_folder(folder_uri)
+        system.create_dir(f"{top}.unfinished")
         for path, group in itertools.groupby(rows, itemgetter("path")):
-            parent = posixpath.dirname(f"{top}/{path}")
-            draft = f"{parent}/.{uuid.uuid4().hex}.part"
-            system.create_dir(parent)
+            draft = f"{top}.unfinished/{uuid.uuid4().hex}"
             with system.open_output_stream(draft, compression=None) as output:
                 for piece in group:
                     output.write(piece["content"])
+            system.create_dir(posixpath.dirname(f"{top}/{path}"))
             system.move(draft, f"{top}/{path}")
 
     ordered = spread(pieces, "path").sortWithinPartitions("path", "position")

@@ -25,13 +25,22 @@ def test_names_are_checked_for_format_then_root_then_month(spark):
     assert dict(rows_of(verdicts, "source_file", "status")) == NAME_CASES
 
 
-def test_a_file_of_several_blocks_is_judged_and_joined_whole(spark):
-    n_lines = 2 * admission.BLOCK_LINES
-    sound = [A] * n_lines
-    delivery = delivery_of(spark, {"x/ESH25.txt": sound, "x/NQH25.txt": [*sound, b"", C]})
+def test_files_of_several_blocks_are_joined_whole(spark):
+    contents = {f"{n_lines}/ESH25.txt": [A] * n_lines for n_lines in (3, 4, 5, 8, 9)}
+    delivery = delivery_of(spark, contents)
     verdicts = admission.judge_files(*delivery, default_listings(spark))
-    accepted = admission.accepted_bars(verdicts, delivery.lines)
-    assert rows_of(accepted.groupBy("source_file").count()) == [("ESH25", n_lines)]
+    joined = admission.lines_of(verdicts, delivery.lines, block_lines=4)
+    assert rows_of(joined, "file_id", "line_no") == rows_of(delivery.lines, "file_id", "line_no")
+
+
+def test_one_bad_line_rejects_a_file_that_is_spread_over_many_tasks(spark):
+    sound = [A] * 131_072
+    files, lines = delivery_of(spark, {"x/ESH25.txt": sound, "x/NQH25.txt": [*sound, b"", C]})
+    lines = lines.repartition(16)
+    accepted = admission.accepted_bars(
+        admission.judge_files(files, lines, default_listings(spark)), lines
+    )
+    assert rows_of(accepted.groupBy("source_file").count()) == [("ESH25", len(sound))]
 
 
 def test_ids_run_on_without_gaps_across_slices_of_files(spark, set_conf):
