@@ -9,7 +9,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.operators.admission import judge_files
+from barwright.operators.admission import IS_LOADED, judge_files
 from barwright.operators.audit import as_log_lines, audit_records
 from barwright.operators.naming import default_listings
 from barwright.plans.bronze import compact_bronze, import_history
@@ -69,6 +69,9 @@ _ARGUMENTS = {
 
 
 def _open(spark: SparkSession, args: Namespace, layout: Layout | None = None) -> Warehouse:
+    """The warehouse; jobs keep its catalog views current only if a prefix was asked for."""
+    if args.catalog_prefix is None:
+        return Warehouse(spark, args.warehouse, layout=layout)
     return set_up_warehouse(spark, args.warehouse, args.catalog_prefix, layout)
 
 
@@ -82,7 +85,7 @@ def _print_lines(lines: DataFrame) -> None:
 
 
 def _print_outcomes(verdicts: DataFrame) -> None:
-    reason = "if(status = 'LOADED', NULL, nvl(detail, message))"
+    reason = f"if({IS_LOADED}, NULL, nvl(detail, message))"
     line = f"concat_ws(' ', status, concat_ws('/', nullif(folder, ''), file_name), {reason})"
     _print_lines(audit_records(verdicts).selectExpr(line))
 
@@ -96,7 +99,8 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 def _setup(spark: SparkSession, args: Namespace) -> None:
     """create the layers and the bronze table where missing"""
-    describe_catalog(_open(spark, args)).show(truncate=False)
+    warehouse = set_up_warehouse(spark, args.warehouse, args.catalog_prefix or "")
+    describe_catalog(warehouse).show(truncate=False)
 
 
 def _import(spark: SparkSession, args: Namespace) -> None:
@@ -130,7 +134,7 @@ def _load_database(spark: SparkSession, args: Namespace) -> None:
     archive = Archive(spark, args.landing, args.archive)
     database = BarDatabase(spark, args.url, args.table)
     verdicts = database.load(read_delivery(spark, args.landing), _listings(spark, args))
-    archive.take(verdicts.where("status = 'LOADED'"))
+    archive.take(verdicts.where(IS_LOADED))
     _print_outcomes(verdicts)
 
 
@@ -155,7 +159,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """run a statement over the warehouse"""
-    _open(spark, args)
+    set_up_warehouse(spark, args.warehouse, args.catalog_prefix or "")
     _deliver(spark.sql(args.statement), args)
 
 
@@ -183,7 +187,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = argparse.ArgumentParser("barwright", description="Load and analyse futures bars.")
     parser.add_argument("--master", help="the Spark master (default: that of spark-submit)")
-    parser.add_argument("--catalog-prefix", default="", help="put before the schema names")
+    parser.add_argument("--catalog-prefix", help="keep catalog views current under this prefix")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

@@ -17,18 +17,16 @@ _FEATURES = {
 }
 
 
-def cluster_days(daily: DataFrame, n_regimes: int = 4, n_starts: int = 2) -> DataFrame:
+def cluster_days(daily: DataFrame, n_regimes: int = 4) -> DataFrame:
     """Cluster daily bars by range, direction and volume, each standardised within its root.
 
-    The best of `n_starts` k-means fits is kept. Regimes are numbered by rising range.
+    One k-means fit covers all roots. Regimes are numbered from 0 by rising range.
     """
     points = materialize(_standardised(daily))
     if points.isEmpty():
         return points.select("*", *named(regime="0"))
     vectors = points.withColumn("features", array_to_vector(F.array(*_FEATURES)))
-    fits = [KMeans(k=n_regimes, seed=seed, maxIter=100, tol=0.01) for seed in range(n_starts)]
-    model = min((fit.fit(vectors) for fit in fits), key=lambda m: m.summary.trainingCost)
-
+    model = KMeans(k=n_regimes, seed=0, maxIter=100, tol=0.01).fit(vectors)
     clustered = model.transform(vectors)
     ranges = clustered.groupBy("prediction").avg("range_z").collect()
     in_order = ", ".join(str(cluster) for cluster, _ in sorted(ranges, key=lambda row: row[1]))

@@ -93,12 +93,18 @@ def carry_forward(
     )
 
 
-def by_day(bars: DataFrame) -> DataFrame:
-    """The bars shuffled by contract and trading day, once for all branches of a plan.
+def shareable(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A frame that is going to be joined on `keys`, which are never null, to its own summary.
 
-    A join would infer the filter on only one of its sides, and the two could not share.
+    Spark would infer that filter on only one side of the join. Stating it for both lets them
+    share one scan and one shuffle.
     """
-    return bars.where("contract IS NOT NULL AND trade_date IS NOT NULL").repartition(*DAY)
+    return frame.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+
+
+def by_day(bars: DataFrame) -> DataFrame:
+    """The bars shuffled by contract and trading day, once for all branches of a plan."""
+    return shareable(bars, DAY).repartition(*DAY)
 
 
 def pack_days(bars: DataFrame, *fields: str) -> DataFrame:

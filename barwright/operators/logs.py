@@ -1,10 +1,11 @@
 """The loader's text logs (`log_id`, `line_no`, `log_line`) as tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barwright.functions.expressions import first_that_applies, named, named_once
 from barwright.operators.audit import MESSAGE_STARTS
-from barwright.operators.chunked import CHUNK_LINES, RUNNING, WHOLE
+from barwright.operators.chunked import CHUNK_LINES, RUNNING, WHOLE, shareable
 
 # An entry begins `yyyy-MM-dd HH:mm:ss,SSS LEVEL `, from year 1 on.
 _ENTRY_START = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} [A-Z]++ "
@@ -79,9 +80,7 @@ def parse_log(log: DataFrame, block_lines: int = CHUNK_LINES) -> DataFrame:
     is_complete = "coalesce(entry < last_entry, false)"
     joined = (
         pieces.where(f"NOT {is_complete}")
-        .withColumn(
-            "entry", *named(entry="max(entry) OVER (PARTITION BY log_id ORDER BY line_no)")
-        )
+        .withColumn("entry", F.expr("max(entry) OVER (PARTITION BY log_id ORDER BY line_no)"))
         .where("entry IS NOT NULL")
         .groupBy("log_id", "entry")
         .agg(*named(**whole_text))
@@ -105,9 +104,9 @@ def rejection_streaks(log: DataFrame) -> DataFrame:
     hour_keys = ["source_file", "hour"]
     in_hour = "PARTITION BY source_file, hour ORDER BY logged_at, log_id, line_no"
     by_hour = "PARTITION BY source_file ORDER BY hour"
+    hour = named(hour="unix_date(date(logged_at)) * 24 + hour(logged_at)")
     runs = (
-        _bursts(file_outcomes(log))
-        .select("*", *named(hour="unix_date(date(logged_at)) * 24 + hour(logged_at)"))
+        shareable(_bursts(file_outcomes(log)).select("*", *hour), hour_keys)
         .select("*", *named(opens=f"failed AND NOT lag(failed, 1, false) OVER ({in_hour})"))
         .select("*", *named(run_no=f"count_if(opens) OVER ({in_hour} {RUNNING})"))
         .groupBy(*hour_keys, "run_no")
@@ -125,7 +124,7 @@ def rejection_streaks(log: DataFrame) -> DataFrame:
         .agg(
             *named(
                 n_runs="max(run_no)",
-                starts_failing="min(run_no) = 1",
+                starts_failing="min_by(last, run_no) IS NOT NULL",
                 ends_failing="max_by(fixed_at IS NULL, run_no)",
             )
         )

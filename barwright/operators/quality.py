@@ -8,7 +8,7 @@ from barwright.functions import contracts
 from barwright.functions.expressions import named, named_once
 from barwright.functions.prices import FIVE_NUMBERS
 from barwright.functions.times import epoch_seconds, next_trading_day, parse_bar_time
-from barwright.operators.chunked import first_per, over_series
+from barwright.operators.chunked import first_per, over_series, shareable
 from barwright.operators.cleaning import FLAWS, flag_flaws, sound_rows
 from barwright.operators.naming import listed_contracts
 from barwright.schemas import NUMBER_TYPE, NUMBERS
@@ -94,7 +94,8 @@ def next_trading_days(bronze: DataFrame) -> DataFrame:
 
 def contract_coverage(bars: DataFrame, listings: DataFrame) -> DataFrame:
     """The weekdays on which each listed contract lacks bars, within its root's span of dates."""
-    seen = bars.groupBy("contract").agg(*named(days="collect_set(trade_date)"))
+    by_contract = shareable(bars, ["contract"]).groupBy("contract")
+    seen = by_contract.agg(*named(days="collect_set(trade_date)"))
     spans = seen.groupBy(*named(root=contracts.root_of("contract"))).agg(
         *named(span_start="min(array_min(days))", span_end="max(array_max(days))")
     )

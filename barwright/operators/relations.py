@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from barwright.functions import contracts
 from barwright.functions.expressions import named
@@ -117,9 +118,8 @@ def root_correlations(daily: DataFrame, min_days: int = 20) -> DataFrame:
             ),
         )
     )
-    return tiles.groupBy("letter_a", "letter_b").applyInArrow(
-        correlate_tile, "root_a string, root_b string, n_days bigint, correlation double, beta double"
-    )
+    by_tile = tiles.groupBy("letter_a", "letter_b")
+    return by_tile.applyInArrow(correlate_tile, from_arrow_schema(_PAIR_SCHEMA))
 
 
 def _correlate(tile: pa.Table, letter_a: str, letter_b: str, min_days: int) -> pa.Table:

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barwright.functions.expressions import named
 from barwright.functions.prices import rollup
@@ -27,14 +28,14 @@ class Rollup:
         return ["contract", self.period]
 
     def with_period(self, bars: DataFrame) -> DataFrame:
-        return bars.withColumn(self.period, *named(period=self.period_of_bar))
+        return bars.withColumn(self.period, F.expr(self.period_of_bar))
 
     def compute(self, bars: DataFrame) -> DataFrame:
         return self.with_period(bars).groupBy(*self.keys).agg(*named(**rollup()))
 
     def arrange(self, rows: DataFrame, layout: Layout) -> DataFrame:
         """Rows of the table, cut into the same parts as the silver bars behind them."""
-        dated = rows.withColumn("trade_date", *named(day=trade_date(self.period)))
+        dated = rows.withColumn("trade_date", F.expr(trade_date(self.period)))
         return layout.arrange(dated, self.period)
 
 

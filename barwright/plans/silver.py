@@ -1,4 +1,8 @@
-"""Build the silver layer from bronze, and keep it current without building it again."""
+"""Build the silver layer from bronze, and keep it current without building it again.
+
+Feed one silver layer in one way only: by `refresh_silver`, by `merge_later_loads` or by a
+stream. Each keeps its own progress, so two of them would count the same rows twice.
+"""
 
 from dataclasses import asdict
 

@@ -13,9 +13,11 @@ SELECT
     END || source_file || CASE status
         WHEN 'NAME_FORMAT' THEN format(': Invalid contract format: {}, use CME format', source_file)
         WHEN 'NAME_ROOT' THEN format(': Invalid contract: {}, not in VALID_MONTHS', root)
-        WHEN 'NAME_MONTH' THEN format(': Invalid month for {}: {}, use CME format', root, month_code)
+        WHEN 'NAME_MONTH' THEN format(
+            ': Invalid month for {}: {}, use CME format', root, month_code)
         WHEN 'DATE_RANGE' THEN format(
-            ': Invalid date range for {}: must be between {} - {}', source_file, window_start, expiry)
+            ': Invalid date range for {}: must be between {} - {}',
+            source_file, window_start, expiry)
         ELSE ''
     END AS message
 FROM file_admission

@@ -46,13 +46,15 @@ _BLOCK_COLUMNS = {
     "line_offset": "bigint",
 }
 
-_TEXT_COLUMNS = (
+_ORIGIN = (
     "_metadata.file_path AS file_uri",
     "_metadata.file_size",
     "_metadata.file_modification_time",
     "_metadata.file_block_start AS block_start",
-    "cast(value AS binary) AS raw_line",
 )
+_TEXT_COLUMNS = (*_ORIGIN, "cast(value AS binary) AS raw_line")
+
+_MARK = f"X'{codecs.BOM_UTF8.hex()}'"
 
 
 class Delivery(NamedTuple):
@@ -102,12 +104,16 @@ def list_candidates(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def scan_text(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The unnumbered lines of the files that are named like a contract."""
+    return _open_contract_files(spark, landing_dir, "text").selectExpr(*_TEXT_COLUMNS)
+
+
+def _open_contract_files(spark: SparkSession, landing_dir: str, source: str) -> DataFrame:
     landing = Folder(spark, landing_dir)
     # Spark skips folders that start with a dot or an underscore unless it is pointed at them.
     hidden = landing.subfolders(pattern="[._]*")
     roots = [landing.uri, *(f"{landing.uri}/{name}" for name in hidden)]
     reader = spark.read.options(**_TEXT_OPTIONS, pathGlobFilter=_CONTRACT_FILES)
-    return reader.text([escape_glob(root) for root in roots]).selectExpr(*_TEXT_COLUMNS)
+    return reader.load([escape_glob(root) for root in roots], source)
 
 
 def stream_text(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
@@ -173,8 +179,7 @@ def _number_lines(
     )
     line = named(
         line_no="row_id + line_offset",
-        raw_line="if(has_mark AND row_id + line_offset = 1,"
-        f" concat(X'{codecs.BOM_UTF8.hex()}', raw_line), raw_line)",
+        raw_line=f"if(has_mark AND row_id + line_offset = 1, {_MARK} || raw_line, raw_line)",
     )
     lines = rows.join(blocks, ["file_uri", "block_start"])
     return blocks, lines.select("file_id", "folder", "file_name", "source_file", *line)
@@ -239,5 +244,11 @@ def read_delivery(spark: SparkSession, landing_dir: str) -> Delivery:
 
 def read_contract_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines of a folder's contract files, each with its file's place and stem."""
-    _, lines = _number_lines(scan_text(spark, folder), folder, Scratch(spark))
-    return lines
+    # A byte-order mark with nothing after it is a line too, though the text source sees none.
+    bare_marks = (
+        _open_contract_files(spark, folder, "binaryFile")
+        .where(f"length = {len(codecs.BOM_UTF8)} AND content = {_MARK}")
+        .selectExpr(*_ORIGIN, "X'' AS raw_line")
+    )
+    _, lines = _number_lines(scan_text(spark, folder).union(bare_marks), folder, Scratch(spark))
+    return lines.drop("file_id")

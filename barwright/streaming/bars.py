@@ -10,7 +10,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from barwright.functions.expressions import named
 from barwright.operators.chunked import first_per
 from barwright.operators.cleaning import sound_rows
 from barwright.operators.quality import contract_freshness
@@ -83,12 +82,12 @@ def keep_sessions(
 ) -> StreamingQuery:
     """Keep `SESSIONS` current. A late row can join two stored sessions into one.
 
-    The table is cut by delivery month, so a batch rewrites only the months of its contracts.
+    The table is cut by contract year, so a batch rewrites only the years of its contracts.
     """
 
     def merge(commit: Commit, batch: DataFrame) -> None:
         stretches = trading_stretches(sound_rows(batch))
-        fold_into(commit, SESSIONS, stretches, join_stretches, part="right(contract, 3)")
+        fold_into(commit, SESSIONS, stretches, join_stretches, part="right(contract, 2)")
 
     return commit_batches(bronze, warehouse.live(SESSIONS), "bronze", merge, poll_seconds)
 

@@ -163,7 +163,7 @@ def write_awkward_data(folder: Path, sample: str = "sf0.001") -> str:
     added = {
         "landing_files": entries,
         "landing_lines": lines,
-        "listings": [{"root": root, "month_code": m} for root in ("QA", "QC", "ZZZ") for m in "HJKZ"],
+        "listings": [{"root": r, "month_code": m} for r in ("QA", "QC", "ZZZ") for m in "HJKZ"],
         "bronze_bars": with_ids(awkward_bars(), first_id=9_000_000),
         "ingest_log": awkward_log(),
     }

@@ -1,6 +1,9 @@
-"""Compare a DataFrame with what DuckDB makes of a statement."""
+"""Compare a DataFrame with what DuckDB makes of a statement, and look at how it ran."""
 
+import contextlib
+import io
 import os
+import re
 from pathlib import Path
 
 import duckdb
@@ -46,3 +49,14 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> int:
             for found, wanted in zip(actual.to_pylist(), expected.to_pylist(), strict=True):
                 assert found[name] == wanted[name], f"{found} is not {wanted}"
     return actual.num_rows
+
+
+def assert_plan_scales(frame: DataFrame) -> None:
+    """The plan that `frame` ran reads each large table once and never gathers or pairs all rows."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    plan = printed.getvalue().partition("== Initial Plan ==")[0]
+    for step in ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython"):
+        assert step not in plan
+    for column in ("bar_timestamp", "raw_line", "log_line"):
+        assert len(re.findall(rf"FileScan parquet \[[^\]]*{column}", plan)) <= 1, column

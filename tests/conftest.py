@@ -8,8 +8,11 @@ from tests.builders import Site
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving shows that no result depends on the session's zone.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/Chicago"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving shows that no result depends on the session's zone.
+        "spark.sql.session.timeZone": "America/Chicago",
+    }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -24,6 +24,7 @@ def test_windows_run_from_saturday_to_the_third_friday(spark):
 
 
 def test_weekends_are_skipped_but_holidays_are_not(spark):
-    days = spark.sql("SELECT make_date(2024, 12, col) AS day FROM explode(array(12, 13, 14, 15, 24))")
-    moved = days.selectExpr("day(day)", f"day({trade_date('day')})", f"day({next_trading_day('day')})")
+    days = spark.sql("SELECT explode(array(12, 13, 14, 15, 24)) AS n")
+    day = "make_date(2024, 12, n)"
+    moved = days.selectExpr("n", f"day({trade_date(day)})", f"day({next_trading_day(day)})")
     assert rows_of(moved) == [(12, 12, 13), (13, 13, 16), (14, 16, 16), (15, 16, 16), (24, 24, 25)]

@@ -20,7 +20,8 @@ def test_files_go_through_every_layer(site, tmp_path, capsys):
 
     assert "bar_timestamp,open_price" in run("setup", warehouse)
     assert "NAME_ROOT CLH25.txt" in run("check", site.landing)
-    assert "INFO Successfully Ingested ESH25" in run("ingest", warehouse, site.landing, site.archive)
+    log = run("ingest", warehouse, site.landing, site.archive)
+    assert "INFO Successfully Ingested ESH25" in log
     run("compact", warehouse)
     run("refresh", warehouse)
     assert "2475.0" in run("sql", warehouse, "SELECT sum(volume) FROM cli_gold.daily_bars")

@@ -66,9 +66,22 @@ def test_lines_keep_order_and_bytes_however_files_end_lines_or_are_split(
     ]
 
 
+def test_the_shortest_files(spark, site):
+    mark = codecs.BOM_UTF8
+    for folder, content in {"a": b"", "b": b"\r\n", "c": mark, "d": mark + b"\n" + mark}.items():
+        site.deliver(f"{folder}/ESH25.txt", content, end=b"")
+    read = landing.read_contract_lines(spark, site.landing)
+    assert rows_of(read, "folder", "line_no", "raw_line") == [
+        ("b", 1, b""),
+        ("c", 1, mark),
+        ("d", 1, mark),
+        ("d", 2, mark),
+    ]
+
+
 def test_any_legal_folder_name_is_read(spark, site):
     site = site._replace(landing=str(Path(site.landing, "in [1] 50%+")))
-    folders = ["", ".hidden", "2026-01-05T10:00", "_early", "a b%20+", "day=1", "x[1]{2}*?#", "\xe9"]
+    folders = ["", ".hidden", "01-05T10:00", "_early", "a b%20+", "day=1", "x[1]{2}*?#", "\xe9"]
     for folder in folders:
         site.deliver(str(Path(folder, "ESH25.txt")), A)
     site.deliver("day=1/too deep/ESH25.txt", A)

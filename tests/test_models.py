@@ -91,7 +91,8 @@ def test_direction_beats_chance_on_days_it_has_not_seen(spark):
 
 def test_direction_does_not_look_ahead(spark):
     rng, start = random.Random(2), datetime(2025, 1, 6)
-    rows = [bar("ESH25", start + timedelta(minutes=10 * n), rng.randint(95, 105)) for n in range(280)]
+    times = [start + timedelta(minutes=10 * step) for step in range(280)]
+    rows = [bar("ESH25", time, rng.randint(95, 105)) for time in times]
     bars, cut = clean_bars(bronze_frame(spark, *rows)), "TIMESTAMP_NTZ'2025-01-07 12:00:00'"
 
     whole = predict_direction(bars, date(2025, 1, 7)).where(f"bar_time < {cut}")
@@ -153,5 +154,6 @@ def test_planted_anomalies_are_the_only_bars_up_for_review(spark):
     scored = score_anomalies(clean_bars(bronze_frame(spark, *rows))).collect()
 
     assert len(scored) == len(rows) and all(row.anomaly_score >= 0 for row in scored)
-    flagged = {(row.bar_time - start).seconds // 60: row.reason for row in scored if row.needs_review}
-    assert flagged == {20: "VOLUME", 70: "RANGE", 119: "JUMP"}
+    flagged = [row for row in scored if row.needs_review]
+    reasons = {(row.bar_time - start).seconds // 60: row.reason for row in flagged}
+    assert reasons == {20: "VOLUME", 70: "RANGE", 119: "JUMP"}

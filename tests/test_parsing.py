@@ -84,7 +84,12 @@ def test_lines_mutated_at_random(spark):
 
 
 def test_very_long_lines_are_read_whole(spark):
-    long_texts = [b'a"b;"' * 40_000, b'"' + b'x""' * 60_000 + b'"', b"x" + b" " * 200_000, b'"' * 99_999]
+    long_texts = [
+        b'a"b;"' * 40_000,
+        b'"' + b'x""' * 60_000 + b'"',
+        b"x" + b" " * 200_000,
+        b'"' * 99_999,
+    ]
     assert_parsed_as_by_hand(spark, [text + b";1;2;1;2;5" for text in long_texts] + [b";" * 99_999])
 
 

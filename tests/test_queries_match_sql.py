@@ -7,14 +7,20 @@ import pytest
 from barwright.cli import QUERIES
 from barwright.queries import landing, sql
 from barwright.schemas import BAR_FIELDS
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_plan_scales
 
 STATED = sorted({file.stem for file in Path(sql.__file__).parent.glob("*.sql")} & set(QUERIES))
 
+# These add up one partial count per task in a single partition.
+GRAND_TOTALS = {"medallion_tables"}
+
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(spark, data_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, data_dir), sql.statement(name), data_dir) > 0
+    result = QUERIES[name](spark, data_dir)
+    assert assert_matches_sql(result, sql.statement(name), data_dir) > 0
+    if name not in GRAND_TOTALS:
+        assert_plan_scales(result)
 
 
 def test_audit_log_has_the_stated_messages(spark, data_dir):

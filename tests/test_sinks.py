@@ -21,15 +21,15 @@ def url(spark) -> str:
     return embedded_database_url(spark)
 
 
-def test_text_and_digits_arrive_whole_and_a_second_load_appends(spark, url, monkeypatch):
+def test_text_and_digits_arrive_whole_and_a_second_delivery_appends(spark, url, monkeypatch):
     # A made-up user; the embedded database puts its tables in a schema of that name.
     monkeypatch.setenv(CREDENTIAL_VARIABLES["user"], "tester")
     long_text = "s\xe9ance " * 6000 + "end"
     lines = [A, f"{long_text};999999999999.999999;;;;".encode(), b'"";;;;;', C]
     database = BarDatabase(spark, url)
 
-    for _ in range(2):
-        database.load(delivery_of(spark, {"x/ESH25.txt": lines}), default_listings(spark))
+    for path in ("first/ESH25.txt", "again/ESH25.txt"):
+        database.load(delivery_of(spark, {path: lines}), default_listings(spark))
 
     stored = BarDatabase(spark, url, "tester.bars").read()
     assert [row[1:] for row in rows_of(stored, "id", "bar_timestamp", "open_price")] == 2 * [
@@ -42,24 +42,27 @@ def test_text_and_digits_arrive_whole_and_a_second_load_appends(spark, url, monk
 
 def test_rows_that_a_retried_task_stages_twice_are_loaded_once(spark, url):
     class Retried(BarDatabase):
-        def _stage(self, rows, staging):
-            super()._stage(rows.union(rows.where("row_no > 1")), staging)
+        def _send(self, rows, staging):
+            super()._send(rows.union(rows.where("row_no > 1")), staging)
 
     database = Retried(spark, url, "retried")
     database.load(delivery_of(spark, {"x/ESH25.txt": [A, A, C]}), default_listings(spark))
     assert rows_of(database.read(), "volume") == [(120,), (120,), (310,)]
 
 
-def test_a_file_with_a_missing_row_is_not_committed(spark, url):
+def test_a_file_with_a_missing_row_is_not_committed_until_the_rerun(spark, url):
     class Lossy(BarDatabase):
-        def _stage(self, rows, staging):
-            super()._stage(rows.where("row_no <> 4"), staging)
+        def _send(self, rows, staging):
+            super()._send(rows.where("row_no <> 4"), staging)
 
     database = Lossy(spark, url, "lossy")
     delivery = delivery_of(spark, {"x/ESH25.txt": [A, C], "x/NQH25.txt": [A, B, C]})
     with pytest.raises(RuntimeError, match="2 of 3 rows"):
         database.load(delivery, default_listings(spark), rows_per_transaction=1)
-    assert rows_of(database.read(), "source_file") == [("ESH25",), ("ESH25",)]
+    assert rows_of(database.read(), "source_file") == [("ESH25",)] * 2
+
+    BarDatabase(spark, url, "lossy").load(delivery, default_listings(spark))
+    assert rows_of(database.read(), "source_file") == [("ESH25",)] * 2 + [("NQH25",)] * 3
 
 
 def test_an_unreachable_database_fails_the_job(spark, url, tmp_path):
@@ -83,7 +86,8 @@ def test_exported_files_parse_back_to_the_same_bars(spark, tmp_path):
 
     assert files_under(folder) == ["ESH25.txt", "NQH25.txt"]
     assert Path(folder, "ESH25.txt").read_bytes() == (
-        b"20250309 023000;5100;5100;5100;5100;0.000001\n20250310 000001;5100.5;5100.5;0.25;5100.5;0\n"
+        b"20250309 023000;5100;5100;5100;5100;0.000001\n"
+        b"20250310 000001;5100.5;5100.5;0.25;5100.5;0\n"
     )
     parsed = parse_lines(read_contract_lines(spark, folder))
     assert rows_of(parsed, "source_file", *NUMBERS) == rows_of(bars, "contract", *NUMBERS)

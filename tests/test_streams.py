@@ -113,8 +113,10 @@ def test_silver_and_five_minute_bars_equal_the_batch_result(spark, warehouse):
 
 
 def test_a_late_row_joins_two_sessions(spark, warehouse):
+    stream = warehouse.bronze.read_stream(BRONZE_BARS)
+
     def sessions() -> list[tuple]:
-        drain_with_a_replay(bars.keep_sessions, warehouse, warehouse.bronze.read_stream(BRONZE_BARS))
+        drain_with_a_replay(bars.keep_sessions, warehouse, stream)
         stored = warehouse.live(bars.SESSIONS).read(bars.SESSIONS)
         return [row[1:] for row in rows_of(stored, "session_start", "n_rows", "high_price")]
 
