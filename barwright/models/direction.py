@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.expressions import named
+from barwright.functions.prices import log_ratio
 from barwright.operators.activity import with_bar_return
 from barwright.operators.chunked import IN_DAY
 from barwright.sources.scratch import materialize
 
-_LAGS = range(3)
+# The log moves that the model looks at: inside the bar, into it, and into the bar before.
+_MOVES = {
+    "body": log_ratio("close_price", "open_price"),
+    "last_return": "bar_return",
+    "return_before": f"lag(bar_return) OVER ({IN_DAY})",
+}
 
 
 def predict_direction(bars: DataFrame, first_scored: date) -> DataFrame:
@@ -22,8 +28,7 @@ def predict_direction(bars: DataFrame, first_scored: date) -> DataFrame:
     differs from its own. Its features use no later bar.
     """
     examples = materialize(_examples(bars))
-    features = [name for name in examples.columns if name.startswith("x_")]
-    chance = _fit(examples.where(f"trade_date < DATE'{first_scored}'"), features)
+    chance = _fit(examples.where(f"trade_date < DATE'{first_scored}'"), list(_MOVES))
     return examples.where(f"trade_date >= DATE'{first_scored}'").select(
         "contract", "bar_time", "went_up", *named(p_up=chance)
     )
@@ -31,15 +36,14 @@ def predict_direction(bars: DataFrame, first_scored: date) -> DataFrame:
 
 def _examples(bars: DataFrame) -> DataFrame:
     """Labels with features from -1 to 1, so that neither price levels nor bad prints weigh in."""
-    recent = {f"r{lag}": f"nvl(lag(bar_return, {lag}) OVER ({IN_DAY}), 0)" for lag in _LAGS}
-    travelled = " + ".join(f"abs({name})" for name in recent)
-    features = {
-        **{f"x_sign_{name}": f"signum({name})" for name in recent},
-        **{f"x_share_{name}": f"nvl(try_divide({name}, {travelled}), 0)" for name in recent},
-    }
+    context = named(
+        next_close=f"lead(close_price) OVER ({IN_DAY})",
+        usual=f"avg(abs(bar_return)) OVER ({IN_DAY} ROWS 9 PRECEDING)",
+    )
+    features = {name: f"nvl(try_divide({name}, abs({name}) + usual), 0)" for name in _MOVES}
     return (
         with_bar_return(bars)
-        .select("*", *named(next_close=f"lead(close_price) OVER ({IN_DAY})", **recent))
+        .select("*", *context, *named(**_MOVES))
         .where("bar_return IS NOT NULL AND next_close <> close_price")
         .select(
             "contract",

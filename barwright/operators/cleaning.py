@@ -65,6 +65,17 @@ def sound_rows(bronze: DataFrame) -> DataFrame:
     )
 
 
+def possible_days(bronze: DataFrame) -> DataFrame:
+    """The contracts and trading days on which rows can be sound, without parsing each row."""
+    dates = bronze.selectExpr("source_file AS contract", "left(bar_timestamp, 8) AS day").distinct()
+    parsed = named_once(
+        bar_time=parse_bar_time("concat(day, ' 000000')"),
+        delivery_month=contracts.delivery_month("contract"),
+    )
+    inside = dates.select("contract", parsed).where(f"NOT ({FLAWS['OUTSIDE_WINDOW']})")
+    return inside.select("contract", *named(trade_date=trade_date("bar_time")))
+
+
 def group_by_bar(rows: DataFrame) -> GroupedData:
     """Sound rows by contract and time. Copies are reduced before the shuffle, however many."""
     return rows.groupBy(*named(bar_key=BAR_KEY))

@@ -8,7 +8,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
-from barwright.operators.cleaning import flawed_rows, merge_bars, sound_rows
+from barwright.operators.cleaning import flawed_rows, merge_bars, possible_days, sound_rows
 from barwright.plans.warehouse import BRONZE_BARS, FLAWED_ROWS, SILVER_BARS, Layout, Warehouse
 from barwright.sources.layer import Commit
 
@@ -64,9 +64,8 @@ def merge_into_silver(commit: Commit, bronze: DataFrame, layout: Layout) -> None
         _write_anew(commit, bronze, layout)
         return
     layout = Layout(**commit.progress[LAYOUT])
-    incoming = sound_rows(bronze)
-    parts = layout.parts_of(incoming)
-    merged = merge_bars(commit.base.read(SILVER_BARS, parts), incoming, commit.version)
+    parts = layout.parts_of(possible_days(bronze))
+    merged = merge_bars(commit.base.read(SILVER_BARS, parts), sound_rows(bronze), commit.version)
     commit.replace_parts(SILVER_BARS, layout.arrange(merged, "bar_time"), parts)
     commit.append(FLAWED_ROWS, flawed_rows(bronze))
 

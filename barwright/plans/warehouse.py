@@ -93,9 +93,9 @@ class Layout:
         return {row.part for row in self.with_part(frame).select("part").distinct().collect()}
 
     def arrange(self, frame: DataFrame, order: str) -> DataFrame:
-        """Rows ready to be written: few files per part, large parts split, contracts together."""
-        balanced = self.with_part(frame).hint("rebalance", "part")
-        return balanced.sortWithinPartitions("part", "contract", order)
+        """Rows ready to be written, in even ranges that keep parts and contracts together."""
+        keys = ("part", "contract", order)
+        return self.with_part(frame).repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
 class Warehouse:

@@ -54,6 +54,8 @@ _ORIGIN = (
 )
 _TEXT_COLUMNS = (*_ORIGIN, "cast(value AS binary) AS raw_line")
 
+_BUSY_BYTES_PER_CORE = 256 * 2**20
+
 _MARK = f"X'{codecs.BOM_UTF8.hex()}'"
 
 
@@ -170,7 +172,7 @@ def _number_lines(
     The rows of a block get consecutive ids as they are copied, which makes a line number its id
     plus one offset per block: no line is sorted.
     """
-    rows = scratch.keep(text.withColumn("row_id", F.monotonically_increasing_id()))
+    rows = scratch.keep(_evened_out(text.withColumn("row_id", F.monotonically_increasing_id())))
     blocks = _locate_blocks(rows, landing_dir)
     if files is not None:
         blocks = _blocks_of(files, blocks)
@@ -185,6 +187,17 @@ def _number_lines(
     return blocks, lines.select("file_id", "folder", "file_name", "source_file", *line)
 
 
+def _evened_out(rows: DataFrame) -> DataFrame:
+    """Deal a small scan out over all cores; a large one fills them without a shuffle.
+
+    Spark packs the largest files into the same task, which would then parse most of the lines.
+    """
+    n_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if n_bytes > _BUSY_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism:
+        return rows
+    return spread(rows, F.expr("row_id div 1024"))
+
+
 def _locate_blocks(rows: DataFrame, landing_dir: str) -> DataFrame:
     """One row per read block: its file, and what turns its row ids into line numbers."""
     blocks = rows.groupBy("file_uri", "file_size", "file_modification_time", "block_start").agg(
