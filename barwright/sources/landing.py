@@ -25,7 +25,7 @@ from barwright.sources.folders import Folder, escape_glob
 from barwright.sources.scratch import Scratch
 from barwright.sources.task_files import map_rows, open_folder, split_uri, spread
 
-# Names that can be a contract code. Other files are rejected on their name and never opened.
+# Names that can be a contract code. A batch load rejects other files without opening them.
 _CONTRACT_FILES = f"{{[A-Z],[A-Z][A-Z],[A-Z][A-Z][A-Z]}}[{MONTH_CODES}][0-9][0-9]{FILE_ENDING}"
 
 # Delivered files have no checksum files, and on a mounted folder Hadoop fails while looking for
@@ -54,8 +54,10 @@ _ORIGIN = (
 )
 _TEXT_COLUMNS = (*_ORIGIN, "cast(value AS binary) AS raw_line")
 
+# A scan of this size per core has a few tasks for each.
 _BUSY_BYTES_PER_CORE = 256 * 2**20
 
+# The UTF-8 byte-order mark, as a SQL literal.
 _MARK = f"X'{codecs.BOM_UTF8.hex()}'"
 
 
@@ -104,17 +106,17 @@ def list_candidates(spark: SparkSession, landing_dir: str) -> DataFrame:
     return candidate_files(list_entries(spark, landing_dir))
 
 
-def scan_text(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The unnumbered lines of the files that are named like a contract."""
-    return _open_contract_files(spark, landing_dir, "text").selectExpr(*_TEXT_COLUMNS)
+def scan_text(spark: SparkSession, landing_dir: str, names: str = _CONTRACT_FILES) -> DataFrame:
+    """The unnumbered lines of the files that match a glob, by default that of contract files."""
+    return _open_files(spark, landing_dir, names, "text").selectExpr(*_TEXT_COLUMNS)
 
 
-def _open_contract_files(spark: SparkSession, landing_dir: str, source: str) -> DataFrame:
+def _open_files(spark: SparkSession, landing_dir: str, names: str, source: str) -> DataFrame:
     landing = Folder(spark, landing_dir)
     # Spark skips folders that start with a dot or an underscore unless it is pointed at them.
     hidden = landing.subfolders(pattern="[._]*")
     roots = [landing.uri, *(f"{landing.uri}/{name}" for name in hidden)]
-    reader = spark.read.options(**_TEXT_OPTIONS, pathGlobFilter=_CONTRACT_FILES)
+    reader = spark.read.options(**_TEXT_OPTIONS, pathGlobFilter=names)
     return reader.load([escape_glob(root) for root in roots], source)
 
 
@@ -259,9 +261,16 @@ def read_contract_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines of a folder's contract files, each with its file's place and stem."""
     # A byte-order mark with nothing after it is a line too, though the text source sees none.
     bare_marks = (
-        _open_contract_files(spark, folder, "binaryFile")
+        _open_files(spark, folder, _CONTRACT_FILES, "binaryFile")
         .where(f"length = {len(codecs.BOM_UTF8)} AND content = {_MARK}")
         .selectExpr(*_ORIGIN, "X'' AS raw_line")
     )
     _, lines = _number_lines(scan_text(spark, folder).union(bare_marks), folder, Scratch(spark))
     return lines.drop("file_id")
+
+
+def read_log_files(spark: SparkSession, folder: str, names: str = "*.log") -> DataFrame:
+    """The text logs in a folder as `log_id`, `line_no` and `log_line`, for `operators.logs`."""
+    _, lines = _number_lines(scan_text(spark, folder, names), folder, Scratch(spark))
+    text = "make_valid_utf8(string(raw_line))"
+    return lines.select(*named(log_id="file_id", line_no="line_no", log_line=text))

@@ -12,6 +12,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving shows that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/Chicago",
+        # Tests run many short jobs, on which the JVM's optimising compiler does not pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
