@@ -1,11 +1,9 @@
 """The command line: `python -m barwright <command>`."""
 
 import argparse
-import inspect
 import time
 from argparse import Namespace
-from collections.abc import Callable, Sequence
-from types import ModuleType
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +24,7 @@ from barwright.plans.warehouse import (
     describe_catalog,
     set_up_warehouse,
 )
-from barwright.queries import analytics, bronze, gold, landing, silver
+from barwright.queries.registry import QUERIES
 from barwright.session import get_session
 from barwright.sources.archive import Archive
 from barwright.sources.database import BarDatabase
@@ -36,19 +34,6 @@ from barwright.sources.landing import read_delivery
 from barwright.streaming.landing import watch_landing
 from barwright.streaming.sink import POLL_SECONDS
 
-
-def public_functions(*modules: ModuleType) -> dict[str, Callable]:
-    """The functions that the modules define for others to use, by name."""
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-QUERIES = public_functions(landing, bronze, silver, gold, analytics)
-
 _ARGUMENTS = {
     "warehouse": {"help": "the folder that holds the three layers"},
     "landing": {"help": "the folder in which contract files arrive"},
@@ -63,8 +48,7 @@ _ARGUMENTS = {
     "--poll": {"type": float, "metavar": "SECONDS", "default": POLL_SECONDS},
     "--table": {"default": "bars", "help": "the table's name (default: %(default)s)"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
-    "--part-days": {"type": int, "default": Layout.days, "help": "trade dates per silver part"},
-    "--part-buckets": {"type": int, "default": Layout.buckets, "help": "contract buckets"},
+    "--parts": {"type": int, "nargs": 2, "metavar": ("DAYS", "BUCKETS"), "help": "silver's layout"},
 }
 
 
@@ -81,7 +65,7 @@ def _listings(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _print_lines(lines: DataFrame) -> None:
     for (line,) in lines.toLocalIterator():
-        print(line)
+        print(line, flush=True)
 
 
 def _print_outcomes(verdicts: DataFrame) -> None:
@@ -140,7 +124,7 @@ def _load_database(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """carry new bronze rows through to the silver bars and the gold daily bars"""
-    warehouse = _open(spark, args, Layout(args.part_days, args.part_buckets))
+    warehouse = _open(spark, args, Layout(*args.parts) if args.parts else None)
     refresh_silver(warehouse)
     refresh_gold(warehouse)
 
@@ -175,7 +159,7 @@ _COMMANDS = {
     "ingest": (_ingest, ["warehouse", "landing", "archive", "--listings", "--every"]),
     "watch": (_watch, ["warehouse", "landing", "archive", "--listings", "--poll"]),
     "load-database": (_load_database, ["url", "landing", "archive", "--listings", "--table"]),
-    "refresh": (_refresh, ["warehouse", "--part-days", "--part-buckets"]),
+    "refresh": (_refresh, ["warehouse", "--parts"]),
     "compact": (_compact, ["warehouse"]),
     "export": (_export, ["warehouse", "target"]),
     "sql": (_sql, ["warehouse", "statement", "--output"]),
@@ -188,6 +172,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser("barwright", description="Load and analyse futures bars.")
     parser.add_argument("--master", help="the Spark master (default: that of spark-submit)")
     parser.add_argument("--catalog-prefix", help="keep catalog views current under this prefix")
+    parser.add_argument("--log-level", default="ERROR", help="of Spark (default: %(default)s)")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -195,4 +180,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
-    args.run(get_session(args.master), args)
+    args.run(get_session(args.master, {"spark.log.level": args.log_level}), args)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from barwright.functions.expressions import named
 from barwright.operators.relations import return_series
+from barwright.sizing import spread
 from barwright.sources.scratch import materialize
-from barwright.sources.task_files import spread
 
 # The rows of history behind each feature: a trading day, a week and a month.
 _HORIZONS = {"day": 1, "week": 5, "month": 22}

@@ -113,11 +113,11 @@ def swing_points(bars: DataFrame, reversal: Fraction = Fraction(1, 100)) -> Data
 
     @F.pandas_udf("array<int>")
     def turning_bars(days: pd.Series) -> pd.Series:
-        return days.map(lambda closes: _bars_that_can_matter(closes, reversal))
+        return days.map(lambda closes: bars_that_can_matter(closes, reversal))
 
     @F.pandas_udf("array<array<int>>")
-    def confirmations(series: pd.Series) -> pd.Series:
-        return series.map(lambda closes: _confirmations(closes.tolist(), reversal))
+    def confirmed_pairs(series: pd.Series) -> pd.Series:
+        return series.map(lambda closes: confirmations(closes.tolist(), reversal))
 
     exact = bars.select("*", *named(units=in_millionths("close_price")))
     thinned = (
@@ -128,7 +128,7 @@ def swing_points(bars: DataFrame, reversal: Fraction = Fraction(1, 100)) -> Data
     )
     pairs = "transform(pairs, at -> struct(bars[at[0]] AS extreme, bars[at[1]] AS confirming))"
     return (
-        thinned.withColumn("pairs", confirmations("bars.units"))
+        thinned.withColumn("pairs", confirmed_pairs("bars.units"))
         .selectExpr("contract", f"posexplode({pairs}) AS (earlier, swing)")
         .selectExpr(
             "contract",
@@ -155,7 +155,7 @@ def _walk(
             yield at, side
 
 
-def _confirmations(closes: list[int], reversal: Fraction) -> list[list[int]]:
+def confirmations(closes: list[int], reversal: Fraction) -> list[list[int]]:
     """The positions of each confirmed extreme and of the bar that confirms it."""
     pairs, extreme, side = [], 0, 1
     for at, new_side in _walk(closes, extreme, side, reversal):
@@ -165,16 +165,19 @@ def _confirmations(closes: list[int], reversal: Fraction) -> list[list[int]]:
     return pairs
 
 
-def _bars_that_can_matter(closes: np.ndarray, reversal: Fraction) -> list[int]:
+def bars_that_can_matter(closes: np.ndarray, reversal: Fraction) -> list[int]:
     """The positions in one day that some history makes an extreme or a confirmation.
 
     Whatever came before, the first bar to change the state sets a new high or low of the day,
-    and the state then is that bar alone. Walks from all such bars soon run into each other.
+    and the state then is that bar alone. It comes at the latest when the price has left the
+    day's first close by two reversals. Walks from all such bars soon run into each other.
     """
+    far = np.abs(np.log(closes / closes[0])) > -2 * np.log1p(-float(reversal))
+    opening = closes[: far.argmax() + 1] if far.any() else closes
     starts = [
         (at, side)
         for side in (1, -1)
-        for at in np.unique(np.maximum.accumulate(side * closes), return_index=True)[1].tolist()
+        for at in np.unique(np.maximum.accumulate(side * opening), return_index=True)[1].tolist()
     ]
     kept = {at for at, _ in starts}
     visited = set(starts)

@@ -45,8 +45,9 @@ FIVE_MINUTES = Rollup(FIVE_MINUTE_BARS, "bucket_start", bucket_start("bar_time",
 
 def build_gold(warehouse: Warehouse, bars: DataFrame, target: Rollup = DAILY) -> None:
     """Replace a gold table by the rollup of `bars`."""
+    layout = warehouse.layout or Layout.suited_to(bars)
     with warehouse.gold.commit() as commit:
-        commit.replace(target.table, target.arrange(target.compute(bars), warehouse.layout))
+        commit.replace(target.table, target.arrange(target.compute(bars), layout))
         commit.progress.pop(target.table.name, None)
 
 

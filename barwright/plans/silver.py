@@ -55,7 +55,7 @@ def merge_later_loads(warehouse: Warehouse, bronze: DataFrame) -> None:
             commit.progress[MERGED_THROUGH] = last_load_time
 
 
-def merge_into_silver(commit: Commit, bronze: DataFrame, layout: Layout) -> None:
+def merge_into_silver(commit: Commit, bronze: DataFrame, layout: Layout | None) -> None:
     """Merge bronze rows into a silver commit, reading and rewriting only the parts they touch.
 
     `layout` applies only if silver is still empty.
@@ -70,7 +70,8 @@ def merge_into_silver(commit: Commit, bronze: DataFrame, layout: Layout) -> None
     commit.append(FLAWED_ROWS, flawed_rows(bronze))
 
 
-def _write_anew(commit: Commit, bronze: DataFrame, layout: Layout) -> None:
+def _write_anew(commit: Commit, bronze: DataFrame, layout: Layout | None) -> None:
+    layout = layout or Layout.suited_to(bronze)
     nothing = commit.base.read(SILVER_BARS, parts=())
     bars = merge_bars(nothing, sound_rows(bronze), commit.version)
     commit.replace(SILVER_BARS, layout.arrange(bars, "bar_time"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.expressions import named
 from barwright.schemas import BRONZE_COLUMNS, FILE_COLUMNS, NUMBER_COLUMNS, ROLLUP_COLUMNS
+from barwright.sizing import input_bytes
 from barwright.sources.layer import Layer, Table
 from barwright.sources.scratch import Scratch
 
@@ -79,8 +80,16 @@ class Layout:
     Silver keeps the layout it was built with until it is rebuilt.
     """
 
-    days: int = 91
-    buckets: int = 1
+    days: int
+    buckets: int
+
+    @classmethod
+    def suited_to(cls, rows: DataFrame) -> "Layout":
+        """A layout that keeps parts to a few gigabytes, if `rows` span some years."""
+        n_bytes = input_bytes(rows)
+        if n_bytes < 2**34:
+            return cls(days=91, buckets=1)
+        return cls(days=7, buckets=8) if n_bytes < 2**41 else cls(days=1, buckets=64)
 
     def with_part(self, frame: DataFrame) -> DataFrame:
         """Add `part` to rows that have `contract` and `trade_date`."""
@@ -102,7 +111,8 @@ class Warehouse:
     """The three layers under one location.
 
     With `catalog_prefix` (which may be empty), each commit also refreshes the views in the
-    catalog schemas that `set_up_warehouse` made under that prefix.
+    catalog schemas that `set_up_warehouse` made under that prefix. Without `layout`, a table
+    gets one that suits the size of the rows it is built from.
     """
 
     def __init__(
@@ -115,7 +125,7 @@ class Warehouse:
         self.spark = spark
         self.location = location
         self.catalog_prefix = catalog_prefix
-        self.layout = layout or Layout()
+        self.layout = layout
         self.bronze = self._layer("bronze", schema="bronze")
         self.silver = self._layer("silver", schema="silver")
         self.gold = self._layer("gold", schema="gold")

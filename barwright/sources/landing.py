@@ -21,9 +21,10 @@ from barwright.functions.times import from_epoch
 from barwright.operators.chunked import RUNNING
 from barwright.operators.naming import FILE_ENDING, candidate_files, stem
 from barwright.schemas import FILE_COLUMNS
+from barwright.sizing import cores, input_bytes, spread
 from barwright.sources.folders import Folder, escape_glob
 from barwright.sources.scratch import Scratch
-from barwright.sources.task_files import map_rows, open_folder, split_uri, spread
+from barwright.sources.task_files import map_rows, open_folder, split_uri
 
 # Names that can be a contract code. A batch load rejects other files without opening them.
 _CONTRACT_FILES = f"{{[A-Z],[A-Z][A-Z],[A-Z][A-Z][A-Z]}}[{MONTH_CODES}][0-9][0-9]{FILE_ENDING}"
@@ -194,8 +195,7 @@ def _evened_out(rows: DataFrame) -> DataFrame:
 
     Spark packs the largest files into the same task, which would then parse most of the lines.
     """
-    n_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if n_bytes > _BUSY_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism:
+    if input_bytes(rows) > _BUSY_BYTES_PER_CORE * cores(rows):
         return rows
     return spread(rows, F.expr("row_id div 1024"))
 

@@ -45,6 +45,11 @@ def _part_of(folder: str) -> str:
     return folder.partition("/part=")[2]
 
 
+def _no_rows(columns: dict[str, str]) -> str:
+    nulls = (f"cast(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+    return f"SELECT {', '.join(nulls)} LIMIT 0"
+
+
 class Layer:
     """The tables under one folder, shown in the catalog as views if `schema` is given."""
 
@@ -86,9 +91,10 @@ class Layer:
 
     def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
         """The rows in some of the layer's folders."""
+        if not folders:
+            return self.spark.sql(_no_rows(table.columns))
         paths = [escape_glob(f"{self.folder.uri}/{folder}") for folder in folders]
-        rows = self.spark.read.schema(ddl(table.columns)).parquet(*paths, recursiveFileLookup=True)
-        return rows if paths else rows.limit(0)
+        return self.spark.read.schema(ddl(table.columns)).parquet(*paths, recursiveFileLookup=True)
 
     @contextmanager
     def commit(self, base: "Snapshot | None" = None) -> Iterator["Commit"]:
@@ -111,13 +117,11 @@ class Layer:
             return
         stored = self.snapshot().folders
         for table in (table for table in tables if table.name in stored):
-            shown = [name for name in table.columns if name not in table.lineage]
+            shown = {n: kind for n, kind in table.columns.items() if n not in table.lineage}
+            query = _no_rows(shown)
             if stored[table.name]:
                 paths = f"{escape_glob(self.folder.uri)}/{{{','.join(stored[table.name])}}}"
                 query = f"SELECT {', '.join(shown)} FROM parquet.`{paths}`"
-            else:
-                nulls = (f"cast(NULL AS {table.columns[name]}) AS {name}" for name in shown)
-                query = f"SELECT {', '.join(nulls)} LIMIT 0"
             self.spark.sql(f"CREATE OR REPLACE VIEW `{self.schema}`.{table.name} AS {query}")
 
 

@@ -9,9 +9,10 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from barwright.schemas import ddl
+from barwright.sizing import spread
 
 _ROWS_PER_BATCH = 4_096
 
@@ -63,11 +64,6 @@ def for_each_partition(frame: DataFrame, work: Callable[[Iterator[dict]], None])
     results.write.format("noop").mode("append").save()
 
 
-def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
-    """Hash rows over all cores. File work costs per row, which Spark's byte counts miss."""
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
 def assemble_files(pieces: DataFrame, folder_uri: str) -> None:
     """Write one file per `path` by streaming its `content` pieces in `position` order.
 

@@ -9,7 +9,7 @@ from barwright.operators.chunked import first_per
 from barwright.operators.logs import rejection_alerts
 from barwright.plans.warehouse import Warehouse
 from barwright.sources.layer import Commit, Table
-from barwright.streaming.sink import POLL_SECONDS, commit_batches, fold_into
+from barwright.streaming.sink import POLL_SECONDS, commit_batches, fold_into, small_state
 
 ALERTS = Table(
     "rejection_alerts",
@@ -37,4 +37,5 @@ def keep_rejection_alerts(
         fold_into(commit, ALERTS, changed, latest, part="string(year(window_start))")
 
     alerts = rejection_alerts(log)
-    return commit_batches(alerts, warehouse.live(ALERTS), "log", publish, poll_seconds)
+    with small_state(alerts):
+        return commit_batches(alerts, warehouse.live(ALERTS), "log", publish, poll_seconds)

@@ -19,7 +19,7 @@ from barwright.plans.silver import merge_into_silver
 from barwright.plans.warehouse import Warehouse
 from barwright.schemas import NUMBER_TYPE
 from barwright.sources.layer import Commit, Table
-from barwright.streaming.sink import POLL_SECONDS, commit_batches, fold_into
+from barwright.streaming.sink import POLL_SECONDS, commit_batches, fold_into, small_state
 
 SESSIONS = Table(
     "trading_sessions",
@@ -103,4 +103,5 @@ def keep_freshness(
         commit.replace(FRESHNESS, first_per(rows, "source_file", "n_rows DESC"))
 
     freshness = contract_freshness(bronze)
-    return commit_batches(freshness, warehouse.live(FRESHNESS), "bronze", publish, poll_seconds)
+    with small_state(freshness):
+        return commit_batches(freshness, warehouse.live(FRESHNESS), "bronze", publish, poll_seconds)

@@ -4,8 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from barwright.cli import QUERIES
 from barwright.queries import landing, sql
+from barwright.queries.registry import QUERIES
 from barwright.schemas import BAR_FIELDS
 from tests.compare import assert_matches_sql, assert_plan_scales
 

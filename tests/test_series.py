@@ -4,14 +4,18 @@ import itertools
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
+from fractions import Fraction
 from operator import attrgetter
 
+import numpy as np
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from barwright.operators.chunked import over_series
 from barwright.operators.cleaning import clean_bars
 from barwright.operators.indicators import ema_macd, wilder_rsi_atr
-from barwright.operators.moves import swing_points
+from barwright.operators.moves import bars_that_can_matter, confirmations, swing_points
 from barwright.operators.volume_clock import volume_bars
 from barwright.sources.datasets import read_table
 from barwright.sources.scratch import materialize
@@ -141,3 +145,16 @@ def test_swing_points(bars, contracts):
                 expected.append((row.contract, *swing))
                 extreme, kind = row, "LOW" if kind == "HIGH" else "HIGH"
     assert rows_of(swing_points(bars)) == expected
+
+
+@given(st.lists(st.lists(st.integers(9_700, 10_300), min_size=1, max_size=12), min_size=1))
+@settings(max_examples=500, deadline=None, derandomize=True, suppress_health_check=HealthCheck)
+def test_thinning_any_days_keeps_their_swings(days):
+    def swings(bars: list[tuple]) -> list[tuple]:
+        pairs = confirmations([close for *_, close in bars], Fraction(1, 100))
+        return [(bars[extreme], bars[confirming]) for extreme, confirming in pairs]
+
+    whole = [(day, at, close) for day, closes in enumerate(days) for at, close in enumerate(closes)]
+    kept = [bars_that_can_matter(np.array(closes), Fraction(1, 100)) for closes in days]
+    thinned = [(day, at, close) for day, at, close in whole if at in kept[day]]
+    assert swings(thinned) == swings(whole)
