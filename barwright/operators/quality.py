@@ -175,10 +175,10 @@ def price_spikes(
         before=neighbours,
         after=neighbours,
     )
-    median = f"if(closes[0] + closes[{2 * neighbours}] IS NULL, NULL, sort_array(closes))"
-    return framed.select(
-        "contract", "bar_time", "close_price", named_once(median_close=f"{median}[{neighbours}]")
-    ).where(f"abs(close_price - median_close) > {tolerance} * median_close")
+    is_full = f"closes[0] IS NOT NULL AND closes[{2 * neighbours}] IS NOT NULL"
+    median = named_once(median_close=f"if({is_full}, sort_array(closes)[{neighbours}], NULL)")
+    judged = framed.select("contract", "bar_time", "close_price", median)
+    return judged.where(f"abs(close_price - median_close) > {tolerance} * median_close")
 
 
 def _shifted_close(rows_ahead: int, window: str) -> str:

@@ -25,12 +25,15 @@ class Rollup:
 
     @property
     def keys(self) -> list[str]:
+        """The columns that name a row of the table."""
         return ["contract", self.period]
 
     def with_period(self, bars: DataFrame) -> DataFrame:
+        """Add the period that each clean bar belongs to."""
         return bars.withColumn(self.period, F.expr(self.period_of_bar))
 
     def compute(self, bars: DataFrame) -> DataFrame:
+        """The table's rows for some clean bars."""
         return self.with_period(bars).groupBy(*self.keys).agg(*named(**rollup()))
 
     def arrange(self, rows: DataFrame, layout: Layout) -> DataFrame:
@@ -57,12 +60,12 @@ def refresh_gold(warehouse: Warehouse, target: Rollup = DAILY) -> None:
     Each such period is summed up again from all its clean bars, so a correction can also lower
     a high. The layer's progress holds, per table, the silver version that it reflects.
     """
-    silver = warehouse.silver.snapshot()
-    seen = warehouse.gold.snapshot().progress.get(target.table.name, 0)
+    silver, gold = warehouse.silver.snapshot(), warehouse.gold.snapshot()
+    seen = gold.progress.get(target.table.name, 0)
     if seen == silver.version or LAYOUT not in silver.progress:
         return
     layout = Layout(**silver.progress[LAYOUT])
-    with warehouse.gold.commit() as commit:
+    with warehouse.gold.commit(gold) as commit:
         if seen < silver.progress[BUILT_IN]:
             rows = target.compute(silver.read(SILVER_BARS))
             commit.replace(target.table, target.arrange(rows, layout))

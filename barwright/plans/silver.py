@@ -34,12 +34,15 @@ def build_silver(warehouse: Warehouse, bronze: DataFrame | None = None) -> None:
 
 def refresh_silver(warehouse: Warehouse) -> None:
     """Merge in what the warehouse's bronze layer has appended since the last refresh."""
-    bronze = warehouse.bronze.snapshot()
-    if warehouse.silver.snapshot().progress.get(BRONZE_VERSION) == bronze.version:
+    bronze, silver = warehouse.bronze.snapshot(), warehouse.silver.snapshot()
+    merged = silver.progress.get(BRONZE_VERSION, 0)
+    if merged == bronze.version:
         return
-    with warehouse.silver.commit() as commit:
-        unmerged = range(commit.progress.get(BRONZE_VERSION, 0) + 1, bronze.version + 1)
-        new_rows = warehouse.bronze.appended_by(BRONZE_BARS, unmerged)
+    if merged:
+        new_rows = warehouse.bronze.appended_by(BRONZE_BARS, range(merged + 1, bronze.version + 1))
+    else:
+        new_rows = bronze.read(BRONZE_BARS)
+    with warehouse.silver.commit(silver) as commit:
         merge_into_silver(commit, new_rows, warehouse.layout)
         commit.progress[BRONZE_VERSION] = bronze.version
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import Column, DataFrame
 
-# Spark reports a size of at least this for a source that it cannot measure.
-_UNKNOWN_BYTES = 2**60
+# Spark reports a size far above this, eight petabytes, for a source that it cannot measure.
+_UNKNOWN_BYTES = 2**53
 
 
 def input_bytes(frame: DataFrame) -> int:

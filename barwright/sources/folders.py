@@ -25,9 +25,11 @@ class Folder:
         return self._new_path(f"{self.uri}/{name}")
 
     def exists(self, name: str = "") -> bool:
+        """Whether there is a file or folder of that name."""
         return self._system.exists(self._path(name))
 
     def create(self, name: str = "") -> None:
+        """Make a folder and its parents, where missing."""
         self._system.mkdirs(self._path(name))
 
     def subfolders(self, name: str = "", pattern: str = "*") -> list[str]:
@@ -37,6 +39,7 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in found if entry.isDirectory())
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -67,7 +67,9 @@ class Layer:
         beyond = 1
         while not is_unused(beyond):
             beyond *= 2
-        version = bisect.bisect_left(range(1, beyond), True, key=is_unused)
+        return self._snapshot_at(bisect.bisect_left(range(1, beyond), True, key=is_unused))
+
+    def _snapshot_at(self, version: int) -> "Snapshot":
         if version == 0:
             return Snapshot(self, 0, {}, {})
         manifest = json.loads(self.folder.read_text(f"{_commit_name(version)}/{_MANIFEST}"))
@@ -78,9 +80,17 @@ class Layer:
         return self.snapshot().read(table)
 
     def appended_by(self, table: Table, versions: Iterable[int]) -> DataFrame:
-        """The rows that some commits appended to a table, even if it was compacted since."""
-        folders = (f"{_commit_name(version)}/appended/{table.name}" for version in versions)
-        return self.read_folders(table, list(filter(self.folder.exists, folders)))
+        """The rows that some commits appended to a table, even if it was compacted since.
+
+        It is an error if their folders have been removed.
+        """
+        folders = [
+            folder
+            for version in versions
+            for folder in self._snapshot_at(version).folders.get(table.name, [])
+            if folder.startswith(f"{_commit_name(version)}/appended/")
+        ]
+        return self.read_folders(table, folders)
 
     def read_stream(self, table: Table, files_per_batch: int = 10_000) -> DataFrame:
         """A stream of the rows that commits append to a table. Rewrites are not repeated."""
