@@ -16,7 +16,9 @@ _FILE = ("file_id", "folder", "source_file")
 _SALTS = 256
 
 
-def audit_accepted_times(verdicts: DataFrame, lines: DataFrame) -> DataFrame:
+def audit_accepted_times(
+    verdicts: DataFrame, lines: DataFrame, block_lines: int = CHUNK_LINES
+) -> DataFrame:
     """Count the junk, out-of-window, backward and repeated times inside each accepted file."""
     timed = (
         accepted_bars(verdicts, lines)
@@ -28,7 +30,7 @@ def audit_accepted_times(verdicts: DataFrame, lines: DataFrame) -> DataFrame:
             "line_no",
             "bar_time",
             *named(
-                line_block=f"line_no div {CHUNK_LINES}",
+                line_block=f"line_no div {block_lines}",
                 outside="date(bar_time) NOT BETWEEN window_start AND expiry",
             ),
         )

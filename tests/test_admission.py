@@ -3,12 +3,16 @@
 from datetime import datetime
 
 from barwright.operators import admission
+from barwright.operators.deliveries import audit_accepted_times
 from barwright.operators.identity import bronze_rows, reserve_ids
 from barwright.operators.naming import default_listings
 from barwright.plans.bronze import quarantine_rejected_lines
+from barwright.queries.sql import statement
+from barwright.sources.datasets import read_recorded_delivery, read_table
 from barwright.sources.scratch import materialize
 from tests.awkward import FILE_CASES, NAME_CASES
 from tests.builders import A, B, C, delivery_of, rows_of
+from tests.compare import assert_matches_sql
 
 
 def test_each_file_gets_the_first_status_that_applies(spark):
@@ -43,6 +47,13 @@ def test_one_bad_line_rejects_a_file_that_is_spread_over_many_tasks(spark):
     assert rows_of(accepted.groupBy("source_file").count()) == [("ESH25", len(sound))]
 
 
+def test_backward_times_are_found_across_blocks_of_lines(spark, data_dir):
+    files, lines = read_recorded_delivery(spark, data_dir)
+    verdicts = admission.judge_files(files, lines, read_table(spark, data_dir, "listings"))
+    audit = audit_accepted_times(materialize(verdicts), lines, block_lines=3)
+    assert_matches_sql(audit, statement("accepted_file_time_audit"), data_dir)
+
+
 def test_ids_run_on_without_gaps_across_slices_of_files(spark, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     contents = {f"{n:02d}/ESH25.txt": [A] * (n % 5) for n in range(40)}
