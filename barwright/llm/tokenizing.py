@@ -104,8 +104,9 @@ class Encoder:
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
         words = words.dictionary_encode()
 
-        distinct_ids = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
-        ids = distinct_ids.take(words.indices)
+        # Going through NumPy makes Python strings several times faster than `to_pylist` does.
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._look_up(distinct), pa.large_binary()).take(words.indices)
         joined = ids.buffers()[2]
         for start, end in itertools.pairwise(_offsets(ids)[np.searchsorted(cuts, bounds)].tolist()):
             yield joined[start:end].to_pybytes()
