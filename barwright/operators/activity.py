@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from barwright.functions.expressions import named
 from barwright.functions.prices import as_total, log_ratio
 from barwright.operators.chunked import IN_DAY, RUNNING, WHOLE, by_day
-from barwright.schemas import NUMBER_TYPE
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -108,20 +107,29 @@ def intraday_seasonality(bars: DataFrame) -> DataFrame:
     )
 
 
-def volume_quantiles(bars: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Estimate the usual and the extreme bar volume per root and hour of the day.
+def volume_quantiles(bars: DataFrame) -> DataFrame:
+    """The usual and the extreme bar volume per root and hour of the day.
 
-    Each estimate is a volume whose rank is off by at most `rank_error` of the group's bars.
+    Volumes repeat, so counting each before the shuffle shrinks the data as a sketch would. The
+    quantiles are read off the running count: they are exact, and are volumes that occurred.
     """
-    shares = ", ".join(map(str, _QUANTILES.values()))
-    estimates = f"percentile_approx(double(volume), array({shares}), {math.ceil(1 / rank_error)})"
-    # As a double, a volume at the very top of its type no longer fits that type.
-    columns = {
-        name: f"coalesce(try_cast({estimates}[{place}] AS {NUMBER_TYPE}), max(volume))"
-        for place, name in enumerate(_QUANTILES)
+    by_volume = "PARTITION BY root, hour_of_day ORDER BY volume"
+    volumes = (
+        bars.groupBy("root", *named(hour_of_day="hour(bar_time)"), "volume")
+        .agg(*named(n="count(*)"))
+        .select(
+            "*",
+            *named(
+                n_through=f"sum(n) OVER ({by_volume} {RUNNING})",
+                n_all=f"sum(n) OVER ({by_volume} {WHOLE})",
+            ),
+        )
+    )
+    quantiles = {
+        name: f"min(volume) FILTER (WHERE n_through >= {share} * n_all)"
+        for name, share in _QUANTILES.items()
     }
-    hours = bars.groupBy("root", *named(hour_of_day="hour(bar_time)"))
-    return hours.agg(*named(n_bars="count(*)", **columns))
+    return volumes.groupBy("root", "hour_of_day").agg(*named(n_bars="sum(n)", **quantiles))
 
 
 def frequent_price_levels(bars: DataFrame, min_share: Decimal = Decimal("0.002")) -> DataFrame:

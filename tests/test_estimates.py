@@ -2,12 +2,15 @@
 
 import math
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 
+from barwright.operators.activity import volume_quantiles
+from barwright.operators.cleaning import clean_bars
 from barwright.queries import analytics, bronze
 from barwright.sources.datasets import read_clean_bars, read_table
-from tests.builders import rows_of
+from tests.builders import bar, bronze_frame, rows_of
 from tests.compare import sample_dir
 
 
@@ -30,6 +33,12 @@ def test_volume_quantiles_are_volumes_of_nearly_the_right_rank(spark, folder):
     assert not volumes
 
 
+def test_a_quantile_keeps_every_digit_of_its_volume(spark):
+    volume = Decimal("123456789012.345678")
+    bars = clean_bars(bronze_frame(spark, bar("ESH25", "20250115 143000", volume=volume)))
+    assert rows_of(volume_quantiles(bars)) == [("ES", 14, 1, volume, volume, volume)]
+
+
 def test_frequent_levels_are_counted_exactly(spark, folder):
     closes = rows_of(read_clean_bars(spark, folder), "root", "close_price")
     totals = Counter(root for root, _ in closes)
