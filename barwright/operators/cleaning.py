@@ -20,18 +20,18 @@ FLAWS = {
 }
 
 # A contract code, read in base 36, and a second of its window, packed into one exact integer.
-# Spark sorts a single integer by radix, which halves the cost of grouping the rows of a bar.
+# Spark orders rows by a prefix of their first key, so with this one first it compares no text.
 BAR_KEY = f"bigint(conv(contract, 36, 10)) * 4200000000 + {epoch_seconds('bar_time')}"
 
 _PLACE_OF_BAR = {
-    "contract": "winner.contract",
-    "root": contracts.root_of("winner.contract"),
-    "bar_time": "winner.bar_time",
-    "trade_date": trade_date("winner.bar_time"),
+    "contract": "contract",
+    "root": contracts.root_of("contract"),
+    "bar_time": "bar_time",
+    "trade_date": trade_date("bar_time"),
 }
 
 # Structs compare field by field, so this is the row with the greatest load time, then id.
-_WINNER = f"max(struct(loaded_at, bronze_id, contract, bar_time, {', '.join(NUMBERS)}))"
+_WINNER = f"max(struct(loaded_at, bronze_id, {', '.join(NUMBERS)}))"
 _WINNING_NUMBERS = [f"winner.{name}" for name in NUMBERS]
 
 
@@ -77,8 +77,11 @@ def possible_days(bronze: DataFrame) -> DataFrame:
 
 
 def group_by_bar(rows: DataFrame) -> GroupedData:
-    """Sound rows by contract and time. Copies are reduced before the shuffle, however many."""
-    return rows.groupBy(*named(bar_key=BAR_KEY))
+    """Sound rows by contract and time. Copies are reduced before the shuffle, however many.
+
+    Both are keys of their own, so that a later filter on them reaches the scan.
+    """
+    return rows.groupBy(*named(bar_key=BAR_KEY), "contract", "bar_time")
 
 
 def clean_bars(bronze: DataFrame) -> DataFrame:

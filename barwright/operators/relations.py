@@ -4,12 +4,13 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barwright.functions import contracts
-from barwright.functions.expressions import named
+from barwright.functions.expressions import named, named_once
 from barwright.functions.prices import log_ratio
 from barwright.functions.times import SECONDS_PER_DAY, epoch_seconds
 from barwright.operators.components import connected_components
@@ -37,8 +38,9 @@ def ratio_to_base(bars: DataFrame, base_root: str = "ES", max_age: int = 300) ->
     The base bar may be `max_age` seconds old at most; of two at the same time, the one that
     expires first counts. The as-of join is an equality join on short cells of time.
     """
-    is_base = F.col("root") == base_root
-    timed = bars.select("*", *named(second=epoch_seconds("bar_time")))
+    # Together the two sides need every bar. Keeping their filters here lets them share one scan.
+    timed = bars.select("*", named_once(second=epoch_seconds("bar_time"), own_root="root"))
+    is_base = F.col("own_root") == base_root
     base = _periods_as_latest(timed.where(is_base), max_age).selectExpr(
         "contract AS base_contract",
         "bar_time AS base_time",
@@ -94,15 +96,21 @@ def return_series(daily: DataFrame) -> DataFrame:
     )
 
 
-def root_correlations(daily: DataFrame, min_days: int = 20) -> DataFrame:
+def root_correlations(
+    daily: DataFrame, min_days: int = 20, min_correlation: float | None = None
+) -> DataFrame:
     """Correlation and hedge ratio of the daily returns of roots with `min_days` common days.
 
     The result is a matrix over at most 18,278 roots. It is computed in tiles by first letter:
-    each root's series travels to 26 tiles, and no row per pair and day is ever made.
+    each root's series travels to 26 tiles, and no row per pair and day is ever made. With
+    `min_correlation`, only the pairs that reach it leave their tile.
     """
 
     def correlate_tile(key: tuple, tile: pa.Table) -> pa.Table:
-        return _correlate(tile, key[0].as_py(), key[1].as_py(), min_days)
+        pairs = _correlate(tile, key[0].as_py(), key[1].as_py(), min_days)
+        if min_correlation is None:
+            return pairs
+        return pairs.filter(pc.greater_equal(pairs["correlation"], min_correlation))
 
     letters = ", ".join(f"'{letter}'" for letter in string.ascii_uppercase)
     tiles = (
@@ -167,7 +175,7 @@ def correlated_groups(daily: DataFrame, min_correlation: float = 0.5) -> DataFra
     daily = materialize(daily.select("contract", "trade_date", "close_price"))
     both_ways = "stack(2, root_a, root_b, root_b, root_a) AS (node, neighbour)"
     links = materialize(
-        root_correlations(daily).where(f"correlation >= {min_correlation}").selectExpr(both_ways)
+        root_correlations(daily, min_correlation=min_correlation).selectExpr(both_ways)
     )
     members = (
         daily.select(*named(node=contracts.root_of("contract")))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from barwright.functions import contracts
 from barwright.functions.expressions import named
 from barwright.functions.prices import as_total
-from barwright.operators.chunked import RUNNING
+from barwright.operators.chunked import DAY, RUNNING, shareable
 from barwright.schemas import NUMBER_TYPE, PRICES
 
 _BY_EXPIRY = "PARTITION BY root ORDER BY expiry"
@@ -21,13 +21,14 @@ def roll_schedule(bars: DataFrame) -> DataFrame:
 
 def continuous_series(bars: DataFrame) -> DataFrame:
     """Each root's front bars, shifted by all later roll gaps so that no roll shows as a jump."""
+    bars = shareable(bars, DAY)
     later_gaps = f"sum(roll_gap) OVER ({_BY_EXPIRY} DESC {RUNNING})"
     front_days = (
         _front_periods(bars)
         .select("contract", "trade_dates", *named(adjustment=as_total(f"nvl({later_gaps}, 0)")))
         .select("contract", "adjustment", *named(trade_date="explode(trade_dates)"))
     )
-    return bars.join(front_days, ["contract", "trade_date"]).select(
+    return bars.join(front_days, DAY).select(
         "root",
         "bar_time",
         "contract",
