@@ -36,8 +36,7 @@ def first_per(frame: DataFrame, keys: str, order: str) -> DataFrame:
 
 def over_series(
     frame: DataFrame,
-    compute: Callable[[str], dict[str, str]],
-    *,
+    *steps: Callable[[str], dict[str, str]],
     series: str,
     chunk: str,
     order: str,
@@ -46,10 +45,16 @@ def over_series(
 ) -> DataFrame:
     """Add window expressions that look at most `before` rows back and `after` rows ahead.
 
-    `compute` maps a window specification to the named expressions. A row whose frame lies
-    inside its chunk is computed there. The others are computed among the first and last
-    `before + after` rows of every chunk, which hold each such frame without a hole.
+    Each step maps a window specification to named expressions, which later steps may use. A row
+    whose frame lies inside its chunk is computed there. The others are computed among the first
+    and last `before + after` rows of every chunk, which hold each such frame without a hole.
     """
+
+    def compute(rows: DataFrame, window: str) -> DataFrame:
+        for step in steps:
+            rows = rows.select("*", *named(**step(window)))
+        return rows
+
     in_chunk = f"PARTITION BY {series}, {chunk} ORDER BY {order}"
     placed = frame.select(
         "*",
@@ -59,12 +64,9 @@ def over_series(
         ),
     )
     is_inner = f"_behind >= {before} AND _ahead >= {after}"
-    inner = placed.select("*", *named(**compute(in_chunk))).where(is_inner)
-    edges = (
-        placed.where(f"least(_behind, _ahead) < {before + after}")
-        .select("*", *named(**compute(f"PARTITION BY {series} ORDER BY {order}")))
-        .where(f"NOT ({is_inner})")
-    )
+    inner = compute(placed, in_chunk).where(is_inner)
+    near_edge = placed.where(f"least(_behind, _ahead) < {before + after}")
+    edges = compute(near_edge, f"PARTITION BY {series} ORDER BY {order}").where(f"NOT ({is_inner})")
     return inner.unionByName(edges).drop("_behind", "_ahead")
 
 

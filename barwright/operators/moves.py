@@ -1,18 +1,11 @@
-"""The large moves in a price path: drawdowns, the widest swings and turning points."""
+"""The large moves in a price path: drawdowns and the widest swings."""
 
-from collections.abc import Iterator
-from fractions import Fraction
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barwright.functions import contracts
 from barwright.functions.expressions import named
-from barwright.functions.prices import in_millionths
 from barwright.functions.times import epoch_seconds
-from barwright.operators.chunked import DAY, EARLIER, IN_DAY, RUNNING, by_day, first_per, pack_days
+from barwright.operators.chunked import DAY, EARLIER, IN_DAY, RUNNING, by_day, first_per
 from barwright.schemas import NUMBER_TYPE
 
 
@@ -102,94 +95,3 @@ def largest_moves(bars: DataFrame, top: int = 10, seconds: int = 1_800) -> DataF
         .select("root", *named(move_rank=rank), "trade_date", "contract", "bar_time", "swing")
         .where(f"move_rank <= {top}")
     )
-
-
-def swing_points(bars: DataFrame, reversal: Fraction = Fraction(1, 100)) -> DataFrame:
-    """Each contract's alternating highs and lows, each confirmed by a move back of `reversal`.
-
-    Each day is first thinned, in parallel, to the bars that can matter whichever way the days
-    before have ended. The walk along a contract then visits only those.
-    """
-
-    @F.pandas_udf("array<int>")
-    def turning_bars(days: pd.Series) -> pd.Series:
-        return days.map(lambda closes: bars_that_can_matter(closes, reversal))
-
-    @F.pandas_udf("array<array<int>>")
-    def confirmed_pairs(series: pd.Series) -> pd.Series:
-        return series.map(lambda closes: confirmations(closes.tolist(), reversal))
-
-    exact = bars.select("*", *named(units=in_millionths("close_price")))
-    thinned = (
-        pack_days(exact, "close_price", "units")
-        .withColumn("kept", turning_bars("bars.units"))
-        .groupBy("contract")
-        .agg(*named(bars="sort_array(flatten(collect_list(transform(kept, at -> bars[at]))))"))
-    )
-    pairs = "transform(pairs, at -> struct(bars[at[0]] AS extreme, bars[at[1]] AS confirming))"
-    return (
-        thinned.withColumn("pairs", confirmed_pairs("bars.units"))
-        .selectExpr("contract", f"posexplode({pairs}) AS (earlier, swing)")
-        .selectExpr(
-            "contract",
-            "earlier + 1L AS swing_no",
-            "if(earlier % 2 = 0, 'HIGH', 'LOW') AS kind",
-            "swing.extreme.bar_time",
-            "swing.extreme.close_price",
-            "swing.confirming.bar_time AS confirmed_at",
-        )
-    )
-
-
-def _walk(
-    closes: list[int], extreme: int, side: int, reversal: Fraction
-) -> Iterator[tuple[int, int]]:
-    """Each (extreme, side) that follows the given one. Side 1 seeks a high and side -1 a low."""
-    share, whole = reversal.as_integer_ratio()
-    level = closes[extreme]
-    for at in range(extreme + 1, len(closes)):
-        advance = side * (closes[at] - level)
-        if advance > 0 or -advance * whole >= level * share:
-            side = side if advance > 0 else -side
-            level = closes[at]
-            yield at, side
-
-
-def confirmations(closes: list[int], reversal: Fraction) -> list[list[int]]:
-    """The positions of each confirmed extreme and of the bar that confirms it."""
-    pairs, extreme, side = [], 0, 1
-    for at, new_side in _walk(closes, extreme, side, reversal):
-        if new_side != side:
-            pairs.append([extreme, at])
-        extreme, side = at, new_side
-    return pairs
-
-
-def bars_that_can_matter(closes: np.ndarray, reversal: Fraction) -> list[int]:
-    """The positions in one day that some history makes an extreme or a confirmation.
-
-    Whatever came before, the first bar to change the state sets a new high or low of the day,
-    and the state then is that bar alone. It comes at the latest when the price has left the
-    day's first close by two reversals. Walks from all such bars soon run into each other.
-    """
-    far = np.abs(np.log(closes / closes[0])) > -2 * np.log1p(-float(reversal))
-    opening = closes[: far.argmax() + 1] if far.any() else closes
-    starts = [
-        (at, side)
-        for side in (1, -1)
-        for at in np.unique(np.maximum.accumulate(side * opening), return_index=True)[1].tolist()
-    ]
-    kept = {at for at, _ in starts}
-    visited = set(starts)
-    levels = closes.tolist()
-    for extreme, side in starts:
-        for at, new_side in _walk(levels, extreme, side, reversal):
-            if new_side != side:
-                kept |= {extreme, at}
-            if (at, new_side) in visited:
-                break
-            extreme, side = at, new_side
-            visited.add((extreme, side))
-        else:
-            kept.add(extreme)
-    return sorted(kept)

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.models import anomalies, direction, regimes, volatility
-from barwright.operators import activity, indicators, moves, relations
+from barwright.operators import activity, backtest, indicators, moves, relations, swings
 from barwright.operators.resampling import daily_bars
+from barwright.operators.rolls import continuous_series
 from barwright.sources.datasets import read_clean_bars
 
 # Models learn from the trading days before this one and score those from it on.
@@ -70,7 +71,7 @@ def largest_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def swing_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract's alternating highs and lows, each confirmed by a 1% reversal."""
-    return moves.swing_points(read_clean_bars(spark, data_dir))
+    return swings.swing_points(read_clean_bars(spark, data_dir))
 
 
 def pair_ratio_asof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +89,12 @@ def correlated_root_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return relations.correlated_groups(daily_bars(read_clean_bars(spark, data_dir)))
 
 
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving-average crossover rules per root: one chosen on earlier bars, and its later profit."""
+    series = continuous_series(read_clean_bars(spark, data_dir))
+    return backtest.crossover_backtest(series, FIRST_SCORED)
+
+
 def volatility_forecast(
     spark: SparkSession, data_dir: str, first_scored: date = FIRST_SCORED
 ) -> DataFrame:

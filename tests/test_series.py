@@ -7,7 +7,6 @@ from decimal import Decimal
 from fractions import Fraction
 from operator import attrgetter
 
-import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -15,7 +14,7 @@ from hypothesis import strategies as st
 from barwright.operators.chunked import over_series
 from barwright.operators.cleaning import clean_bars
 from barwright.operators.indicators import ema_macd, wilder_rsi_atr
-from barwright.operators.moves import bars_that_can_matter, confirmations, swing_points
+from barwright.operators.swings import BEFORE_THE_DAY, day_outcomes, swing_points
 from barwright.operators.volume_clock import volume_bars
 from barwright.sources.datasets import read_table
 from barwright.sources.scratch import materialize
@@ -29,6 +28,9 @@ def extra_series():
     for second in range(9000):
         close += 0 if 3000 < second < 6000 else rng.randint(-3, 3)
         yield bar("LH22", start + timedelta(seconds=15 * second), close, volume=rng.randint(0, 40))
+    for step in range(6000):
+        close = 5000 + Decimal(step % 5000) / 50
+        yield bar("RH22", start + timedelta(seconds=30 * step), close)
     for step in range(200):
         time = start + timedelta(hours=5 * step)
         yield bar("FH22", time, 70, volume=0)
@@ -147,14 +149,20 @@ def test_swing_points(bars, contracts):
     assert rows_of(swing_points(bars)) == expected
 
 
-@given(st.lists(st.lists(st.integers(9_700, 10_300), min_size=1, max_size=12), min_size=1))
-@settings(max_examples=500, deadline=None, derandomize=True, suppress_health_check=HealthCheck)
-def test_thinning_any_days_keeps_their_swings(days):
-    def swings(bars: list[tuple]) -> list[tuple]:
-        pairs = confirmations([close for *_, close in bars], Fraction(1, 100))
-        return [(bars[extreme], bars[confirming]) for extreme, confirming in pairs]
+@given(st.lists(st.integers(970, 1_030), min_size=1, max_size=12))
+@settings(max_examples=300, deadline=None, derandomize=True, suppress_health_check=HealthCheck)
+def test_the_outcomes_of_a_day_hold_for_every_entry_state(closes):
+    outcomes = day_outcomes(closes, Fraction(1, 100))
+    for entry_side, entry_level in itertools.product((1, -1), range(950, 1_050)):
+        extreme, side, level = BEFORE_THE_DAY, entry_side, entry_level
+        for at, close in enumerate(closes):
+            if side * close > side * level:
+                extreme, level = at, close
+            elif side * 100 * close <= side * (100 - side) * level:
+                extreme, side, level = at, -side, close
+        *_, found = (o for o in outcomes if o.side == entry_side and o.from_level <= entry_level)
+        assert (found.extreme, found.side_after) == (extreme, side)
 
-    whole = [(day, at, close) for day, closes in enumerate(days) for at, close in enumerate(closes)]
-    kept = [bars_that_can_matter(np.array(closes), Fraction(1, 100)) for closes in days]
-    thinned = [(day, at, close) for day, at, close in whole if at in kept[day]]
-    assert swings(thinned) == swings(whole)
+
+def test_a_long_slowly_rising_day_passes_on_only_a_few_outcomes():
+    assert len(day_outcomes(list(range(5_000_000, 5_020_000)), Fraction(1, 100))) <= 8
