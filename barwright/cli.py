@@ -13,7 +13,9 @@ from barwright.operators.naming import default_listings
 from barwright.plans.bronze import compact_bronze, import_history
 from barwright.plans.gold import refresh_gold
 from barwright.plans.ingest import ingest_landing
+from barwright.plans.rollback import roll_back_loads
 from barwright.plans.silver import refresh_silver
+from barwright.plans.sync import sync_database
 from barwright.plans.warehouse import (
     AUDIT,
     BRONZE_BARS,
@@ -25,9 +27,9 @@ from barwright.plans.warehouse import (
     set_up_warehouse,
 )
 from barwright.queries.registry import QUERIES
+from barwright.schemas import LOAD_KEY
 from barwright.session import get_session
-from barwright.sources.archive import Archive
-from barwright.sources.database import BarDatabase
+from barwright.sources.database import CONNECTIONS, BarDatabase
 from barwright.sources.datasets import read_table
 from barwright.sources.export import export_contract_files
 from barwright.sources.landing import read_delivery
@@ -41,12 +43,15 @@ _ARGUMENTS = {
     "data": {"help": "a folder of <table>.parquet"},
     "target": {"help": "a folder that does not exist yet"},
     "url": {"help": "the JDBC address of the database"},
+    "loads": {"help": "a SQL condition on source_file and loaded_at"},
     "statement": {"help": "Spark SQL over the bronze, silver and gold schemas"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "--listings": {"help": "a Parquet table of root and month_code (default: ES and NQ quarterly)"},
     "--every": {"type": float, "metavar": "SECONDS", "help": "repeat, for new and changed files"},
     "--poll": {"type": float, "metavar": "SECONDS", "default": POLL_SECONDS},
     "--table": {"default": "bars", "help": "the table's name (default: %(default)s)"},
+    "--connections": {"type": int, "default": CONNECTIONS, "help": "default: %(default)s"},
+    "--log": {"help": "the warehouse that keeps the audit records (default: <archive>.log)"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--parts": {"type": int, "nargs": 2, "metavar": ("DAYS", "BUCKETS"), "help": "silver's layout"},
 }
@@ -98,28 +103,59 @@ def _check(spark: SparkSession, args: Namespace) -> None:
     _print_outcomes(judge_files(*read_delivery(spark, args.landing), _listings(spark, args)))
 
 
+def _database(spark: SparkSession, args: Namespace) -> BarDatabase:
+    return BarDatabase(spark, args.url, args.table, args.connections)
+
+
+def _load_job(spark: SparkSession, args: Namespace) -> dict:
+    """The arguments of a load: into the database, if the command names one, or else into bronze."""
+    database = None
+    if "url" in args:
+        database = _database(spark, args)
+        args.warehouse = args.log or f"{args.archive.rstrip('/')}.log"
+    return {
+        "warehouse": _open(spark, args),
+        "landing_dir": args.landing,
+        "archive_dir": args.archive,
+        "listings": _listings(spark, args),
+        "database": database,
+    }
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """load, audit and archive the waiting files, and print one log line for each"""
-    job = (_open(spark, args), args.landing, args.archive, _listings(spark, args))
-    _print_lines(as_log_lines(ingest_landing(*job).audit))
+    job = _load_job(spark, args)
+    _print_lines(as_log_lines(ingest_landing(**job).audit))
     while args.every:
         time.sleep(args.every)
-        _print_lines(as_log_lines(ingest_landing(*job, retry_rejected=False).audit))
+        _print_lines(as_log_lines(ingest_landing(**job, retry_rejected=False).audit))
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
-    """load files as they arrive in new delivery folders, until stopped"""
-    job = (_open(spark, args), args.landing, args.archive, _listings(spark, args))
-    watch_landing(*job, poll_seconds=args.poll).awaitTermination()
+    """load, audit and archive files as they arrive, until stopped"""
+    watch_landing(**_load_job(spark, args), poll_seconds=args.poll).awaitTermination()
 
 
 def _load_database(spark: SparkSession, args: Namespace) -> None:
-    """load the waiting files into a relational database and archive them"""
-    archive = Archive(spark, args.landing, args.archive)
-    database = BarDatabase(spark, args.url, args.table)
-    verdicts = database.load(read_delivery(spark, args.landing), _listings(spark, args))
-    archive.take(verdicts.where(IS_LOADED))
-    _print_outcomes(verdicts)
+    """like ingest, with the bars going into a relational database"""
+    _ingest(spark, args)
+
+
+def _watch_database(spark: SparkSession, args: Namespace) -> None:
+    """like watch, with the bars going into a relational database"""
+    _watch(spark, args)
+
+
+def _sync_database(spark: SparkSession, args: Namespace) -> None:
+    """copy the new loads of a relational bar table into bronze.database_bars"""
+    sync_database(_open(spark, args), _database(spark, args))
+
+
+def _roll_back(spark: SparkSession, args: Namespace) -> None:
+    """withdraw loads from bronze, repair silver and gold, and show the days that changed"""
+    warehouse = _open(spark, args)
+    loads = warehouse.bronze.read(BRONZE_BARS).select(*LOAD_KEY).distinct().where(args.loads)
+    _deliver(roll_back_loads(warehouse, loads).where("n_restored + n_deleted > 0"), args)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -152,13 +188,18 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(QUERIES[args.name](spark, args.data), args)
 
 
+_INTO_DATABASE = ["url", "landing", "archive", "--listings", "--table", "--connections", "--log"]
+
 _COMMANDS = {
     "setup": (_setup, ["warehouse"]),
     "import": (_import, ["warehouse", "data"]),
     "check": (_check, ["landing", "--listings"]),
     "ingest": (_ingest, ["warehouse", "landing", "archive", "--listings", "--every"]),
     "watch": (_watch, ["warehouse", "landing", "archive", "--listings", "--poll"]),
-    "load-database": (_load_database, ["url", "landing", "archive", "--listings", "--table"]),
+    "load-database": (_load_database, [*_INTO_DATABASE, "--every"]),
+    "watch-database": (_watch_database, [*_INTO_DATABASE, "--poll"]),
+    "sync-database": (_sync_database, ["url", "warehouse", "--table", "--connections"]),
+    "roll-back": (_roll_back, ["warehouse", "loads", "--output"]),
     "refresh": (_refresh, ["warehouse", "--parts"]),
     "compact": (_compact, ["warehouse"]),
     "export": (_export, ["warehouse", "target"]),

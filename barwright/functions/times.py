@@ -41,12 +41,6 @@ def from_epoch(amount: str, unit: str = "SECOND") -> str:
     return f"timestampadd({unit}, {amount}, {_EPOCH})"
 
 
-def floor_to_millisecond(time: str) -> str:
-    """`time` without its microseconds."""
-    spare = f"cast(extract(SECOND FROM {time}) * 1000000 AS bigint) % 1000"
-    return f"timestampadd(MICROSECOND, -({spare}), {time})"
-
-
 def bucket_start(time: str, width_seconds: str | int) -> str:
     """The start of the bucket that holds `time`.
 

@@ -10,8 +10,16 @@ from barwright.functions.prices import rollup
 from barwright.functions.times import bucket_start, trade_date
 from barwright.operators.resampling import compare_daily_bars
 from barwright.plans.ingest import ingest_landing
-from barwright.plans.silver import BUILT_IN, LAYOUT, refresh_silver
-from barwright.plans.warehouse import DAILY_BARS, FIVE_MINUTE_BARS, SILVER_BARS, Layout, Warehouse
+from barwright.plans.silver import BUILT_IN, refresh_silver
+from barwright.plans.warehouse import (
+    DAILY_BARS,
+    FIVE_MINUTE_BARS,
+    LAYOUT,
+    REPAIRED_BARS,
+    SILVER_BARS,
+    Layout,
+    Warehouse,
+)
 from barwright.sources.layer import Table
 
 
@@ -48,14 +56,14 @@ FIVE_MINUTES = Rollup(FIVE_MINUTE_BARS, "bucket_start", bucket_start("bar_time",
 
 def build_gold(warehouse: Warehouse, bars: DataFrame, target: Rollup = DAILY) -> None:
     """Replace a gold table by the rollup of `bars`."""
-    layout = warehouse.layout or Layout.suited_to(bars)
+    layout = warehouse.layout or Layout()
     with warehouse.gold.commit() as commit:
-        commit.replace(target.table, target.arrange(target.compute(bars), layout))
+        commit.replace_parts(target.table, target.arrange(target.compute(bars), layout), None)
         commit.progress.pop(target.table.name, None)
 
 
 def refresh_gold(warehouse: Warehouse, target: Rollup = DAILY) -> None:
-    """Recompute the periods in which silver has merged a bar since the last refresh.
+    """Recompute the periods in which silver has merged or repaired a bar since the last refresh.
 
     Each such period is summed up again from all its clean bars, so a correction can also lower
     a high. The layer's progress holds, per table, the silver version that it reflects.
@@ -64,19 +72,20 @@ def refresh_gold(warehouse: Warehouse, target: Rollup = DAILY) -> None:
     seen = gold.progress.get(target.table.name, 0)
     if seen == silver.version or LAYOUT not in silver.progress:
         return
-    layout = Layout(**silver.progress[LAYOUT])
+    layout = Layout.stored_in(silver.progress)
+    if seen < silver.progress[BUILT_IN]:
+        parts, rows = None, target.compute(silver.read(SILVER_BARS))
+    else:
+        repaired = warehouse.silver.appended_by(REPAIRED_BARS, range(seen + 1, silver.version + 1))
+        parts = silver.parts_written_after(SILVER_BARS, seen) | layout.parts_of(repaired)
+        bars = target.with_period(silver.read(SILVER_BARS, parts))
+        merged = bars.where(f"merged_in > {seen}").select(*target.keys)
+        touched = merged.union(target.with_period(repaired).select(*target.keys)).distinct()
+        fresh = target.compute(bars.join(touched, target.keys, "left_semi"))
+        kept = gold.read(target.table, parts).join(touched, target.keys, "left_anti")
+        rows = kept.unionByName(fresh)
     with warehouse.gold.commit(gold) as commit:
-        if seen < silver.progress[BUILT_IN]:
-            rows = target.compute(silver.read(SILVER_BARS))
-            commit.replace(target.table, target.arrange(rows, layout))
-        else:
-            parts = silver.parts_written_after(SILVER_BARS, seen)
-            bars = target.with_period(silver.read(SILVER_BARS, parts))
-            touched = bars.where(f"merged_in > {seen}").select(*target.keys).distinct()
-            fresh = target.compute(bars.join(touched, target.keys, "left_semi"))
-            kept = commit.base.read(target.table, parts).join(touched, target.keys, "left_anti")
-            rows = kept.unionByName(fresh)
-            commit.replace_parts(target.table, target.arrange(rows, layout), parts)
+        commit.replace_parts(target.table, target.arrange(rows, layout), parts)
         commit.progress[target.table.name] = silver.version
 
 

@@ -5,82 +5,175 @@ stream. Each keeps its own progress, so two of them would count the same rows tw
 """
 
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from barwright.functions.expressions import named
 from barwright.operators.cleaning import flawed_rows, merge_bars, possible_days, sound_rows
-from barwright.plans.warehouse import BRONZE_BARS, FLAWED_ROWS, SILVER_BARS, Layout, Warehouse
-from barwright.sources.layer import Commit
-
-# Keys of the layer's progress.
-LAYOUT = "layout"
+from barwright.plans.bronze import LAST_WITHDRAWAL
+from barwright.plans.warehouse import (
+    BRONZE_BARS,
+    FLAWED_ROWS,
+    LAYOUT,
+    MERGED_LOADS,
+    REPAIRED_BARS,
+    SILVER_BARS,
+    WITHDRAWN_ROWS,
+    Layout,
+    Warehouse,
+)
+from barwright.schemas import LOAD_KEY
+from barwright.sizing import side_by_side
+from barwright.sources.layer import Commit, Snapshot
+from barwright.sources.scratch import Scratch
+
+# Keys of the layer's progress. The last two are versions of bronze.
 BUILT_IN = "built_in"
 BRONZE_VERSION = "bronze_version"
-MERGED_THROUGH = "merged_through"
+REPAIRED_THROUGH = "repaired_through"
+
+_BAR = ["contract", "bar_time"]
 
 
 def build_silver(warehouse: Warehouse, bronze: DataFrame | None = None) -> None:
-    """Replace the clean bars and the flawed rows by those of `bronze`, or of stored bronze."""
+    """Replace the clean bars and the flawed rows by those of `bronze`, or of stored bronze.
+
+    `bronze` is read more than once. If it may grow meanwhile, use `merge_later_loads`.
+    """
     with warehouse.silver.commit() as commit:
+        layout = warehouse.layout or Layout.stored_in(commit.progress)
         commit.progress.clear()
+        writes = []
         if bronze is None:
             stored = warehouse.bronze.snapshot()
             bronze = stored.read(BRONZE_BARS)
-            commit.progress[BRONZE_VERSION] = stored.version
+            commit.progress |= dict.fromkeys((BRONZE_VERSION, REPAIRED_THROUGH), stored.version)
         else:
-            commit.progress[MERGED_THROUGH] = _last_load_time(bronze)
-        _write_anew(commit, bronze, warehouse.layout)
+            writes.append(partial(commit.replace, MERGED_LOADS, _loads_in(bronze)))
+        side_by_side(warehouse.spark, partial(_write_anew, commit, bronze, layout), *writes)
 
 
 def refresh_silver(warehouse: Warehouse) -> None:
-    """Merge in what the warehouse's bronze layer has appended since the last refresh."""
+    """Follow the warehouse's bronze layer: merge in its new loads and undo its withdrawn ones.
+
+    If the warehouse names another layout than silver has, silver is laid out anew.
+    """
     bronze, silver = warehouse.bronze.snapshot(), warehouse.silver.snapshot()
     merged = silver.progress.get(BRONZE_VERSION, 0)
-    if merged == bronze.version:
-        return
-    if merged:
-        new_rows = warehouse.bronze.appended_by(BRONZE_BARS, range(merged + 1, bronze.version + 1))
-    else:
-        new_rows = bronze.read(BRONZE_BARS)
-    with warehouse.silver.commit(silver) as commit:
-        merge_into_silver(commit, new_rows, warehouse.layout)
-        commit.progress[BRONZE_VERSION] = bronze.version
+    if merged < bronze.version or (merged and _wants_other_layout(warehouse, silver)):
+        with warehouse.silver.commit(silver) as commit:
+            if merged:
+                since = range(merged + 1, bronze.version + 1)
+                new_rows = warehouse.bronze.appended_by(BRONZE_BARS, since)
+            else:
+                new_rows = bronze.read(BRONZE_BARS)
+                commit.progress[REPAIRED_THROUGH] = bronze.version
+            if not new_rows.isEmpty() or not merged or _wants_other_layout(warehouse, silver):
+                merge_into_silver(commit, new_rows, warehouse.layout)
+            commit.progress[BRONZE_VERSION] = bronze.version
+
+    silver = warehouse.silver.snapshot()
+    repaired = silver.progress.get(REPAIRED_THROUGH, 0)
+    if repaired < bronze.progress.get(LAST_WITHDRAWAL, 0):
+        since = range(repaired + 1, bronze.version + 1)
+        withdrawn = warehouse.bronze.appended_by(WITHDRAWN_ROWS, since)
+        with Scratch(warehouse.spark) as scratch, warehouse.silver.commit(silver) as commit:
+            _repair(commit, withdrawn, bronze.read(BRONZE_BARS), scratch)
+            commit.progress[REPAIRED_THROUGH] = bronze.version
 
 
 def merge_later_loads(warehouse: Warehouse, bronze: DataFrame) -> None:
-    """Follow a bronze table kept elsewhere: merge its rows loaded after the last one merged."""
-    with warehouse.silver.commit() as commit:
-        if commit.progress.get(MERGED_THROUGH):
-            bronze = bronze.where(f"loaded_at > TIMESTAMP_NTZ'{commit.progress[MERGED_THROUGH]}'")
-        last_load_time = _last_load_time(bronze)
-        if last_load_time:
-            merge_into_silver(commit, bronze, warehouse.layout)
-            commit.progress[MERGED_THROUGH] = last_load_time
+    """Follow a bronze table kept elsewhere: merge the rows that have not been merged yet.
+
+    Loads are stamped when they begin, so they can appear in any order of time and id. Silver
+    therefore records each merged load with its range of ids, in the same commit as its bars.
+    """
+    silver = warehouse.silver.snapshot()
+    merged = silver.read(MERGED_LOADS)
+    is_merged = [bronze[name] == merged[name] for name in LOAD_KEY]
+    is_merged.append(bronze["id"].between(merged["first_id"], merged["last_id"]))
+    with Scratch(warehouse.spark) as scratch:
+        new_rows = scratch.keep(bronze.join(merged, is_merged, "left_anti"))
+        if not new_rows.isEmpty() or _wants_other_layout(warehouse, silver):
+            with warehouse.silver.commit(silver) as commit:
+                merge_into_silver(commit, new_rows, warehouse.layout)
+                commit.append(MERGED_LOADS, _loads_in(new_rows))
 
 
 def merge_into_silver(commit: Commit, bronze: DataFrame, layout: Layout | None) -> None:
     """Merge bronze rows into a silver commit, reading and rewriting only the parts they touch.
 
-    `layout` applies only if silver is still empty.
+    A `layout` other than the stored one rewrites all parts, once.
     """
+    stored_layout = Layout.stored_in(commit.progress)
+    layout = layout or stored_layout
     if LAYOUT not in commit.progress:
         _write_anew(commit, bronze, layout)
         return
-    layout = Layout(**commit.progress[LAYOUT])
-    parts = layout.parts_of(possible_days(bronze))
-    merged = merge_bars(commit.base.read(SILVER_BARS, parts), sound_rows(bronze), commit.version)
-    commit.replace_parts(SILVER_BARS, layout.arrange(merged, "bar_time"), parts)
-    commit.append(FLAWED_ROWS, flawed_rows(bronze))
 
+    def merge() -> None:
+        parts = layout.parts_of(possible_days(bronze)) if layout == stored_layout else None
+        bars = merge_bars(commit.base.read(SILVER_BARS, parts), sound_rows(bronze), commit.version)
+        commit.replace_parts(SILVER_BARS, layout.arrange(bars, "bar_time"), parts)
+
+    set_aside = partial(commit.append, FLAWED_ROWS, flawed_rows(bronze))
+    side_by_side(bronze.sparkSession, merge, set_aside)
+    if layout != stored_layout:
+        commit.progress |= {LAYOUT: asdict(layout), BUILT_IN: commit.version}
+
+
+def _wants_other_layout(warehouse: Warehouse, silver: Snapshot) -> bool:
+    return warehouse.layout not in (None, Layout.stored_in(silver.progress))
 
-def _write_anew(commit: Commit, bronze: DataFrame, layout: Layout | None) -> None:
-    layout = layout or Layout.suited_to(bronze)
+
+def _write_anew(commit: Commit, bronze: DataFrame, layout: Layout) -> None:
     nothing = commit.base.read(SILVER_BARS, parts=())
     bars = merge_bars(nothing, sound_rows(bronze), commit.version)
-    commit.replace(SILVER_BARS, layout.arrange(bars, "bar_time"))
-    commit.replace(FLAWED_ROWS, flawed_rows(bronze))
+    side_by_side(
+        bronze.sparkSession,
+        partial(commit.replace_parts, SILVER_BARS, layout.arrange(bars, "bar_time"), None),
+        partial(commit.replace, FLAWED_ROWS, flawed_rows(bronze)),
+    )
     commit.progress |= {LAYOUT: asdict(layout), BUILT_IN: commit.version}
 
 
-def _last_load_time(bronze: DataFrame) -> str | None:
-    return bronze.selectExpr("string(max(loaded_at))").first()[0]
+def _loads_in(bronze: DataFrame) -> DataFrame:
+    return bronze.groupBy(*LOAD_KEY).agg(*named(first_id="min(id)", last_id="max(id)"))
+
+
+def _repair(commit: Commit, withdrawn: DataFrame, bronze: DataFrame, scratch: Scratch) -> None:
+    """Choose each bar that a withdrawn row had a part in anew, from the rows left in `bronze`."""
+    commit.remove(FLAWED_ROWS, withdrawn.select("id"))
+    touched = scratch.keep(sound_rows(withdrawn).select(*_BAR, "trade_date").distinct())
+    first, last = touched.selectExpr("min(bar_time)", "max(bar_time)").first()
+    if first is None:
+        return
+    layout = Layout.stored_in(commit.progress)
+    parts = layout.parts_of(touched)
+    stored = commit.base.read(SILVER_BARS, parts)
+
+    # Valid times sort as text, so this reaches the scan and skips the files of other periods.
+    in_span = F.col("bar_timestamp").between(*(f"{time:%Y%m%d %H%M%S}" for time in (first, last)))
+    remaining = sound_rows(bronze.where(in_span)).join(touched, _BAR, "left_semi")
+    chosen = scratch.keep(merge_bars(stored.limit(0), remaining, commit.version))
+
+    before = stored.join(touched, _BAR, "left_semi").selectExpr(
+        *_BAR, "trade_date", "struct(bronze_id, change, merged_in) AS before"
+    )
+    compared = before.join(chosen, [*_BAR, "trade_date"], "left").selectExpr(
+        "*", "bronze_id <=> before.bronze_id AS is_same", "bronze_id IS NULL AS is_deleted"
+    )
+    renewed = compared.where("NOT is_deleted").withColumns(
+        {
+            "change": F.expr("if(is_same, before.change, 'RESTORED')"),
+            "merged_in": F.expr("if(is_same, before.merged_in, merged_in)"),
+        }
+    )
+    bars = stored.join(touched, _BAR, "left_anti").unionByName(renewed.select(*stored.columns))
+    side_by_side(
+        bronze.sparkSession,
+        partial(commit.replace_parts, SILVER_BARS, layout.arrange(bars, "bar_time"), parts),
+        partial(commit.append, REPAIRED_BARS, compared.where("NOT is_same")),
+    )

@@ -7,11 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions.expressions import named
-from barwright.schemas import BRONZE_COLUMNS, FILE_COLUMNS, NUMBER_COLUMNS, ROLLUP_COLUMNS
-from barwright.sizing import input_bytes
+from barwright.schemas import (
+    BRONZE_COLUMNS,
+    FILE_COLUMNS,
+    LOAD_COLUMNS,
+    NUMBER_COLUMNS,
+    ROLLUP_COLUMNS,
+)
 from barwright.sources.layer import Layer, Table
 from barwright.sources.scratch import Scratch
 
+# The key under which a layer's progress holds the layout of its table.
+LAYOUT = "layout"
+
 BRONZE_BARS = Table(
     "bars",
     {**BRONZE_COLUMNS, "folder": "string", "line_no": "bigint"},
@@ -21,6 +29,15 @@ BRONZE_BARS = Table(
 
 COMMITTED_FILES = Table("committed_files", {**FILE_COLUMNS, "loaded_at": "timestamp_ntz"})
 
+# The rejected files that lay in the landing folder at the last load.
+REJECTED_FILES = Table("rejected_files", FILE_COLUMNS)
+
+WITHDRAWN_ROWS = Table("withdrawn_rows", BRONZE_COLUMNS)
+
+# The copy of a database's bar table, and the loads that it holds.
+DATABASE_BARS = Table("database_bars", {**BRONZE_COLUMNS, "sync_run": "int"})
+DATABASE_LOADS = Table("database_loads", LOAD_COLUMNS)
+
 AUDIT = Table(
     "audit",
     {
@@ -65,6 +82,19 @@ SILVER_BARS = Table(
 
 FLAWED_ROWS = Table("flawed_rows", {**BRONZE_COLUMNS, "flaw": "string"})
 
+MERGED_LOADS = Table("merged_loads", {**LOAD_COLUMNS, "first_id": "bigint", "last_id": "bigint"})
+
+# The bars that a withdrawn load had supplied, and that were restored from another or deleted.
+REPAIRED_BARS = Table(
+    "repaired_bars",
+    {
+        "contract": "string",
+        "bar_time": "timestamp_ntz",
+        "trade_date": "date",
+        "is_deleted": "boolean",
+    },
+)
+
 DAILY_BARS = Table("daily_bars", {"contract": "string", "trade_date": "date", **ROLLUP_COLUMNS})
 
 FIVE_MINUTE_BARS = Table(
@@ -74,28 +104,31 @@ FIVE_MINUTE_BARS = Table(
 
 @dataclass(frozen=True)
 class Layout:
-    """How silver and gold are cut into parts: `days` of trade dates by `buckets` of contracts.
+    """How changing tables are cut into parts: periods of `days` by `buckets` of contracts.
 
     A merge rewrites only the parts that it touches, so a larger table wants smaller parts.
-    Silver keeps the layout it was built with until it is rebuilt.
     """
 
-    days: int
-    buckets: int
+    days: int = 91
+    buckets: int = 8
+
+    def __post_init__(self):
+        if min(self.days, self.buckets) < 1:
+            raise ValueError("days and buckets must be at least 1")
 
     @classmethod
-    def suited_to(cls, rows: DataFrame) -> "Layout":
-        """A layout that keeps parts to a few gigabytes, if `rows` span some years."""
-        n_bytes = input_bytes(rows)
-        if n_bytes < 2**34:
-            return cls(days=91, buckets=1)
-        return cls(days=7, buckets=8) if n_bytes < 2**41 else cls(days=1, buckets=64)
+    def stored_in(cls, progress: dict) -> "Layout":
+        """The layout that a layer's progress records, or the default one."""
+        return cls(**progress.get(LAYOUT, {}))
+
+    def part(self, key: str, day: str) -> str:
+        """The expression for a row's part. Rows without a `day` share one period."""
+        period = f"int(floor(nvl(unix_date({day}), 0) / {self.days}) * {self.days})"
+        return f"concat(date_from_unix_date({period}), '_', pmod(xxhash64({key}), {self.buckets}))"
 
     def with_part(self, frame: DataFrame) -> DataFrame:
         """Add `part` to rows that have `contract` and `trade_date`."""
-        first_day = f"date_from_unix_date(int(unix_date(trade_date) div {self.days} * {self.days}))"
-        bucket = f"pmod(xxhash64(contract), {self.buckets})"
-        return frame.select("*", *named(part=f"concat({first_day}, '_', {bucket})"))
+        return frame.select("*", *named(part=self.part("contract", "trade_date")))
 
     def parts_of(self, frame: DataFrame) -> set[str]:
         """The parts that rows fall in. The century of contract years bounds their number."""
@@ -111,8 +144,8 @@ class Warehouse:
     """The three layers under one location.
 
     With `catalog_prefix` (which may be empty), each commit also refreshes the views in the
-    catalog schemas that `set_up_warehouse` made under that prefix. Without `layout`, a table
-    gets one that suits the size of the rows it is built from.
+    catalog schemas that `set_up_warehouse` made under that prefix. With `layout`, a table that
+    has another one is laid out anew by its next write. Without, each table keeps its own.
     """
 
     def __init__(
@@ -145,8 +178,16 @@ def set_up_warehouse(
     """Create the three layers and the bronze bar table where missing; stored rows are kept."""
     warehouse = Warehouse(spark, location, catalog_prefix, layout)
     contents = {
-        warehouse.bronze: (BRONZE_BARS, COMMITTED_FILES, AUDIT, REJECTED_LINES),
-        warehouse.silver: (SILVER_BARS, FLAWED_ROWS),
+        warehouse.bronze: (
+            BRONZE_BARS,
+            COMMITTED_FILES,
+            REJECTED_FILES,
+            AUDIT,
+            REJECTED_LINES,
+            WITHDRAWN_ROWS,
+            DATABASE_BARS,
+        ),
+        warehouse.silver: (SILVER_BARS, FLAWED_ROWS, REPAIRED_BARS),
         warehouse.gold: (DAILY_BARS, FIVE_MINUTE_BARS),
     }
     for layer, tables in contents.items():

@@ -5,8 +5,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barwright.functions.times import format_month
 from barwright.operators import resampling, rolls, volume_clock
-from barwright.plans.gold import build_gold
+from barwright.plans.bronze import import_history
+from barwright.plans.gold import build_gold, refresh_gold
+from barwright.plans.rollback import roll_back_loads
+from barwright.plans.silver import build_silver
 from barwright.plans.warehouse import DAILY_BARS, Warehouse, scratch_warehouse
 from barwright.sources.datasets import read_clean_bars, read_table
 
@@ -20,6 +24,16 @@ def daily_bars(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
     return warehouse.gold.read(DAILY_BARS)
 
 
+def load_rollback(spark: SparkSession, data_dir: str, month: date = date(2025, 3, 1)) -> DataFrame:
+    """Fill the three layers, withdraw the loads of one month, and return gold as repaired."""
+    warehouse, bronze = scratch_warehouse(spark), read_table(spark, data_dir, "bronze_bars")
+    import_history(warehouse, bronze, by_month=True)
+    build_silver(warehouse)
+    refresh_gold(warehouse)
+    bad_loads = bronze.where(f"{format_month('loaded_at')} = '{month:%Y-%m}'")
+    return roll_back_loads(warehouse, bad_loads)
+
+
 def daily_bars_as_known(
     spark: SparkSession, data_dir: str, cut_offs: Sequence[date] = CUT_OFFS
 ) -> DataFrame:

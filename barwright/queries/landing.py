@@ -7,7 +7,7 @@ from barwright.plans.bronze import quarantine_rejected_lines
 from barwright.plans.ingest import audit_delivery, ingest_delivery
 from barwright.plans.warehouse import Warehouse, scratch_warehouse
 from barwright.schemas import BAR_FIELDS
-from barwright.sources.database import BarDatabase, embedded_database_url
+from barwright.sources.database import CONNECTIONS, BarDatabase, embedded_database_url
 from barwright.sources.datasets import read_recorded_delivery, read_table
 from barwright.sources.scratch import materialize
 
@@ -139,9 +139,11 @@ def ingest_audit_log(
     return records.select(*_FILE, "status", "level", "message", "detail", "logged_at")
 
 
-def bronze_jdbc_sink(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def bronze_jdbc_sink(
+    spark: SparkSession, data_dir: str, url: str | None = None, connections: int = CONNECTIONS
+) -> DataFrame:
     """Load the accepted files into the database at `url`, or an embedded one, and read it back."""
-    database = BarDatabase(spark, url or embedded_database_url(spark))
+    database = BarDatabase(spark, url or embedded_database_url(spark), connections=connections)
     database.load(read_recorded_delivery(spark, data_dir), read_table(spark, data_dir, "listings"))
     return database.read()
 

@@ -19,6 +19,10 @@ BRONZE_COLUMNS = {
     "loaded_at": "timestamp_ntz",
 }
 
+# Bronze rows that are equal in these columns are one load.
+LOAD_COLUMNS = {"source_file": "string", "loaded_at": "timestamp_ntz"}
+LOAD_KEY = list(LOAD_COLUMNS)
+
 # A bar that sums up finer bars.
 ROLLUP_COLUMNS = {**dict.fromkeys(PRICES, NUMBER_TYPE), "volume": TOTAL_TYPE, "n_bars": "bigint"}
 

@@ -1,23 +1,20 @@
-"""Fit the number of tasks to the data and the cluster."""
+"""Keep all cores of the cluster busy."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-# Spark reports a size far above this, eight petabytes, for a source that it cannot measure.
-_UNKNOWN_BYTES = 2**53
-
-
-def input_bytes(frame: DataFrame) -> int:
-    """The size of what a frame reads, from Spark's plan. Sources of unknown size count as none."""
-    sources = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
-    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
-
-
-def cores(frame: DataFrame) -> int:
-    """How many tasks the frame's session runs at once."""
-    return frame.sparkSession.sparkContext.defaultParallelism
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     """Hash rows over all cores. Spark would give few but costly rows to a single task."""
-    return frame.repartition(cores(frame), *keys)
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run independent jobs at once. An error is raised only when all of them have ended."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    for job in running:
+        job.result()

@@ -1,65 +1,39 @@
 """The landing folder as DataFrames of files and numbered lines.
 
 Files lie in the landing folder itself (`folder` is then empty) or in one subfolder per
-delivery. Anything deeper is ignored. Spark's text source does the reading, so a large file is
-split over many tasks; this module adds what that source leaves out: line numbers, byte-order
-marks, and empty or hidden files.
+delivery. Anything deeper is ignored. Reading is driven by a DataFrame of files, which tasks
+read in blocks of bytes. Spark's text source cannot be given such a list, and it passes over
+what a load must account for: hidden and empty files, byte-order marks and line numbers.
 """
 
-import codecs
 import posixpath
+import re
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.functions.contracts import MONTH_CODES
+from barwright.functions.contracts import is_contract_code
 from barwright.functions.expressions import named
-from barwright.functions.times import from_epoch
 from barwright.operators.chunked import RUNNING
-from barwright.operators.naming import FILE_ENDING, candidate_files, stem
-from barwright.schemas import FILE_COLUMNS
-from barwright.sizing import cores, input_bytes, spread
-from barwright.sources.folders import Folder, escape_glob
-from barwright.sources.scratch import Scratch
-from barwright.sources.task_files import map_rows, open_folder, split_uri
-
-# Names that can be a contract code. A batch load rejects other files without opening them.
-_CONTRACT_FILES = f"{{[A-Z],[A-Z][A-Z],[A-Z][A-Z][A-Z]}}[{MONTH_CODES}][0-9][0-9]{FILE_ENDING}"
-
-# Delivered files have no checksum files, and on a mounted folder Hadoop fails while looking for
-# one if the name holds a colon. The second and third option make it not look.
-_TEXT_OPTIONS = {
-    "recursiveFileLookup": True,
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": True,
-}
-
-_ENTRY_COLUMNS = {**FILE_COLUMNS, "is_folder": "boolean"}
-
-_BLOCK_COLUMNS = {
-    **FILE_COLUMNS,
-    "file_id": "bigint",
-    "file_uri": "string",
-    "block_start": "bigint",
-    "line_offset": "bigint",
-}
-
-_ORIGIN = (
-    "_metadata.file_path AS file_uri",
-    "_metadata.file_size",
-    "_metadata.file_modification_time",
-    "_metadata.file_block_start AS block_start",
-)
-_TEXT_COLUMNS = (*_ORIGIN, "cast(value AS binary) AS raw_line")
-
-# A scan of this size per core has a few tasks for each.
-_BUSY_BYTES_PER_CORE = 256 * 2**20
-
-# The UTF-8 byte-order mark, as a SQL literal.
-_MARK = f"X'{codecs.BOM_UTF8.hex()}'"
+from barwright.operators.naming import candidate_files
+from barwright.schemas import FILE_COLUMNS, ddl
+from barwright.sizing import spread
+from barwright.sources.folders import Folder
+from barwright.sources.scratch import Scratch, materialize
+from barwright.sources.task_files import map_rows, open_folder
+
+BLOCK_BYTES = 8 * 2**20
+
+ENTRY_COLUMNS = {**FILE_COLUMNS, "is_folder": "boolean"}
+
+_LINE_END = re.compile(rb"\r\n?|\n")
+_SEARCH_BYTES = 4_096
 
 
 class Delivery(NamedTuple):
@@ -70,26 +44,24 @@ class Delivery(NamedTuple):
 
 
 def list_entries(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every entry of every delivery, without opening any. Tasks list the deliveries in parallel.
-
-    Modification times are UTC and cut to milliseconds, which every file system keeps.
-    """
+    """Every entry of every delivery, without opening any. Tasks list the deliveries in parallel."""
     landing_uri = Folder(spark, landing_dir).uri
 
     def open_up(entries: Iterator[dict]) -> Iterator[dict]:
         system, top = open_folder(landing_uri)
         for entry in entries:
             if entry["is_folder"]:
-                yield from _entries_in(system, top, entry["file_name"])
+                yield from entries_in(system, top, entry["file_name"])
             else:
                 yield entry
 
     landing = spark.range(1, numPartitions=1).selectExpr("'' AS file_name", "true AS is_folder")
-    top_level = map_rows(landing, open_up, _ENTRY_COLUMNS)
-    return map_rows(spread(top_level, "file_name"), open_up, _ENTRY_COLUMNS)
+    top_level = map_rows(landing, open_up, ENTRY_COLUMNS)
+    return map_rows(spread(top_level, "file_name"), open_up, ENTRY_COLUMNS)
 
 
-def _entries_in(system: fs.FileSystem, top: str, folder: str) -> Iterator[dict]:
+def entries_in(system: fs.FileSystem, top: str, folder: str) -> Iterator[dict]:
+    """The entries of one delivery folder, or of the landing folder `top` itself."""
     selector = fs.FileSelector(posixpath.join(top, folder), allow_not_found=bool(folder))
     for info in system.get_file_info(selector):
         if info.type in (fs.FileType.File, fs.FileType.Directory):
@@ -97,180 +69,170 @@ def _entries_in(system: fs.FileSystem, top: str, folder: str) -> Iterator[dict]:
                 "folder": folder,
                 "file_name": info.base_name,
                 "file_size": info.size,
-                "modified_at": info.mtime_ns and info.mtime_ns // 1_000_000 * 1_000,
+                "modified_at": _modified_at(info),
                 "is_folder": not info.is_file,
             }
 
 
-def list_candidates(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The files that a load would attempt, empty and hidden ones included."""
-    return candidate_files(list_entries(spark, landing_dir))
+def path_of(top: str, file: dict) -> str:
+    """Where a listed file lies under the landing folder `top`."""
+    return posixpath.join(top, file["folder"], file["file_name"])
 
 
-def scan_text(spark: SparkSession, landing_dir: str, names: str = _CONTRACT_FILES) -> DataFrame:
-    """The unnumbered lines of the files that match a glob, by default that of contract files."""
-    return _open_files(spark, landing_dir, names, "text").selectExpr(*_TEXT_COLUMNS)
+def is_unchanged(system: fs.FileSystem, top: str, file: dict) -> bool:
+    """Whether a listed file is still there, with the same size and modification time."""
+    info = system.get_file_info(path_of(top, file))
+    found = info.size, _modified_at(info)
+    return info.is_file and found == (file["file_size"], file["modified_at"])
 
 
-def _open_files(spark: SparkSession, landing_dir: str, names: str, source: str) -> DataFrame:
-    landing = Folder(spark, landing_dir)
-    # Spark skips folders that start with a dot or an underscore unless it is pointed at them.
-    hidden = landing.subfolders(pattern="[._]*")
-    roots = [landing.uri, *(f"{landing.uri}/{name}" for name in hidden)]
-    reader = spark.read.options(**_TEXT_OPTIONS, pathGlobFilter=names)
-    return reader.load([escape_glob(root) for root in roots], source)
+def _modified_at(info: fs.FileInfo) -> datetime | None:
+    """The modification time in UTC, to the microsecond."""
+    if info.mtime_ns is None:
+        return None
+    return datetime(1970, 1, 1) + timedelta(microseconds=info.mtime_ns // 1_000)
 
 
-def stream_text(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
-    """The unnumbered lines of arriving `.txt` files, each file whole in one micro-batch.
+def list_candidates(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The files that a load would attempt, empty and hidden ones included."""
+    return candidate_files(list_entries(spark, landing_dir))
 
-    A path is read once, however old its modification time. Empty files and names that start
-    with a dot or an underscore go unnoticed.
-    """
-    reader = spark.readStream.options(
-        **_TEXT_OPTIONS,
-        pathGlobFilter=f"*{FILE_ENDING}",
-        maxFilesPerTrigger=files_per_batch,
-        maxFileAge="36500d",
-    )
-    return reader.text(escape_glob(Folder(spark, landing_dir).uri)).selectExpr(*_TEXT_COLUMNS)
-
-
-def with_file_place(frame: DataFrame, landing_dir: str) -> DataFrame:
-    """Add `folder` and `file_name` from `file_uri`, and drop files that lie too deep."""
-    top = split_uri(Folder(frame.sparkSession, landing_dir).uri)[2].rstrip("/")
-    path = "url_decode(replace(parse_url(file_uri, 'PATH'), '+', '%2B'))"
-    names = f"split(substr({path}, {len(top) + 2}), '/')"
-    return frame.where(f"size({names}) <= 2").select(
-        "*",
-        *named(
-            folder=f"coalesce(try_element_at({names}, -2), '')",
-            file_name=f"element_at({names}, -1)",
-        ),
-    )
+
+def with_file_id(files: DataFrame) -> DataFrame:
+    """Number listed files. The numbers hold only once the frame has been stored."""
+    return files.withColumn("file_id", F.monotonically_increasing_id())
 
 
-def as_delivery(
-    text: DataFrame, landing_dir: str, scratch: Scratch, files: DataFrame | None = None
-) -> Delivery:
-    """Turn scanned text into a delivery of `files`, or of all the files that it came from.
+def as_delivery(files: DataFrame, landing_dir: str, scratch: Scratch) -> Delivery:
+    """Read a stored list of numbered files. Those not named like a contract stay unopened.
 
-    The text is copied to `scratch` once, so what is validated is what is loaded, even if a
+    The lines are copied to `scratch` once, so what is validated is what is loaded, even if a
     file changes or an executor is lost in between. A file that changed between being listed
     and being read is left out, for the next run.
     """
-    blocks, lines = _number_lines(text, landing_dir, scratch, files)
-    first_blocks = blocks.where("coalesce(block_start, 0) = 0")
+    worth_reading = files.where(is_contract_code("source_file"))
+    lines = scratch.keep(read_lines(worth_reading, landing_dir, ["file_id"]))
+    intact = files.join(lines.where("line_no IS NULL").select("file_id"), "file_id", "left_anti")
     return Delivery(
-        files=first_blocks.select("file_id", *FILE_COLUMNS, "source_file"),
-        lines=lines.select("file_id", "line_no", "raw_line"),
+        files=intact.select("file_id", *FILE_COLUMNS, "source_file"),
+        lines=lines.where("line_no IS NOT NULL"),
     )
 
 
-def _number_lines(
-    text: DataFrame, landing_dir: str, scratch: Scratch, files: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The blocks in which the files were read, and the numbered lines with their block's columns.
+def read_lines(
+    files: DataFrame, landing_dir: str, tags: list[str], block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The `line_no` and `raw_line` of listed files, each line with its file's columns `tags`.
 
-    The rows of a block get consecutive ids as they are copied, which makes a line number its id
-    plus one offset per block: no line is sorted.
+    LF, CRLF and CR end a line. A file that is no longer as it was listed gives a row without a
+    `line_no`. No line is shuffled: in a file of several blocks, the lines of all but the last
+    block are counted first, so each task knows the number of its first line.
     """
-    rows = scratch.keep(_evened_out(text.withColumn("row_id", F.monotonically_increasing_id())))
-    blocks = _locate_blocks(rows, landing_dir)
-    if files is not None:
-        blocks = _blocks_of(files, blocks)
-    blocks = scratch.keep(_with_byte_order_mark(blocks, landing_dir)).select(
-        "*", *named(source_file=stem("file_name"))
-    )
-    line = named(
-        line_no="row_id + line_offset",
-        raw_line=f"if(has_mark AND row_id + line_offset = 1, {_MARK} || raw_line, raw_line)",
+    landing_uri = Folder(files.sparkSession, landing_dir).uri
+    files = files.select(*dict.fromkeys([*tags, *FILE_COLUMNS]))
+    types = dict(files.dtypes)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = open_folder(landing_uri)
+        for batch in batches:
+            for row, block in enumerate(batch.to_pylist()):
+                lines = _lines_of_block(system, top, block, block_bytes)
+                if lines is None:
+                    lines, numbers = [None], pa.nulls(1, pa.int64())
+                else:
+                    numbers = pa.array(block["lines_before"] + np.arange(1, len(lines) + 1))
+                repeated = [pa.repeat(batch[tag][row], len(lines)) for tag in tags]
+                columns = [*repeated, numbers, pa.array(lines, pa.binary())]
+                yield pa.record_batch(columns, [*tags, "line_no", "raw_line"])
+
+    in_file = f"PARTITION BY folder, file_name ORDER BY block_start {RUNNING}"
+    first_blocks = files.selectExpr("*", "0L AS block_start", "0L AS lines_before")
+    not_last = _blocks(files, block_bytes).where(f"block_start + {block_bytes} < file_size")
+    later_blocks = _with_line_count(not_last, landing_uri, block_bytes).selectExpr(
+        *files.columns, f"block_start + {block_bytes}", f"sum(nvl(n_lines, 0)) OVER ({in_file})"
     )
-    lines = rows.join(blocks, ["file_uri", "block_start"])
-    return blocks, lines.select("file_id", "folder", "file_name", "source_file", *line)
+    columns = {tag: types[tag] for tag in tags} | {"line_no": "bigint", "raw_line": "binary"}
+    return _spread_blocks(first_blocks.union(later_blocks)).mapInArrow(read, ddl(columns))
 
 
-def _evened_out(rows: DataFrame) -> DataFrame:
-    """Deal a small scan out over all cores; a large one fills them without a shuffle.
+def count_lines(files: DataFrame, landing_dir: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Listed files with `n_lines`. Empty ones, and those that have changed since, are left out."""
+    landing_uri = Folder(files.sparkSession, landing_dir).uri
+    blocks = _blocks(files.select(*FILE_COLUMNS), block_bytes)
+    counts = _with_line_count(blocks, landing_uri, block_bytes).groupBy(*FILE_COLUMNS)
+    whole = counts.agg(*named(intact="every(n_lines IS NOT NULL)", n_lines="sum(n_lines)"))
+    return whole.where("intact").drop("intact")
 
-    Spark packs the largest files into the same task, which would then parse most of the lines.
-    """
-    if input_bytes(rows) > _BUSY_BYTES_PER_CORE * cores(rows):
-        return rows
-    return spread(rows, F.expr("row_id div 1024"))
 
+def _blocks(files: DataFrame, block_bytes: int) -> DataFrame:
+    starts = f"explode(sequence(0L, file_size - 1, {block_bytes})) AS block_start"
+    return files.where("file_size > 0").selectExpr("*", starts)
 
-def _locate_blocks(rows: DataFrame, landing_dir: str) -> DataFrame:
-    """One row per read block: its file, and what turns its row ids into line numbers."""
-    blocks = rows.groupBy("file_uri", "file_size", "file_modification_time", "block_start").agg(
-        *named(n_lines="count(*)", last_row_id="max(row_id)")
-    )
-    so_far = f"OVER (PARTITION BY file_uri ORDER BY block_start {RUNNING})"
-    located = with_file_place(blocks, landing_dir).select(
-        "*",
-        *named(
-            file_id=f"first(last_row_id) {so_far}",
-            line_offset=f"sum(n_lines) {so_far} - last_row_id",
-            modified_at=from_epoch("unix_millis(file_modification_time)", "MILLISECOND"),
-        ),
-    )
-    return located.select(*_BLOCK_COLUMNS)
-
-
-def _blocks_of(files: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The blocks of the listed files that were read unchanged; an unread file gets an empty one."""
-    listed = files.selectExpr("folder", "file_name", "struct(file_size, modified_at) AS listed")
-    return (
-        listed.join(blocks, ["folder", "file_name"], "left")
-        .where("file_uri IS NULL OR listed = struct(file_size, modified_at)")
-        .selectExpr(
-            "* EXCEPT (listed, file_size, modified_at, file_id)",
-            "listed.*",
-            "coalesce(file_id, -1 - monotonically_increasing_id()) AS file_id",
-        )
-    )
 
+def _spread_blocks(blocks: DataFrame) -> DataFrame:
+    return spread(blocks, "folder", "file_name", "block_start")
 
-def _with_byte_order_mark(blocks: DataFrame, landing_dir: str) -> DataFrame:
-    """Add `has_mark`: whether the block begins a file with the mark that the text source drops."""
-    landing_uri = Folder(blocks.sparkSession, landing_dir).uri
 
-    def peek(rows: Iterator[dict]) -> Iterator[dict]:
+def _with_line_count(blocks: DataFrame, landing_uri: str, block_bytes: int) -> DataFrame:
+    def count(rows: Iterator[dict]) -> Iterator[dict]:
         system, top = open_folder(landing_uri)
         for block in rows:
-            head = b""
-            if block["block_start"] == 0:
-                path = posixpath.join(top, block["folder"], block["file_name"])
-                with system.open_input_stream(path) as file:
-                    head = file.read(len(codecs.BOM_UTF8))
-            yield block | {"has_mark": head == codecs.BOM_UTF8}
-
-    return map_rows(
-        spread(blocks, "folder", "file_name"), peek, _BLOCK_COLUMNS | {"has_mark": "boolean"}
-    )
+            lines = _lines_of_block(system, top, block, block_bytes)
+            yield block | {"n_lines": None if lines is None else len(lines)}
+
+    return map_rows(_spread_blocks(blocks), count, dict(blocks.dtypes) | {"n_lines": "bigint"})
+
+
+def _lines_of_block(
+    system: fs.FileSystem, top: str, block: dict, block_bytes: int
+) -> list[bytes] | None:
+    """The lines that begin in a block; None if its file has changed or gone."""
+    try:
+        with system.open_input_file(path_of(top, block)) as file:
+            start = _next_line_start(file, block["block_start"])
+            end = _next_line_start(file, block["block_start"] + block_bytes)
+            content = file.read_at(max(end - start, 0), start)
+    except FileNotFoundError:
+        return None
+    return content.splitlines() if is_unchanged(system, top, block) else None
+
+
+def _next_line_start(file: pa.NativeFile, position: int) -> int:
+    """The first place from `position` on at which a line begins, or else the file's end."""
+    if position == 0:
+        return 0
+    for start in range(position - 1, file.size(), _SEARCH_BYTES):
+        # One byte more is read, so that a CRLF is never taken for two endings.
+        ending = _LINE_END.search(file.read_at(_SEARCH_BYTES + 1, start))
+        if ending and ending.start() < _SEARCH_BYTES:
+            return start + ending.end()
+    return file.size()
 
 
 def read_delivery(spark: SparkSession, landing_dir: str) -> Delivery:
     """All candidates of a landing folder, with the lines of those named like a contract."""
     scratch = Scratch(spark)
-    files = scratch.keep(list_candidates(spark, landing_dir))
-    return as_delivery(scan_text(spark, landing_dir), landing_dir, scratch, files)
+    files = scratch.keep(with_file_id(list_candidates(spark, landing_dir)))
+    return as_delivery(files, landing_dir, scratch)
 
 
-def read_contract_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_contract_lines(
+    spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """The numbered lines of a folder's contract files, each with its file's place and stem."""
-    # A byte-order mark with nothing after it is a line too, though the text source sees none.
-    bare_marks = (
-        _open_files(spark, folder, _CONTRACT_FILES, "binaryFile")
-        .where(f"length = {len(codecs.BOM_UTF8)} AND content = {_MARK}")
-        .selectExpr(*_ORIGIN, "X'' AS raw_line")
-    )
-    _, lines = _number_lines(scan_text(spark, folder).union(bare_marks), folder, Scratch(spark))
-    return lines.drop("file_id")
+    files = materialize(list_candidates(spark, folder).where(is_contract_code("source_file")))
+    tags = ["folder", "file_name", "source_file"]
+    return _failing_on_change(read_lines(files, folder, tags, block_bytes))
 
 
-def read_log_files(spark: SparkSession, folder: str, names: str = "*.log") -> DataFrame:
-    """The text logs in a folder as `log_id`, `line_no` and `log_line`, for `operators.logs`."""
-    _, lines = _number_lines(scan_text(spark, folder, names), folder, Scratch(spark))
+def read_log_files(spark: SparkSession, folder: str, ending: str = ".log") -> DataFrame:
+    """The closed logs in a folder as `log_id`, `line_no` and `log_line`, for `operators.logs`."""
+    entries = list_entries(spark, folder)
+    files = entries.where(~F.col("is_folder") & F.col("file_name").endswith(ending))
+    lines = _failing_on_change(read_lines(materialize(with_file_id(files)), folder, ["file_id"]))
     text = "make_valid_utf8(string(raw_line))"
     return lines.select(*named(log_id="file_id", line_no="line_no", log_line=text))
+
+
+def _failing_on_change(lines: DataFrame) -> DataFrame:
+    return lines.where("nvl(line_no, raise_error('a file changed while it was read')) > 0")

@@ -1,0 +1,72 @@
+"""A streaming source that gives the files of a landing folder whenever that folder changes.
+
+Spark's file source remembers paths and ages. It would miss a second file at a used path, a file
+with an odd modification time, and empty or hidden files and folders. This source remembers only
+a digest of the last listing. Each batch holds all that is waiting, and the job that reads it
+picks out what is new from its own record, which it commits together with its results.
+"""
+
+import hashlib
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+from barwright.operators.naming import candidate_files
+from barwright.schemas import ddl
+from barwright.sources.folders import Folder
+from barwright.sources.landing import ENTRY_COLUMNS, entries_in
+from barwright.sources.task_files import open_folder
+
+
+def stream_candidates(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """A stream with one batch per change of the folder: the files that a load would attempt."""
+    spark.dataSource.register(_LandingSource)
+    reader = spark.readStream.format(_LandingSource.name()).options(
+        landing=Folder(spark, landing_dir).uri, tasks=spark.sparkContext.defaultParallelism
+    )
+    return candidate_files(reader.load())
+
+
+class _LandingSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "barwright_landing"
+
+    def schema(self) -> str:
+        return ddl(ENTRY_COLUMNS)
+
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return _LandingReader(self.options["landing"], int(self.options["tasks"]))
+
+
+class _LandingReader(DataSourceStreamReader):
+    def __init__(self, landing_uri: str, n_tasks: int):
+        self._landing_uri = landing_uri
+        self._n_tasks = n_tasks
+
+    def initialOffset(self) -> dict:
+        return {"listing": ""}
+
+    def latestOffset(self) -> dict:
+        """Folders count with their own times, which tell when a file went and its like came."""
+        system, top = open_folder(self._landing_uri)
+        digest = hashlib.sha256(repr(system.get_file_info(top).mtime_ns).encode())
+        for folder in self._folders():
+            digest.update("".join(sorted(map(repr, entries_in(system, top, folder)))).encode())
+        return {"listing": digest.hexdigest()}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        folders = self._folders()
+        n_tasks = min(self._n_tasks, len(folders))
+        return [InputPartition(folders[n::n_tasks]) for n in range(n_tasks)]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        system, top = open_folder(self._landing_uri)
+        for folder in partition.value:
+            for entry in entries_in(system, top, folder):
+                yield tuple(entry[name] for name in ENTRY_COLUMNS)
+
+    def _folders(self) -> list[str]:
+        entries = entries_in(*open_folder(self._landing_uri), "")
+        return ["", *sorted(entry["file_name"] for entry in entries if entry["is_folder"])]

@@ -23,6 +23,9 @@ ROWS_PER_FILE = 8_000_000
 
 _MANIFEST = "_manifest.json"
 
+# A file stream skips files this much older than the newest it has seen. No two dates are.
+_ANY_AGE = "36500000d"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -95,7 +98,7 @@ class Layer:
     def read_stream(self, table: Table, files_per_batch: int = 10_000) -> DataFrame:
         """A stream of the rows that commits append to a table. Rewrites are not repeated."""
         reader = self.spark.readStream.schema(ddl(table.columns)).options(
-            maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", recursiveFileLookup=True
+            maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True
         )
         return reader.parquet(f"{escape_glob(self.folder.uri)}/[0-9]*/appended/{table.name}")
 
@@ -177,19 +180,45 @@ class Commit:
 
     def append(self, table: Table, frame: DataFrame) -> DataFrame:
         """Add rows to a table. Returns them as written, readable until the commit ends."""
-        return self._write(table, frame, "appended", self.folders.get(table.name, []))
+        self._write(table, frame, "appended", self.folders.get(table.name, []))
+        return self._read_written(table, "appended")
 
     def replace(
         self, table: Table, frame: DataFrame, rows_per_file: int = ROWS_PER_FILE
     ) -> DataFrame:
         """Replace a whole table. Returns the rows as written, readable until the commit ends."""
-        return self._write(table, frame, "rewritten", [], rows_per_file)
+        self._write(table, frame, "rewritten", [], rows_per_file)
+        return self._read_written(table, "rewritten")
+
+    def replace_parts(self, table: Table, frame: DataFrame, parts: Collection[str] | None) -> None:
+        """Replace some parts of a table, or with None all, and keep the others' files."""
+        folders = [] if parts is None else self.folders.get(table.name, [])
+        self._write(table, frame, "rewritten", [f for f in folders if _part_of(f) not in parts])
 
-    def replace_parts(self, table: Table, frame: DataFrame, parts: Collection[str]) -> None:
-        """Replace some parts of a table by `frame` and keep the others' files as they are."""
+    def remove(self, table: Table, keys: DataFrame) -> DataFrame | None:
+        """Take out the rows that match a row of `keys`, rewriting only the folders that have any.
+
+        Returns those rows, or None if there are none.
+        """
         folders = self.folders.get(table.name, [])
-        kept = [folder for folder in folders if _part_of(folder) not in parts]
-        self._write(table, frame, "rewritten", kept)
+        if not folders:
+            return None
+        layer = self.base.layer
+        in_layer = rf"([0-9]+/\w+/{table.name}(/part=[^/]*)?)/[^/]*$"
+        placed = layer.read_folders(table, folders).selectExpr(
+            *keys.columns, f"regexp_extract(_metadata.file_path, r'{in_layer}') AS stored_in"
+        )
+        matches = placed.join(keys, keys.columns, "left_semi").select("stored_in")
+        touched = {row.stored_in for row in matches.distinct().collect()}
+        if not touched:
+            return None
+        rows = layer.read_folders(table, touched)
+        kept = [folder for folder in folders if folder not in touched]
+        self._write(table, rows.join(keys, keys.columns, "left_anti"), "rewritten", kept)
+        return rows.join(keys, keys.columns, "left_semi")
+
+    def _read_written(self, table: Table, kind: str) -> DataFrame:
+        return self.base.layer.read_folders(table, [f"{self._draft.name}/{kind}/{table.name}"])
 
     def _write(
         self,
@@ -198,7 +227,7 @@ class Commit:
         kind: str,
         kept: list[str],
         rows_per_file: int = ROWS_PER_FILE,
-    ) -> DataFrame:
+    ) -> None:
         folder = f"{kind}/{table.name}"
         part = ["part"] if "part" in frame.columns else []
         stored = frame.selectExpr(*_stored_columns(table, frame.columns), *part)
@@ -210,7 +239,6 @@ class Commit:
             written = [f"{folder}/{name}" for name in self._draft.subfolders(folder, "part=*")]
         self.tables[table.name] = table
         self.folders[table.name] = kept + [f"{_commit_name(self.version)}/{w}" for w in written]
-        return self.base.layer.read_folders(table, [f"{self._draft.name}/{folder}"])
 
 
 def _stored_columns(table: Table, given: list[str]) -> Iterator[str]:

@@ -36,6 +36,7 @@ class Scratch(Folder):
     def __init__(self, spark: SparkSession, parent: str | None = None, prefix: str = "scratch"):
         self.name = f"{prefix}-{uuid.uuid4().hex}"
         super().__init__(spark, f"{parent or shared_root(spark)}/{self.name}")
+        self._spark = spark
         self.create()
         self._system.deleteOnExit(self._path(""))
 
@@ -50,7 +51,7 @@ class Scratch(Folder):
         """Write `frame` here and read it back: it is computed once and its lineage is cut."""
         location = f"{self.uri}/{uuid.uuid4().hex}"
         frame.write.parquet(location)
-        return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(location))
+        return self._spark.read.schema(frame.schema).parquet(escape_glob(location))
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from barwright.operators.chunked import first_per
 from barwright.operators.logs import rejection_alerts
 from barwright.plans.warehouse import Warehouse
-from barwright.sources.layer import Commit, Table
-from barwright.streaming.sink import POLL_SECONDS, commit_batches, fold_into, small_state
+from barwright.sources.layer import Table
+from barwright.streaming.sink import POLL_SECONDS, Fold, commit_batches
 
 ALERTS = Table(
     "rejection_alerts",
@@ -32,10 +32,7 @@ def keep_rejection_alerts(
     """
     # A window's count only grows, so its latest row is the one that counts most.
     latest = partial(first_per, keys="source_file, window_start", order="n_failures DESC")
-
-    def publish(commit: Commit, changed: DataFrame) -> None:
-        fold_into(commit, ALERTS, changed, latest, part="string(year(window_start))")
-
-    alerts = rejection_alerts(log)
-    with small_state(alerts):
-        return commit_batches(alerts, warehouse.live(ALERTS), "log", publish, poll_seconds)
+    table = Fold(ALERTS, latest, key="source_file", day="date(window_start)")
+    publish = partial(table.apply, layout=warehouse.layout)
+    changed = rejection_alerts(log)
+    return commit_batches(changed, warehouse.live(ALERTS), "log", publish, poll_seconds)

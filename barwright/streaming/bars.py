@@ -6,10 +6,12 @@ is a stored table and not Spark's state store.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from barwright.functions.contracts import delivery_month
 from barwright.operators.chunked import first_per
 from barwright.operators.cleaning import sound_rows
 from barwright.operators.quality import contract_freshness
@@ -19,7 +21,7 @@ from barwright.plans.silver import merge_into_silver
 from barwright.plans.warehouse import Warehouse
 from barwright.schemas import NUMBER_TYPE
 from barwright.sources.layer import Commit, Table
-from barwright.streaming.sink import POLL_SECONDS, commit_batches, fold_into, small_state
+from barwright.streaming.sink import POLL_SECONDS, Fold, commit_batches
 
 SESSIONS = Table(
     "trading_sessions",
@@ -82,12 +84,12 @@ def keep_sessions(
 ) -> StreamingQuery:
     """Keep `SESSIONS` current. A late row can join two stored sessions into one.
 
-    The table is cut by contract year, so a batch rewrites only the years of its contracts.
+    A session can last as long as its contract, so its period is that of the delivery month.
     """
+    sessions = Fold(SESSIONS, join_stretches, key="contract", day=delivery_month("contract"))
 
     def merge(commit: Commit, batch: DataFrame) -> None:
-        stretches = trading_stretches(sound_rows(batch))
-        fold_into(commit, SESSIONS, stretches, join_stretches, part="right(contract, 2)")
+        sessions.apply(commit, trading_stretches(sound_rows(batch)), warehouse.layout)
 
     return commit_batches(bronze, warehouse.live(SESSIONS), "bronze", merge, poll_seconds)
 
@@ -96,12 +98,9 @@ def keep_freshness(
     warehouse: Warehouse, bronze: DataFrame, poll_seconds: float | None = POLL_SECONDS
 ) -> StreamingQuery:
     """Keep `FRESHNESS` current. The state is one small row per source file."""
-
-    def publish(commit: Commit, changed: DataFrame) -> None:
-        # A source file's row count only grows, so its latest row is the one that counts most.
-        rows = changed.unionByName(commit.base.read(FRESHNESS))
-        commit.replace(FRESHNESS, first_per(rows, "source_file", "n_rows DESC"))
-
-    freshness = contract_freshness(bronze)
-    with small_state(freshness):
-        return commit_batches(freshness, warehouse.live(FRESHNESS), "bronze", publish, poll_seconds)
+    # A source file's row count only grows, so its latest row is the one that counts most.
+    latest = partial(first_per, keys="source_file", order="n_rows DESC")
+    table = Fold(FRESHNESS, latest, key="source_file", day=delivery_month("source_file"))
+    publish = partial(table.apply, layout=warehouse.layout)
+    changed = contract_freshness(bronze)
+    return commit_batches(changed, warehouse.live(FRESHNESS), "bronze", publish, poll_seconds)

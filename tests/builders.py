@@ -16,6 +16,7 @@ from barwright.plans.warehouse import Warehouse
 from barwright.schemas import NUMBERS, ddl
 from barwright.sources.datasets import TABLES
 from barwright.sources.landing import Delivery
+from barwright.sources.layer import Layer, Table
 
 # Three sound lines of an H25 contract, in order.
 A = b"20241223 060100;6001.25;6002.00;6000.75;6001.50;120"
@@ -127,3 +128,9 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     rows = (result.select(*columns) if columns else result).collect()
     return sorted(map(tuple, rows), key=lambda row: [(v is not None, v) for v in row])
+
+
+def rows_written_last(layer: Layer, table: Table) -> DataFrame:
+    """The rows of the parts that a layer's latest commit wrote."""
+    latest = layer.snapshot()
+    return latest.read(table, latest.parts_written_after(table, latest.version - 1))

@@ -1,7 +1,5 @@
 """Compare a DataFrame with what DuckDB makes of a statement, and look at how it ran."""
 
-import contextlib
-import io
 import os
 import re
 from pathlib import Path
@@ -51,11 +49,14 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> int:
     return actual.num_rows
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """What `explain` would print."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
+
+
 def assert_plan_scales(frame: DataFrame) -> None:
     """The plan that `frame` ran reads each large table once and never gathers or pairs all rows."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    plan = printed.getvalue().partition("== Initial Plan ==")[0]
+    plan = plan_of(frame).partition("== Initial Plan ==")[0]
     for step in ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython"):
         assert step not in plan
     for column in ("bar_timestamp", "raw_line", "log_line"):

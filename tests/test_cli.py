@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from barwright.cli import main
+from barwright.plans.warehouse import AUDIT, DATABASE_BARS, SILVER_BARS, Warehouse
 from barwright.sources.database import BarDatabase, embedded_database_url
 from tests.builders import A, B, C, files_under
 
@@ -24,9 +25,13 @@ def test_files_go_through_every_layer(site, tmp_path, capsys):
     assert "INFO Successfully Ingested ESH25" in log
     run("compact", warehouse)
     run("refresh", warehouse)
+    run("refresh", warehouse, "--parts", 1, 1)
+    assert len(site.warehouse.silver.snapshot().parts_written_after(SILVER_BARS, 1)) == 3
     assert "2475.0" in run("sql", warehouse, "SELECT sum(volume) FROM cli_gold.daily_bars")
     run("export", warehouse, tmp_path / "export")
     assert len(Path(tmp_path, "export", "ESH25.txt").read_text().splitlines()) == 3
+    assert "2025-03-21" in run("roll-back", warehouse, "source_file = 'ESH25'")
+    assert "NULL" in run("sql", warehouse, "SELECT sum(volume) FROM cli_gold.daily_bars")
 
 
 def test_files_go_into_a_database(spark, site):
@@ -35,6 +40,10 @@ def test_files_go_into_a_database(spark, site):
     main(["load-database", url, site.landing, site.archive])
     assert BarDatabase(spark, url).read().count() == 3
     assert files_under(site.archive) == ["ESH25.txt"]
+    log = Warehouse(spark, f"{site.archive}.log").bronze.read(AUDIT)
+    assert log.first().message == "Successfully Ingested ESH25"
+    main(["sync-database", url, site.warehouse.location, "--connections", "2"])
+    assert site.warehouse.bronze.read(DATABASE_BARS).count() == 3
 
 
 def test_a_named_query_is_written_out(spark, data_dir, tmp_path):

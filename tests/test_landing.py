@@ -45,20 +45,20 @@ def test_real_files_get_the_same_verdicts_as_recorded_ones(spark, site):
     assert rows_of(verdicts, "folder", "source_file", "status") == sorted(expected)
 
 
-@pytest.mark.parametrize("block_bytes", [997, 128 * 2**20])
-def test_lines_keep_order_and_bytes_however_files_end_lines_or_are_split(
-    spark, site, set_conf, block_bytes
-):
-    set_conf("spark.sql.files.maxPartitionBytes", block_bytes)
+@pytest.mark.parametrize("block_bytes", [7, 997, 128 * 2**20])
+def test_lines_keep_order_and_bytes_however_files_end_lines_or_are_split(spark, site, block_bytes):
     rng = random.Random(5)
-    lines = [codecs.BOM_UTF8 + A, b"x" * 3000]
+    lines = [codecs.BOM_UTF8 + A, b"x" * 9000]
     lines += [rng.choice([b"", b"\xff\xfe", b" %d " % n, A]) for n in range(300)] + [C]
     for folder, end in {"lf": b"\n", "crlf": b"\r\n", "cr": b"\r"}.items():
         site.deliver(f"{folder}/ESH25.txt", *lines, end=end)
     site.deliver("open/ESH25.txt", b"\n".join(lines), end=b"")
 
-    read = landing.read_contract_lines(spark, site.landing)
+    read = landing.read_contract_lines(spark, site.landing, block_bytes)
 
+    files = landing.list_candidates(spark, site.landing)
+    counted = landing.count_lines(files, site.landing, block_bytes)
+    assert rows_of(counted, "n_lines") == [(len(lines),)] * 4
     assert rows_of(read, "folder", "line_no", "raw_line") == [
         (folder, number, line)
         for folder in ("cr", "crlf", "lf", "open")
@@ -94,12 +94,13 @@ def test_any_legal_folder_name_is_read(spark, site):
 def test_a_file_that_changes_after_the_listing_is_left_for_the_next_run(spark, site):
     site.deliver("ESH25.txt", A, C)
     site.deliver("NQH25.txt", A, C)
-    listed = materialize(landing.list_candidates(spark, site.landing))
+    gone = site.deliver("NQM25.txt", A, C)
+    listed = materialize(landing.with_file_id(landing.list_candidates(spark, site.landing)))
+    gone.rename(gone.with_suffix(".moved"))
     site.deliver("NQH25.txt", A, B, C)
     site.deliver("ESM25.txt", A, C)
 
-    text = landing.scan_text(spark, site.landing)
-    delivery = landing.as_delivery(text, site.landing, Scratch(spark), listed)
+    delivery = landing.as_delivery(listed, site.landing, Scratch(spark))
 
     assert rows_of(delivery.files, "source_file") == [("ESH25",)]
     assert delivery.lines.count() == 2

@@ -4,10 +4,10 @@ from pathlib import Path
 
 import pytest
 
-from barwright.queries import landing, sql
+from barwright.queries import analytics, landing, sql
 from barwright.queries.registry import QUERIES
 from barwright.schemas import BAR_FIELDS
-from tests.compare import assert_matches_sql, assert_plan_scales
+from tests.compare import assert_matches_sql, assert_plan_scales, plan_of
 
 STATED = sorted({file.stem for file in Path(sql.__file__).parent.glob("*.sql")} & set(QUERIES))
 
@@ -23,6 +23,11 @@ def test_query_matches_its_statement(spark, data_dir, name):
         assert_plan_scales(result)
 
 
+def test_a_filter_on_the_contract_reaches_the_bronze_scan(spark, data_dir):
+    one_contract = analytics.running_vwap(spark, data_dir).where("contract = 'ESH25'")
+    assert "EqualTo(source_file,ESH25)" in plan_of(one_contract, "formatted")
+
+
 def test_audit_log_has_the_stated_messages(spark, data_dir):
     audit = landing.ingest_audit_log(spark, data_dir)
     assert_matches_sql(audit.drop("detail", "logged_at"), sql.statement("audit_messages"), data_dir)

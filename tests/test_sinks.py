@@ -1,5 +1,6 @@
 """The relational database and the file export."""
 
+import threading
 from decimal import Decimal
 from pathlib import Path
 
@@ -8,7 +9,9 @@ import pytest
 from barwright.operators.cleaning import clean_bars
 from barwright.operators.naming import default_listings
 from barwright.operators.parsing import parse_lines
+from barwright.plans.sync import sync_database
 from barwright.schemas import NUMBERS
+from barwright.sources import database as database_module
 from barwright.sources.database import CREDENTIAL_VARIABLES, BarDatabase, embedded_database_url
 from barwright.sources.export import export_contract_files
 from barwright.sources.folders import Folder
@@ -65,6 +68,55 @@ def test_a_file_with_a_missing_row_is_not_committed_until_the_rerun(spark, url):
     assert rows_of(database.read(), "source_file") == [("ESH25",)] * 2 + [("NQH25",)] * 3
 
 
+def test_transactions_run_side_by_side(spark, url, monkeypatch):
+    all_open, move = threading.Barrier(3, timeout=60), database_module._move
+
+    def move_with_the_others(*arguments):
+        all_open.wait()
+        move(*arguments)
+
+    monkeypatch.setattr(database_module, "_move", move_with_the_others)
+    database = BarDatabase(spark, url, "together", connections=3)
+    delivery = delivery_of(spark, {f"{folder}/ESH25.txt": [A, C] for folder in "abcdef"})
+    database.load(delivery, default_listings(spark), rows_per_transaction=1)
+    assert rows_of(database.read(), "volume") == [(120,)] * 6 + [(310,)] * 6
+
+
+def test_a_copy_fetches_only_new_loads_even_those_that_commit_late(spark, url, warehouse):
+    class Watched(BarDatabase):
+        def read_ids(self, ranges):
+            rows = super().read_ids(ranges)
+            self.fetched = [row_id for (row_id,) in rows_of(rows, "id")]
+            return rows
+
+    def commit(name: str, day: int, *ids: int) -> None:
+        for row_id in ids:
+            loaded_at = f"TIMESTAMP('2025-03-0{day} 02:30:00.000001')"
+            database.execute(
+                f"INSERT INTO copied VALUES ({row_id}, '', 1, 1, 1, 1, NULL, '{name}', {loaded_at})"
+            )
+
+    database = Watched(spark, url, "copied")
+    numbers = ", ".join(f"{name} DECIMAL(18, 6)" for name in NUMBERS)
+    database.execute(
+        f"CREATE TABLE copied (id BIGINT, bar_timestamp CLOB, {numbers},"
+        " source_file VARCHAR(9), loaded_at TIMESTAMP)"
+    )
+    commit("ESH25", 9, 10, 12, 30)
+    sync_database(warehouse, database)
+    commit("ESH25", 8, 1, 2)
+    commit("ESH25 ", 9, 11, 13)
+    with stopped_at(Folder, "publish"):
+        sync_database(warehouse, database)
+    for _ in range(2):
+        copy = sync_database(warehouse, database)
+
+    assert database.fetched == [1, 2, 11, 12, 13]
+    assert dict(rows_of(copy, "id", "sync_run")) == {1: 2, 2: 2, 10: 1, 11: 2, 12: 1, 13: 2, 30: 1}
+    assert rows_of(copy.drop("sync_run")) == rows_of(database.read())
+    assert warehouse.bronze.snapshot().version == 2
+
+
 def test_an_unreachable_database_fails_the_job(spark, url, tmp_path):
     missing = BarDatabase(spark, f"jdbc:derby:{tmp_path}/missing")
     with pytest.raises(Exception, match="not found"):

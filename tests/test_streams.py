@@ -1,16 +1,29 @@
 """Streams give the batch result through any batching, restart and replay."""
 
+import codecs
 import os
 import random
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from barwright.operators.cleaning import clean_bars, flawed_rows, sound_rows
 from barwright.operators.resampling import resample
+from barwright.plans.accounts import account_by_delivery, account_by_name
 from barwright.plans.bronze import compact_bronze, import_history
-from barwright.plans.warehouse import AUDIT, BRONZE_BARS, FIVE_MINUTE_BARS, FLAWED_ROWS, SILVER_BARS
+from barwright.plans.warehouse import (
+    AUDIT,
+    BRONZE_BARS,
+    FIVE_MINUTE_BARS,
+    FLAWED_ROWS,
+    SILVER_BARS,
+    Layout,
+)
 from barwright.schemas import LOG_COLUMNS, ddl
+from barwright.sources.archive import Archive
+from barwright.sources.database import BarDatabase, embedded_database_url
 from barwright.sources.folders import Folder
 from barwright.sources.layer import Layer
 from barwright.streaming import alerts, bars, landing
@@ -25,6 +38,7 @@ from tests.builders import (
     files_under,
     log_rows,
     rows_of,
+    rows_written_last,
     stopped_at,
 )
 
@@ -70,6 +84,77 @@ def test_the_watcher_loads_and_audits_each_arrival_once(site):
     assert files_under(site.archive) == ["ESH25.txt"]
 
 
+def test_no_folder_name_age_or_used_path_hides_a_file_from_either_stream(site):
+    def deliver(path: str, *lines: bytes, year: int = 2025, end: bytes = b"\n") -> None:
+        time = datetime(year, 1, 1).timestamp()
+        os.utime(site.deliver(path, *lines, end=end), (time, time))
+
+    def count_and_load() -> None:
+        drain(landing.count_arrivals, site.warehouse, site.landing)
+        drain(landing.watch_landing, *site)
+
+    deliver("_d/ESH25.txt", A, C)
+    deliver("future/ESH25.txt", A, C, year=2200)
+    deliver("ESH25.txt", A, C)
+    deliver("NQH25.txt", A, b"torn", C)
+    deliver("mark/NQH25.txt", codecs.BOM_UTF8, end=b"")
+    deliver("_x.txt")
+    count_and_load()
+    deliver(".d/ESH25.txt", A, C)
+    deliver("old/ESH25.txt", A, C, year=1920)
+    deliver("ESH25.txt", A, B, C)
+    deliver("NQH25.txt", A, B, C)
+    count_and_load()
+
+    assert rows_of(account_by_delivery(site.warehouse, site.landing)) == [
+        ("", "ESH25", 1, "LOADED", 2, 430, False),
+        ("", "ESH25", 2, "LOADED", 3, 2475, False),
+        ("", "NQH25", 1, "BAD_ROW", 0, None, False),
+        ("", "NQH25", 2, "LOADED", 3, 2475, False),
+        ("", "_x", 1, "NAME_FORMAT", 0, None, True),
+        (".d", "ESH25", 1, "LOADED", 2, 430, False),
+        ("_d", "ESH25", 1, "LOADED", 2, 430, False),
+        ("future", "ESH25", 1, "LOADED", 2, 430, False),
+        ("mark", "NQH25", 1, "TOO_FEW_LINES", 0, None, True),
+        ("old", "ESH25", 1, "LOADED", 2, 430, False),
+    ]
+    assert rows_of(site.warehouse.live(landing.ARRIVALS).read(landing.ARRIVALS)) == [
+        ("ESH25", 6, 13, "old"),
+        ("NQH25", 3, 7, "mark"),
+    ]
+
+
+def test_a_running_watcher_loads_an_identical_file_at_the_same_path_again(site):
+    watcher = landing.watch_landing(*site, poll_seconds=0.5)
+    for n_rows in (2, 4):
+        draft = site.deliver("ESH25.part", A, C)
+        os.utime(draft, (1, 1))
+        draft.rename(draft.with_suffix(".txt"))
+        while Path(site.landing, "ESH25.txt").exists():
+            watcher.processAllAvailable()
+        assert site.warehouse.bronze.read(BRONZE_BARS).count() == n_rows
+    watcher.stop()
+
+
+def test_the_database_watcher_loads_and_logs_each_file_once_across_stops(spark, site):
+    database = BarDatabase(spark, embedded_database_url(spark))
+    os.utime(site.deliver("ESH25.txt", A, C), (1, 1))
+    site.deliver("NQH25.txt")
+    for step in ((Folder, "publish"), (Archive, "take")):
+        with stopped_at(*step):
+            drain(landing.watch_landing, *site, database=database)
+    drain(landing.watch_landing, *site, database=database)
+    os.utime(site.deliver("ESH25.txt", A, C), (1, 1))
+    drain(landing.watch_landing, *site, database=database)
+
+    assert rows_of(account_by_name(*site, database)) == [
+        ("ESH25", 2, 0, 4, 23_323, 860, 0, True),
+        ("NQH25", 0, 1, 0, None, None, 1, False),
+    ]
+    with pytest.raises(Exception, match="not found"):
+        landing.watch_landing(*site, database=BarDatabase(spark, f"jdbc:derby:{site.archive}/no"))
+
+
 def test_arrivals_are_counted_once_however_they_are_batched(site):
     site = site._replace(landing=f"{site.landing}/in [1] 50%+")
     site.deliver("b/x y.txt", b"", b"\xff", end=b"\r")
@@ -82,7 +167,7 @@ def test_arrivals_are_counted_once_however_they_are_batched(site):
     site.deliver("a/x y.txt", A)
     site.deliver("at 10:00/z:1.txt", A)
     site.deliver("day=1/z[1].txt", A)
-    drain(landing.count_arrivals, site.warehouse, site.landing, files_per_batch=2)
+    drain(landing.count_arrivals, site.warehouse, site.landing)
 
     assert rows_of(site.warehouse.live(landing.ARRIVALS).read(landing.ARRIVALS)) == [
         ("x y", 2, 3, "b"),
@@ -160,3 +245,45 @@ def test_late_failures_raise_and_update_alerts(spark, warehouse, tmp_path):
         ("x", datetime(2025, 3, 9, 2, 0), 5, datetime(2025, 3, 9, 2, 9, 59)),
         ("x", datetime(2025, 3, 9, 2, 5), 6, datetime(2025, 3, 9, 2, 10)),
     ]
+
+
+@pytest.mark.parametrize(
+    ("start", "table"), [(bars.keep_sessions, bars.SESSIONS), (bars.keep_freshness, bars.FRESHNESS)]
+)
+def test_one_row_rewrites_only_its_period_and_bucket(spark, warehouse, start, table):
+    stream, layer = warehouse.bronze.read_stream(BRONZE_BARS), warehouse.live(table)
+    rows = [bar(f"{root}H{y}", f"20{y}0115 120000") for root in ("ES", "NQ") for y in (25, 26)]
+    for first_id, batch in ((1, rows), (9, rows[:1])):
+        import_history(warehouse, bronze_frame(spark, *batch, first_id=first_id))
+        drain(start, warehouse, stream)
+    assert [row[0] for row in rows_of(rows_written_last(layer, table))] == ["ESH25"]
+    assert layer.read(table).count() == 4
+
+
+def test_one_failure_rewrites_only_its_period_and_bucket_of_the_alerts(spark, warehouse, tmp_path):
+    lines = [
+        f"{year}-03-09 12:00:00,000 ERROR Contract validation failed for {name}: made up"
+        for name in ("ESH25", "NQH25")
+        for year in (2025, 2026)
+    ]
+    (tmp_path / "log").mkdir()
+    stream = spark.readStream.schema(ddl(LOG_COLUMNS)).parquet(f"{tmp_path}/log")
+    for number, batch in enumerate((lines * 5, lines[:1])):
+        pq.write_table(arrow_table("ingest_log", log_rows(batch)), f"{tmp_path}/log/{number}")
+        drain(alerts.keep_rejection_alerts, warehouse, stream)
+    rewritten = rows_written_last(warehouse.live(alerts.ALERTS), alerts.ALERTS)
+    assert rows_of(rewritten, "source_file", "n_failures") == [("ESH25", 6)] * 2
+
+
+def test_one_arrival_rewrites_only_its_part_until_the_layout_changes(site):
+    def names_rewritten(*paths: str) -> list[tuple]:
+        for path in paths:
+            site.deliver(path, A)
+        drain(landing.count_arrivals, site.warehouse, site.landing)
+        layer = site.warehouse.live(landing.ARRIVALS)
+        return [row[:2] for row in rows_of(rows_written_last(layer, landing.ARRIVALS))]
+
+    names_rewritten("a/ESH25.txt", "a/NQH25.txt", "a/ESH26.txt")
+    assert names_rewritten("b/ESH25.txt") == [("ESH25", 2)]
+    site.warehouse.layout = Layout(days=1, buckets=64)
+    assert names_rewritten("c/ESH25.txt") == [("ESH25", 3), ("ESH26", 1), ("NQH25", 1)]
