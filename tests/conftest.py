@@ -1,9 +1,12 @@
+import pyarrow.parquet as pq
 import pytest
 
 from barwright.plans.warehouse import Warehouse
+from barwright.queries.registry import QUERIES
 from barwright.session import get_session
+from barwright.sources.datasets import TABLES
 from tests.awkward import write_awkward_data
-from tests.builders import Site
+from tests.builders import Site, arrow_table, rows_of
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +40,19 @@ def site(warehouse, tmp_path) -> Site:
     return Site(warehouse, str(tmp_path / "landing"), str(tmp_path / "archive"))
 
 
+@pytest.fixture
+def run_query(spark, tmp_path_factory):
+    """Run a named query over a data folder of the given rows, and return its rows sorted."""
+
+    def run(name: str, **tables: list[dict]) -> list[tuple]:
+        folder = tmp_path_factory.mktemp("example")
+        for table in TABLES:
+            pq.write_table(arrow_table(table, tables.get(table, [])), folder / f"{table}.parquet")
+        return rows_of(QUERIES[name](spark, str(folder)))
+
+    return run
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""
