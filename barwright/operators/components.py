@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from barwright.functions.expressions import named
+from barwright.sizing import salt
 from barwright.sources.scratch import Scratch
 
 
@@ -12,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` holds every edge in both directions, as `node` and `neighbour`. In each pass a node
     and its current label both take the least label among the node's neighbours, and then the
     label of their label, so long chains close in a logarithmic number of passes. Each pass is
-    stored in the shared checkpoint folder.
+    stored in the shared checkpoint folder. The label of a very large component is no hot key.
     """
     scratch = Scratch(links.sparkSession)
     labels = scratch.keep(
@@ -20,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     while True:
         offers = labels.selectExpr("node AS neighbour", "component AS offer")
-        lower_offers = (
+        lower_offers = scratch.keep(
             links.join(offers, "neighbour")
             .groupBy("node")
             .agg(*named(offer="min(offer)"))
@@ -34,6 +35,13 @@ def connected_components(links: DataFrame) -> DataFrame:
             .unionByName(labels)
             .groupBy("node")
             .agg(*named(parent="min(component)"))
+            .withColumn("salt", salt(links, "node"))
         )
-        grandparents = hooked.selectExpr("node AS parent", "parent AS component")
-        labels = scratch.keep(hooked.join(grandparents, "parent").select("node", "component"))
+        grandparents = (
+            hooked.groupBy("parent")
+            .agg(*named(salts="collect_set(salt)"))
+            .join(hooked.selectExpr("node AS parent", "parent AS component"), "parent")
+            .selectExpr("parent", "component", "explode(salts) AS salt")
+        )
+        jumped = hooked.join(grandparents, ["parent", "salt"])
+        labels = scratch.keep(jumped.select("node", "component"))
