@@ -114,7 +114,8 @@ def day_outcomes(closes: list[int], reversal: Fraction) -> list[Outcome]:
         trigger = 1 - side * reversal
         ahead = [side * close for close in farthest[side]]
         behind = [-side * close * trigger.denominator for close in farthest[-side]]
-        edges = set(farthest[side]) | {math.floor(close / trigger) for close in set(farthest[-side])}
+        edges = {math.floor(close / trigger) for close in set(farthest[-side])}
+        edges.update(farthest[side])
         previous = None
         for level in sorted({0, *edges, *(edge + 1 for edge in edges)}):
             passed = bisect.bisect_right(ahead, side * level), side

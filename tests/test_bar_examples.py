@@ -68,7 +68,7 @@ def test_a_bucket_holds_its_start_and_weeks_begin_on_saturday(run):
     saturday = datetime(2025, 1, 11)
     times = [saturday + timedelta(seconds=n) for n in (-1, 0, 299, 300)]
     found = run("resampled_bars", *series("ESH25", [1, 3, 2, 5], times))
-    assert [(w, (start - saturday).total_seconds() / 60, *rest) for w, _, start, *rest in found] == [
+    assert [(w, (time - saturday).total_seconds() / 60, *rest) for w, _, time, *rest in found] == [
         (5, -5, 1, 1, 1, 1, 1, 1),
         (5, 0, 3, 3, 2, 2, 2, 2),
         (5, 5, 5, 5, 5, 5, 1, 1),
@@ -108,7 +108,8 @@ def test_a_contract_is_front_through_its_expiry_and_later_gaps_shift_it(run):
 def test_the_average_price_waits_for_volume_and_restarts_each_day(run):
     bars = [bar("ESH25", at(), 50, volume=0), bar("ESH25", at(1), 9, high_price=12)]
     bars += [bar("ESH25", at(2), 20, volume=3), bar("ESH25", at(days=1), 7)]
-    assert [row[2:] for row in run("running_vwap", *bars)] == [(0, None), (1, 10), (4, 17.5), (1, 7)]
+    found = run("running_vwap", *bars)
+    assert [row[2:] for row in found] == [(0, None), (1, 10), (4, 17.5), (1, 7)]
 
 
 def test_bands_begin_with_the_twentieth_bar_and_span_days(run):

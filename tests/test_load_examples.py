@@ -87,8 +87,8 @@ def test_the_original_of_equal_files_is_the_earliest_and_then_the_first_by_path(
 
 def test_the_last_line_of_a_time_is_held_against_the_latest_stored_row(run):
     first, second, third = "20250106 120000", "20250106 120100", "20250106 120200"
-    stored = [bar("ESH25", first, 1, "2025-02-02", volume=None), bar("ESH25", first, 2, "2025-02-01")]
-    stored += [bar("ESH25", second, 1), bar("NQH25", third, 1)]
+    stored = [bar("ESH25", first, 1, "2025-02-02", volume=None), bar("ESH25", second, 1)]
+    stored += [bar("ESH25", first, 2, "2025-02-01"), bar("NQH25", third, 1)]
     lines = [line(first, "1.0;1;1;1;"), line(second), line(second, "1;1;1;1;2"), line(third)]
     assert run("redelivery_diff", {"x/ESH25.txt": lines}, bronze_bars=with_ids(stored)) == [
         ("x", "ESH25", 1, 1, 1)
