@@ -70,7 +70,7 @@ class _TreeBuilder(HTMLParser):
         self._open = [self.root]
 
     def feed(self, data: str) -> None:
-        # The base class cannot convert a reference of thousands of digits. None is a character.
+        # The base class fails on a character code of thousands of digits, which names nothing.
         super().feed(re.sub(r"&#[0-9]{100,};?", "\ufffd", data))
 
     def close(self) -> None:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.expressions import named
-from barwright.llm.frames import attach, row_key, salt, unused_name
+from barwright.llm.frames import attach, row_key, unused_name
+from barwright.sizing import salt
 from barwright.sources.scratch import materialize
 
 MIN_SITES = 5

@@ -17,15 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.expressions import named
-from barwright.llm.frames import (
-    WORD,
-    attach,
-    row_key,
-    running_total,
-    salt,
-    shuffle_partitions,
-    unused_name,
-)
+from barwright.llm.frames import WORD, attach, row_key, running_total, unused_name
+from barwright.sizing import salt, shuffle_partitions
 from barwright.sources.scratch import materialize
 
 BLOCK_SIZE = 1_024

@@ -77,7 +77,8 @@ WITH lines AS (
     SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
     FROM (SELECT *, string_split(text, chr(10)) AS parts FROM documents)
 ), marked AS (
-    SELECT *, core <> '' AND count(DISTINCT [source]) OVER (PARTITION BY core) >= {MIN_SITES} AS gone
+    SELECT *,
+        core <> '' AND count(DISTINCT [source]) OVER (PARTITION BY core) >= {MIN_SITES} AS gone
     FROM (SELECT *, regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS core FROM lines)
 )
 SELECT

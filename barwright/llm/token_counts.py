@@ -67,7 +67,8 @@ class ViterbiCounter:
         def try_skipping(end: int) -> None:
             nonlocal skipped_to
             if (score := best[end - 1] + self._unknown_score) > best[end]:
-                added = len(text[end - 1].encode()) if self._byte_fallback else skipped_to != end - 1
+                begins_run = skipped_to != end - 1
+                added = len(text[end - 1].encode()) if self._byte_fallback else int(begins_run)
                 best[end], counts[end], skipped_to = score, counts[end - 1] + added, end
 
         # Matches come by their last character, the longest first. Skipping is tried after them.

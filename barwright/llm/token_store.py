@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from barwright.llm.frames import running_total, shuffle_partitions
+from barwright.llm.frames import running_total
 from barwright.llm.tokenizing import ID_TYPE, worker_encoder
 from barwright.llm.wavelet import Shard, encode_shard
+from barwright.sizing import shuffle_partitions
 from barwright.sources.folders import Folder, escape_glob
 from barwright.sources.scratch import materialize
 from barwright.sources.task_files import open_folder
@@ -135,12 +136,14 @@ class TokenStore:
         def access(shard: Shard, first_token: int, rows: pa.RecordBatch) -> list:
             return [rows["position"], shard.access(rows["position"].to_numpy() - first_token)]
 
-        first, last = (f"({p}) div {SHARD_TOKENS}" for p in ("first_token", "first_token + n_tokens"))
+        # Each shard is listed under the cells of positions that it covers.
+        first, last = "first_token", "(first_token + n_tokens - 1)"
+        cells = f"explode(sequence({first} div {SHARD_TOKENS}, {last} div {SHARD_TOKENS})) AS cell"
         requests = (
             positions.selectExpr("bigint(position) AS position")
             .distinct()
             .withColumn("cell", F.expr(f"position div {SHARD_TOKENS}"))
-            .join(self.shards.selectExpr("*", f"explode(sequence({first}, {last})) AS cell"), "cell")
+            .join(self.shards.selectExpr("*", cells), "cell")
             .where("position >= first_token AND position < first_token + n_tokens")
             .sortWithinPartitions("position")
         )

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
-from barwright.llm.queries import PIECE_MODEL
+from barwright.llm.queries import PIECE_MODEL, unigram_token_counts
 from barwright.llm.token_counts import ViterbiCounter, count_tokens, piece_scores
 from barwright.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import assert_clashes_kept, documents, odd_rows, prose, with_clashes
@@ -40,7 +40,7 @@ def test_of_two_equally_good_paths_the_longer_last_piece_wins():
     assert ViterbiCounter(scores, byte_fallback=False).count("abcd") == 3
 
 
-def test_odd_rows_are_counted_with_a_real_vocabulary(spark):
+def test_odd_rows_are_counted_with_a_real_vocabulary(spark, tmp_path):
     rng = random.Random(3)
     rows = [*odd_rows(), *((n, prose(rng, 80).replace("of ", "of   ")) for n in range(20))]
     path = tokenizer_file(PIECE_MODEL)
@@ -53,4 +53,6 @@ def test_odd_rows_are_counted_with_a_real_vocabulary(spark):
     assert counted.select("doc_id", "n_tokens").collect() == expected
     assert expected[:2] == [(900, 0), (901, 0)]
     assert_clashes_kept(counted)
+    documents(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    assert unigram_token_counts(spark, str(tmp_path)).collect() == expected
     assert count_tokens(documents(spark, []), path).collect() == []
