@@ -19,20 +19,6 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
-def shuffle_partitions(frame: DataFrame) -> int:
-    """How many tasks the frame's session deals a shuffle out to."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def salt(frame: DataFrame, *columns: str | Column) -> Column:
-    """A number below the count of shuffle partitions, hashed from `columns`.
-
-    An aggregate that collects the salts of each key can be exploded by them and joined back on
-    key and salt. That spreads a hot key over all tasks without multiplying the rare keys.
-    """
-    return F.pmod(F.xxhash64(*columns), F.lit(shuffle_partitions(frame))).cast("int")
-
-
 def row_key(*content: str) -> Column:
     """What finds a document's row again, even if its `doc_id` is null or used twice."""
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(*content).alias("digest"))
