@@ -2,7 +2,8 @@
 
 A byte-level tokenizer splits a text by a fixed pattern before it merges anything. Wherever that
 pattern is sure to split, the text can be cut and the parts encoded on their own. Most parts are
-words that have been seen before, so their ids come from a cache.
+words that have been seen before, so their ids come from a cache. A new word of nothing but
+letters cannot be split further, and goes straight to the library's model.
 """
 
 import itertools
@@ -15,15 +16,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import AddedToken, Tokenizer, pre_tokenizers
 
 from barwright.llm.tasks import once_per_worker, text_slices
 
 # Token ids are passed around as binary values: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
+# How the byte-level alphabet spells a space.
+_SPELLED_SPACE = "Ġ"
+
 _CACHED_WORDS = 600_000
-_WORDS_PER_CALL = 2_048
 
 
 def _byte_set(characters: str) -> np.ndarray:
@@ -41,13 +44,23 @@ def tokenizer_file(name: str) -> str:
 
 
 def _sure_splits(data: np.ndarray) -> np.ndarray:
-    """Places in UTF-8 bytes where white space begins, or a letter or digit meets punctuation."""
+    """Places in UTF-8 bytes at which the pattern splits, whatever else is around.
+
+    They are where white space begins, where a letter or digit meets punctuation, and between a
+    single line feed and a letter or digit.
+    """
     places = np.flatnonzero(_SEPARATOR.take(data))
-    last, second_last, third_last = (data.take(places - back, mode="clip") for back in (1, 2, 3))
+    following, own, last, second_last, third_last = (
+        data.take(places + shift, mode="clip") for shift in (1, 0, -1, -2, -3)
+    )
     # All white space beyond ASCII is two bytes that begin with C2, or three with E1 to E3.
     maybe_blank = (last <= 0x20) | (second_last == 0xC2)
     maybe_blank |= (third_last >= 0xE1) & (third_last <= 0xE3)
-    return places[_ALPHANUMERIC.take(last) | (_BLANK.take(data.take(places)) & ~maybe_blank)]
+    # Two bytes that begin with C3 are a letter, except for the signs × and ÷.
+    is_accented = (second_last == 0xC3) & (last != 0x97) & (last != 0xB7)
+    is_split = _ALPHANUMERIC.take(last) | is_accented | (_BLANK.take(own) & ~maybe_blank)
+    begins_line = is_split & (own == ord("\n")) & _ALPHANUMERIC.take(following)
+    return np.concatenate([places[is_split], places[begins_line] + 1])
 
 
 def _splits_by_byte_level_pattern(tokenizer: Tokenizer) -> bool:
@@ -57,13 +70,32 @@ def _splits_by_byte_level_pattern(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(
-            token.lstrip or token.rstrip or _SEPARATOR[list(token.content.encode())].any()
-            for token in tokenizer.get_added_tokens_decoder().values()
-        )
+        and all(map(_stands_apart, tokenizer.get_added_tokens_decoder().values()))
     )
 
 
+def _stands_apart(token: AddedToken) -> bool:
+    """Whether an added token is never cut, takes no white space along and is no plain word."""
+    has_separator = _SEPARATOR[list(token.content.encode())].any()
+    return not (has_separator or token.lstrip or token.rstrip or token.content.isalpha())
+
+
+class _LetterSpellings(dict):
+    """A table for `str.translate`, filled as needed by asking the library's own splitter.
+
+    It maps a letter to its spelling in the byte-level alphabet and anything else to a space,
+    which that alphabet does not have.
+    """
+
+    def __init__(self, splitter: pre_tokenizers.PreTokenizer):
+        self._splitter = splitter
+
+    def __missing__(self, code: int) -> str:
+        (spelling, _), *more = self._splitter.pre_tokenize_str(f"a{chr(code)}")
+        self[code] = " " if more else spelling[1:]
+        return self[code]
+
+
 def _offsets(values: pa.Array) -> np.ndarray:
     """Where each value of a large string or binary array begins, and where the last one ends."""
     return np.frombuffer(values.buffers()[1], np.int64, len(values) + 1, values.offset * 8)
@@ -82,6 +114,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_by_byte_level_pattern(self._tokenizer)
+        self._letters = _LetterSpellings(self._tokenizer.pre_tokenizer)
+        self._merge = self._tokenizer.model.tokenize
         self._cache: dict[str, bytes] = {}
         self._cached_characters = 0
 
@@ -89,8 +123,10 @@ class Encoder:
         """The ids of each text, followed by `end_id`. A null text is an empty one."""
         end = np.array(end_id, ID_TYPE).tobytes()
         for part in text_slices(texts):
-            for ids in self._encode_words(part) if self._by_word else self._ask(part.to_pylist()):
-                yield ids + end
+            if self._by_word:
+                yield from (ids + end for ids in self._encode_words(part))
+            else:
+                yield from (self._encode_text(text) + end for text in part.to_pylist())
 
     def _encode_words(self, texts: pa.Array) -> Iterator[bytes]:
         texts = texts.cast(pa.large_string())
@@ -116,17 +152,24 @@ class Encoder:
             self._cache.clear()
             self._cached_characters = 0
         found = list(map(self._cache.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        new_words = [words[place] for place in missing]
-        self._cached_characters += sum(map(len, new_words))
-        for place, word, ids in zip(missing, new_words, self._ask(new_words), strict=True):
-            found[place] = self._cache[word] = ids
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            word = words[place]
+            found[place] = self._cache[word] = self._encode_new_word(word)
+            self._cached_characters += len(word)
         return found
 
-    def _ask(self, texts: list[str]) -> Iterator[bytes]:
-        for batch in itertools.batched(texts, _WORDS_PER_CALL):
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+    def _encode_new_word(self, word: str) -> bytes:
+        if word[0] == " ":
+            spelled = _SPELLED_SPACE + word[1:].translate(self._letters)
+        else:
+            spelled = word.translate(self._letters)
+        if " " in spelled:
+            return self._encode_text(word)
+        return array("I", [token.id for token in self._merge(spelled)]).tobytes()
+
+    def _encode_text(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
 
 
 def worker_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:

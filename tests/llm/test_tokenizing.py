@@ -15,7 +15,7 @@ from tests.llm.corpus import odd_rows, plain_ids, unpack
 
 # What the splitting pattern tells apart: contractions, digits, and white space of every width.
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000.,!?'-é漢—🙂\x00",
+    *" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000.,!?'-é×÷²漢—🙂\x00",
     *("  ", "\n\n", "...", "a", "The", "7", "'s", "'ll", "<|endoftext|>"),
 ]
 
