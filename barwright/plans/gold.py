@@ -55,10 +55,13 @@ FIVE_MINUTES = Rollup(FIVE_MINUTE_BARS, "bucket_start", bucket_start("bar_time",
 
 
 def build_gold(warehouse: Warehouse, bars: DataFrame, target: Rollup = DAILY) -> None:
-    """Replace a gold table by the rollup of `bars`."""
-    layout = warehouse.layout or Layout()
+    """Replace a gold table by the rollup of `bars`, in files that each hold a range of contracts.
+
+    It does not follow silver, so it needs no parts; a later `refresh_gold` builds it anew.
+    """
+    rows = target.compute(bars).repartitionByRange(*target.keys).sortWithinPartitions(*target.keys)
     with warehouse.gold.commit() as commit:
-        commit.replace_parts(target.table, target.arrange(target.compute(bars), layout), None)
+        commit.replace(target.table, rows)
         commit.progress.pop(target.table.name, None)
 
 
