@@ -100,7 +100,7 @@ class TokenStore:
         """Per document its `doc_id`, the position of its `start`, `n_tokens` and `token_ids`."""
 
         def decode(shard: Shard, first_token: int, _rows: pa.RecordBatch) -> list:
-            tokens, bounds = shard.tokens().astype(ID_TYPE), shard.doc_bounds
+            tokens, bounds = shard.tokens(), shard.doc_bounds
             offsets = pa.array(bounds * ID_TYPE.itemsize, pa.int32()).buffers()[1]
             buffers = [None, offsets, pa.py_buffer(tokens)]
             ids = pa.Array.from_buffers(pa.binary(), len(shard.doc_ids), buffers)

@@ -26,7 +26,9 @@ ID_TYPE = np.dtype("<u4")
 # How the byte-level alphabet spells a space.
 _SPELLED_SPACE = "Ġ"
 
-_CACHED_WORDS = 600_000
+# The cache is bounded in characters, with each word counting this many for its overhead.
+_CACHE_SIZE = 32_000_000
+_SIZE_OF_ENTRY = 30
 
 
 def _byte_set(characters: str) -> np.ndarray:
@@ -117,7 +119,7 @@ class Encoder:
         self._letters = _LetterSpellings(self._tokenizer.pre_tokenizer)
         self._merge = self._tokenizer.model.tokenize
         self._cache: dict[str, bytes] = {}
-        self._cached_characters = 0
+        self._cache_size = 0
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[bytes]:
         """The ids of each text, followed by `end_id`. A null text is an empty one."""
@@ -148,14 +150,15 @@ class Encoder:
             yield joined[start:end].to_pybytes()
 
     def _look_up(self, words: list[str]) -> list[bytes]:
-        if len(self._cache) > _CACHED_WORDS or self._cached_characters > 16 * _CACHED_WORDS:
-            self._cache.clear()
-            self._cached_characters = 0
+        if self._cache_size > _CACHE_SIZE:
+            # Frequent words are met early, so the latest ones make room.
+            while self._cache_size > 0.75 * _CACHE_SIZE:
+                self._cache_size -= _SIZE_OF_ENTRY + len(self._cache.popitem()[0])
         found = list(map(self._cache.get, words))
         for place in [place for place, ids in enumerate(found) if ids is None]:
             word = words[place]
             found[place] = self._cache[word] = self._encode_new_word(word)
-            self._cached_characters += len(word)
+            self._cache_size += _SIZE_OF_ENTRY + len(word)
         return found
 
     def _encode_new_word(self, word: str) -> bytes:

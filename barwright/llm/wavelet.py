@@ -1,12 +1,14 @@
 """The file format of a token shard: a wavelet matrix (Claude and Navarro, 2012).
 
-Plane 0 holds the highest bit of every token id. The ids are then reordered, those with a zero
-first, and plane 1 holds their next bit, and so on. Following one position through the planes
-reads a token; following a range counts it; walking back up finds where it occurs.
-
-A file is, in little-endian order: a header; the documents' ids, null flags and ends; for each
-plane the ones before each block; where each block's frame ends; and the Zstandard frames.
-A lookup reads and unpacks only the blocks that it touches.
+The tokens of a shard are numbered by frequency, so that few planes are needed and the upper ones
+are mostly zeros. Plane 0 holds the highest bit of every token's number. The numbers are then
+reordered, those with a zero first, and plane 1 holds their next bit, and so on. Following one
+position through the planes reads a token; following a range counts it; walking back up finds
+where it occurs.
+
+A file is, in little-endian order: a header; the token id of each number; the documents' ids,
+null flags and ends; for each plane the ones before each block; where each block's frame ends;
+and the Zstandard frames. A lookup reads and unpacks only the blocks that it touches.
 """
 
 import struct
@@ -21,7 +23,7 @@ from barwright.llm.tokenizing import ID_TYPE
 BLOCK_BITS = 2**16
 
 _MAGIC = b"WAVELET1"
-# The magic, then the numbers of tokens, documents and planes, and the bits in a block.
+# The magic, then the numbers of tokens, documents and distinct tokens, and the bits in a block.
 _HEADER = "<8s4q"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("end", "<i8")])
 _NUMBER = np.dtype("<i8")
@@ -31,15 +33,13 @@ def encode_shard(
     doc_ids: Sequence[int | None], documents: Sequence[bytes], block_bits: int = BLOCK_BITS
 ) -> bytes:
     """The file for some documents' token ids, of which there must be at least one."""
-    tokens = np.frombuffer(b"".join(documents), ID_TYPE)
-    n_planes = max(1, int(tokens.max()).bit_length())
-    tokens = tokens.astype(np.min_scalar_type(2**n_planes - 1))
+    alphabet, tokens = _number_by_frequency(np.frombuffer(b"".join(documents), ID_TYPE))
     ends = np.cumsum([len(ids) // ID_TYPE.itemsize for ids in documents])
     table = [(doc_id or 0, doc_id is None, end) for doc_id, end in zip(doc_ids, ends, strict=True)]
 
     compressor = zstandard.ZstdCompressor(level=1, write_checksum=True)
     frames, ones_before = [], []
-    for shift in reversed(range(n_planes)):
+    for shift in reversed(range(_planes_for(len(alphabet)))):
         with_zero, with_one = [], []
         for start in range(0, len(tokens), block_bits):
             block = tokens[start : start + block_bits]
@@ -50,8 +50,9 @@ def encode_shard(
         ones_before.append(np.cumsum([0, *map(len, with_one)]))
         tokens = np.concatenate(with_zero + with_one)
 
-    header = struct.pack(_HEADER, _MAGIC, len(tokens), len(table), n_planes, block_bits)
+    header = struct.pack(_HEADER, _MAGIC, len(tokens), len(table), len(alphabet), block_bits)
     directory = (
+        alphabet,
         np.array(table, _DOCUMENT),
         np.array(ones_before, _NUMBER),
         np.cumsum([0, *map(len, frames)], dtype=_NUMBER),
@@ -59,6 +60,18 @@ def encode_shard(
     return b"".join([header, *(part.tobytes() for part in directory), *frames])
 
 
+def _planes_for(n_distinct: int) -> int:
+    return max(n_distinct - 1, 1).bit_length()
+
+
+def _number_by_frequency(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens, the most frequent first, and each token's place among them."""
+    encoded = pa.array(tokens).dictionary_encode()
+    distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    order = np.argsort(-np.bincount(places), kind="stable")
+    return distinct[order], np.argsort(order).astype(np.min_scalar_type(len(order) - 1))[places]
+
+
 class Shard:
     """Reads an open shard file. Positions count from the shard's first token."""
 
@@ -69,9 +82,11 @@ class Shard:
         magic, *sizes = struct.unpack(_HEADER, file.read(struct.calcsize(_HEADER)))
         if magic != _MAGIC:
             raise ValueError("not a token shard")
-        self.n_tokens, n_documents, self._n_planes, self._block_bits = sizes
+        self.n_tokens, n_documents, n_distinct, self._block_bits = sizes
+        self._n_planes = _planes_for(n_distinct)
         self._n_blocks = -(-self.n_tokens // self._block_bits)
 
+        self._alphabet = read(ID_TYPE, n_distinct)
         table = read(_DOCUMENT, n_documents)
         self.doc_ids = pa.array(table["doc_id"].copy(), mask=table["is_null"].copy())
         self.doc_bounds = np.concatenate([[0], table["end"]])
@@ -93,7 +108,7 @@ class Shard:
                 zeros, ones = np.flatnonzero(~bits), np.flatnonzero(bits)
                 tokens[start:][zeros] = with_zero[start - ones_before :][: len(zeros)]
                 tokens[start:][ones] = with_one[ones_before:][: len(ones)]
-        return tokens
+        return self._alphabet[tokens]
 
     def access(self, positions: np.ndarray) -> np.ndarray:
         """The token ids at some positions."""
@@ -103,29 +118,34 @@ class Shard:
             bits = ones_through - ones
             tokens = 2 * tokens + bits
             positions = np.where(bits, self._n_zeros[plane] + ones, positions - ones)
-        return tokens
+        return self._alphabet[tokens]
 
     def count(self, token: int) -> int:
         """How often a token occurs."""
-        return len(self._last_plane_range(token))
+        number = self._number_of(token)
+        return 0 if number is None else len(self._last_plane_range(number))
 
     def locate(self, token: int) -> np.ndarray:
         """The positions at which a token occurs, in ascending order."""
-        found = self._last_plane_range(token)
+        number = self._number_of(token)
+        if number is None:
+            return np.empty(0, np.int64)
+        found = self._last_plane_range(number)
         positions = np.arange(found.start, found.stop)
         for shift, plane in enumerate(reversed(range(self._n_planes))):
-            bit = token >> shift & 1
+            bit = number >> shift & 1
             positions = self._select(plane, bit, positions - bit * self._n_zeros[plane])
         return positions
 
-    def _last_plane_range(self, token: int) -> range:
-        """Where the copies of a token lie, side by side, after the last reordering."""
-        if not 0 <= token < 2**self._n_planes:
-            return range(0)
+    def _number_of(self, token: int) -> int | None:
+        return next(iter(np.flatnonzero(self._alphabet == token).tolist()), None)
+
+    def _last_plane_range(self, number: int) -> range:
+        """Where the copies of a number lie, side by side, after the last reordering."""
         bounds = np.array([0, self.n_tokens])
         for plane in range(self._n_planes):
             ones = self._rank(plane, bounds)
-            bit = token >> (self._n_planes - 1 - plane) & 1
+            bit = number >> (self._n_planes - 1 - plane) & 1
             bounds = self._n_zeros[plane] + ones if bit else bounds - ones
         return range(*bounds)
 

@@ -37,7 +37,7 @@ def test_no_cut_changes_an_id(encoder, texts):
 
 def test_small_slices_and_a_full_cache_change_nothing(encoder, monkeypatch):
     monkeypatch.setattr(tasks, "_SLICE_BYTES", 100)
-    monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 20)
+    monkeypatch.setattr(tokenizing, "_CACHE_SIZE", 1_000)
     texts = [row[1] for row in odd_rows()]
     assert encoded(encoder, texts) == [plain_ids(text, 9) for text in texts]
 
