@@ -43,12 +43,15 @@ class Vectors:
 class Search:
     """The `k` best candidates so far for each query, by inner product and then by smaller id.
 
-    A pair is abandoned when it falls `z_score` standard errors short. With an infinite
-    `z_score` none is, and the search is exact. `blocks_read` counts the work per pair.
+    A pair is abandoned when it falls `z_score` standard errors short of its query's k-th best
+    score, or of the score `to_beat` known from elsewhere. With an infinite `z_score` none is,
+    and the search is exact. `blocks_read` counts the work per pair.
     """
 
-    def __init__(self, queries: Vectors, candidates: Vectors, k: int, z_score: float):
-        self._queries, self._candidates = queries, candidates
+    def __init__(
+        self, queries: Vectors, candidates: Vectors, k: int, z_score: float, to_beat: np.ndarray
+    ):
+        self._queries, self._candidates, self._to_beat = queries, candidates, to_beat
         self._scores = np.full((len(queries.ids), k), -np.inf)
         self._ids = np.full((len(queries.ids), k), _NO_ID)
         dimensions = queries.original.shape[1]
@@ -76,7 +79,8 @@ class Search:
     def _survivors(self, asking: np.ndarray, tile: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The query rows and candidate rows of the pairs that pass the test of every block."""
         queries, candidates = self._queries, self._candidates
-        to_beat = self._scores[asking, -1] / queries.norms[asking]
+        to_beat = np.maximum(self._scores[asking, -1], self._to_beat[asking])
+        to_beat /= queries.norms[asking]
         needed = (to_beat[:, None] / candidates.norms[tile]).clip(-1, 1).astype(np.float32).ravel()
         left, right = np.repeat(asking, len(tile)), np.tile(tile, len(asking))
         products = (queries.blocks[0][asking] @ candidates.blocks[0][tile].T).ravel()

@@ -2,7 +2,9 @@
 
 Every vector goes to the list of its nearest centroid. The lists are laid end to end and cut
 into segments of equal size, so a crowded list spans many tasks. A query is sent only to the
-segments of the lists that it probes, where `dimension_scan` searches them.
+segments of the lists that it probes, where `dimension_scan` searches them. The segment of its
+nearest list goes first. The score to beat from there lets the others abandon candidates from
+the start, and return only the few that are better.
 """
 
 import math
@@ -17,18 +19,26 @@ from pyspark.sql import functions as F
 
 from barwright.functions.expressions import named
 from barwright.llm.dimension_scan import Search, Vectors, directions
-from barwright.llm.frames import shuffle_partitions
+from barwright.schemas import ddl
+from barwright.sizing import shuffle_partitions
 from barwright.sources.scratch import materialize
 
 SAMPLE_ROWS = 20_000
 TARGET_RECALL = 0.97
 Z_SCORE = 2.6
 
-_SEGMENT_VALUES = 2**19
+_SEGMENT_VALUES = 2**18
 _ROWS_PER_STEP = 2_048
 _SAMPLE_ROWS_PER_LIST = 32
 _K_MEANS_PASSES = 12
 _TRIAL_QUERIES = 400
+_PROBE_COLUMNS = {
+    "vec_id": "bigint",
+    "vector": "array<double>",
+    "segment": "bigint",
+    "lists": "array<int>",
+    "is_first": "boolean",
+}
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -97,14 +107,15 @@ class VectorIndex:
         self._sample = _matrix(drawn.select("vector").toArrow()["vector"])
         n_lists = min(math.isqrt(n_rows), len(self._sample) // _SAMPLE_ROWS_PER_LIST + 1)
         self._quantizer = Quantizer.fit(self._sample, n_lists, seed)
-        self._segment_rows = segment_rows or _SEGMENT_VALUES // self.dimensions + 1
+        n_segments = math.ceil(n_rows / (segment_rows or _SEGMENT_VALUES // self.dimensions + 1))
+        self._segment_rows = math.ceil(n_rows / n_segments)
 
         listed = materialize(self._with_lists(usable))
         self._list_sizes = np.zeros(len(self._quantizer.centroids), np.int64)
         for number, size in listed.groupBy("list").count().collect():
             self._list_sizes[number] = size
-        sizes, ends = (F.lit(a)[F.col("list")] for a in (self._list_sizes, self._list_sizes.cumsum()))
-        place = ends - 1 - F.pmod(F.xxhash64("vec_id"), sizes)
+        size, end = (F.lit(a)[F.col("list")] for a in (self._list_sizes, self._list_sizes.cumsum()))
+        place = end - 1 - F.pmod(F.xxhash64("vec_id"), size)
         self._rows = listed.withColumn("segment", F.floor(place / self._segment_rows))
 
     def search(
@@ -126,8 +137,14 @@ class VectorIndex:
         if self.dimensions:
             usable = _usable(queries).where(F.size("vector") == self.dimensions)
             distinct = usable.groupBy("vec_id").agg(*named(vector="min(vector)"))
-            probes = self._route(distinct, k, self.lists_to_probe(k, target_recall))
-            found = self._scan(materialize(probes), k, z_score)
+            probes = materialize(self._route(distinct, k, self.lists_to_probe(k, target_recall)))
+            first = probes.where("is_first").withColumn("to_beat", F.lit(None).cast("double"))
+            found = materialize(self._scan(first, k, z_score))
+            bars = found.groupBy(F.col("query_id").alias("vec_id")).agg(
+                *named(to_beat=f"if(count(*) = {k}, min(score), NULL)")
+            )
+            others = probes.where("NOT is_first").join(bars, "vec_id", "left")
+            found = found.union(self._scan(others, k, z_score))
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         rank = F.row_number().over(nearest_first).alias("rank")
         return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
@@ -183,12 +200,12 @@ class VectorIndex:
                     for number in ranked[: max(n_probes, enough)].tolist():
                         for segment in segments_of[number]:
                             visits.setdefault((row, segment), []).append(number)
-                rows, segments = map(pa.array, zip(*visits, strict=True))
+                rows, segments = map(np.array, zip(*visits, strict=True))
                 lists = pa.array(visits.values(), pa.list_(pa.int32()))
-                yield batch.take(rows).append_column("segment", segments).append_column("lists", lists)
+                added = [segments, lists, np.diff(rows, prepend=-1) > 0]
+                yield pa.record_batch([*batch.take(rows).columns, *added], list(_PROBE_COLUMNS))
 
-        columns = "vec_id bigint, vector array<double>, segment bigint, lists array<int>"
-        return queries.mapInArrow(route, columns)
+        return queries.mapInArrow(route, ddl(_PROBE_COLUMNS))
 
     def _scan(self, probes: DataFrame, k: int, z_score: float) -> DataFrame:
         """Each segment's best `k` for its queries. A much-asked segment is searched in turns."""
@@ -224,6 +241,7 @@ def _scan_segment(
         Vectors(stored["vec_id"].to_numpy(), _matrix(stored["vector"]), _matrix(stored["rotated"])),
         k,
         z_score,
+        asked["to_beat"].fill_null(-math.inf).to_numpy(),
     )
     homes = stored["list"].to_numpy()
     probed = pc.list_flatten(asked["lists"]).to_numpy()

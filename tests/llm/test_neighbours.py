@@ -34,7 +34,7 @@ def true_neighbours(rows: list[tuple], query_ids, k: int) -> list[tuple]:
 def recall(found: list[tuple], truth: list[tuple]) -> float:
     scores = {(query_id, vec_id): score for query_id, _, vec_id, score in found}
     assert len(scores) == len(truth)
-    return np.mean([scores.get((query_id, vec_id)) == score for query_id, _, vec_id, score in truth])
+    return np.mean([scores.get((query, vec_id)) == score for query, _, vec_id, score in truth])
 
 
 def test_the_tests_abandon_most_of_the_work_and_few_of_the_neighbours():
@@ -44,7 +44,7 @@ def test_the_tests_abandon_most_of_the_work_and_few_of_the_neighbours():
     every = Vectors(np.arange(3_000), vectors, Quantizer.fit(vectors, 1, seed=0).rotate(vectors))
 
     exact, adaptive = (
-        Search(every, every, 10, z_score).scan(np.arange(50), np.arange(3_000))
+        Search(every, every, 10, z_score, np.full(50, -np.inf)).scan(np.arange(50), every.ids)
         for z_score in (math.inf, 2.6)
     )
 
