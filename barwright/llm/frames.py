@@ -21,7 +21,9 @@ def unused_name(frame: DataFrame, name: str) -> str:
 
 def row_key(*content: str) -> Column:
     """What finds a document's row again, even if its `doc_id` is null or used twice."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(*content).alias("digest"))
+    # This is the type that a stored key is read back with. A join with another one would shuffle
+    # by a cast of the key, and the next step could not reuse that partitioning.
+    return F.struct("doc_id", F.xxhash64(*content)).cast("struct<doc_id: bigint, digest: bigint>")
 
 
 def attach(rows: DataFrame, decisions: DataFrame, key: str, how: str = "inner") -> DataFrame:

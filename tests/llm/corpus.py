@@ -2,6 +2,7 @@
 
 import functools
 import random
+import re
 from collections.abc import Iterable
 
 import numpy as np
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 
 from barwright.llm.queries import TOKENIZER
 from barwright.llm.tokenizing import ID_TYPE, tokenizer_file
+from tests.compare import plan_of
 
 _SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 _SYLLABLES = ("ba", "ken", "lo", "mir", "né", "tu", "sha", "ver", "on", "dil")
@@ -66,6 +68,12 @@ def assert_clashes_kept(result: DataFrame) -> None:
     assert set(kept) == {("mine",) * len(CLASHING_NAMES)}
 
 
+def assert_texts_shuffle_once(result: DataFrame) -> None:
+    """Texts travel as a column, or as the `first` of an aggregate. The result must be unrun."""
+    steps = re.findall(r"\) Exchange\nInput .*", plan_of(result, "formatted"))
+    assert sum("text#" in step or "first#" in step for step in steps) == 1
+
+
 @functools.cache
 def tokenizer() -> Tokenizer:
     return Tokenizer.from_file(tokenizer_file(TOKENIZER))

@@ -12,7 +12,14 @@ import xxhash
 from barwright.llm.frames import WORD
 from barwright.llm.gray_index import near_links, spanning_links
 from barwright.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
-from tests.llm.corpus import assert_clashes_kept, documents, odd_rows, prose, with_clashes
+from tests.llm.corpus import (
+    assert_clashes_kept,
+    assert_texts_shuffle_once,
+    documents,
+    odd_rows,
+    prose,
+    with_clashes,
+)
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -91,6 +98,7 @@ def test_copies_are_grouped_and_one_of_each_stays(spark):
     assert (129, prints[base], 90) in expected
 
     kept = drop_near_duplicates(docs)
+    assert_texts_shuffle_once(kept)
     assert kept.columns == docs.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter(least.values())
     assert_clashes_kept(kept)
