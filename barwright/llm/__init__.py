@@ -2,6 +2,7 @@
 
 Operators take a DataFrame of documents with an integer `doc_id` and a `text`. Each docstring
 says what happens to nulls, repeated rows and other columns; an empty table always gives an
-empty result. Intermediate tables go to the folder in `spark.checkpoint.dir`, so a lost executor
-costs only its running tasks. The rest of the library does not depend on this package.
+empty result, and bytes that are not UTF-8 count as U+FFFD. Intermediate tables go to the folder
+in `spark.checkpoint.dir`, so a lost executor costs only its running tasks. The rest of the
+library does not depend on this package.
 """

@@ -31,11 +31,23 @@ def once_per_worker[Data, Built](
 
 
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts, of a few megabytes each, with nulls made empty."""
+    """Consecutive runs of whole texts, of a few megabytes each, with nulls made empty.
+
+    Spark's strings can hold bytes that are not UTF-8. Those are read as U+FFFD.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _SLICE_BYTES)) + 1
     for start, end in itertools.pairwise([0, *cuts.tolist(), len(texts)]):
-        yield texts[start:end].fill_null("")
+        yield _as_valid_utf8(texts[start:end].fill_null(""))
+
+
+def _as_valid_utf8(texts: pa.Array) -> pa.Array:
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        raw = texts.cast(pa.large_binary()).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in raw], texts.type)
+    return texts
 
 
 def each_text(texts: pa.Array) -> Iterator[str]:
