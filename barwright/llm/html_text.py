@@ -56,7 +56,7 @@ def render(html: str) -> str:
 
     Blocks begin a line, and paragraphs, headings, lists and tables stand between blank lines.
     List items get bullets or numbers and are indented by depth, table cells line up in columns,
-    and preformatted text keeps its spacing. Style sheets and scripts are not evaluated.
+    and preformatted text keeps its spacing. Linked style sheets and scripts are not evaluated.
     """
     return "\n".join(_lines_of(visible_tree(html).children, preformatted=False, in_item=False))
 

@@ -4,6 +4,8 @@ import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+from barwright.llm.html_styles import Sheets, declarations
+
 
 def _names(text: str) -> frozenset[str]:
     return frozenset(text.split())
@@ -35,8 +37,6 @@ _IMPLIED_ENDS = {
     "a": (_names("a"), _SCOPE | BLOCKS),
 }
 
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
-
 # As in browsers, elements nested deeper than this become siblings. No text is lost.
 _MAX_DEPTH = 128
 
@@ -54,7 +54,10 @@ class Element:
 
 
 def visible_tree(html: str) -> Element:
-    """Parse any string. Tags, the `hidden` attribute and inline styles decide what is visible."""
+    """Parse any string. Tags, the `hidden` attribute and styles decide what is visible.
+
+    A style element applies to the elements that follow it.
+    """
     builder = _TreeBuilder()
     builder.feed(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n"))
     builder.close()
@@ -68,6 +71,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.root = Element("body")
         self._open = [self.root]
+        self._sheets = Sheets()
 
     def feed(self, data: str) -> None:
         # The base class fails on a character code of thousands of digits, which names nothing.
@@ -86,6 +90,8 @@ class _TreeBuilder(HTMLParser):
         parent = self._open[-1]
         if not (parent.removed or parent.invisible):
             parent.children.append(data)
+        elif parent.tag == "style" and not self._open[-2].removed:
+            self._sheets.add(data, parent.attributes.get("media"))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # Whatever belongs in a head is unseen or empty, so these three need no nodes.
@@ -119,7 +125,7 @@ class _TreeBuilder(HTMLParser):
 
     def _start(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent = self._open[-1]
-        style = dict(_DECLARATION.findall((attributes.get("style") or "").lower()))
+        style = declarations(attributes.get("style") or "")
         element = Element(tag, attributes, style, invisible=parent.invisible)
         if "visibility" in style and style["visibility"] != "inherit":
             element.invisible = style["visibility"] in ("hidden", "collapse")
@@ -128,6 +134,7 @@ class _TreeBuilder(HTMLParser):
             or tag in _UNSEEN
             or "hidden" in attributes
             or style.get("display") == "none"
+            or ("display" not in style and self._sheets.hide(attributes))
             or (tag == "dialog" and "open" not in attributes)
         )
         if not element.removed:
