@@ -4,10 +4,13 @@ Where a group closes depends on every bar before it. The chain is still cut by t
 
 1. Each day works out, for every bar that could close the group open at its start, how the day
    would then end. Only the bars within the day's first group's worth of volume can do that.
-2. Per contract, those small tables are chained, which gives each day its open volume.
+2. A contract's tables stream by one day at a time, which gives each day its open volume.
 3. Each day numbers its bars from there.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,10 +18,11 @@ from pyspark.sql import functions as F
 
 from barwright.functions.expressions import named
 from barwright.functions.prices import MILLION, in_millionths, rollup
-from barwright.operators.chunked import carry_forward, pack_days
+from barwright.operators.chunked import DAY, pack_days
 from barwright.schemas import NUMBERS
 
 _ENDINGS = "total bigint, reached array<bigint>, closed array<bigint>, left_open array<bigint>"
+_ENTRIES = "contract string, trade_date date, closed bigint, open_units bigint"
 
 
 def volume_bars(bars: DataFrame, group_volume: int = 10_000) -> DataFrame:
@@ -41,23 +45,17 @@ def volume_bars(bars: DataFrame, group_volume: int = 10_000) -> DataFrame:
     units = in_millionths(f"least(volume, {group_volume})")
     days = pack_days(bars.select("*", *named(units=units)), *NUMBERS, "units")
 
-    first_close = f"size(filter(chunk.reached, units -> state.open_units + units < {limit}))"
-    starts = carry_forward(
-        days.select("contract", "trade_date", endings("bars.units").alias("day")).select(
-            "contract", "trade_date", "day.*"
-        ),
-        series="contract",
-        chunk=["trade_date"],
-        initial="struct(0L AS closed, 0L AS open_units)",
-        step=f"""struct(
-            state.closed + coalesce(get(chunk.closed, {first_close}), 0) AS closed,
-            coalesce(get(chunk.left_open, {first_close}), state.open_units + chunk.total)
-                AS open_units)""",
+    entries = (
+        days.select(*DAY, endings("bars.units").alias("day"))
+        .select(*DAY, "day.*")
+        .repartition("contract")
+        .sortWithinPartitions(*DAY)
+        .mapInPandas(partial(_day_entries, limit), _ENTRIES)
     )
     return (
-        days.join(starts, ["contract", "trade_date"])
-        .withColumn("closed_today", closed_before("bars.units", "state.open_units"))
-        .selectExpr("contract", "state.closed", "inline(arrays_zip(bars, closed_today))")
+        days.join(entries, DAY)
+        .withColumn("closed_today", closed_before("bars.units", "open_units"))
+        .selectExpr("contract", "closed", "inline(arrays_zip(bars, closed_today))")
         .selectExpr("contract", "closed + closed_today + 1 AS group_no", "bars.*")
         .groupBy("contract", "group_no")
         .agg(*named(start_time="min(bar_time)", end_time="max(bar_time)", **rollup()))
@@ -84,6 +82,23 @@ def _day_endings(units: np.ndarray, limit: int) -> dict:
     }
 
 
+def _day_entries(limit: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For days in order of contract and date, the groups closed before each and the open volume."""
+    contract, closed, open_units = None, 0, 0
+    for days in batches:
+        entries = []
+        for day in days.itertuples():
+            if day.contract != contract:
+                contract, closed, open_units = day.contract, 0, 0
+            entries.append((contract, day.trade_date, closed, open_units))
+            first = np.searchsorted(day.reached, limit - open_units)
+            if first < len(day.reached):
+                closed, open_units = closed + day.closed[first], day.left_open[first]
+            else:
+                open_units += day.total
+        yield pd.DataFrame(entries)
+
+
 def _groups_closed_before(units: np.ndarray, open_units: int, limit: int) -> np.ndarray:
     """Per bar, how many groups the day has closed before it."""
     reached = np.cumsum(units)

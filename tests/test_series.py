@@ -109,7 +109,8 @@ def test_relative_strength_and_true_range(bars, contracts):
     assert next(found, None) is None
 
 
-def test_volume_bars(bars, contracts):
+def test_volume_bars(bars, contracts, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     expected = []
     for series in contracts:
         groups, volume = [[]], 0
