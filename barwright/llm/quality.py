@@ -4,6 +4,7 @@ No rule rejects a text on its own. `label_model` learns from the votes on all do
 accurate each rule is, and a text is kept if it is then more likely good than bad.
 """
 
+import itertools
 import re
 from collections import Counter
 from collections.abc import Mapping
@@ -94,16 +95,19 @@ def text_signals(text: str) -> Signals:
     words = _WORD.findall(text)
     lines = [line for line in text.split("\n") if line.strip(_BLANKS)]
     frequency = Counter(words)
+    word_chars = sum(map(len, words))
+    mixed_words = list(itertools.filterfalse(str.isalpha, words))
+    mixed_chars = "".join(mixed_words)
     return Signals(
         n_words=len(words),
-        word_chars=sum(map(len, words)),
+        word_chars=word_chars,
         n_symbols=sum(map(text.count, SYMBOLS)),
         n_dup_lines=len(lines) - len(set(lines)),
         n_repeat_words=_words_in_repeated_windows(words),
         n_lines=len(lines),
         n_sentence_lines=sum(line.rstrip(_BLANKS)[-1] in SENTENCE_ENDS for line in lines),
-        n_letters=sum(map(str.isalpha, text)),
-        n_plain_words=sum(map(str.isalpha, words)),
+        n_letters=word_chars - len(mixed_chars) + sum(map(str.isalpha, mixed_chars)),
+        n_plain_words=len(words) - len(mixed_words),
         n_upper_words=sum(map(str.isupper, words)),
         n_stop_words=sum(frequency[word] for word in STOP_WORDS & frequency.keys()),
         n_commonest_word=max(frequency.values(), default=0),
@@ -111,13 +115,18 @@ def text_signals(text: str) -> Signals:
 
 
 def _words_in_repeated_windows(words: list[str]) -> int:
-    def windows() -> zip:
-        return zip(*(words[n:] for n in range(REPEAT_WINDOW)), strict=False)
-
-    frequency = Counter(windows())
-    if len(frequency) > len(words) - REPEAT_WINDOW:
+    """Equal windows get equal numbers, made from the numbers of their two halves."""
+    if len(words) <= REPEAT_WINDOW:
         return 0
-    starts = [start for start, window in enumerate(windows()) if frequency[window] > 1]
+    numbers = np.fromiter(map({}.setdefault, words, itertools.count()), np.int64, len(words))
+    width = 1
+    while reach := min(width, REPEAT_WINDOW - width):
+        halves = numbers[:-reach] * len(words) + numbers[reach:]
+        ordered = np.sort(halves)
+        if (ordered[:-1] < ordered[1:]).all():
+            return 0
+        numbers, width = np.searchsorted(ordered, halves), width + reach
+    starts = np.flatnonzero(np.bincount(numbers)[numbers] > 1)
     return int(np.minimum(np.diff(starts), REPEAT_WINDOW).sum()) + REPEAT_WINDOW
 
 
