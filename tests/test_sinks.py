@@ -1,10 +1,12 @@
 """The relational database and the file export."""
 
+import itertools
 import threading
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from barwright.operators.cleaning import clean_bars
 from barwright.operators.naming import default_listings
@@ -70,9 +72,12 @@ def test_a_file_with_a_missing_row_is_not_committed_until_the_rerun(spark, url):
 
 def test_transactions_run_side_by_side(spark, url, monkeypatch):
     all_open, move = threading.Barrier(3, timeout=60), database_module._move
+    calls = itertools.count()
 
     def move_with_the_others(*arguments):
-        all_open.wait()
+        # Later calls need not come in threes, since the database may roll a transaction back.
+        if next(calls) < all_open.parties:
+            all_open.wait()
         move(*arguments)
 
     monkeypatch.setattr(database_module, "_move", move_with_the_others)
@@ -82,6 +87,23 @@ def test_transactions_run_side_by_side(spark, url, monkeypatch):
     assert rows_of(database.read(), "volume") == [(120,)] * 6 + [(310,)] * 6
 
 
+def test_a_transaction_that_loses_a_deadlock_is_repeated_whole(spark, url, monkeypatch):
+    deadlock = spark.sparkContext._jvm.java.sql.SQLException("made up for the test", "40001")
+    tables, move = [], database_module._move
+
+    def move_or_lose(sql, staging, table, *arguments):
+        tables.append(table)
+        if len(tables) == 2:
+            raise Py4JJavaError("deadlock", deadlock)
+        move(sql, staging, table, *arguments)
+
+    monkeypatch.setattr(database_module, "_move", move_or_lose)
+    database = BarDatabase(spark, url, "contested")
+    database.load(delivery_of(spark, {"a/ESH25.txt": [A, C]}), default_listings(spark))
+    assert tables == ["contested", "contested_files"] * 2
+    assert rows_of(database.read(), "volume") == [(120,), (310,)]
+
+
 def test_a_copy_fetches_only_new_loads_even_those_that_commit_late(spark, url, warehouse):
     class Watched(BarDatabase):
         def read_ids(self, ranges):
