@@ -47,13 +47,13 @@ class Scratch(Folder):
         self._system.cancelDeleteOnExit(self._path(""))
         self._system.delete(self._path(""), True)
 
-    def keep(self, frame: DataFrame) -> DataFrame:
+    def keep(self, frame: DataFrame, compression: str | None = None) -> DataFrame:
         """Write `frame` here and read it back: it is computed once and its lineage is cut."""
         location = f"{self.uri}/{uuid.uuid4().hex}"
-        frame.write.parquet(location)
+        frame.write.parquet(location, compression=compression)
         return self._spark.read.schema(frame.schema).parquet(escape_glob(location))
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """`Scratch.keep` for a frame that the caller may go on reading for the whole session."""
-    return Scratch(frame.sparkSession).keep(frame)
+    return Scratch(frame.sparkSession).keep(frame, compression)
