@@ -17,6 +17,9 @@ JOBS = (
     queries.packed_pieces,
     queries.stored_tokens,
     queries.nearest_neighbours,
+    queries.infilling_examples,
+    queries.piece_round_trips,
+    queries.tokenizer_alignment,
 )
 
 

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions.expressions import named
+from barwright.llm.alignment import Alignment
 from barwright.llm.html_text import extract_text
+from barwright.llm.infilling import fill_in_middle, restored_text
 from barwright.llm.line_dedup import MIN_SITES, remove_boilerplate
 from barwright.llm.mixing import cyclic_weights, plan_mix
 from barwright.llm.neighbours import VectorIndex
 from barwright.llm.packing import cut_documents, pack_pieces
+from barwright.llm.piece_coding import decode_tokens, encode_texts
 from barwright.llm.quality import fit_rules, judge_texts, measure_texts
 from barwright.llm.secret_scan import BASE_RULES, scan_secrets
 from barwright.llm.simhash import near_duplicate_groups
@@ -140,5 +143,40 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.select("doc_id", "size", "source_size", "target", "taken")
 
 
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle form and cuts, with digests of it and of its undoing."""
+    return fill_in_middle(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *named(n="n_units", form="form", prefix_chars="prefix_units", middle_chars="middle_units"),
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, with digests of them and of their decoding."""
+    model = tokenizer_file(PIECE_MODEL)
+    encoded = encode_texts(read_documents(spark, data_dir), model, add_end=True)
+    return decode_tokens(encoded, model).select(
+        "doc_id",
+        *named(
+            n_tokens="bigint(size(token_ids))",
+            ids_sha256="sha2(concat_ws(' ', cast(token_ids AS array<string>)), 256)",
+            decoded_sha256="sha2(text, 256)",
+        ),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
+    docs = read_documents(spark, data_dir)
+    alignment = Alignment(docs, tokenizer_file(TOKENIZER), tokenizer_file(PIECE_MODEL))
+    digest = named(groups_sha256="if(n_groups = 0, '', sha2(groups, 256))")
+    groups = alignment.groups().select("row", "n_a", "n_b", "n_groups", *digest)
+    return groups.join(alignment.agreement(), "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
