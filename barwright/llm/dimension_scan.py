@@ -62,6 +62,10 @@ class Search:
         self._queries_per_tile = _VALUES_PER_TILE // (_CANDIDATES_PER_TILE * dimensions) + 1
         self.blocks_read = 0
 
+    def turn_to(self, candidates: Vectors) -> None:
+        """Go on with other candidates, keeping the best found so far."""
+        self._candidates = candidates
+
     def scan(self, query_rows: np.ndarray, candidate_rows: np.ndarray) -> Self:
         """Offer some candidates to some queries, in tiles of bounded size."""
         for first in range(0, len(candidate_rows), _CANDIDATES_PER_TILE):

@@ -1,122 +1,69 @@
 """Approximate nearest neighbours by inner product, over inverted lists of rotated vectors.
 
-Every vector goes to the list of its nearest centroid. The lists are laid end to end and cut
-into segments of equal size, so a crowded list spans many tasks. A query is sent only to the
-segments of the lists that it probes, where `dimension_scan` searches them. The segment of its
-nearest list goes first. The score to beat from there lets the others abandon candidates from
-the start, and return only the few that are better.
+The vectors are shuffled once, into the order of their cells, and stored. Queries then come to
+them in waves of bounded size, and `dimension_scan` searches each cell for those that probe it. A
+query first probes its nearest lists, which gives it a score to beat, and then every cell whose
+bound reaches that score. Only neighbours found are ever shuffled again.
 """
 
+import bisect
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.expressions import named
-from barwright.llm.dimension_scan import Search, Vectors, directions
-from barwright.schemas import ddl
-from barwright.sizing import shuffle_partitions
-from barwright.sources.scratch import materialize
+from barwright.llm.dimension_scan import Search, Vectors
+from barwright.llm.frames import running_total
+from barwright.llm.inverted_lists import Cells, Quantizer, list_of
+from barwright.sizing import tasks_for
+from barwright.sources.scratch import Scratch, materialize
+
+# The default bounds, in vector components, of the sample and of a wave of queries.
+SAMPLE_VALUES = 2**24
+WAVE_VALUES = 2**21
 
-SAMPLE_ROWS = 20_000
 TARGET_RECALL = 0.97
 Z_SCORE = 2.6
+TRIAL_QUERIES = 128
 
-_SEGMENT_VALUES = 2**18
-_ROWS_PER_STEP = 2_048
-_SAMPLE_ROWS_PER_LIST = 32
-_K_MEANS_PASSES = 12
-_TRIAL_QUERIES = 400
-_PROBE_COLUMNS = {
-    "vec_id": "bigint",
-    "vector": "array<double>",
-    "segment": "bigint",
-    "lists": "array<int>",
-    "is_first": "boolean",
-}
+_SAMPLE_ROWS_PER_LIST = 64
+_LEAST_SAMPLE_ROWS_PER_LIST = 4
+_FIRST_LISTS = 8
+_KINSHIPS = np.linspace(0, 1, 201)
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
-@dataclass(frozen=True)
-class Quantizer:
-    """A random rotation, and the centroids of the lists among the rotated directions."""
-
-    rotation: np.ndarray
-    centroids: np.ndarray
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, n_lists: int, seed: int) -> "Quantizer":
-        """Spherical k-means. A list that nothing joins keeps its centroid."""
-        random = np.random.default_rng(seed)
-        rotation = np.linalg.qr(random.normal(size=(sample.shape[1],) * 2))[0].astype(np.float32)
-        points = np.unique(directions(sample)[0], axis=0) @ rotation
-        centroids = random.permutation(points)[:n_lists]
-        for _ in range(_K_MEANS_PASSES):
-            sums = np.zeros_like(centroids)
-            np.add.at(sums, cls(rotation, centroids).nearest_list(points), points)
-            joined = sums.any(axis=1)
-            centroids[joined] = directions(sums[joined])[0]
-        return cls(rotation, centroids)
-
-    def rotate(self, vectors: np.ndarray) -> np.ndarray:
-        """The rotated directions of vectors."""
-        return directions(vectors)[0] @ self.rotation
-
-    def nearest_list(self, rotated: np.ndarray) -> np.ndarray:
-        """The list of each rotated direction."""
-        parts = np.split(rotated, range(_ROWS_PER_STEP, len(rotated), _ROWS_PER_STEP))
-        return np.concatenate([(part @ self.centroids.T).argmax(axis=1) for part in parts])
-
-    def ranked_lists(self, rotated: np.ndarray) -> np.ndarray:
-        """All lists for each rotated direction, the nearest first."""
-        return np.argsort(-(rotated @ self.centroids.T), axis=1, kind="stable")
-
-
 class VectorIndex:
     """An index of every usable row of a table of `vec_id` and `embedding`.
 
-    A row takes no part if its id is null, if its vector is null, zero or holds a null or
-    non-finite component, or if its length is not the most common one. A repeated row is a
-    candidate of its own. Other columns are ignored.
+    A row takes no part if its id is null, or its vector is null, zero or holds a null or
+    non-finite component. Vectors of different lengths have no inner product, so each is searched
+    among those of its own length. A repeated row is a candidate of its own. Other columns are
+    ignored.
 
-    Only the centroids and the number of lists to probe are fitted on a sample: at most
-    `sample_rows` vectors, chosen by a hash of their ids. It also bounds the number of lists.
+    There are about as many lists as rows in each. Only their centroids are fitted on a sample, of
+    at most `sample_rows` vectors chosen by a hash of their ids. A stored file holds about
+    `segment_rows` vectors, so a crowded list spans many tasks.
     """
 
     def __init__(
         self,
         vectors: DataFrame,
-        sample_rows: int = SAMPLE_ROWS,
+        sample_rows: int | None = None,
         segment_rows: int | None = None,
         seed: int = 0,
     ):
-        self._spark = vectors.sparkSession
         usable = _usable(vectors)
-        lengths = usable.groupBy(F.size("vector").alias("length")).count()
-        self.dimensions, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-        if not n_rows:
-            return
-        usable = usable.where(F.size("vector") == self.dimensions)
-        draw = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n_rows))
-        drawn = usable.where(draw < sample_rows).orderBy(draw, "vec_id").limit(sample_rows)
-        self._sample = _matrix(drawn.select("vector").toArrow()["vector"])
-        n_lists = min(math.isqrt(n_rows), len(self._sample) // _SAMPLE_ROWS_PER_LIST + 1)
-        self._quantizer = Quantizer.fit(self._sample, n_lists, seed)
-        n_segments = math.ceil(n_rows / (segment_rows or _SEGMENT_VALUES // self.dimensions + 1))
-        self._segment_rows = math.ceil(n_rows / n_segments)
-
-        listed = materialize(self._with_lists(usable))
-        self._list_sizes = np.zeros(len(self._quantizer.centroids), np.int64)
-        for number, size in listed.groupBy("list").count().collect():
-            self._list_sizes[number] = size
-        size, end = (F.lit(a)[F.col("list")] for a in (self._list_sizes, self._list_sizes.cumsum()))
-        place = end - 1 - F.pmod(F.xxhash64("vec_id"), size)
-        self._rows = listed.withColumn("segment", F.floor(place / self._segment_rows))
+        self._by_length = {
+            length: _Lists(usable, length, n_rows, sample_rows, segment_rows, seed)
+            for length, n_rows in usable.groupBy(F.size("vector")).count().collect()
+        }
 
     def search(
         self,
@@ -124,6 +71,7 @@ class VectorIndex:
         k: int,
         target_recall: float = TARGET_RECALL,
         z_score: float = Z_SCORE,
+        wave_rows: int | None = None,
     ) -> DataFrame:
         """The `k` nearest rows found for each usable query, never one with the query's own id.
 
@@ -131,146 +79,178 @@ class VectorIndex:
         the original vectors in double precision. Ties go to the smaller id. A query gets fewer
         than `k` rows only if there are no more. Of queries that share an id, the least is used.
 
-        A `target_recall` of 1 probes all lists, and an infinite `z_score` abandons no candidate.
+        At most `wave_rows` queries are broadcast at a time. `TRIAL_QUERIES` of each wave are also
+        held against all rows, and the cells' bounds are tightened only as far as that keeps
+        `target_recall` of their neighbours. A `target_recall` of 1 leaves the bounds exact, and an
+        infinite `z_score` abandons no candidate.
         """
-        found = self._spark.createDataFrame([], _FOUND)
-        if self.dimensions:
-            usable = _usable(queries).where(F.size("vector") == self.dimensions)
-            distinct = usable.groupBy("vec_id").agg(*named(vector="min(vector)"))
-            probes = materialize(self._route(distinct, k, self.lists_to_probe(k, target_recall)))
-            first = probes.where("is_first").withColumn("to_beat", F.lit(None).cast("double"))
-            found = materialize(self._scan(first, k, z_score))
-            bars = found.groupBy(F.col("query_id").alias("vec_id")).agg(
-                *named(to_beat=f"if(count(*) = {k}, min(score), NULL)")
-            )
-            others = probes.where("NOT is_first").join(bars, "vec_id", "left")
-            found = found.union(self._scan(others, k, z_score))
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        rank = F.row_number().over(nearest_first).alias("rank")
-        return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+        usable = _usable(queries).groupBy("vec_id").agg(*named(vector="min(vector)"))
+        found = [_ranked(queries.sparkSession.createDataFrame([], _FOUND).limit(0), k)]
+        with Scratch(queries.sparkSession) as scratch:
+            distinct = scratch.keep(usable)
+            for length, lists in self._by_length.items():
+                alike, shuffled = distinct.where(F.size("vector") == length), F.xxhash64("vec_id")
+                numbered = running_total(alike, "number", F.lit(1), [shuffled, "vec_id"])
+                wave = named(wave=f"number div {wave_rows or WAVE_VALUES // length + 1}")
+                for _, rows in scratch.keep_by(numbered.select("*", *wave), "wave"):
+                    table = rows.toArrow().sort_by("number")
+                    found.append(lists.search(table, k, target_recall, z_score))
+        return reduce(DataFrame.union, found)
 
     def recall(self, queries: DataFrame, found: DataFrame, k: int) -> float:
-        """The share of the true `k` nearest, by a scan of every row, that `found` holds."""
+        """The share of the true `k` nearest, by an exact search, that `found` holds."""
         truth = self.search(queries, k, target_recall=1, z_score=math.inf)
         hits = found.selectExpr("query_id", "vec_id", "1 AS hit").distinct()
         share = truth.join(hits, ["query_id", "vec_id"], "left").selectExpr("avg(nvl(hit, 0)) AS r")
         return share.fillna(1.0).first()[0]
 
-    def lists_to_probe(self, k: int, target_recall: float) -> int:
-        """The fewest nearest lists that hold `target_recall` of the neighbours in the sample."""
-        sample, quantizer = self._sample / np.abs(self._sample).max(), self._quantizer
-        if target_recall >= 1 or len(sample) <= k + 1:
-            return len(quantizer.centroids)
-        rotated = quantizer.rotate(self._sample)
-        homes = quantizer.nearest_list(rotated)
-        depths = []
-        for row, ranked in enumerate(quantizer.ranked_lists(rotated[:_TRIAL_QUERIES])):
-            scores = sample @ sample[row]
-            scores[row] = -np.inf
-            depths.append(np.argsort(ranked)[homes[np.argpartition(-scores, k)[:k]]])
-        return int(np.quantile(depths, target_recall, method="higher")) + 1
-
-    def _with_lists(self, vectors: DataFrame) -> DataFrame:
-        """Add each vector's `rotated` direction and its `list`."""
-        quantizer = self._quantizer
-
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _in_steps(batches):
-                rotated = quantizer.rotate(_matrix(batch["vector"]))
-                lists = pa.array(quantizer.nearest_list(rotated), pa.int32())
-                yield batch.append_column("rotated", _arrays(rotated)).append_column("list", lists)
-
-        columns = "vec_id bigint, vector array<double>, rotated array<float>, list int"
-        return vectors.mapInArrow(assign, columns)
-
-    def _route(self, queries: DataFrame, k: int, n_probes: int) -> DataFrame:
-        """One row per query and `segment` to search, with the `lists` there, the nearest first."""
-        quantizer, sizes = self._quantizer, self._list_sizes
-        segments_of = [
-            range((end - size) // self._segment_rows, (end - 1) // self._segment_rows + 1)
-            for end, size in zip(sizes.cumsum().tolist(), sizes.tolist(), strict=True)
-        ]
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _in_steps(batches):
-                rankings = quantizer.ranked_lists(quantizer.rotate(_matrix(batch["vector"])))
-                visits: dict[tuple[int, int], list[int]] = {}
-                for row, ranked in enumerate(rankings):
-                    enough = np.searchsorted(sizes[ranked].cumsum(), k + 1) + 1
-                    for number in ranked[: max(n_probes, enough)].tolist():
-                        for segment in segments_of[number]:
-                            visits.setdefault((row, segment), []).append(number)
-                rows, segments = map(np.array, zip(*visits, strict=True))
-                lists = pa.array(visits.values(), pa.list_(pa.int32()))
-                added = [segments, lists, np.diff(rows, prepend=-1) > 0]
-                yield pa.record_batch([*batch.take(rows).columns, *added], list(_PROBE_COLUMNS))
-
-        return queries.mapInArrow(route, ddl(_PROBE_COLUMNS))
-
-    def _scan(self, probes: DataFrame, k: int, z_score: float) -> DataFrame:
-        """Each segment's best `k` for its queries. A much-asked segment is searched in turns."""
-        quantizer = self._quantizer
-
-        def scan(asked: pa.Table, stored: pa.Table) -> pa.Table:
-            results = [np.empty(0, kind) for kind in (np.int64, np.int64, np.float64)]
-            if len(asked) and len(stored):
-                results = _scan_segment(asked, stored.sort_by("vec_id"), quantizer, k, z_score)
-            return pa.table(results, ["query_id", "vec_id", "score"])
-
-        def in_turns(side: DataFrame, turn: str) -> GroupedData:
-            n_turns = named(n_turns=f"ceil(count(*) / {self._segment_rows})")
-            return (
-                side.join(probes.groupBy("segment").agg(*n_turns), "segment")
-                .selectExpr("* EXCEPT (n_turns)", f"{turn} AS turn")
-                .repartition(shuffle_partitions(side), "segment", "turn")
-                .groupBy("segment", "turn")
-            )
-
-        asked = in_turns(probes, "pmod(xxhash64(vec_id), n_turns)")
-        stored = in_turns(self._rows, "explode(sequence(0L, n_turns - 1))")
-        return asked.cogroup(stored).applyInArrow(scan, _FOUND)
-
-
-def _scan_segment(
-    asked: pa.Table, stored: pa.Table, quantizer: Quantizer, k: int, z_score: float
-) -> list[np.ndarray]:
-    """Search each query's nearest list first, which sets a high bar for the others."""
-    vectors = _matrix(asked["vector"])
-    search = Search(
-        Vectors(asked["vec_id"].to_numpy(), vectors, quantizer.rotate(vectors)),
-        Vectors(stored["vec_id"].to_numpy(), _matrix(stored["vector"]), _matrix(stored["rotated"])),
-        k,
-        z_score,
-        asked["to_beat"].fill_null(-math.inf).to_numpy(),
-    )
-    homes = stored["list"].to_numpy()
-    probed = pc.list_flatten(asked["lists"]).to_numpy()
-    askers = pc.list_parent_indices(asked["lists"].combine_chunks()).to_numpy()
-    is_nearest = np.diff(askers, prepend=-1) > 0
-    for now in (is_nearest, ~is_nearest):
-        for number in np.unique(probed[now]):
-            search.scan(askers[now & (probed == number)], np.flatnonzero(homes == number))
-    return search.results()
+
+class _Wave:
+    """Queries in random order, and three choices of those among them that probe a cell."""
+
+    def __init__(self, rows: pa.Table, quantizer: Quantizer, cells: Cells):
+        self.quantizer, self._cells = quantizer, cells
+        vectors = _matrix(rows["vector"])
+        self._rotated = quantizer.rotate(vectors)
+        self.queries = Vectors(rows["vec_id"].to_numpy(), vectors, self._rotated)
+        n_first = min(_FIRST_LISTS, len(quantizer.centroids) // _FIRST_LISTS + 1)
+        self._first_lists = quantizer.nearest_lists(self._rotated, n_first)
+        self.to_beat = np.full(len(rows), -np.inf)
+        self.kinship = 1.0
+
+    def on_trial(self, _cell: np.int64) -> np.ndarray:
+        return np.arange(min(len(self.to_beat), TRIAL_QUERIES))
+
+    def near_to(self, cell: np.int64) -> np.ndarray:
+        return np.flatnonzero(self._is_near(slice(None), cell))
+
+    def in_reach_of(self, cell: np.int64) -> np.ndarray:
+        is_done = self._is_near(slice(None), cell)
+        return np.flatnonzero(self._reaches(slice(None), cell, self.kinship) & ~is_done)
+
+    def rows_of(self, query_ids: pa.ChunkedArray) -> np.ndarray:
+        return pc.index_in(query_ids, pa.array(self.queries.ids)).to_numpy()
+
+    def tighten(self, neighbours: pa.Table, target_recall: float) -> None:
+        """Take the least kinship at which queries probe the `cell` of enough neighbours."""
+        rows, cells = self.rows_of(neighbours["query_id"]), neighbours["cell"].to_numpy()
+
+        def is_enough(kinship: float) -> bool:
+            is_probed = self._is_near(rows, cells) | self._reaches(rows, cells, kinship)
+            return is_probed.sum() >= target_recall * len(rows)
+
+        self.kinship = _KINSHIPS[bisect.bisect_left(_KINSHIPS[:-1], True, key=is_enough)]
+
+    def _is_near(self, rows: np.ndarray | slice, cells: np.ndarray) -> np.ndarray:
+        return (self._first_lists[rows] == list_of(cells)[..., None]).any(axis=1)
+
+    def _reaches(self, rows: np.ndarray | slice, cells: np.ndarray, kinship: float) -> np.ndarray:
+        cosines = np.vecdot(self._rotated[rows], self.quantizer.centroids[list_of(cells)])
+        best = self._cells.reach(cells, cosines, kinship) * self.queries.norms[rows]
+        return ~(best < self.to_beat[rows])
+
+
+class _Lists:
+    """The stored index of the vectors of one length."""
+
+    def __init__(
+        self,
+        vectors: DataFrame,
+        length: int,
+        n_rows: int,
+        sample_rows: int | None,
+        segment_rows: int | None,
+        seed: int,
+    ):
+        rows = vectors.where(F.size("vector") == length)
+        sample_rows = sample_rows or SAMPLE_VALUES // length + 1
+        self._quantizer = quantizer = _fit_quantizer(rows, n_rows, sample_rows, seed)
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                given = {"vec_id": batch["vec_id"], "vector": batch["vector"]}
+                yield pa.record_batch(given | quantizer.place(_matrix(batch["vector"])))
+
+        vector_type = dict(rows.dtypes)["vector"]
+        columns = f"vec_id bigint, vector {vector_type}, cell bigint, norm double, angle double"
+        n_files = tasks_for(rows.sparkSession, n_rows * length * 8)
+        if segment_rows:
+            n_files = math.ceil(n_rows / segment_rows)
+        placed = rows.mapInArrow(place, columns).repartitionByRange(n_files, "cell", "vec_id")
+        self._rows = materialize(placed.sortWithinPartitions("cell", "vec_id"))
+        extremes = [end(name) for name in ("norm", "angle") for end in (F.min, F.max)]
+        cells = self._rows.groupBy("cell").agg(*extremes).toArrow().sort_by("cell")
+        self._cells = Cells(*(column.to_numpy() for column in cells.columns))
+
+    def search(self, queries: pa.Table, k: int, target_recall: float, z_score: float) -> DataFrame:
+        """The stored, ranked neighbours of one wave."""
+        wave = _Wave(queries, self._quantizer, self._cells)
+        with Scratch(self._rows.sparkSession) as scratch:
+            first = self._scan(wave, _Wave.near_to, k, z_score, scratch)
+            last_places = first.where(first["rank"] == k).toArrow()
+            wave.to_beat[wave.rows_of(last_places["query_id"])] = last_places["score"].to_numpy()
+            if target_recall < 1:
+                truth = F.broadcast(self._scan(wave, _Wave.on_trial, k, z_score, scratch))
+                homes = self._rows.join(truth, "vec_id").select("query_id", "rank", "cell")
+                wave.tighten(homes.distinct().toArrow(), target_recall)
+            others = self._scan(wave, _Wave.in_reach_of, k, z_score, scratch)
+            return materialize(_ranked(first.union(others), k))
+
+    def _scan(
+        self,
+        wave: _Wave,
+        probing: Callable[[_Wave, np.int64], np.ndarray],
+        k: int,
+        z_score: float,
+        scratch: Scratch,
+    ) -> DataFrame:
+        """Each query's best `k` in the cells that it probes. A task sends on only its own best."""
+        shared = self._rows.sparkSession.sparkContext.broadcast(wave)
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            wave = shared.value
+            search = Search(wave.queries, wave.queries, k, z_score, wave.to_beat)
+            for batch in batches:
+                batch = batch.sort_by("cell")
+                ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["vector"])
+                search.turn_to(Vectors(ids, vectors, wave.quantizer.rotate(vectors)))
+                runs = np.unique(batch["cell"], return_index=True, return_counts=True)
+                for cell, first, size in zip(*runs, strict=True):
+                    search.scan(probing(wave, cell), np.arange(first, first + size))
+            yield pa.record_batch(search.results(), ["query_id", "vec_id", "score"])
+
+        found = self._rows.select("vec_id", "vector", "cell").mapInArrow(scan, _FOUND)
+        try:
+            return scratch.keep(_ranked(found, k))
+        finally:
+            shared.destroy()
+
+
+def _fit_quantizer(rows: DataFrame, n_rows: int, sample_rows: int, seed: int) -> Quantizer:
+    n_drawn = min(math.isqrt(n_rows) * _SAMPLE_ROWS_PER_LIST, sample_rows)
+    draw = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n_rows))
+    drawn = rows.where(draw < n_drawn).orderBy(draw, "vec_id").limit(n_drawn).toArrow()
+    # Rows that all share a few ids can all miss the draw.
+    sample = _matrix((drawn if len(drawn) else rows.limit(n_drawn).toArrow())["vector"])
+    n_lists = min(math.isqrt(n_rows), len(sample) // _LEAST_SAMPLE_ROWS_PER_LIST + 1)
+    return Quantizer.fit(sample, n_lists, seed)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    rank = F.row_number().over(nearest_first).alias("rank")
+    return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    return vectors.selectExpr(
-        "bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS vector"
-    ).where(
+    """Single precision is kept for storing, as it widens to double without loss."""
+    is_single = ("embedding", "array<float>") in vectors.dtypes
+    vector = "embedding" if is_single else "cast(embedding AS array<double>)"
+    return vectors.select(*named(vec_id="bigint(vec_id)", vector=vector)).where(
         "vec_id IS NOT NULL AND exists(vector, x -> x <> 0)"
         " AND forall(vector, x -> abs(x) < double('infinity'))"
     )
 
 
-def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_PER_STEP):
-            yield batch.slice(start, _ROWS_PER_STEP)
-
-
 def _matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(arrays).to_numpy().reshape(len(arrays), -1)
-
-
-def _arrays(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+    return pc.list_flatten(arrays).to_numpy().astype(np.float64).reshape(len(arrays), -1)

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from barwright.llm.dimension_scan import Search, Vectors
-from barwright.llm.neighbours import Quantizer, VectorIndex
+from barwright.llm.inverted_lists import Cells, Quantizer, list_of
+from barwright.llm.neighbours import VectorIndex
 from barwright.llm.queries import nearest_neighbours
 from tests.builders import rows_of
 from tests.compare import sample_dir
@@ -69,6 +70,45 @@ def test_recall_holds_with_uneven_norms_and_a_third_of_the_rows_alike(spark):
     assert index.recall(queries, found, 10) == pytest.approx(measured)
 
 
+def clustered(rng, n_rows: int) -> np.ndarray:
+    vectors = rng.normal(size=(40, 32))[rng.integers(40, size=n_rows)]
+    vectors += 0.4 * rng.normal(size=vectors.shape)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def test_no_row_scores_above_the_bound_of_its_cell_and_most_cells_fall_short():
+    rng = np.random.default_rng(5)
+    vectors, queries = clustered(rng, 2_000) * rng.lognormal(0, 1, (2_000, 1)), clustered(rng, 20)
+    quantizer = Quantizer.fit(vectors[:500], 60, seed=0)
+    placed = quantizer.place(vectors)
+    extremes = [(name, end) for name in ("norm", "angle") for end in ("min", "max")]
+    table = pa.table(placed).group_by("cell").aggregate(extremes).sort_by("cell")
+    cells = Cells(*(column.to_numpy() for column in table.columns))
+    for query, rotated in zip(queries, quantizer.rotate(queries), strict=True):
+        cosines = quantizer.centroids[list_of(placed["cell"])] @ rotated
+        bounds, scores = cells.reach(placed["cell"], cosines, kinship=1), vectors @ query
+        assert (scores <= bounds).all() and np.mean(bounds < scores.max()) > 0.8
+
+
+def test_a_few_long_vectors_outside_the_sample_are_found_by_every_wave(spark):
+    vectors = clustered(np.random.default_rng(6), 6_000)
+    not_drawn = spark.range(6_000).where("pmod(xxhash64(id, 0), 6000) >= 300").take(40)
+    vectors[[row.id for row in not_drawn]] *= 20
+    rows = list(enumerate(vectors.tolist()))
+    table = embeddings(spark, rows)
+
+    found = VectorIndex(table, 300).search(table.where("vec_id % 10 = 0"), 20, wave_rows=400)
+
+    assert recall(rows_of(found), true_neighbours(rows, range(0, 6_000, 10), 20)) >= 0.9
+
+
+def test_vectors_of_each_length_are_searched_among_their_own(spark):
+    pairs, triples = [(n, [1.0, n]) for n in range(3)], [(7, [1.0, 2, 3]), (8, [-1.0, 0, 0])]
+    table = embeddings(spark, pairs + triples)
+    expected = true_neighbours(pairs, range(3), 5) + true_neighbours(triples, (7, 8), 5)
+    assert rows_of(VectorIndex(table).search(table, 5)) == expected
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_all_come_back(spark):
     usable = [(4, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, -1.0]), (1, [-1e-30, 1e30])]
     usable += [(5, [-3.0, 0.0]), (5, [-3.0, 0.0])]
