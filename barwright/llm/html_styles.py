@@ -2,6 +2,9 @@
 
 import re
 
+# The properties that can hide an element, each with the values that do.
+HIDING = {"display": ("none",), "visibility": ("hidden", "collapse")}
+
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _BRACE = re.compile(r"([{}])")
@@ -16,18 +19,19 @@ def declarations(style: str) -> dict[str, str]:
 class Sheets:
     """The classes and ids that style sheets hide beyond doubt.
 
-    A name hides its elements if a rule for that name alone says `display: none` under no
-    condition. Any rule that displays one of an element's names, whatever else it asks for, keeps
+    A name hides its elements if a rule for that name alone says so under no condition. Any rule
+    that shows one of an element's names by the same property, whatever else it asks for, keeps
     the element: a menu that opens on hover or on wide screens is text that readers do see.
     """
 
     def __init__(self):
-        self._hidden: set[str] = set()
-        self._shown: set[str] = set()
+        self._hidden: dict[str, set[str]] = {name: set() for name in HIDING}
+        self._shown: dict[str, set[str]] = {name: set() for name in HIDING}
+        self.n_rules = 0
 
     def add(self, css: str, media: str | None) -> None:
         """Take in the content of a style element with that `media` attribute."""
-        if "display" not in css.lower():
+        if not any(map(css.lower().__contains__, HIDING)):
             return
         is_for_screens = (media or "all").strip().lower() in ("all", "screen")
         parts = _BRACE.split(_COMMENT.sub("", css))
@@ -36,17 +40,29 @@ class Sheets:
             if brace == "{":
                 heads.append(text.rpartition(";")[2])
             elif heads:
-                selectors, display = heads.pop(), declarations(text).get("display")
-                if display not in (None, "none"):
-                    self._shown.update(_CLASS_OR_ID.findall(selectors))
-                elif display and is_for_screens and not heads:
-                    names = map(str.strip, selectors.split(","))
-                    self._hidden.update(filter(_CLASS_OR_ID.fullmatch, names))
-
-    def hide(self, attributes: dict[str, str | None]) -> bool:
-        """Whether the sheets so far hide an element with these attributes."""
-        if not (self._hidden and attributes):
-            return False
+                selectors = heads.pop()
+                self._add_rule(selectors, declarations(text), is_for_screens and not heads)
+
+    def style_of(self, attributes: dict[str, str | None]) -> dict[str, str]:
+        """What the sheets so far say of the visibility of an element with these attributes."""
+        if not self.n_rules:
+            return {}
         names = {f".{name}" for name in (attributes.get("class") or "").split()}
         names.add(f"#{attributes.get('id') or ''}")
-        return not names.isdisjoint(self._hidden) and names.isdisjoint(self._shown)
+        style = {
+            name: values[0]
+            for name, values in HIDING.items()
+            if names.isdisjoint(self._shown[name]) and not names.isdisjoint(self._hidden[name])
+        }
+        if not names.isdisjoint(self._shown["visibility"]):
+            style["visibility"] = "visible"
+        return style
+
+    def _add_rule(self, selectors: str, style: dict[str, str], always_holds: bool) -> None:
+        for name in HIDING.keys() & style.keys():
+            self.n_rules += 1
+            if style[name] not in (*HIDING[name], "inherit"):
+                self._shown[name].update(_CLASS_OR_ID.findall(selectors))
+            elif style[name] in HIDING[name] and always_holds:
+                alone = map(str.strip, selectors.split(","))
+                self._hidden[name].update(filter(_CLASS_OR_ID.fullmatch, alone))

@@ -2,7 +2,6 @@
 
 import itertools
 import re
-import unicodedata
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,57 +14,77 @@ from barwright.llm.html_tree import (
     CELLS,
     LISTS,
     PARAGRAPHS,
+    PREFORMATTED,
     ROW_GROUPS,
     Element,
     visible_tree,
 )
 from barwright.llm.tasks import each_text
+from barwright.llm.text_grid import Cell, grid_lines, wrap
 
 BULLET = "* "
 INDENT = "  "
-COLUMN_GAP = 2
-
-# A longer line of a cell is kept whole, but other rows are not padded out to it.
-_WIDEST_COLUMN = 120
-# Cells right of this column follow each other without being aligned.
-_ALIGNED_COLUMNS = 64
+CELL_WIDTH = 120
 
 _SPACES = re.compile(r"[\t\n\f ]{2,}|[\t\n\f]")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 _BLOCK_DISPLAYS = ("block", "flex", "grid", "list-item", "table", "table-row")
+_BULLETS = itertools.repeat(BULLET)
+
+# A step draws some nodes. Instead of calling the step for an inner element, it yields it.
+type _Step = Iterator[_Step]
 
 
-def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
+def extract_text(pages: DataFrame, html: str = "html", cell_width: int = CELL_WIDTH) -> DataFrame:
     """Add `text`, the `render` of the column `html`. Nothing shuffles.
 
-    A null page gives null, and a page without visible text an empty string. Broken markup is
-    repaired and never an error. Each row is rendered on its own, and other columns are kept,
-    except one named `text`.
+    A null page gives null, and a page without visible text an empty string. A very long or deeply
+    nested page is rendered whole. Broken markup is repaired and never an error. Each row is
+    rendered on its own, and other columns are kept, except one named `text`.
     """
 
     @F.arrow_udf("string")
     def rendered(sources: pa.Array) -> pa.Array:
-        return pa.array(map(render, each_text(sources)), pa.string(), size=len(sources))
+        texts = (render(source, cell_width) for source in each_text(sources))
+        return pa.array(texts, pa.string(), size=len(sources))
 
     source = F.col(html).cast("string")
     return pages.withColumn("text", F.when(source.isNotNull(), rendered(source)))
 
 
-def render(html: str) -> str:
+def render(html: str, cell_width: int = CELL_WIDTH) -> str:
     """The visible text of a page, menus and footers included.
 
     Blocks begin a line, and paragraphs, headings, lists and tables stand between blank lines.
-    List items get bullets or numbers and are indented by depth, table cells line up in columns,
-    and preformatted text keeps its spacing. Linked style sheets and scripts are not evaluated.
+    List items get bullets or numbers and are indented by depth, and preformatted text keeps its
+    spacing. All cells of a table line up in columns; text that has a cell to its right wraps at
+    `cell_width`. Linked style sheets and scripts are not evaluated.
     """
-    return "\n".join(_lines_of(visible_tree(html).children, preformatted=False, in_item=False))
+    page = _Box([])
+    steps = [_draw(visible_tree(html).children, page, _Setting(cell_width))]
+    while steps:
+        if inner := next(steps[-1], None):
+            steps.append(inner)
+        else:
+            steps.pop()
+    return "\n".join(page.finish())
+
 
+class _Setting(NamedTuple):
+    """What an element passes on to those inside it."""
 
-class _Page:
-    """Lines being written. Breaks that meet collapse into the largest, as margins do."""
+    cell_width: int
+    preformatted: bool = False
+    in_item: bool = False
+    markers: Iterator[str] = _BULLETS
 
-    def __init__(self):
-        self.lines: list[str] = []
+
+class _Box:
+    """Writes to the end of `lines`. Breaks that meet collapse into the largest, as margins do."""
+
+    def __init__(self, lines: list[str], indent: int = 0, width: int | None = None):
+        self.width = width
+        self._lines, self._first, self._indent = lines, len(lines), indent
         self._parts: list[str] = []
         self._space_due = False
         self._blank_due = False
@@ -85,7 +104,7 @@ class _Page:
     def break_line(self) -> None:
         line = "".join(self._parts).replace("\xa0", " ").rstrip(" \t")
         self._parts.clear()
-        self.add_lines([line])
+        self.add_lines(wrap(line, self.width) if self.width else [line])
 
     def end_block(self, blank_line: bool) -> None:
         if self._parts:
@@ -93,11 +112,33 @@ class _Page:
         self._blank_due |= blank_line
 
     def add_lines(self, lines: list[str]) -> None:
-        if self._blank_due and self.lines and self.lines[-1] and any(lines[:1]):
-            self.lines.append("")
-        if lines and (self.lines or any(lines)):
-            self.lines += lines
-            self._blank_due = False
+        place = len(self._lines)
+        if lines and (place > self._first or lines[0]):
+            margin = " " * self._indent
+            self._lines += [line and margin + line for line in lines] if margin else lines
+            self._part_before(place)
+
+    def indented(self, marker: str) -> "_Box":
+        """A box for lines that hang behind a marker. Nothing may be written here until `hang`."""
+        return _Box(self._lines, self._indent + len(marker), self.width)
+
+    def hang(self, inner: "_Box", marker: str) -> None:
+        """Finish an `indented` box, and put its marker before its first line, if it has one."""
+        if len(inner.finish()) > inner._first:
+            line = self._lines[inner._first]
+            self._lines[inner._first] = line[: self._indent] + marker + line[inner._indent :]
+            self._part_before(inner._first)
+
+    def finish(self) -> list[str]:
+        self.end_block(blank_line=False)
+        while len(self._lines) > self._first and not self._lines[-1]:
+            self._lines.pop()
+        return self._lines
+
+    def _part_before(self, place: int) -> None:
+        if self._blank_due and place > self._first and all(self._lines[place - 1 : place + 1]):
+            self._lines.insert(place, "")
+        self._blank_due = False
 
     def _append(self, text: str) -> None:
         if text:
@@ -105,62 +146,45 @@ class _Page:
             self._space_due = False
 
 
-def _lines_of(nodes: list[Element | str], preformatted: bool, in_item: bool) -> list[str]:
-    page = _Page()
-    _draw(nodes, page, preformatted, in_item, itertools.repeat(BULLET))
-    page.end_block(blank_line=False)
-    while page.lines and not page.lines[-1]:
-        page.lines.pop()
-    return page.lines
-
-
-def _draw(
-    nodes: list[Element | str],
-    page: _Page,
-    preformatted: bool,
-    in_item: bool,
-    markers: Iterator[str],
-) -> None:
+def _draw(nodes: list[Element | str], box: _Box, outer: _Setting) -> _Step:
     for node in nodes:
         if isinstance(node, str):
-            page.write(node, preformatted)
+            box.write(node, outer.preformatted)
             continue
-        tag, display = node.tag, node.style.get("display")
+        tag, display, setting = node.tag, node.style.get("display"), outer
         is_block = display in _BLOCK_DISPLAYS if display else tag in BLOCKS or tag == "option"
-        is_spaced = tag in PARAGRAPHS and not (in_item and tag in LISTS)
-        keeps_spacing = preformatted or tag in ("pre", "textarea")
+        is_spaced = tag in PARAGRAPHS and not (outer.in_item and tag in LISTS)
         if "white-space" in node.style:
-            keeps_spacing = node.style["white-space"].startswith("pre")
+            setting = outer._replace(preformatted=node.style["white-space"].startswith("pre"))
+        elif tag in PREFORMATTED or tag == "textarea":
+            setting = outer._replace(preformatted=True)
 
-        if is_block:
-            page.end_block(is_spaced)
+        if is_block or tag == "table":
+            box.end_block(is_spaced)
         if tag == "br":
-            page.break_line()
+            box.break_line()
         elif tag == "table":
-            page.end_block(is_spaced)
-            page.add_lines(_table_lines(node, keeps_spacing))
+            yield _draw_table(node, box, _Setting(setting.cell_width, setting.preformatted))
         elif is_block and tag in ("li", "dd", "blockquote"):
-            lines = _lines_of(node.children, keeps_spacing, in_item=tag == "li")
-            page.add_lines(_hang(lines, next(markers) if tag == "li" else INDENT))
+            marker = next(outer.markers) if tag == "li" else INDENT
+            inner = box.indented(marker)
+            setting = setting._replace(in_item=tag == "li", markers=_BULLETS)
+            yield _draw(node.children, inner, setting)
+            box.hang(inner, marker)
+        elif tag in LISTS:
+            yield _draw(node.children, box, setting._replace(markers=_markers(node)))
         else:
-            inner_markers = _markers(node) if tag in LISTS else markers
-            _draw(node.children, page, keeps_spacing, in_item, inner_markers)
+            yield _draw(node.children, box, setting)
         if is_block:
-            page.end_block(is_spaced)
+            box.end_block(is_spaced)
         elif display == "table-cell":
-            page.write(" ", preformatted=False)
-
-
-def _hang(lines: list[str], marker: str) -> list[str]:
-    """Put a marker before the first line, and indent the others by its width."""
-    leads = itertools.chain([marker], itertools.repeat(" " * len(marker)))
-    return [lead + line if line else "" for lead, line in zip(leads, lines, strict=False)]
+            box.write(" ", preformatted=False)
 
 
 def _markers(element: Element) -> Iterator[str]:
     """The markers of a list's items, in turn."""
     if element.tag != "ol":
-        yield from itertools.repeat(BULLET)
+        yield from _BULLETS
     items = [child for child in element.children if _is(child, ("li",))]
     step = -1 if "reversed" in element.attributes else 1
     number = _number(element, "start", 1 if step > 0 else len(items))
@@ -170,78 +194,30 @@ def _markers(element: Element) -> Iterator[str]:
         number += step
 
 
-class _Cell(NamedTuple):
-    first_column: int
-    end_column: int
-    lines: list[str]
-
-
-def _table_lines(table: Element, preformatted: bool) -> list[str]:
+def _draw_table(table: Element, box: _Box, setting: _Setting) -> _Step:
     """The table's rows with aligned cells. The caption and stray content go above them."""
     parts = [
         part
         for child in table.children
         for part in (child.children if _is(child, ROW_GROUPS) else [child])
     ]
-    rows = [part for part in parts if _is(part, ("tr",))]
     stray = [
         Element("div", children=[node]) if _is(node, ("caption",)) else node
         for part in parts
         for node in (part.children if _is(part, ("tr",)) else [part])
         if node is part or not _is(node, CELLS)
     ]
-    grid = list(_place_cells(rows, preformatted))
-    starts = _column_starts(grid)
-
-    lines = _lines_of(stray, preformatted, in_item=False)
-    for cells in grid:
-        drawn: list[list[str]] = [[] for _ in range(max((len(c.lines) for c in cells), default=0))]
-        widths = [0] * len(drawn)
+    above, rows = _Box([], width=box.width), []
+    yield _draw(stray, above, setting)
+    for row in (part for part in parts if _is(part, ("tr",))):
+        cells = [child for child in row.children if _is(child, CELLS)]
+        rows.append([])
         for cell in cells:
-            for n, text in enumerate(cell.lines):
-                padding = max(starts[cell.first_column] - widths[n], COLUMN_GAP * bool(widths[n]))
-                drawn[n].append(" " * padding + text)
-                widths[n] += padding + _width(text)
-        lines += ["".join(line).rstrip(" ") for line in drawn]
-    return lines
-
-
-def _place_cells(rows: list[Element], preformatted: bool) -> Iterator[list[_Cell]]:
-    """Each row's cells in the columns that cells spanning down from above leave free."""
-    free_from_row = [0] * (_ALIGNED_COLUMNS + 1)
-    for row_number, row in enumerate(rows):
-        cells, column = [], 0
-        for cell in (child for child in row.children if _is(child, CELLS)):
-            while free_from_row[column] > row_number:
-                column += 1
-            end = min(column + max(_number(cell, "colspan", 1), 1), _ALIGNED_COLUMNS)
-            free_from_row[column:end] = [row_number + _number(cell, "rowspan", 1)] * (end - column)
-            cells.append(_Cell(column, end, _lines_of(cell.children, preformatted, in_item=False)))
-            column = end
-        yield cells
-
-
-def _column_starts(grid: list[list[_Cell]]) -> list[int]:
-    """Where each column begins, so that every cell fits before the column after it."""
-    widest: dict[int, dict[int, int]] = {}
-    for cell in itertools.chain.from_iterable(grid):
-        if cell.lines and cell.first_column < cell.end_column:
-            spans = widest.setdefault(cell.end_column, {})
-            width = min(max(map(_width, cell.lines)), _WIDEST_COLUMN)
-            spans[cell.first_column] = max(spans.get(cell.first_column, 0), width)
-    starts = [0]
-    for column in range(1, _ALIGNED_COLUMNS + 1):
-        ends = (starts[first] + w + COLUMN_GAP for first, w in widest.get(column, {}).items())
-        starts.append(max([starts[-1], *ends]))
-    return starts
-
-
-def _width(text: str) -> int:
-    """Columns in a fixed-width font: two for a wide character, none for a combining one."""
-    if text.isascii():
-        return len(text)
-    visible = (character for character in text if not unicodedata.combining(character))
-    return sum(1 + (unicodedata.east_asian_width(c) in ("W", "F")) for c in visible)
+            inner = _Box([], width=box.width if cell is cells[-1] else setting.cell_width)
+            yield _draw(cell.children, inner, setting)
+            spans = _number(cell, "colspan", 1), _number(cell, "rowspan", 1)
+            rows[-1].append(Cell(inner.finish(), *spans))
+    box.add_lines(above.finish() + grid_lines(rows, setting.cell_width))
 
 
 def _is(node: Element | str, tags) -> bool:

@@ -1,10 +1,12 @@
 """The visible part of an HTML page as a tree, with the tags that its author left out."""
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass, field
+from html import unescape
 from html.parser import HTMLParser
 
-from barwright.llm.html_styles import Sheets, declarations
+from barwright.llm.html_styles import HIDING, Sheets, declarations
 
 
 def _names(text: str) -> frozenset[str]:
@@ -16,16 +18,22 @@ HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 LISTS = _names("ul ol menu dir")
 CELLS = _names("td th")
 ROW_GROUPS = _names("thead tbody tfoot")
-PARAGRAPHS = HEADINGS | LISTS | _names("p blockquote pre dl figure table hr")
+PREFORMATTED = _names("pre listing xmp plaintext")
+PARAGRAPHS = HEADINGS | LISTS | PREFORMATTED | _names("p blockquote dl figure table hr")
 BLOCKS = PARAGRAPHS | _names(
     "address article aside center dd details dialog div dt fieldset figcaption footer form header"
     " hgroup legend li main nav search section summary"
 )
 _TABLE_PARTS = CELLS | ROW_GROUPS | _names("tr caption colgroup")
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
-_RAW_TEXT = _names("script style title iframe noembed noframes noscript")
-_UNSEEN = _RAW_TEXT | _names("template datalist rp audio video canvas svg")
-_SCOPE = CELLS | _names("table caption template object button")
+_FORMATTING = _names("a b big code em font i nobr s small strike strong tt u")
+_FOREIGN = _names("svg math")
+_UNSEEN_TEXT = _names("script style title iframe noembed noframes noscript")
+_RAW_TEXT = _UNSEEN_TEXT | _names("textarea xmp plaintext")
+_UNSEEN = _UNSEEN_TEXT | _names("template datalist rp audio video canvas svg")
+_SCOPE = CELLS | _names("table caption template object")
+_PARAGRAPH_SCOPE = _SCOPE | {"button"}
+_CONTAINERS = BLOCKS | _names("button object select")
 
 # Start tags that end an open element: which ones they end, and where the search for it stops.
 _IMPLIED_ENDS = {
@@ -35,15 +43,23 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(("option", "optgroup"), (_names("option"), _SCOPE | {"select"})),
     **dict.fromkeys(HEADINGS, (HEADINGS, _SCOPE | BLOCKS)),
     "a": (_names("a"), _SCOPE | BLOCKS),
+    "button": (_names("button"), _SCOPE),
 }
 
-# As in browsers, elements nested deeper than this become siblings. No text is lost.
-_MAX_DEPTH = 128
+# End tags that close all inside their element: which ones they match, and where the search stops.
+_CLOSING_ENDS = {
+    **{tag: ({tag}, _SCOPE) for tag in _CONTAINERS},
+    **{tag: ({tag}, {"table"}) for tag in _TABLE_PARTS},
+    **{tag: ({tag}, ()) for tag in _UNSEEN | {"table"}},
+    **dict.fromkeys(HEADINGS, (HEADINGS, _SCOPE)),
+    "li": _IMPLIED_ENDS["li"],
+    "p": ({"p"}, _PARAGRAPH_SCOPE),
+}
 
 
 @dataclass(slots=True)
 class Element:
-    """An element with its inline `style`. Nothing inside a `removed` one is kept."""
+    """An element with its `style`. Nothing inside a `removed` one is kept."""
 
     tag: str
     attributes: dict[str, str | None] = field(default_factory=dict)
@@ -52,124 +68,183 @@ class Element:
     invisible: bool = False
     children: list["Element | str"] = field(default_factory=list)
 
+    @property
+    def is_folded(self) -> bool:
+        """Whether only the element's first summary shows."""
+        return self.tag == "details" and "open" not in self.attributes
 
-def visible_tree(html: str) -> Element:
-    """Parse any string. Tags, the `hidden` attribute and styles decide what is visible.
 
-    A style element applies to the elements that follow it.
-    """
-    builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n"))
-    builder.close()
-    return builder.root
+def visible_tree(html: str) -> Element:
+    """Parse any string, to any depth. Tags, attributes and styles decide what is visible."""
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n")
+    # The parser fails on a character code of thousands of digits, which names nothing.
+    html = re.sub(r"&#[0-9]{100,};?", "\ufffd", html)
+    builder = _TreeBuilder(html, Sheets())
+    if builder.has_late_rules:
+        builder = _TreeBuilder(html, builder.sheets)
+    return Element("body") if builder.root.removed else builder.root
+
+
+class _OpenElements:
+    """The elements not yet ended. They are also listed by tag, so no search walks through them."""
+
+    def __init__(self, root: Element):
+        self._stack: list[Element | None] = [root]
+        self._depths: dict[str, list[int]] = {}
+        self.top = root
+
+    def push(self, element: Element) -> None:
+        self._depths.setdefault(element.tag, []).append(len(self._stack))
+        self._stack.append(element)
+        self.top = element
+
+    def find(self, tags: Collection[str], barriers: Collection[str] = ()) -> int:
+        """The depth of the innermost of `tags`, or 0 if there is none or it holds a barrier."""
+        if self.top.tag in tags:
+            return len(self._stack) - 1
+        found = self._depths.keys() & tags
+        depth = max([self._depths[tag][-1] for tag in found]) if found else 0
+        return 0 if depth and barriers and self.find(barriers) > depth else depth
+
+    def at(self, depth: int) -> Element:
+        return self._stack[depth]
+
+    def end_from(self, depth: int) -> list[Element]:
+        """End the element at `depth` and all inside it. Returns them, the innermost first."""
+        ended = []
+        while len(self._stack) > depth or self._stack[-1] is None:
+            if element := self._stack.pop():
+                self._unlist(element.tag)
+                ended.append(element)
+        self.top = self._stack[-1]
+        return ended
+
+    def end_alone(self, depth: int) -> None:
+        """End the innermost element of some tag, and leave open those inside it."""
+        self._unlist(self._stack[depth].tag)
+        self._stack[depth] = None
+
+    def _unlist(self, tag: str) -> None:
+        self._depths[tag].pop()
+        if not self._depths[tag]:
+            del self._depths[tag]
 
 
 class _TreeBuilder(HTMLParser):
+    """Parses a page. `has_late_rules` tells that a sheet came after an element it might name."""
+
     CDATA_CONTENT_ELEMENTS = tuple(_RAW_TEXT)
 
-    def __init__(self):
+    def __init__(self, html: str, sheets: Sheets):
         super().__init__()
-        self.root = Element("body")
-        self._open = [self.root]
-        self._sheets = Sheets()
-
-    def feed(self, data: str) -> None:
-        # The base class fails on a character code of thousands of digits, which names nothing.
-        super().feed(re.sub(r"&#[0-9]{100,};?", "\ufffd", data))
-
-    def close(self) -> None:
-        # A page that breaks off inside a tag or comment shows none of it.
-        if re.match(r"<[A-Za-z!/?]", self.rawdata):
-            self.rawdata = ""
-        super().close()
+        self.root, self.sheets = Element("body"), sheets
+        self.has_late_rules = self._has_names = False
+        self._open = _OpenElements(self.root)
+        self.feed(html)
+        # Raw text runs to the end of a page that breaks off, but a torn tag or comment is dropped.
+        if self.cdata_elem:
+            self.handle_data(self.rawdata)
+        elif not re.match(r"<[A-Za-z!/?]", self.rawdata):
+            self.close()
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         return self.parse_bogus_comment(i)
 
     def handle_data(self, data: str) -> None:
-        parent = self._open[-1]
-        if not (parent.removed or parent.invisible):
-            parent.children.append(data)
-        elif parent.tag == "style" and not self._open[-2].removed:
-            self._sheets.add(data, parent.attributes.get("media"))
+        parent = self._open.top
+        if not (parent.removed or parent.invisible or parent.is_folded):
+            is_escaped = parent.tag == "textarea"
+            parent.children.append(unescape(data.removeprefix("\n")) if is_escaped else data)
+        elif parent.tag == "style" and not self._open.find({"template"}):
+            n_rules = self.sheets.n_rules
+            self.sheets.add(data, parent.attributes.get("media"))
+            self.has_late_rules |= self._has_names and self.sheets.n_rules > n_rules
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        # Whatever belongs in a head is unseen or empty, so these three need no nodes.
-        if tag in ("html", "head", "body"):
-            return
-        if tag in _IMPLIED_ENDS:
-            self._end(*_IMPLIED_ENDS[tag])
-        if tag in BLOCKS:
-            self._end(("p",), _SCOPE)
-        if tag in _TABLE_PARTS and not self._make_room_in_table(tag):
-            tag = "div"
-        self._start(tag, dict(reversed(attrs)))
+        attributes = dict(reversed(attrs))
+        if tag in ("html", "body"):
+            page = self._element(tag, attributes, self.root)
+            self.root.removed, self.root.invisible = page.removed, page.invisible
+        # Whatever belongs in a head is unseen or empty, so it needs no node.
+        elif tag != "head":
+            if tag in _IMPLIED_ENDS:
+                self._end(*_IMPLIED_ENDS[tag])
+            if tag in BLOCKS:
+                self._end(_FOREIGN, {"foreignobject"})
+                self._end(*_CLOSING_ENDS["p"])
+            if tag in _TABLE_PARTS and not self._make_room_in_table(tag):
+                tag = "div"
+            self._start(tag, attributes)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        """Outside SVG and MathML, the slash closes nothing."""
         self.handle_starttag(tag, attrs)
-        if tag not in _VOID:
-            self.handle_endtag(tag)
+        if self._open.find(_FOREIGN):
+            self._end({tag}, _FOREIGN)
+        elif tag in _RAW_TEXT:
+            self.set_cdata_mode(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _UNSEEN or tag == "table":
-            self._end((tag,), ())
-        elif tag in _TABLE_PARTS:
-            self._end((tag,), ("table",))
-        elif tag in BLOCKS:
-            if not self._end((tag,), _SCOPE) and tag == "p":
-                self.handle_startendtag("p", [])
-        elif tag == "br":
+        if tag == "br":
             self._start("br", {})
-        else:
+        elif tag not in _CLOSING_ENDS:
             self._end_inline(tag)
-
-    def _start(self, tag: str, attributes: dict[str, str | None]) -> None:
-        parent = self._open[-1]
-        style = declarations(attributes.get("style") or "")
+        elif not self._end(*_CLOSING_ENDS[tag]) and tag == "p":
+            self._start("p", {})
+            self.handle_endtag("p")
+
+    def _element(self, tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
+        style = declarations(attributes["style"]) if attributes.get("style") else {}
+        if "class" in attributes or "id" in attributes:
+            self._has_names = True
+            style = self.sheets.style_of(attributes) | style
         element = Element(tag, attributes, style, invisible=parent.invisible)
-        if "visibility" in style and style["visibility"] != "inherit":
-            element.invisible = style["visibility"] in ("hidden", "collapse")
+        if style.get("visibility", "inherit") != "inherit":
+            element.invisible = style["visibility"] in HIDING["visibility"]
         element.removed = (
             parent.removed
             or tag in _UNSEEN
             or "hidden" in attributes
-            or style.get("display") == "none"
-            or ("display" not in style and self._sheets.hide(attributes))
+            or style.get("display") in HIDING["display"]
             or (tag == "dialog" and "open" not in attributes)
+            or (parent.is_folded and (tag != "summary" or bool(parent.children)))
         )
+        return element
+
+    def _start(self, tag: str, attributes: dict[str, str | None]) -> None:
+        parent = self._open.top
+        element = self._element(tag, attributes, parent)
         if not element.removed:
             parent.children.append(element)
-        begins_hiding = element.removed and not parent.removed
-        if tag not in _VOID and (len(self._open) < _MAX_DEPTH or begins_hiding):
-            self._open.append(element)
-
-    def _depth_of(self, tags, barriers) -> int:
-        """The depth of the innermost open one of `tags`, or 0 if a barrier comes first."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                return depth
-            if self._open[depth].tag in barriers:
-                break
-        return 0
-
-    def _end(self, tags, barriers) -> bool:
-        if depth := self._depth_of(tags, barriers):
-            del self._open[depth:]
+        if tag not in _VOID:
+            self._open.push(element)
+
+    def _end(self, tags: Collection[str], barriers: Collection[str]) -> bool:
+        if depth := self._open.find(tags, barriers):
+            self._open.end_from(depth)
         return bool(depth)
 
     def _end_inline(self, tag: str) -> None:
-        """Visible blocks that began inside the element stay open, as in <b><p></b>."""
-        if depth := self._depth_of((tag,), _SCOPE):
-            inside = self._open[depth + 1 :]
-            self._open[depth:] = [e for e in inside if e.tag in BLOCKS and not e.removed]
+        """Blocks that began inside the element stay open, and only formatting ends around them."""
+        if not (depth := self._open.find({tag}, _SCOPE)):
+            return
+        element = self._open.at(depth)
+        if element is self._open.top or self._open.find(_CONTAINERS) < depth:
+            self._open.end_from(depth)
+        elif tag in _FORMATTING and (element.style or "hidden" in element.attributes):
+            # What follows in those blocks must no longer take its visibility from the element.
+            for inner in reversed(self._open.end_from(depth)[:-1]):
+                self._start(inner.tag, inner.attributes)
+        elif tag in _FORMATTING:
+            self._open.end_alone(depth)
 
     def _make_room_in_table(self, tag: str) -> bool:
         """End what is open inside the part's parent, and imply a cell's row. Needs a table."""
         parents = {"table"}
         if tag == "tr" or tag in CELLS:
             parents |= ROW_GROUPS | ({"tr"} if tag in CELLS else set())
-        if depth := self._depth_of(parents, ("template",)):
-            del self._open[depth + 1 :]
-            if tag in CELLS and self._open[-1].tag != "tr":
+        if depth := self._open.find(parents, {"template"}):
+            self._open.end_from(depth + 1)
+            if tag in CELLS and self._open.top.tag != "tr":
                 self._start("tr", {})
         return bool(depth)

@@ -38,6 +38,19 @@ CASES = {
         "s\na   b  e\ncc  d",
     ),
     "wide characters": ("<table><tr><td>漢字<td>a<tr><td>x<td>b</table>", "漢字  a\nx     b"),
+    "an unclosed button": ("<div hidden><button>a</div><p>rest", "rest"),
+    "another heading's end": ("<h1>T</h2>text", "T\n\ntext"),
+    "a text area": ("<textarea><b>x</b> &lt;</textarea><xmp><i>&lt;", "<b>x</b> <\n\n<i>&lt;"),
+    "details": (
+        "<details>x<summary>S</summary><p>y</details><details open><summary>T</summary>z</details>",
+        "S\nT\nz",
+    ),
+    "a hidden body": ("<body hidden>x", ""),
+    "a slash": ("<div hidden/>x</div>y<svg><g/></svg><svg/>z<script/>x</script>", "yz"),
+    "an unclosed drawing": ("<svg><g>x<p>a", "a"),
+    "a sheet on visibility": ("<style>.h{visibility:hidden}</style><i class=h>x</i>a", "a"),
+    "a late sheet": ("<p class=h>x<p>a<style>.h{display:none}</style>", "a"),
+    "misnested and hidden": ("<b><div hidden>x</b>x</div>a<i hidden><p>x</i>b</p>c", "a\n\nb\n\nc"),
     "torn": ("\ufeffa<![odd]>b&#" + "9" * 5_000 + ";<a href='", "ab\ufffd"),
 }
 
