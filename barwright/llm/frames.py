@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,20 @@ def row_key(*content: str) -> Column:
     return F.struct("doc_id", F.xxhash64(*content)).cast("struct<doc_id: bigint, digest: bigint>")
 
 
+def stored_position(rows: DataFrame) -> Column:
+    """A number that rises in the order in which a Parquet table's rows were written.
+
+    A scan takes files by size, so this goes by the task number in a file's name. Rows that are
+    not read from files are numbered as they come.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    task = F.regexp_extract(file.file_name, r"^part-(\d{1,6})", 1).try_cast("bigint")
+    return F.shiftleft(F.nvl(task, F.lit(0)), 40) + file.row_index
+
+
 def attach(rows: DataFrame, decisions: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join narrow decisions, one per key, to wide rows, which are shuffled once and not sorted."""
     return rows.join(decisions.hint("shuffle_hash"), key, how)

@@ -38,11 +38,26 @@ class Mix(NamedTuple):
 
     documents: DataFrame
     schedule: DataFrame
+    block_size: int
 
     def usage(self) -> DataFrame:
-        """`documents` with `taken`: the units that the schedule takes of each, repeats counted."""
-        taken = self.schedule.groupBy("row").agg(*named(taken="sum(length)"))
-        return self.documents.join(taken, "row", "left").fillna(0, "taken")
+        """`documents` with the units `taken` of each, repeats counted, and their `slots`."""
+        taken = self.schedule.groupBy("row").agg(
+            *named(taken="sum(length)", slots="sort_array(collect_set(slot))")
+        )
+        joined = self.documents.join(taken, "row", "left").fillna(0, "taken")
+        return joined.withColumn("slots", F.expr("nvl(slots, array())"))
+
+    def whole_documents(self) -> DataFrame:
+        """A `key` and a `position` for each pass that takes at least half of a document.
+
+        Positions are distinct and rise along the schedule.
+        """
+        passes = self.schedule.groupBy("row", "epoch").agg(
+            *named(taken="sum(length)", position=f"min(slot * {self.block_size} + offset)")
+        )
+        counted = passes.join(self.documents, "row").where("2 * taken >= size")
+        return counted.select("key", "position")
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -96,25 +111,25 @@ def plan_mix(
     return Mix(
         placed.select("row", "key", "doc_id", "source", "size", "source_size", "target"),
         schedule.select("slot", "offset", "row", "doc_id", "source", "epoch", "start", "length"),
+        block_size,
     )
 
 
-def mix_documents(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
+def mix_documents(
+    docs: DataFrame, weights: DataFrame, position_as: str | None = None, **options
+) -> DataFrame:
     """The rows of `docs`, each as often as `plan_mix` takes it, with all their columns.
 
-    Documents stay whole: the one in which a source's share ends counts if half of it is taken.
+    Documents stay whole, however long: the one in which a source's share ends counts if half of
+    it is taken. The new column `position_as` tells where in the schedule each copy begins; read
+    in that order, the result keeps to the weights all along. Null and empty texts go. The null
+    source is a source, and repeated rows and rows with a null id are documents of their own.
     """
-    key, copies = unused_name(docs, "key"), unused_name(docs, "copies")
-    taken = (
-        plan_mix(docs, weights, **options)
-        .usage()
-        .where("size > 0 AND 2 * taken >= size")
-        .groupBy(F.col("key").alias(key))
-        .agg(F.expr("sum((2 * taken + size) div (2 * size))").alias(copies))
-    )
-    chosen = attach(docs.withColumn(key, row_key("text", "source")), taken, key)
-    repeated = F.explode(F.sequence(F.lit(1), copies))
-    return chosen.dropDuplicates([key]).withColumn(copies, repeated).drop(key, copies)
+    key = unused_name(docs, "key")
+    copies = plan_mix(docs, weights, **options).whole_documents()
+    copies = copies.toDF(key, position_as) if position_as else copies.select(copies.key.alias(key))
+    keyed = docs.withColumn(key, row_key("text", "source")).repartition(key)
+    return attach(keyed.dropDuplicates([key]), copies, key).drop(key)
 
 
 def _weigh_sources(rows: DataFrame, weights: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -26,6 +26,7 @@ _PIECES = pa.schema(
         "start": pa.int64(),
         "length": pa.int64(),
         "token_ids": pa.binary(),
+        "position": pa.int64(),
     }
 )
 _SLOTS = pa.schema(
@@ -36,18 +37,23 @@ _SLOTS = pa.schema(
 _TOKENS_PER_BATCH = 2**20
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, position: Column | None = None
+) -> DataFrame:
     """The pieces of `cut_documents` with the places that `pack_pieces` gives them."""
-    return pack_pieces(cut_documents(docs, tokenizer_path, capacity, end_id), capacity)
+    pieces = cut_documents(docs, tokenizer_path, capacity, end_id, position)
+    return pack_pieces(pieces, capacity, by_position=position is not None)
 
 
-def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
+def cut_documents(
+    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, position: Column | None = None
+) -> DataFrame:
     """Encode each text, append `end_id`, and cut it only if it is longer than `capacity`.
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before the piece), `length`
     and `token_ids` (little-endian unsigned 32-bit). All pieces but a document's first are full.
     A null or empty text is one piece, the end id. Every row is cut, whether it is repeated or
-    has a null id. Other columns are ignored.
+    has a null id. Other columns are ignored, but pieces take a given `position` along.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -56,27 +62,36 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: i
 
     def pieces_of(batch: pa.RecordBatch) -> Iterator[tuple]:
         encoded = encoder().encode(batch["text"], end_id)
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
+        tags = (batch[name].to_pylist() for name in ("doc_id", "position"))
+        for doc_id, place, ids in zip(*tags, encoded, strict=True):
             ends = reversed(range(len(ids) // width, 0, -capacity))
             for piece, (start, end) in enumerate(itertools.pairwise([0, *ends])):
-                yield doc_id, piece, start, end - start, ids[start * width : end * width]
+                yield doc_id, piece, start, end - start, ids[start * width : end * width], place
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = itertools.chain.from_iterable(map(pieces_of, batches))
         for rows in itertools.batched(pieces, _TOKENS_PER_BATCH // max(capacity, 64) + 1):
             yield pa.record_batch(list(zip(*rows, strict=True)), _PIECES)
 
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
+    texts = docs.select(
+        *named(doc_id="bigint(doc_id)", text="string(text)"),
+        F.lit(position).cast("bigint").alias("position"),
+    )
+    pieces = texts.mapInArrow(cut, from_arrow_schema(_PIECES))
+    return pieces.drop("position") if position is None else pieces
 
 
-def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, by_position: bool = False) -> DataFrame:
     """Add `sequence_id` and `offset` to rows with a `doc_id` and a `length` of 1 to `capacity`.
 
     Any other length, or none, is an error. Offsets run from 0 without gaps; sequence ids have
     gaps. Pieces of equal length are placed in `doc_id` order, nulls first, and a repeated row
     gets a place of its own. Other columns are kept, unless they have the name of an added one.
 
+    With `by_position`, the column `position` takes the place of `doc_id`, and each sequence gets
+    that of its first piece as `sequence_position`. Read in order of that and of `sequence_id`,
+    the sequences follow the order of the documents, such as the schedule of a mix.
+
     Only the histogram of lengths is collected, and the broadcast plan is bounded by `capacity`
     too. Full pieces are sequences as they stand and are never shuffled.
     """
@@ -93,13 +108,15 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     slots = pieces.sparkSession.createDataFrame(pa.Table.from_pylist([*_slots(patterns)], _SLOTS))
 
     short = stored.where(F.col("length") < capacity)
-    lengths = short.select("length", "doc_id", row)
+    order = "position" if by_position else "doc_id"
+    lengths = short.select("length", order, row)
     places = (
-        running_total(lengths, "rank", F.lit(1), ["doc_id", row], keys=["length"])
+        running_total(lengths, "rank", F.lit(1), [order, row], keys=["length"])
         .join(F.broadcast(slots), "length")
         .where("rank >= first_rank AND rank < end_rank")
         .select(
             row,
+            order,
             *named(
                 sequence_id="first_sequence + (rank - first_rank) div copies",
                 offset="first_offset + (rank - first_rank) % copies * length",
@@ -110,7 +127,12 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     full = stored.where(F.col("length") == capacity).withColumns(
         {"sequence_id": F.col(row) + n_shared, "offset": F.lit(0).cast("bigint")}
     )
-    return attach(short, places, row).drop(row).union(full.drop(row))
+    if by_position:
+        leading = F.expr("first(position) OVER (PARTITION BY sequence_id ORDER BY offset)")
+        places = places.withColumn("sequence_position", leading)
+        short = short.drop("sequence_position")
+        full = full.withColumn("sequence_position", F.col("position"))
+    return attach(short, places.drop(order), row).drop(row).unionByName(full.drop(row))
 
 
 def _slots(patterns: list[Pattern]) -> Iterator[dict]:
@@ -134,13 +156,18 @@ def _slots(patterns: list[Pattern]) -> Iterator[dict]:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its `token_ids`, and the `doc_ids` and `offsets` of its pieces."""
+    """One row per sequence: its `token_ids`, and the `doc_ids` and `offsets` of its pieces.
+
+    A null id is listed like any other, and a repeated document once for each of its pieces. Of
+    the other columns only `sequence_position` is kept.
+    """
+    keys = [name for name in ("sequence_id", "sequence_position") if name in packed.columns]
     in_order = named(pieces="array_sort(collect_list(struct(offset, doc_id, token_ids)))")
     return (
-        packed.groupBy("sequence_id")
+        packed.groupBy(*keys)
         .agg(*in_order)
         .select(
-            "sequence_id",
+            *keys,
             *named(
                 doc_ids="pieces.doc_id",
                 offsets="pieces.offset",

@@ -137,10 +137,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix of the sources takes, beside its source's target."""
+    """How many words of each document a mix of the sources takes, and in which of its slots."""
     docs = read_documents(spark, data_dir)
     usage = plan_mix(docs, cyclic_weights(docs, WEIGHT_CYCLE)).usage()
-    return usage.select("doc_id", "size", "source_size", "target", "taken")
+    return usage.select("doc_id", "size", "source_size", "target", "taken", "slots")
 
 
 def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
