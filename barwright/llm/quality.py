@@ -19,12 +19,14 @@ from pyspark.sql.pandas.types import from_arrow_type
 from barwright.llm.frames import WORD
 from barwright.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
 from barwright.llm.tasks import each_text
+from barwright.sources.scratch import materialize
 
 REPEAT_WINDOW = 8
+MIN_WORDS = 20
 MIN_PROBABILITY = 0.5
 
 # Too short to judge, or mostly repetition. Such a text is not kept, however the rules vote.
-BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
+BASE_FAILED = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > 30 * n_words"
 
 SYMBOLS = "#*$%&|<>"
 SENTENCE_ENDS = ".!?\"'”»。"
@@ -160,7 +162,10 @@ def judge_texts(
     rules: Mapping[str, Rule] = RULES,
     min_probability: float = MIN_PROBABILITY,
 ) -> DataFrame:
-    """Add `quality`, the probability of being good, then `base_failed` and the verdict `kept`."""
+    """Add `quality`, the probability of being good, then `base_failed` and the verdict `kept`.
+
+    Columns of these three names are replaced, and all others kept.
+    """
     weights = zip(rules.values(), model.weights(BAD), model.weights(GOOD), strict=True)
     log_odds = sum(
         (_by_vote(rule, float(bad), float(good), 0.0) for rule, bad, good in weights),
@@ -177,11 +182,13 @@ def drop_low_quality(
     """The rows that `judge_texts` keeps, unchanged, under a model fitted on all of `docs`.
 
     Null and empty texts have no words, so they go. Repeated rows each count in the fit and share
-    their verdict; ids are not looked at. Texts are read twice and never shuffled.
+    their verdict; ids are not looked at. A very long text is measured whole, and other columns are
+    kept under any name. Texts are measured once, stored beside their signals, and never shuffled.
     """
-    model = fit_rules(measure_texts(docs.select("text")), rules)
-    measured = measure_texts(docs.select(F.struct("*").alias("row"), "text"))
-    return judge_texts(measured, model, rules, min_probability).where("kept").select("row.*")
+    measured = measure_texts(docs.select(F.struct("*").alias("row"), "text")).drop("text")
+    measured = materialize(measured)
+    judged = judge_texts(measured, fit_rules(measured, rules), rules, min_probability)
+    return judged.where("kept").select("row.*")
 
 
 def _by_vote(rule: Rule, bad: float, good: float, abstained: float) -> Column:
