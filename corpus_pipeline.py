@@ -7,11 +7,11 @@ the last return the columns of the documents.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.llm.frames import WORD, unused_name
+from barwright.llm.frames import WORD, stored_position, unused_name
 from barwright.llm.line_dedup import remove_boilerplate
 from barwright.llm.mixing import cyclic_weights, mix_documents
 from barwright.llm.packing import pack_documents
-from barwright.llm.quality import drop_low_quality
+from barwright.llm.quality import MIN_WORDS, drop_low_quality
 from barwright.llm.queries import (
     SEQUENCE_END_ID,
     SEQUENCE_TOKENS,
@@ -25,15 +25,21 @@ from barwright.sources.scratch import Scratch
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the weighted rules reject, null and empty ones among them."""
+    """Drop the documents that the weighted rules reject, null and empty ones among them.
+
+    A very long text is judged whole, repeated rows share their verdict, and ids may be null.
+    Other columns pass under any name.
+    """
     return drop_low_quality(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that many sources share, and the documents that this leaves without a word.
+    """Remove lines that many sources share, and the documents that this leaves too short to keep.
 
     The first document with such a line keeps it, so a widely copied text is not lost. `n_chars`
-    follows a changed text. A document that loses no line passes as it is, even a null one.
+    follows a changed text. A document that loses no line passes as it is, even a null or empty
+    one. A very long text is searched whole, repeated rows fare alike, and null is a source of its
+    own. Other columns pass under any name.
     """
     removed = unused_name(docs, "n_lines_removed")
     cleaned = remove_boilerplate(docs, keep_first=True, count_as=removed)
@@ -41,28 +47,40 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     if "n_chars" in docs.columns:
         n_chars = F.when(is_unchanged, F.col("n_chars")).otherwise(F.length("text"))
         cleaned = cleaned.withColumn("n_chars", n_chars)
-    return cleaned.where(is_unchanged | F.col("text").rlike(WORD)).drop(removed)
+    is_long_enough = F.regexp_count("text", F.lit(WORD)) >= MIN_WORDS
+    return cleaned.where(is_unchanged | is_long_enough).drop(removed)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group. Texts without a word are one group."""
+    """Keep the first document of each SimHash group, and so one of any repeated rows.
+
+    Texts without a word, null ones included, are one group. Every shingle of a very long text
+    counts. Other columns pass under any name.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat whole documents until each source has its share of the words.
 
-    A repeated document keeps its id. Texts without a word go, and null is a source of its own.
+    The rows come in the order of the schedule, so any stretch of them keeps near those shares.
+    A repeated document keeps its id, and a very long one stays whole. Texts without a word go,
+    and null is a source of its own. Other columns pass under any name.
     """
-    return mix_documents(docs, cyclic_weights(docs, WEIGHT_CYCLE))
+    position = unused_name(docs, "position")
+    mixed = mix_documents(docs, cyclic_weights(docs, WEIGHT_CYCLE), position_as=position)
+    return mixed.orderBy(position).drop(position)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, repeats included, as pieces with their places in sequences.
 
-    A null or empty text is just the end id.
+    In order of `sequence_position` and `sequence_id`, the sequences follow the order in which the
+    documents were stored. A null or empty text is just the end id, and a very long one fills many
+    sequences. Other columns are ignored.
     """
-    return pack_documents(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, SEQUENCE_END_ID)
+    settings = tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, SEQUENCE_END_ID
+    return pack_documents(docs, *settings, position=stored_position(docs))
 
 
 STAGES = [
