@@ -43,11 +43,15 @@ class ViterbiCounter:
         self._byte_fallback = byte_fallback
         # If no piece reaches into the next word, every path passes through every word's start.
         self._by_word = SPACE_MARK in scores and all(map(_WORD.fullmatch, scores))
+        # But a word's best path is the same wherever it stands only while no sum is rounded.
+        all_scores = (*scores.values(), self._unknown_score)
+        finest = max(float(score).as_integer_ratio()[1] for score in all_scores)
+        self._longest_exact = 2**53 / finest / max(map(abs, all_scores))
         self._count_cached = functools.lru_cache(_CACHED_WORDS)(self._count_best_path)
 
     def count(self, text: str) -> int:
         """The number of tokens in a whole text."""
-        if not self._by_word:
+        if not self._by_word or len(text) > self._longest_exact:
             return self._count_best_path(text)
         cached, uncached = self._count_cached, self._count_best_path
         return sum(
@@ -106,8 +110,8 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
 
     Pieces, scores and the normaliser come from a SentencePiece model file. If that model merges
     pairs, its vocabulary is still segmented as a unigram one, and the counts differ from its own.
-    A null or empty text has no tokens. Each row is counted on its own, and other columns are
-    kept, except one named `n_tokens`.
+    A null or empty text has no tokens, and a very long one is counted whole. Each row is counted
+    on its own, and other columns are kept, except one named `n_tokens`.
     """
     loaded = once_per_worker(docs.sparkSession, _load_model, Path(model_path).read_bytes())
 

@@ -12,6 +12,8 @@ from barwright.llm.token_counts import ViterbiCounter, count_tokens, piece_score
 from barwright.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import assert_clashes_kept, documents, odd_rows, prose, with_clashes
 
+PIECES = st.text("ab▁é", min_size=1, max_size=3)
+
 
 def library_model(scores: dict[str, float], byte_fallback: bool) -> Unigram:
     reserved = ["<unk>", *(f"<0x{byte:02X}>" for byte in range(256))]
@@ -20,14 +22,13 @@ def library_model(scores: dict[str, float], byte_fallback: bool) -> Unigram:
 
 # Few letters and few scores make ties common, and leave some letters out of the vocabulary.
 @given(
-    st.dictionaries(
-        st.text("ab▁é", min_size=1, max_size=3), st.sampled_from([-1.0, -2.0, -3.0]), min_size=1
-    ),
+    st.dictionaries(PIECES, st.sampled_from([-1.0, -2.0, -3.0]), min_size=1)
+    | st.dictionaries(PIECES, st.sampled_from([-0.1, -0.2, -0.3, -0.6, -0.8]), min_size=1),
     st.lists(st.text("ab▁é🙂", max_size=14), min_size=3, max_size=6),
     st.booleans(),
     st.booleans(),
 )
-@settings(max_examples=700, deadline=None, derandomize=True)
+@settings(max_examples=1_400, deadline=None, derandomize=True)
 def test_ties_and_unknown_characters_follow_the_library(scores, texts, byte_fallback, by_word):
     if by_word:
         scores = {"▁": -2.0} | {p: s for p, s in scores.items() if "▁" not in p.lstrip("▁")}
@@ -40,6 +41,12 @@ def test_of_two_equally_good_paths_the_longer_last_piece_wins():
     assert ViterbiCounter(scores, byte_fallback=False).count("abcd") == 3
 
 
+def test_a_tie_that_rounding_breaks_depends_on_the_words_before_it():
+    scores, text = {"▁": -0.7, "a": -0.6, "b": -0.2, "ab": -0.8}, "▁ab▁ab"
+    expected = len(library_model(scores, byte_fallback=False).tokenize(text))
+    assert ViterbiCounter(scores, byte_fallback=False).count(text) == expected == 5
+
+
 def test_odd_rows_are_counted_with_a_real_vocabulary(spark, tmp_path):
     rng = random.Random(3)
     rows = [*odd_rows(), *((n, prose(rng, 80).replace("of ", "of   ")) for n in range(20))]
