@@ -1,12 +1,12 @@
-"""Run one corpus job over a data folder and store its result as Parquet."""
+"""Run one corpus job over a data folder, and store its report or the training data it makes."""
 
 import argparse
 from collections.abc import Sequence
 
-from barwright.llm import queries
+from barwright.llm import exports, queries
 from barwright.session import get_session
 
-JOBS = (
+REPORTS = (
     queries.page_texts,
     queries.quality_verdicts,
     queries.texts_without_boilerplate,
@@ -22,19 +22,31 @@ JOBS = (
     queries.tokenizer_alignment,
 )
 
+EXPORTS = (
+    exports.token_store,
+    exports.training_sequences,
+    exports.infilling_texts,
+    exports.piece_ids,
+    exports.aligned_tokens,
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the command line names. An existing output folder is an error."""
+    """Run the job that the command line names. An existing result is an error."""
     parser = argparse.ArgumentParser(prog="python -m barwright.llm", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in (*REPORTS, *EXPORTS):
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("output", help="a new folder for the result")
         command.set_defaults(job=job)
     options = parser.parse_args(arguments)
-    options.job(get_session(options.master), options.data_dir).write.parquet(options.output)
+    spark = get_session(options.master)
+    if options.job in EXPORTS:
+        options.job(spark, options.data_dir, options.output)
+    else:
+        options.job(spark, options.data_dir).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -76,13 +76,15 @@ class _Format(NamedTuple):
 
     def merge(self, batches: Iterator[pa.RecordBatch]) -> _Merged:
         """Stored pieces with their overlaps, so few at a time that they stay in the CPU's cache."""
-        kind = np.min_scalar_type(self.n_ids)
         for batch in batches:
             for rows in ragged.slices(pc.binary_length(batch["a"]).to_numpy(), _BYTES_PER_SLICE):
-                some = batch[rows]
-                a = Side(*ragged.flatten(some["a"], kind), some["a_start"].to_numpy(), self.a_widths)
-                b = Side(*ragged.flatten(some["b"], kind), some["b_start"].to_numpy(), self.b_widths)
-                yield some, Overlaps(a, b)
+                a = self._side(batch[rows], "a", self.a_widths)
+                b = self._side(batch[rows], "b", self.b_widths)
+                yield batch[rows], Overlaps(a, b)
+
+    def _side(self, pieces: pa.RecordBatch, name: str, widths: np.ndarray) -> Side:
+        ids, bounds = ragged.flatten(pieces[name], np.min_scalar_type(self.n_ids))
+        return Side(ids, bounds, pieces[f"{name}_start"].to_numpy(), widths)
 
 
 class Alignment:
@@ -120,9 +122,8 @@ class Alignment:
             for some in _batched_by_size(pieces, lambda piece: len(piece[-1]), _BYTES_PER_BATCH):
                 yield pa.record_batch(list(zip(*some, strict=True)), _PIECES)
 
-        texts = docs.select(
-            *named(row="monotonically_increasing_id()", doc_id="bigint(doc_id)", text="string(text)")
-        )
+        texts = docs.select(*named(doc_id="bigint(doc_id)", text="string(text)"))
+        texts = texts.withColumn("row", F.monotonically_increasing_id())
         self._pieces = materialize(texts.mapInArrow(cut, from_arrow_schema(_PIECES)), "zstd")
 
     def links(self) -> DataFrame:

@@ -35,7 +35,7 @@ def remove_boilerplate(
 
     Every row is returned, with its other columns. A null text stays null, and a text that loses
     all its lines is empty. The null site counts as one site. Repeated rows add no sites and get
-    the same result, and null ids come first.
+    the same result, and null ids come first. Very long texts and lines are compared whole.
     """
     key, removed = unused_name(docs, "key"), unused_name(docs, "removed")
     found = _boilerplate_lines(_lines(docs, site), min_sites, sketch_bits)

@@ -101,7 +101,8 @@ class PieceEncoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         encoded, places = self._segments.look_up(ragged.cut(data, cuts))
-        joined = ragged.spell(pa.array(encoded, pa.large_binary()), places, cuts.searchsorted(bounds))
+        table = pa.array(encoded, pa.large_binary())
+        joined = ragged.spell(table, places, cuts.searchsorted(bounds))
         ids, bounds = ragged.flatten(joined, np.int32)
         return (ids, bounds) if self._has_bytes else self._fuse_unknown(ids, bounds)
 
@@ -148,7 +149,8 @@ class PieceDecoder:
         ids = np.where(is_valid, ids, self._library.unk_id()).astype(np.int32)
         rows = [ids[start:end] for start, end in itertools.pairwise(bounds.tolist())]
         spelled = ragged.spell(self._bytes, ids, bounds).to_pylist()
-        texts = [_as_text(raw[self._n_added(row) :]) for row, raw in zip(rows, spelled, strict=True)]
+        starts = map(self._n_added, rows)
+        texts = [_as_text(raw[start:]) for raw, start in zip(spelled, starts, strict=True)]
         _expect(texts, self._library.decode(rows, num_threads=1) if rows else [])
         return texts
 
@@ -168,7 +170,7 @@ def _as_text(raw: bytes) -> str:
     try:
         return raw.decode()
     except UnicodeDecodeError:
-        return _UNDECODABLE.sub("�", raw.decode(errors="surrogateescape"))
+        return _UNDECODABLE.sub("\ufffd", raw.decode(errors="surrogateescape"))
 
 
 def _expect(found: list, expected: list) -> None:

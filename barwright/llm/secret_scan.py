@@ -67,8 +67,9 @@ def scan_secrets(
     """Per row its `doc_id` and `spans`: an array of `kind`, `start` and `end`.
 
     Positions are code points and the end is exclusive. Spans come by start, then in the order
-    of `rules`; those of different rules may overlap. A null or empty text has none. Repeated
-    rows and rows with a null id are each scanned and returned. Other columns are ignored.
+    of `rules`; those of different rules may overlap. A null or empty text has none, and a very
+    long one is scanned whole. Repeated rows and rows with a null id are each scanned and returned.
+    Other columns are ignored.
 
     `index` is a stored `build_index` of the same documents. Without it, only the postings that
     the rules ask for are built. A rule without a mandatory trigram reads every text.

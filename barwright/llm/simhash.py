@@ -51,7 +51,8 @@ def near_duplicate_groups(
     Fingerprints within `max_distance` bits are linked, and a group is all that links reach. No
     link is missed. Null and empty texts have the fingerprint 0, which links like any other.
     Repeated rows are returned as often as they came. A row with a null id takes part, and a
-    group without any id has a null `component_id`. Other columns are ignored.
+    group without any id has a null `component_id`. Every shingle of a very long text votes. Other
+    columns are ignored.
     """
     members = _members(docs, shingle_words, max_distance, block_size)
     groups = (

@@ -2,8 +2,11 @@
 
 import pytest
 
+from barwright.llm.alignment import Alignment
 from barwright.llm.html_text import extract_text
+from barwright.llm.infilling import fill_in_middle
 from barwright.llm.packing import cut_documents
+from barwright.llm.piece_coding import encode_texts
 from barwright.llm.quality import measure_texts
 from barwright.llm.queries import PIECE_MODEL, TOKENIZER
 from barwright.llm.secret_scan import BASE_RULES, scan_secrets
@@ -15,7 +18,10 @@ from barwright.llm.tokenizing import tokenizer_file
 TEXTS = [b"caf\xe9 au lait \xff\xfe token=abcdefghijkl", b"sound text", b"cut off \xe6\xbc", None]
 
 OPERATORS = {
+    "groups": lambda docs: Alignment(docs, *map(tokenizer_file, (TOKENIZER, PIECE_MODEL))).groups(),
     "html": lambda docs: extract_text(docs, "text"),
+    "infilling": fill_in_middle,
+    "piece_ids": lambda docs: encode_texts(docs, tokenizer_file(PIECE_MODEL)),
     "pieces": lambda docs: cut_documents(docs, tokenizer_file(TOKENIZER), 8, 2),
     "quality": lambda docs: measure_texts(docs).drop("text"),
     "secrets": lambda docs: scan_secrets(docs, BASE_RULES),

@@ -4,7 +4,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from barwright.llm.__main__ import main
+from barwright.llm.token_store import TokenStore
 from tests.builders import rows_of
+from tests.llm.corpus import documents, plain_ids, unpack
 
 
 def test_a_job_stores_its_result_and_overwrites_nothing(spark, tmp_path):
@@ -18,3 +20,20 @@ def test_a_job_stores_its_result_and_overwrites_nothing(spark, tmp_path):
         main(arguments)
 
     assert rows_of(spark.read.parquet(f"{tmp_path}/texts")) == [(*page[:2], "1. one\n2. two")]
+
+
+def test_training_data_stays_where_it_was_asked_for(spark, tmp_path):
+    def export(job: str) -> str:
+        main([job, str(tmp_path), f"{tmp_path}/{job}"])
+        return f"{tmp_path}/{job}"
+
+    documents(spark, [(1, "a")]).write.parquet(f"{tmp_path}/documents.parquet")
+    later = spark.newSession()
+
+    stored = TokenStore(later, export("token_store")).documents().first()
+    assert unpack(stored.token_ids) == plain_ids("a", 0)
+    sequence = later.read.parquet(export("training_sequences")).first()
+    assert unpack(sequence.token_ids) == plain_ids("a", 2)
+    assert "a" in later.read.parquet(export("infilling_texts")).first().text
+    assert later.read.parquet(export("piece_ids")).collect() == [(1, [264, 2])]
+    assert later.read.parquet(f"{export('aligned_tokens')}/groups").first().groups == "257|264"
