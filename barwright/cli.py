@@ -12,7 +12,7 @@ from barwright.operators.audit import as_log_lines, audit_records
 from barwright.operators.naming import default_listings
 from barwright.plans.bronze import compact_bronze, import_history
 from barwright.plans.gold import refresh_gold
-from barwright.plans.ingest import ingest_landing
+from barwright.plans.ingest import Load, ingest_landing
 from barwright.plans.rollback import roll_back_loads
 from barwright.plans.silver import refresh_silver
 from barwright.plans.sync import sync_database
@@ -20,6 +20,7 @@ from barwright.plans.warehouse import (
     AUDIT,
     BRONZE_BARS,
     COMMITTED_FILES,
+    DAILY_BARS,
     SILVER_BARS,
     Layout,
     Warehouse,
@@ -29,11 +30,14 @@ from barwright.plans.warehouse import (
 from barwright.queries.registry import QUERIES
 from barwright.schemas import LOAD_KEY
 from barwright.session import get_session
-from barwright.sources.database import CONNECTIONS, BarDatabase
+from barwright.sources.database import BarDatabase
 from barwright.sources.datasets import read_table
 from barwright.sources.export import export_contract_files
+from barwright.sources.gold_database import GOLD_TABLE, GoldDatabase
+from barwright.sources.jdbc import CONNECTIONS
 from barwright.sources.landing import read_delivery
 from barwright.streaming.landing import watch_landing
+from barwright.streaming.monitor import monitor_log
 from barwright.streaming.sink import POLL_SECONDS
 
 _ARGUMENTS = {
@@ -42,6 +46,7 @@ _ARGUMENTS = {
     "archive": {"help": "the folder to which loaded files move"},
     "data": {"help": "a folder of <table>.parquet"},
     "target": {"help": "a folder that does not exist yet"},
+    "text_log": {"help": "the folder to which a load writes its log lines"},
     "url": {"help": "the JDBC address of the database"},
     "loads": {"help": "a SQL condition on source_file and loaded_at"},
     "statement": {"help": "Spark SQL over the bronze, silver and gold schemas"},
@@ -52,6 +57,9 @@ _ARGUMENTS = {
     "--table": {"default": "bars", "help": "the table's name (default: %(default)s)"},
     "--connections": {"type": int, "default": CONNECTIONS, "help": "default: %(default)s"},
     "--log": {"help": "the warehouse that keeps the audit records (default: <archive>.log)"},
+    "--text-log": {"metavar": "FOLDER", "help": "also append the log lines to this folder"},
+    "--gold-table": {"default": GOLD_TABLE, "help": "the table's name (default: %(default)s)"},
+    "--once": {"action": "store_true", "help": "work off what has arrived, and end"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--parts": {"type": int, "nargs": 2, "metavar": ("DAYS", "BUCKETS"), "help": "silver's layout"},
 }
@@ -73,6 +81,10 @@ def _print_lines(lines: DataFrame) -> None:
         print(line, flush=True)
 
 
+def _print_log(load: Load) -> None:
+    _print_lines(as_log_lines(load.audit))
+
+
 def _print_outcomes(verdicts: DataFrame) -> None:
     reason = f"if({IS_LOADED}, NULL, nvl(detail, message))"
     line = f"concat_ws(' ', status, concat_ws('/', nullif(folder, ''), file_name), {reason})"
@@ -119,21 +131,30 @@ def _load_job(spark: SparkSession, args: Namespace) -> dict:
         "archive_dir": args.archive,
         "listings": _listings(spark, args),
         "database": database,
+        "log_dir": args.text_log,
     }
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """load, audit and archive the waiting files, and print one log line for each"""
     job = _load_job(spark, args)
-    _print_lines(as_log_lines(ingest_landing(**job).audit))
+    _print_log(ingest_landing(**job))
     while args.every:
         time.sleep(args.every)
-        _print_lines(as_log_lines(ingest_landing(**job, retry_rejected=False).audit))
+        _print_log(ingest_landing(**job, retry_rejected=False))
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
-    """load, audit and archive files as they arrive, until stopped"""
-    watch_landing(**_load_job(spark, args), poll_seconds=args.poll).awaitTermination()
+    """load, audit and archive files as they arrive, and print one log line for each"""
+    job, poll_seconds = _load_job(spark, args), None if args.once else args.poll
+    watch_landing(**job, poll_seconds=poll_seconds, on_load=_print_log).awaitTermination()
+
+
+def _monitor(spark: SparkSession, args: Namespace) -> None:
+    """follow a text log, and keep each name's outcomes and the rejection alerts current"""
+    running = monitor_log(_open(spark, args), args.text_log, None if args.once else args.poll)
+    while running:
+        running = [query for query in running if not query.awaitTermination(1)]
 
 
 def _load_database(spark: SparkSession, args: Namespace) -> None:
@@ -151,6 +172,16 @@ def _sync_database(spark: SparkSession, args: Namespace) -> None:
     sync_database(_open(spark, args), _database(spark, args))
 
 
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """make a relational table equal to the gold daily bars, changing only the days that differ"""
+    gold = _open(spark, args).gold.snapshot()
+    if DAILY_BARS.name not in gold.folders:
+        raise SystemExit(f"{args.warehouse} has no daily bars yet: run refresh first")
+    database = GoldDatabase(spark, args.url, args.gold_table, args.connections)
+    counts = database.publish(gold.read(DAILY_BARS))
+    print(", ".join(f"{count} {change}" for change, count in counts.items()))
+
+
 def _roll_back(spark: SparkSession, args: Namespace) -> None:
     """withdraw loads from bronze, repair silver and gold, and show the days that changed"""
     warehouse = _open(spark, args)
@@ -188,17 +219,20 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(QUERIES[args.name](spark, args.data), args)
 
 
-_INTO_DATABASE = ["url", "landing", "archive", "--listings", "--table", "--connections", "--log"]
+_LOAD = ["landing", "archive", "--listings", "--text-log"]
+_INTO_DATABASE = ["url", *_LOAD, "--table", "--connections", "--log"]
 
 _COMMANDS = {
     "setup": (_setup, ["warehouse"]),
     "import": (_import, ["warehouse", "data"]),
     "check": (_check, ["landing", "--listings"]),
-    "ingest": (_ingest, ["warehouse", "landing", "archive", "--listings", "--every"]),
-    "watch": (_watch, ["warehouse", "landing", "archive", "--listings", "--poll"]),
+    "ingest": (_ingest, ["warehouse", *_LOAD, "--every"]),
+    "watch": (_watch, ["warehouse", *_LOAD, "--poll", "--once"]),
+    "monitor": (_monitor, ["warehouse", "text_log", "--poll", "--once"]),
     "load-database": (_load_database, [*_INTO_DATABASE, "--every"]),
-    "watch-database": (_watch_database, [*_INTO_DATABASE, "--poll"]),
+    "watch-database": (_watch_database, [*_INTO_DATABASE, "--poll", "--once"]),
     "sync-database": (_sync_database, ["url", "warehouse", "--table", "--connections"]),
+    "publish": (_publish, ["warehouse", "url", "--gold-table", "--connections"]),
     "roll-back": (_roll_back, ["warehouse", "loads", "--output"]),
     "refresh": (_refresh, ["warehouse", "--parts"]),
     "compact": (_compact, ["warehouse"]),

@@ -6,6 +6,7 @@ from barwright.functions.expressions import first_that_applies, named
 from barwright.functions.fields import line_date
 from barwright.operators.naming import check_names, with_contract_window
 from barwright.operators.parsing import parse_lines
+from barwright.sources.scratch import materialize
 
 LOADED = "LOADED"
 IS_LOADED = f"status = '{LOADED}'"
@@ -92,6 +93,12 @@ def lines_of(verdicts: DataFrame, lines: DataFrame, block_lines: int = BLOCK_LIN
     return keyed.join(blocks, ["file_id", "_block"]).drop("_block")
 
 
+def tag_lines(files: DataFrame, lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Like `lines_of`, for files whose lines have not been counted. Only their numbers are read."""
+    sizes = lines.groupBy("file_id").agg(*named(n_lines="max(line_no)"))
+    return lines_of(materialize(files.join(sizes, "file_id")), lines, block_lines)
+
+
 def accepted_bars(verdicts: DataFrame, lines: DataFrame) -> DataFrame:
     """Every line of every accepted file as a typed bar, repeats and impossible values included."""
     return parse_lines(lines_of(verdicts.where(IS_LOADED), lines)).drop("raw_line", "fault")

@@ -173,7 +173,7 @@ def rejection_alerts(
     log: DataFrame, min_failures: int = 5, length: str = "10 minutes", every: str = "5 minutes"
 ) -> DataFrame:
     """The sliding windows in which a file name failed `min_failures` times. Works on streams."""
-    failures = file_outcomes(log).where(_FAILED)
+    failures = read_entry_starts(log).where(f"source_file IS NOT NULL AND {_FAILED}")
     return (
         failures.groupBy("source_file", *named(span=f"window(logged_at, '{length}', '{every}')"))
         .agg(*named(n_failures="count(*)", last_at="max(logged_at)"))

@@ -6,20 +6,22 @@ from barwright.functions.expressions import named
 from barwright.operators.chunked import DAY
 from barwright.plans.bronze import withdraw_loads
 from barwright.plans.gold import DAILY, FIVE_MINUTES, refresh_gold
-from barwright.plans.silver import refresh_silver
+from barwright.plans.silver import refresh_silver, require_following_bronze
 from barwright.plans.warehouse import DAILY_BARS, REPAIRED_BARS, Warehouse
 
 
 def roll_back_loads(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
     """Take the loads named by `source_file` and `loaded_at` out of bronze, silver and gold.
 
-    Silver must follow the warehouse's own bronze through `refresh_silver`. Afterwards both upper
-    layers are as if the loads had never come. Each layer records how far it has got, so a run
-    that was stopped is finished by repeating it, and a further run changes nothing.
+    Silver must follow the warehouse's own bronze through `refresh_silver`. If a stream or another
+    table feeds it, a ValueError is raised and nothing changes. Afterwards both upper layers are
+    as if the loads had never come. Each layer records how far it has got, so a run that was
+    stopped is finished by repeating it, and a further run changes nothing.
 
     Returns each day that gold held before, as it is now, with the bars that this run restored
     from an earlier load and those that it deleted. A day that is gone has no prices.
     """
+    require_following_bronze(warehouse)
     days_before = warehouse.gold.read(DAILY_BARS).select(*DAY)
     silver_before = warehouse.silver.snapshot().version
 

@@ -1,7 +1,8 @@
 """Build the silver layer from bronze, and keep it current without building it again.
 
 Feed one silver layer in one way only: by `refresh_silver`, by `merge_later_loads` or by a
-stream. Each keeps its own progress, so two of them would count the same rows twice.
+stream. Each keeps its own progress, so two of them would count the same rows twice. Mixing the
+first way with another is refused; `build_silver` starts afresh in either.
 """
 
 from dataclasses import asdict
@@ -11,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.expressions import named
+from barwright.functions.times import format_bar_time
 from barwright.operators.cleaning import flawed_rows, merge_bars, possible_days, sound_rows
+from barwright.operators.pruning import scan_filter
 from barwright.plans.bronze import LAST_WITHDRAWAL
 from barwright.plans.warehouse import (
     BRONZE_BARS,
@@ -60,6 +63,7 @@ def refresh_silver(warehouse: Warehouse) -> None:
 
     If the warehouse names another layout than silver has, silver is laid out anew.
     """
+    require_following_bronze(warehouse)
     bronze, silver = warehouse.bronze.snapshot(), warehouse.silver.snapshot()
     merged = silver.progress.get(BRONZE_VERSION, 0)
     if merged < bronze.version or (merged and _wants_other_layout(warehouse, silver)):
@@ -71,7 +75,7 @@ def refresh_silver(warehouse: Warehouse) -> None:
                 new_rows = bronze.read(BRONZE_BARS)
                 commit.progress[REPAIRED_THROUGH] = bronze.version
             if not new_rows.isEmpty() or not merged or _wants_other_layout(warehouse, silver):
-                merge_into_silver(commit, new_rows, warehouse.layout)
+                _merge(commit, new_rows, warehouse.layout)
             commit.progress[BRONZE_VERSION] = bronze.version
 
     silver = warehouse.silver.snapshot()
@@ -84,6 +88,13 @@ def refresh_silver(warehouse: Warehouse) -> None:
             commit.progress[REPAIRED_THROUGH] = bronze.version
 
 
+def require_following_bronze(warehouse: Warehouse) -> None:
+    """Raise a ValueError unless silver is new, or knows how far it has followed stored bronze."""
+    progress = warehouse.silver.snapshot().progress
+    if progress and BRONZE_VERSION not in progress:
+        raise ValueError("silver is fed by a stream or another table: stop that, and build it anew")
+
+
 def merge_later_loads(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Follow a bronze table kept elsewhere: merge the rows that have not been merged yet.
 
@@ -107,6 +118,22 @@ def merge_into_silver(commit: Commit, bronze: DataFrame, layout: Layout | None)
 
     A `layout` other than the stored one rewrites all parts, once.
     """
+    if BRONZE_VERSION in commit.progress:
+        raise ValueError("silver follows the warehouse's bronze, and takes rows from nowhere else")
+    _merge(commit, bronze, layout)
+
+
+def rows_of_bars(bronze: DataFrame, bars: DataFrame) -> DataFrame:
+    """The bronze rows at the `contract` and `bar_time` of some stored bars.
+
+    They are matched as text, so no other row is parsed, and the scan skips the files of other
+    contracts and periods.
+    """
+    keys = bars.select(*named(source_file="contract", bar_timestamp=format_bar_time("bar_time")))
+    return bronze.where(scan_filter(keys, listed="source_file")).join(keys, keys.columns, "semi")
+
+
+def _merge(commit: Commit, bronze: DataFrame, layout: Layout | None) -> None:
     stored_layout = Layout.stored_in(commit.progress)
     layout = layout or stored_layout
     if LAYOUT not in commit.progress:
@@ -145,18 +172,14 @@ def _loads_in(bronze: DataFrame) -> DataFrame:
 
 def _repair(commit: Commit, withdrawn: DataFrame, bronze: DataFrame, scratch: Scratch) -> None:
     """Choose each bar that a withdrawn row had a part in anew, from the rows left in `bronze`."""
-    commit.remove(FLAWED_ROWS, withdrawn.select("id"))
+    commit.remove(FLAWED_ROWS, withdrawn.select("id"), scan_filter(withdrawn.select(*LOAD_KEY)))
     touched = scratch.keep(sound_rows(withdrawn).select(*_BAR, "trade_date").distinct())
-    first, last = touched.selectExpr("min(bar_time)", "max(bar_time)").first()
-    if first is None:
+    if touched.isEmpty():
         return
     layout = Layout.stored_in(commit.progress)
     parts = layout.parts_of(touched)
     stored = commit.base.read(SILVER_BARS, parts)
-
-    # Valid times sort as text, so this reaches the scan and skips the files of other periods.
-    in_span = F.col("bar_timestamp").between(*(f"{time:%Y%m%d %H%M%S}" for time in (first, last)))
-    remaining = sound_rows(bronze.where(in_span)).join(touched, _BAR, "left_semi")
+    remaining = sound_rows(rows_of_bars(bronze, touched))
     chosen = scratch.keep(merge_bars(stored.limit(0), remaining, commit.version))
 
     before = stored.join(touched, _BAR, "left_semi").selectExpr(

@@ -34,9 +34,9 @@ REJECTED_FILES = Table("rejected_files", FILE_COLUMNS)
 
 WITHDRAWN_ROWS = Table("withdrawn_rows", BRONZE_COLUMNS)
 
-# The copy of a database's bar table, and the loads that it holds.
+# The copy of a database's bar table, and the ids at which a run of copied ids or a gap begins.
 DATABASE_BARS = Table("database_bars", {**BRONZE_COLUMNS, "sync_run": "int"})
-DATABASE_LOADS = Table("database_loads", LOAD_COLUMNS)
+DATABASE_ID_EDGES = Table("database_id_edges", {"edge": "bigint"})
 
 AUDIT = Table(
     "audit",

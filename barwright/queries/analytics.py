@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.models import anomalies, direction, regimes, volatility
-from barwright.operators import activity, backtest, indicators, moves, relations, swings
+from barwright.operators import activity, backtest, barriers, indicators, moves, relations, swings
+from barwright.operators.exchange_hours import session_study
 from barwright.operators.resampling import daily_bars
 from barwright.operators.rolls import continuous_series
 from barwright.sources.datasets import read_clean_bars
@@ -95,6 +96,16 @@ def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.crossover_backtest(series, FIRST_SCORED)
 
 
+def exchange_session_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each regular session in Chicago time, with the night before it and when its gap filled."""
+    return session_study(read_clean_bars(spark, data_dir))
+
+
+def target_stop_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a purchase at each close first gains 1% or loses 0.5%, and when."""
+    return barriers.target_stop_outcomes(read_clean_bars(spark, data_dir))
+
+
 def volatility_forecast(
     spark: SparkSession, data_dir: str, first_scored: date = FIRST_SCORED
 ) -> DataFrame:

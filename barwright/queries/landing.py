@@ -7,8 +7,9 @@ from barwright.plans.bronze import quarantine_rejected_lines
 from barwright.plans.ingest import audit_delivery, ingest_delivery
 from barwright.plans.warehouse import Warehouse, scratch_warehouse
 from barwright.schemas import BAR_FIELDS
-from barwright.sources.database import CONNECTIONS, BarDatabase, embedded_database_url
+from barwright.sources.database import BarDatabase
 from barwright.sources.datasets import read_recorded_delivery, read_table
+from barwright.sources.jdbc import CONNECTIONS, embedded_database_url
 from barwright.sources.scratch import materialize
 
 _FILE = ("folder", "source_file")
@@ -21,9 +22,8 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tagged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A plain join of two scans: Spark broadcasts few files, or else splits a skewed one."""
     files, lines = read_recorded_delivery(spark, data_dir)
-    return lines.join(files, "file_id")
+    return admission.tag_lines(files.select("file_id", *_FILE), lines)
 
 
 def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Keep all cores of the cluster busy."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -13,6 +14,15 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def tasks_for(spark: SparkSession, n_bytes: int) -> int:
+    """A task per core, or more if that would give one over `spark.sql.files.maxPartitionBytes`.
+
+    A lost executor then costs a few small tasks, and not its whole share of a large job.
+    """
+    bytes_per_task = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / bytes_per_task))
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """How many tasks the frame's session deals a shuffle out to."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -38,6 +38,10 @@ class Folder:
         found = self._system.listStatus(self._path(name), matching)
         return sorted(entry.getPath().getName() for entry in found if entry.isDirectory())
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._system.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(name))

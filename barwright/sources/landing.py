@@ -1,15 +1,12 @@
-"""The landing folder as DataFrames of files and numbered lines.
+"""Listed files as DataFrames of numbered lines.
 
-Files lie in the landing folder itself (`folder` is then empty) or in one subfolder per
-delivery. Anything deeper is ignored. Reading is driven by a DataFrame of files, which tasks
-read in blocks of bytes. Spark's text source cannot be given such a list, and it passes over
-what a load must account for: hidden and empty files, byte-order marks and line numbers.
+Reading is driven by a DataFrame of files, which tasks read in blocks of bytes. Spark's text
+source cannot be given such a list, and it passes over what a load must account for: hidden and
+empty files, byte-order marks and line numbers.
 """
 
-import posixpath
 import re
 from collections.abc import Iterator
-from datetime import datetime, timedelta
 from typing import NamedTuple
 
 import numpy as np
@@ -21,16 +18,17 @@ from pyspark.sql import functions as F
 from barwright.functions.contracts import is_contract_code
 from barwright.functions.expressions import named
 from barwright.operators.chunked import RUNNING
-from barwright.operators.naming import candidate_files
 from barwright.schemas import FILE_COLUMNS, ddl
-from barwright.sizing import spread
+from barwright.sizing import tasks_for
 from barwright.sources.folders import Folder
+from barwright.sources.listing import is_unchanged, list_candidates, list_entries, path_of
 from barwright.sources.scratch import Scratch, materialize
 from barwright.sources.task_files import map_rows, open_folder
 
 BLOCK_BYTES = 8 * 2**20
 
-ENTRY_COLUMNS = {**FILE_COLUMNS, "is_folder": "boolean"}
+# Opening a file takes about as long as reading and splitting this much.
+_OPENING_BYTES = 64 * 2**10
 
 _LINE_END = re.compile(rb"\r\n?|\n")
 _SEARCH_BYTES = 4_096
@@ -43,61 +41,6 @@ class Delivery(NamedTuple):
     lines: DataFrame
 
 
-def list_entries(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every entry of every delivery, without opening any. Tasks list the deliveries in parallel."""
-    landing_uri = Folder(spark, landing_dir).uri
-
-    def open_up(entries: Iterator[dict]) -> Iterator[dict]:
-        system, top = open_folder(landing_uri)
-        for entry in entries:
-            if entry["is_folder"]:
-                yield from entries_in(system, top, entry["file_name"])
-            else:
-                yield entry
-
-    landing = spark.range(1, numPartitions=1).selectExpr("'' AS file_name", "true AS is_folder")
-    top_level = map_rows(landing, open_up, ENTRY_COLUMNS)
-    return map_rows(spread(top_level, "file_name"), open_up, ENTRY_COLUMNS)
-
-
-def entries_in(system: fs.FileSystem, top: str, folder: str) -> Iterator[dict]:
-    """The entries of one delivery folder, or of the landing folder `top` itself."""
-    selector = fs.FileSelector(posixpath.join(top, folder), allow_not_found=bool(folder))
-    for info in system.get_file_info(selector):
-        if info.type in (fs.FileType.File, fs.FileType.Directory):
-            yield {
-                "folder": folder,
-                "file_name": info.base_name,
-                "file_size": info.size,
-                "modified_at": _modified_at(info),
-                "is_folder": not info.is_file,
-            }
-
-
-def path_of(top: str, file: dict) -> str:
-    """Where a listed file lies under the landing folder `top`."""
-    return posixpath.join(top, file["folder"], file["file_name"])
-
-
-def is_unchanged(system: fs.FileSystem, top: str, file: dict) -> bool:
-    """Whether a listed file is still there, with the same size and modification time."""
-    info = system.get_file_info(path_of(top, file))
-    found = info.size, _modified_at(info)
-    return info.is_file and found == (file["file_size"], file["modified_at"])
-
-
-def _modified_at(info: fs.FileInfo) -> datetime | None:
-    """The modification time in UTC, to the microsecond."""
-    if info.mtime_ns is None:
-        return None
-    return datetime(1970, 1, 1) + timedelta(microseconds=info.mtime_ns // 1_000)
-
-
-def list_candidates(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The files that a load would attempt, empty and hidden ones included."""
-    return candidate_files(list_entries(spark, landing_dir))
-
-
 def with_file_id(files: DataFrame) -> DataFrame:
     """Number listed files. The numbers hold only once the frame has been stored."""
     return files.withColumn("file_id", F.monotonically_increasing_id())
@@ -126,7 +69,8 @@ def read_lines(
 
     LF, CRLF and CR end a line. A file that is no longer as it was listed gives a row without a
     `line_no`. No line is shuffled: in a file of several blocks, the lines of all but the last
-    block are counted first, so each task knows the number of its first line.
+    block are counted first, so each task knows the number of its first line. The number of tasks
+    follows the bytes listed, which are summed up first, so `files` should be a stored frame.
     """
     landing_uri = Folder(files.sparkSession, landing_dir).uri
     files = files.select(*dict.fromkeys([*tags, *FILE_COLUMNS]))
@@ -145,20 +89,23 @@ def read_lines(
                 columns = [*repeated, numbers, pa.array(lines, pa.binary())]
                 yield pa.record_batch(columns, [*tags, "line_no", "raw_line"])
 
-    in_file = f"PARTITION BY folder, file_name ORDER BY block_start {RUNNING}"
-    first_blocks = files.selectExpr("*", "0L AS block_start", "0L AS lines_before")
-    not_last = _blocks(files, block_bytes).where(f"block_start + {block_bytes} < file_size")
-    later_blocks = _with_line_count(not_last, landing_uri, block_bytes).selectExpr(
-        *files.columns, f"block_start + {block_bytes}", f"sum(nvl(n_lines, 0)) OVER ({in_file})"
-    )
+    n_tasks, largest = _plan_tasks(files)
+    blocks = files.selectExpr("*", "0L AS block_start", "0L AS lines_before")
+    if largest > block_bytes:
+        in_file = f"PARTITION BY folder, file_name ORDER BY block_start {RUNNING}"
+        not_last = _blocks(files, block_bytes).where(f"block_start + {block_bytes} < file_size")
+        counted = _with_line_count(_deal_out(not_last, n_tasks), landing_uri, block_bytes)
+        following = f"block_start + {block_bytes}", f"sum(nvl(n_lines, 0)) OVER ({in_file})"
+        blocks = blocks.union(counted.selectExpr(*files.columns, *following))
     columns = {tag: types[tag] for tag in tags} | {"line_no": "bigint", "raw_line": "binary"}
-    return _spread_blocks(first_blocks.union(later_blocks)).mapInArrow(read, ddl(columns))
+    return _deal_out(blocks, n_tasks).mapInArrow(read, ddl(columns))
 
 
 def count_lines(files: DataFrame, landing_dir: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Listed files with `n_lines`. Empty ones, and those that have changed since, are left out."""
     landing_uri = Folder(files.sparkSession, landing_dir).uri
-    blocks = _blocks(files.select(*FILE_COLUMNS), block_bytes)
+    n_tasks, _ = _plan_tasks(files)
+    blocks = _deal_out(_blocks(files.select(*FILE_COLUMNS), block_bytes), n_tasks)
     counts = _with_line_count(blocks, landing_uri, block_bytes).groupBy(*FILE_COLUMNS)
     whole = counts.agg(*named(intact="every(n_lines IS NOT NULL)", n_lines="sum(n_lines)"))
     return whole.where("intact").drop("intact")
@@ -169,8 +116,14 @@ def _blocks(files: DataFrame, block_bytes: int) -> DataFrame:
     return files.where("file_size > 0").selectExpr("*", starts)
 
 
-def _spread_blocks(blocks: DataFrame) -> DataFrame:
-    return spread(blocks, "folder", "file_name", "block_start")
+def _plan_tasks(files: DataFrame) -> tuple[int, int]:
+    """How many tasks should read the files, and the size of the largest."""
+    work, largest = files.selectExpr(f"sum(file_size + {_OPENING_BYTES})", "max(file_size)").first()
+    return tasks_for(files.sparkSession, work or 0), largest or 0
+
+
+def _deal_out(blocks: DataFrame, n_tasks: int) -> DataFrame:
+    return blocks.repartition(n_tasks, "folder", "file_name", "block_start")
 
 
 def _with_line_count(blocks: DataFrame, landing_uri: str, block_bytes: int) -> DataFrame:
@@ -180,7 +133,7 @@ def _with_line_count(blocks: DataFrame, landing_uri: str, block_bytes: int) -> D
             lines = _lines_of_block(system, top, block, block_bytes)
             yield block | {"n_lines": None if lines is None else len(lines)}
 
-    return map_rows(_spread_blocks(blocks), count, dict(blocks.dtypes) | {"n_lines": "bigint"})
+    return map_rows(blocks, count, dict(blocks.dtypes) | {"n_lines": "bigint"})
 
 
 def _lines_of_block(

@@ -13,7 +13,7 @@ from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from barwright.schemas import ddl
 from barwright.sources.folders import Folder, escape_glob
@@ -24,7 +24,7 @@ ROWS_PER_FILE = 8_000_000
 _MANIFEST = "_manifest.json"
 
 # A file stream skips files this much older than the newest it has seen. No two dates are.
-_ANY_AGE = "36500000d"
+ANY_AGE = "36500000d"
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,7 @@ class Layer:
     def read_stream(self, table: Table, files_per_batch: int = 10_000) -> DataFrame:
         """A stream of the rows that commits append to a table. Rewrites are not repeated."""
         reader = self.spark.readStream.schema(ddl(table.columns)).options(
-            maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True
+            maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE, recursiveFileLookup=True
         )
         return reader.parquet(f"{escape_glob(self.folder.uri)}/[0-9]*/appended/{table.name}")
 
@@ -188,24 +188,33 @@ class Commit:
     ) -> DataFrame:
         """Replace a whole table. Returns the rows as written, readable until the commit ends."""
         self._write(table, frame, "rewritten", [], rows_per_file)
-        return self._read_written(table, "rewritten")
+        return self.rewritten(table)
 
     def replace_parts(self, table: Table, frame: DataFrame, parts: Collection[str] | None) -> None:
         """Replace some parts of a table, or with None all, and keep the others' files."""
         folders = [] if parts is None else self.folders.get(table.name, [])
         self._write(table, frame, "rewritten", [f for f in folders if _part_of(f) not in parts])
 
-    def remove(self, table: Table, keys: DataFrame) -> DataFrame | None:
+    def replace_folders(self, table: Table, frame: DataFrame, folders: Collection[str]) -> None:
+        """Replace the rows in some of a table's folders."""
+        kept = [folder for folder in self.folders[table.name] if folder not in folders]
+        self._write(table, frame, "rewritten", kept)
+
+    def rewritten(self, table: Table) -> DataFrame:
+        """The rows that this commit has put in the place of others, readable until it ends."""
+        return self._read_written(table, "rewritten")
+
+    def remove(self, table: Table, keys: DataFrame, within: Column) -> DataFrame | None:
         """Take out the rows that match a row of `keys`, rewriting only the folders that have any.
 
-        Returns those rows, or None if there are none.
+        All of them meet `within`, by which the search skips files. Returns those rows, or None.
         """
         folders = self.folders.get(table.name, [])
         if not folders:
             return None
         layer = self.base.layer
         in_layer = rf"([0-9]+/\w+/{table.name}(/part=[^/]*)?)/[^/]*$"
-        placed = layer.read_folders(table, folders).selectExpr(
+        placed = layer.read_folders(table, folders).where(within).selectExpr(
             *keys.columns, f"regexp_extract(_metadata.file_path, r'{in_layer}') AS stored_in"
         )
         matches = placed.join(keys, keys.columns, "left_semi").select("stored_in")
@@ -213,9 +222,8 @@ class Commit:
         if not touched:
             return None
         rows = layer.read_folders(table, touched)
-        kept = [folder for folder in folders if folder not in touched]
-        self._write(table, rows.join(keys, keys.columns, "left_anti"), "rewritten", kept)
-        return rows.join(keys, keys.columns, "left_semi")
+        self.replace_folders(table, rows.join(keys, keys.columns, "left_anti"), touched)
+        return rows.where(within).join(keys, keys.columns, "left_semi")
 
     def _read_written(self, table: Table, kind: str) -> DataFrame:
         return self.base.layer.read_folders(table, [f"{self._draft.name}/{kind}/{table.name}"])

@@ -6,6 +6,7 @@ that it has made itself.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,14 @@ class Scratch(Folder):
         frame.write.parquet(location, compression=compression)
         return self._spark.read.schema(frame.schema).parquet(escape_glob(location))
 
+    def keep_by(self, frame: DataFrame, number: str) -> Iterator[tuple[int, DataFrame]]:
+        """`keep` a frame in one folder per value of an integer column, and give them in order."""
+        name, schema = uuid.uuid4().hex, frame.drop(number).schema
+        frame.write.partitionBy(number).parquet(f"{self.uri}/{name}")
+        for value in sorted(int(part.partition("=")[2]) for part in self.subfolders(name, "*=*")):
+            location = f"{self.uri}/{name}/{number}={value}"
+            yield value, self._spark.read.schema(schema).parquet(escape_glob(location))
+
 
 def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """`Scratch.keep` for a frame that the caller may go on reading for the whole session."""

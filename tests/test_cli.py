@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 
 from barwright.cli import main
 from barwright.plans.warehouse import AUDIT, DATABASE_BARS, SILVER_BARS, Warehouse
-from barwright.sources.database import BarDatabase, embedded_database_url
+from barwright.sources.database import BarDatabase
+from barwright.sources.jdbc import embedded_database_url
 from tests.builders import A, B, C, files_under
 
 
@@ -28,6 +29,8 @@ def test_files_go_through_every_layer(site, tmp_path, capsys):
     run("refresh", warehouse, "--parts", 1, 1)
     assert len(site.warehouse.silver.snapshot().parts_written_after(SILVER_BARS, 1)) == 3
     assert "2475.0" in run("sql", warehouse, "SELECT sum(volume) FROM cli_gold.daily_bars")
+    url = embedded_database_url(site.warehouse.spark)
+    assert "3 inserted, 0 updated, 0 deleted" in run("publish", warehouse, url)
     run("export", warehouse, tmp_path / "export")
     assert len(Path(tmp_path, "export", "ESH25.txt").read_text().splitlines()) == 3
     assert "2025-03-21" in run("roll-back", warehouse, "source_file = 'ESH25'")

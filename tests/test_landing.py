@@ -2,16 +2,19 @@
 
 import codecs
 import random
+import re
 from pathlib import Path
 
 import pytest
+from pyarrow import fs
 
-from barwright.operators.admission import judge_files
+from barwright.operators.admission import judge_files, tag_lines
 from barwright.operators.naming import default_listings
-from barwright.sources import landing
+from barwright.sources import landing, listing
 from barwright.sources.scratch import Scratch, materialize
 from tests.awkward import FILE_CASES, NAME_CASES
-from tests.builders import A, B, C, rows_of
+from tests.builders import A, B, C, delivery_of, rows_of
+from tests.compare import plan_of
 
 
 def test_listing_finds_empty_and_hidden_files_but_does_not_descend(spark, site):
@@ -21,7 +24,7 @@ def test_listing_finds_empty_and_hidden_files_but_does_not_descend(spark, site):
     for ignored in ("d/a.TXT", "d/a.txt.tmp", "d/folder.txt/ESH25.txt"):
         site.deliver(ignored, A)
 
-    listed = landing.list_candidates(spark, site.landing)
+    listed = listing.list_candidates(spark, site.landing)
 
     assert rows_of(listed, "folder", "source_file", "file_size") == [
         ("", "ESH25", 3),
@@ -56,7 +59,7 @@ def test_lines_keep_order_and_bytes_however_files_end_lines_or_are_split(spark,
 
     read = landing.read_contract_lines(spark, site.landing, block_bytes)
 
-    files = landing.list_candidates(spark, site.landing)
+    files = listing.list_candidates(spark, site.landing)
     counted = landing.count_lines(files, site.landing, block_bytes)
     assert rows_of(counted, "n_lines") == [(len(lines),)] * 4
     assert rows_of(read, "folder", "line_no", "raw_line") == [
@@ -95,7 +98,7 @@ def test_a_file_that_changes_after_the_listing_is_left_for_the_next_run(spark, s
     site.deliver("ESH25.txt", A, C)
     site.deliver("NQH25.txt", A, C)
     gone = site.deliver("NQM25.txt", A, C)
-    listed = materialize(landing.with_file_id(landing.list_candidates(spark, site.landing)))
+    listed = materialize(landing.with_file_id(listing.list_candidates(spark, site.landing)))
     gone.rename(gone.with_suffix(".moved"))
     site.deliver("NQH25.txt", A, B, C)
     site.deliver("ESM25.txt", A, C)
@@ -104,3 +107,48 @@ def test_a_file_that_changes_after_the_listing_is_left_for_the_next_run(spark, s
 
     assert rows_of(delivery.files, "source_file") == [("ESH25",)]
     assert delivery.lines.count() == 2
+
+
+def n_tasks_with_rows(frame) -> int:
+    return len(set(frame.selectExpr("spark_partition_id()").collect()))
+
+
+@pytest.mark.parametrize("folder", [".", "one delivery"])
+def test_the_sizes_of_one_folder_are_fetched_by_all_cores(spark, site, folder):
+    n_cores = spark.sparkContext.defaultParallelism
+    for number in range(20 * n_cores):
+        site.deliver(f"{folder}/{number}.txt", A)
+    Path(site.landing, folder, "broken link.txt").symlink_to("nowhere")
+    listed = listing.list_candidates(spark, site.landing)
+    assert rows_of(listed, "file_size") == [(len(A) + 1,)] * 20 * n_cores
+    assert n_tasks_with_rows(listed) == n_cores
+
+
+def test_a_file_system_that_is_not_mounted_tells_sizes_with_its_names(site):
+    site.deliver("top/d/a.txt", A)
+    remote = fs.SubTreeFileSystem(site.landing, fs.LocalFileSystem())
+    assert [entry["file_size"] for entry in listing._names_in(remote, "top", "d")] == [len(A) + 1]
+    assert list(listing._names_in(remote, "top", "gone")) == []
+
+
+def test_the_number_of_reading_tasks_follows_the_bytes(spark, site, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "128m")
+
+    def n_tasks(gigabytes: int) -> int:
+        files = spark.sql(
+            f"SELECT '' folder, 'a' file_name, {gigabytes * 2**30}L file_size,"
+            " localtimestamp() modified_at"
+        )
+        plan = plan_of(landing.read_lines(files, site.landing, ["file_name"]))
+        return int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1])
+
+    assert n_tasks(0) == spark.sparkContext.defaultParallelism
+    assert (n_tasks(100), n_tasks(1_000)) == (801, 8_001)
+
+
+def test_the_lines_of_one_large_file_meet_their_tag_in_many_tasks(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.adaptive.enabled", False)
+    tagged = tag_lines(*delivery_of(spark, {"d/ESH25.txt": [A] * 1_000}), block_lines=10)
+    assert rows_of(tagged, "line_no", "source_file") == [(n, "ESH25") for n in range(1, 1_001)]
+    assert n_tasks_with_rows(tagged) == 8

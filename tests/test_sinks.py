@@ -11,12 +11,16 @@ from py4j.protocol import Py4JJavaError
 from barwright.operators.cleaning import clean_bars
 from barwright.operators.naming import default_listings
 from barwright.operators.parsing import parse_lines
+from barwright.operators.resampling import daily_bars
+from barwright.plans import sync
 from barwright.plans.sync import sync_database
 from barwright.schemas import NUMBERS
 from barwright.sources import database as database_module
-from barwright.sources.database import CREDENTIAL_VARIABLES, BarDatabase, embedded_database_url
+from barwright.sources.database import BarDatabase
 from barwright.sources.export import export_contract_files
 from barwright.sources.folders import Folder
+from barwright.sources.gold_database import GoldDatabase
+from barwright.sources.jdbc import CREDENTIAL_VARIABLES, embedded_database_url
 from barwright.sources.landing import read_contract_lines
 from tests.builders import A, B, C, bar, bronze_frame, delivery_of, files_under, rows_of, stopped_at
 
@@ -70,6 +74,61 @@ def test_a_file_with_a_missing_row_is_not_committed_until_the_rerun(spark, url):
     assert rows_of(database.read(), "source_file") == [("ESH25",)] * 2 + [("NQH25",)] * 3
 
 
+def test_staging_holds_one_wave_and_a_rerun_clears_what_a_killed_run_left(spark, url):
+    class Killed(BarDatabase):
+        def _send(self, rows, staging):
+            if "volume" in rows.columns:
+                waves.append((rows.count(), len(self.staging_tables()), self.read().count()))
+            super()._send(rows, staging)
+
+        def execute(self, statement):
+            if len(waves) == 2:
+                raise SystemExit
+            super().execute(statement)
+
+    waves, database = [], BarDatabase(spark, url, "waves")
+    delivery = delivery_of(spark, {f"{folder}/ESH25.txt": [A, C] for folder in "abcde"})
+    with pytest.raises(SystemExit):
+        Killed(spark, url, "waves").load(delivery, default_listings(spark), rows_per_wave=4)
+    assert waves == [(4, 2, 0), (4, 2, 4)] and len(database.staging_tables()) == 2
+    of_another_job = f"waves_staging_{'0' * 8}_{'0' * 12}"
+    database.execute(f"CREATE TABLE {of_another_job} (n INT)")
+
+    database.load(delivery, default_listings(spark), rows_per_wave=4)
+
+    assert database.staging_tables() == [of_another_job]
+    assert rows_of(database.read(), "volume") == [(120,)] * 5 + [(310,)] * 5
+
+
+def test_publishing_changes_only_the_days_that_differ_and_all_or_none(spark, url):
+    class Lossy(GoldDatabase):
+        def _send(self, rows, staging):
+            super()._send(rows.limit(2), staging)
+
+    class Retried(GoldDatabase):
+        def _send(self, rows, staging):
+            super()._send(rows.union(rows), staging)
+
+    def days(**closes):
+        rows = (bar(contract, "20250309 230000", close) for contract, close in closes.items())
+        return daily_bars(clean_bars(bronze_frame(spark, *rows)))
+
+    database, largest = GoldDatabase(spark, url), "999999999999.999999"
+    database.publish(days(ESH25=largest, NQH25=2, YMH25=3))
+    before, later = rows_of(database.read()), days(ESH25=largest, NQH25="2.000001", CLH25=4)
+    with pytest.raises(RuntimeError, match="2 of 3 changes"):
+        Lossy(spark, url).publish(later)
+    assert rows_of(database.read()) == before
+
+    assert Retried(spark, url).publish(later) == {"inserted": 1, "updated": 1, "deleted": 1}
+    assert not any(database.publish(later).values())
+
+    assert rows_of(database.read(), *later.columns) == rows_of(later)
+    runs = rows_of(database.read(), "contract", "first_run", "last_run")
+    assert runs == [("CLH25", 2, 2), ("ESH25", 1, 1), ("NQH25", 1, 2)]
+    assert database.staging_tables() == []
+
+
 def test_transactions_run_side_by_side(spark, url, monkeypatch):
     all_open, move = threading.Barrier(3, timeout=60), database_module._move
     calls = itertools.count()
@@ -104,11 +163,11 @@ def test_a_transaction_that_loses_a_deadlock_is_repeated_whole(spark, url, monke
     assert rows_of(database.read(), "volume") == [(120,), (310,)]
 
 
-def test_a_copy_fetches_only_new_loads_even_those_that_commit_late(spark, url, warehouse):
+def test_a_copy_fetches_only_new_loads_even_late_ones(spark, url, warehouse, monkeypatch):
     class Watched(BarDatabase):
         def read_ids(self, ranges):
             rows = super().read_ids(ranges)
-            self.fetched = [row_id for (row_id,) in rows_of(rows, "id")]
+            fetched.update(row_id for (row_id,) in rows_of(rows, "id"))
             return rows
 
     def commit(name: str, day: int, *ids: int) -> None:
@@ -118,7 +177,8 @@ def test_a_copy_fetches_only_new_loads_even_those_that_commit_late(spark, url, w
                 f"INSERT INTO copied VALUES ({row_id}, '', 1, 1, 1, 1, NULL, '{name}', {loaded_at})"
             )
 
-    database = Watched(spark, url, "copied")
+    monkeypatch.setattr(sync, "GAPS_PER_WAVE", 2)
+    database, fetched = Watched(spark, url, "copied"), set()
     numbers = ", ".join(f"{name} DECIMAL(18, 6)" for name in NUMBERS)
     database.execute(
         f"CREATE TABLE copied (id BIGINT, bar_timestamp CLOB, {numbers},"
@@ -126,14 +186,17 @@ def test_a_copy_fetches_only_new_loads_even_those_that_commit_late(spark, url, w
     )
     commit("ESH25", 9, 10, 12, 30)
     sync_database(warehouse, database)
+    fetched.clear()
     commit("ESH25", 8, 1, 2)
     commit("ESH25 ", 9, 11, 13)
     with stopped_at(Folder, "publish"):
         sync_database(warehouse, database)
-    for _ in range(2):
-        copy = sync_database(warehouse, database)
+    sync_database(warehouse, database)
+    assert fetched == {1, 2, 11, 13}
+    fetched.clear()
+    copy = sync_database(warehouse, database)
 
-    assert database.fetched == [1, 2, 11, 12, 13]
+    assert not fetched
     assert dict(rows_of(copy, "id", "sync_run")) == {1: 2, 2: 2, 10: 1, 11: 2, 12: 1, 13: 2, 30: 1}
     assert rows_of(copy.drop("sync_run")) == rows_of(database.read())
     assert warehouse.bronze.snapshot().version == 2

@@ -23,8 +23,9 @@ from barwright.plans.warehouse import (
 )
 from barwright.schemas import LOG_COLUMNS, ddl
 from barwright.sources.archive import Archive
-from barwright.sources.database import BarDatabase, embedded_database_url
+from barwright.sources.database import BarDatabase
 from barwright.sources.folders import Folder
+from barwright.sources.jdbc import embedded_database_url
 from barwright.sources.layer import Layer
 from barwright.streaming import alerts, bars, landing
 from tests.awkward import random_walk
