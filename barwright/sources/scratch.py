@@ -7,12 +7,16 @@ that it has made itself.
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.sources.folders import Folder, escape_glob
 
+_scope: ContextVar["Scratch | None"] = ContextVar("scope", default=None)
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
@@ -64,5 +68,16 @@ class Scratch(Folder):
 
 
 def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
-    """`Scratch.keep` for a frame that the caller may go on reading for the whole session."""
-    return Scratch(frame.sparkSession).keep(frame, compression)
+    """`Scratch.keep` a frame until the enclosing `scratch_scope` ends, or else the session."""
+    return (_scope.get() or Scratch(frame.sparkSession)).keep(frame, compression)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what operators `materialize` inside the block. Store their results before it ends."""
+    with Scratch(spark) as scratch:
+        outer = _scope.set(scratch)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)

@@ -21,7 +21,7 @@ from barwright.llm.queries import (
 )
 from barwright.llm.simhash import drop_near_duplicates
 from barwright.llm.tokenizing import tokenizer_file
-from barwright.sources.scratch import Scratch
+from barwright.sources.scratch import Scratch, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -97,5 +97,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     scratch = Scratch(spark)
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = scratch.keep(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = scratch.keep(stage(spark, docs, sf_dir))
     return docs

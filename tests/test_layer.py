@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from barwright.sources.layer import Layer, Table
-from barwright.sources.scratch import Scratch, shared_root
+from barwright.sources.scratch import Scratch, materialize, scratch_scope, shared_root
 from barwright.sources.task_files import split_uri
 from tests.builders import rows_of
 
@@ -72,3 +72,14 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     folder = Path(split_uri(scratch.uri)[2])
     assert shared_root(spark).endswith(str(folder.parent))
     assert folder.parent.exists() and not folder.exists()
+
+
+def test_a_scope_frees_what_was_materialized_in_it_and_nothing_else(spark):
+    def stored_file() -> Path:
+        return Path(split_uri(materialize(spark.range(1)).inputFiles()[0])[2])
+
+    before = stored_file()
+    with scratch_scope(spark):
+        inside = stored_file()
+        assert inside.exists()
+    assert before.exists() and stored_file().exists() and not inside.exists()
