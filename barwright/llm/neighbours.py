@@ -12,12 +12,15 @@ from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.expressions import named
+from barwright.llm import ragged
 from barwright.llm.dimension_scan import Search, Vectors
 from barwright.llm.frames import running_total
 from barwright.llm.inverted_lists import Cells, Quantizer, list_of
@@ -205,13 +208,14 @@ class _Lists:
         scratch: Scratch,
     ) -> DataFrame:
         """Each query's best `k` in the cells that it probes. A task sends on only its own best."""
-        shared = self._rows.sparkSession.sparkContext.broadcast(wave)
+        # A plain broadcast would name the classes, which executors need not be able to import.
+        shared = self._rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(wave))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            wave = shared.value
+            wave = cloudpickle.loads(shared.value)
             search = Search(wave.queries, wave.queries, k, z_score, wave.to_beat)
             for batch in batches:
-                batch = batch.sort_by("cell")
+                batch = _without_outranked_copies(batch, k).sort_by("cell")
                 ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["vector"])
                 search.turn_to(Vectors(ids, vectors, wave.quantizer.rotate(vectors)))
                 runs = np.unique(batch["cell"], return_index=True, return_counts=True)
@@ -236,6 +240,15 @@ def _fit_quantizer(rows: DataFrame, n_rows: int, sample_rows: int, seed: int) ->
     return Quantizer.fit(sample, n_lists, seed)
 
 
+def _without_outranked_copies(rows: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """Equal vectors tie, so only those with the least ids, one to spare, can be among the best."""
+    vectors = _matrix(rows["vector"])
+    contents = ragged.cut(vectors.ravel(), np.arange(len(rows) + 1) * vectors.shape[1])
+    kinds = contents.dictionary_encode().indices.to_numpy()
+    copies = pd.Series(rows["vec_id"].to_numpy()).groupby(kinds)
+    return rows.filter(copies.rank("dense").to_numpy() <= k + 1)
+
+
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     rank = F.row_number().over(nearest_first).alias("rank")
