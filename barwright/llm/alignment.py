@@ -50,7 +50,7 @@ _STITCHED = """aggregate(
             piece.b_open AS b)),
     open -> array_join(open.closed, ''))"""
 
-type _Merged = Iterator[tuple[pa.RecordBatch, Overlaps]]
+_Merged = Iterator[tuple[pa.RecordBatch, Overlaps]]
 
 
 class _Format(NamedTuple):
@@ -105,7 +105,7 @@ class Alignment:
         self._spark = docs.sparkSession
         vocabularies = Vocabularies.read(a_path, b_path)
         self._format = form = _Format(*vocabularies.widths())
-        tokenizers = once_per_worker(self._spark, TokenizerPair, vocabularies)
+        tokenizers = once_per_worker(self._spark, TokenizerPair, tuple(vocabularies))
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pieces = (

@@ -29,10 +29,9 @@ CELL_WIDTH = 120
 _SPACES = re.compile(r"[\t\n\f ]{2,}|[\t\n\f]")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 _BLOCK_DISPLAYS = ("block", "flex", "grid", "list-item", "table", "table-row")
-_BULLETS = itertools.repeat(BULLET)
 
 # A step draws some nodes. Instead of calling the step for an inner element, it yields it.
-type _Step = Iterator[_Step]
+_Step = Iterator["_Step"]
 
 
 def extract_text(pages: DataFrame, html: str = "html", cell_width: int = CELL_WIDTH) -> DataFrame:
@@ -76,7 +75,7 @@ class _Setting(NamedTuple):
     cell_width: int
     preformatted: bool = False
     in_item: bool = False
-    markers: Iterator[str] = _BULLETS
+    numbers: Iterator[str] | None = None
 
 
 class _Box:
@@ -166,13 +165,14 @@ def _draw(nodes: list[Element | str], box: _Box, outer: _Setting) -> _Step:
         elif tag == "table":
             yield _draw_table(node, box, _Setting(setting.cell_width, setting.preformatted))
         elif is_block and tag in ("li", "dd", "blockquote"):
-            marker = next(outer.markers) if tag == "li" else INDENT
+            marker = INDENT if tag != "li" else next(outer.numbers) if outer.numbers else BULLET
             inner = box.indented(marker)
-            setting = setting._replace(in_item=tag == "li", markers=_BULLETS)
+            setting = setting._replace(in_item=tag == "li", numbers=None)
             yield _draw(node.children, inner, setting)
             box.hang(inner, marker)
         elif tag in LISTS:
-            yield _draw(node.children, box, setting._replace(markers=_markers(node)))
+            numbers = _item_numbers(node) if tag == "ol" else None
+            yield _draw(node.children, box, setting._replace(numbers=numbers))
         else:
             yield _draw(node.children, box, setting)
         if is_block:
@@ -181,10 +181,8 @@ def _draw(nodes: list[Element | str], box: _Box, outer: _Setting) -> _Step:
             box.write(" ", preformatted=False)
 
 
-def _markers(element: Element) -> Iterator[str]:
-    """The markers of a list's items, in turn."""
-    if element.tag != "ol":
-        yield from _BULLETS
+def _item_numbers(element: Element) -> Iterator[str]:
+    """The markers of an ordered list's items, in turn."""
     items = [child for child in element.children if _is(child, ("li",))]
     step = -1 if "reversed" in element.attributes else 1
     number = _number(element, "start", 1 if step > 0 else len(items))

@@ -66,6 +66,7 @@ class Element:
     style: dict[str, str] = field(default_factory=dict)
     removed: bool = False
     invisible: bool = False
+    sets_visibility: bool = False
     children: list["Element | str"] = field(default_factory=list)
 
     @property
@@ -209,6 +210,8 @@ class _TreeBuilder(HTMLParser):
             or (tag == "dialog" and "open" not in attributes)
             or (parent.is_folded and (tag != "summary" or bool(parent.children)))
         )
+        inherited = parent.removed, parent.invisible
+        element.sets_visibility = (element.removed, element.invisible) != inherited
         return element
 
     def _start(self, tag: str, attributes: dict[str, str | None]) -> None:
@@ -231,7 +234,7 @@ class _TreeBuilder(HTMLParser):
         element = self._open.at(depth)
         if element is self._open.top or self._open.find(_CONTAINERS) < depth:
             self._open.end_from(depth)
-        elif tag in _FORMATTING and (element.style or "hidden" in element.attributes):
+        elif tag in _FORMATTING and element.sets_visibility:
             # What follows in those blocks must no longer take its visibility from the element.
             for inner in reversed(self._open.end_from(depth)[:-1]):
                 self._start(inner.tag, inner.attributes)

@@ -57,12 +57,15 @@ def _byte_level_alphabet() -> dict[str, int]:
 
 
 class TokenizerPair:
-    """Encodes a space and a text in both ways. A is given the space; B adds it by itself."""
+    """Encodes a space and a text in both ways. A is given the space; B adds it by itself.
 
-    def __init__(self, vocabularies: Vocabularies):
-        self._vocabularies = vocabularies
-        self._a = Encoder(vocabularies.a_definition)
-        self._b = PieceEncoder(vocabularies.b_model)
+    It takes the bare fields of `Vocabularies`, which executors can read without this package.
+    """
+
+    def __init__(self, fields: tuple):
+        self._vocabularies = Vocabularies(*fields)
+        self._a = Encoder(self._vocabularies.a_definition)
+        self._b = PieceEncoder(self._vocabularies.b_model)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The A ids and B ids of each text; none at all unless both spell exactly its bytes."""

@@ -41,7 +41,8 @@ def test_the_fingerprint_of_a_single_shingle_is_its_hash(spark, folder):
 
 
 def test_what_small_sources_cannot_give_goes_to_the_large_one(spark, folder):
-    _, sizes, source_sizes, targets, taken = zip(*rows_of(queries.source_mix(spark, folder)))
+    _, sizes, source_sizes, targets, taken, slots = zip(*rows_of(queries.source_mix(spark, folder)))
+    assert (slots[0], slots[2], slots[3]) == ([], [1], [0])
     assert (sizes, source_sizes, targets) == ((0, 2, 2, 20), (0, 22, 2, 22), (0, 18, 6, 18))
     assert (taken[0], taken[2], taken[1] + taken[3]) == (0, 6, 18)
 
