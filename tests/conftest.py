@@ -1,3 +1,5 @@
+import contextlib
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,7 +12,7 @@ from tests.builders import Site, arrow_table, rows_of
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving shows that no result depends on the session's zone.
@@ -18,7 +20,9 @@ def spark():
         # Tests run many short jobs, on which the JVM's optimising compiler does not pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
     }
-    session = get_session("local[*]", settings)
+    # Started elsewhere, workers cannot import the package, just as on a cluster that lacks it.
+    with contextlib.chdir(tmp_path_factory.mktemp("session")):
+        session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
