@@ -16,6 +16,8 @@ BLOCK_DIMENSIONS = 16
 
 _VALUES_PER_TILE = 2**21
 _CANDIDATES_PER_TILE = 256
+# While more than this share of a tile's pairs is left, a matrix product beats gathering them.
+_DENSE_SHARE = 1 / 16
 # Covers the rounding of single-precision cosines, so that exact ties are never abandoned.
 _SLACK = 1e-4
 _NO_ID = np.iinfo(np.int64).max
@@ -45,7 +47,7 @@ class Search:
 
     A pair is abandoned when it falls `z_score` standard errors short of its query's k-th best
     score, or of the score `to_beat` known from elsewhere. With an infinite `z_score` none is,
-    and the search is exact. `blocks_read` counts the work per pair.
+    and the search is exact. `blocks_read` counts the blocks that pairs were tested on.
     """
 
     def __init__(
@@ -86,19 +88,31 @@ class Search:
         to_beat = np.maximum(self._scores[asking, -1], self._to_beat[asking])
         to_beat /= queries.norms[asking]
         needed = (to_beat[:, None] / candidates.norms[tile]).clip(-1, 1).astype(np.float32).ravel()
-        left, right = np.repeat(asking, len(tile)), np.tile(tile, len(asking))
-        products = (queries.blocks[0][asking] @ candidates.blocks[0][tile].T).ravel()
+        pairs, products = np.arange(len(needed)), np.zeros(len(needed), np.float32)
         for block, margin in enumerate(self._margins):
-            if block:
-                pairs = queries.blocks[block].take(left, 0), candidates.blocks[block].take(right, 0)
-                products += np.einsum("ij,ij->i", *pairs)
-            self.blocks_read += len(left)
+            more, norms = self._read_block(block, asking, tile, pairs)
+            products += more
+            self.blocks_read += len(pairs)
             if margin < 1:
                 least_cosine = (needed - margin) / (1 - needed * margin) - _SLACK
-                norms = queries.norms_so_far[block][left] * candidates.norms_so_far[block][right]
                 alive = np.flatnonzero(products >= least_cosine * norms)
-                left, right, needed, products = (a[alive] for a in (left, right, needed, products))
-        return left, right
+                pairs, needed, products = (a.take(alive) for a in (pairs, needed, products))
+            if not len(pairs):
+                break
+        return asking[pairs // len(tile)], tile[pairs % len(tile)]
+
+    def _read_block(
+        self, block: int, asking: np.ndarray, tile: np.ndarray, pairs: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For some of a tile's pairs, the product of one block and that of the norms up to it."""
+        ours, theirs = self._queries.blocks[block][asking], self._candidates.blocks[block][tile]
+        our_norms = self._queries.norms_so_far[block][asking]
+        their_norms = self._candidates.norms_so_far[block][tile]
+        if len(pairs) > _DENSE_SHARE * len(asking) * len(tile):
+            return (ours @ theirs.T).take(pairs), np.outer(our_norms, their_norms).take(pairs)
+        left, right = np.divmod(pairs, len(tile))
+        products = np.einsum("ij,ij->i", ours.take(left, 0), theirs.take(right, 0))
+        return products, our_norms.take(left) * their_norms.take(right)
 
     def _keep_best(self, left: np.ndarray, right: np.ndarray) -> None:
         """Score pairs on the original vectors and merge them into their queries' best."""
