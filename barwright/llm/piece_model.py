@@ -140,6 +140,7 @@ class PieceDecoder:
     def __init__(self, model: bytes):
         self._library = SentencePieceProcessor(model_proto=model)
         self._bytes = token_bytes(self._library)
+        self._is_control = np.array(list(map(self._library.is_control, range(len(self._bytes)))))
         self._squeezes = SPACE_MARK * 2 not in self._library.normalize("a  b")
         self._strips = self._squeezes or self._library.normalize("a").startswith(SPACE_MARK)
 
@@ -148,9 +149,11 @@ class PieceDecoder:
         is_valid = (ids >= 0) & (ids < len(self._bytes))
         ids = np.where(is_valid, ids, self._library.unk_id()).astype(np.int32)
         rows = [ids[start:end] for start, end in itertools.pairwise(bounds.tolist())]
-        spelled = ragged.spell(self._bytes, ids, bounds).to_pylist()
-        starts = map(self._n_added, rows)
-        texts = [_as_text(raw[start:]) for raw, start in zip(spelled, starts, strict=True)]
+        # A control symbol spells nothing, but the bytes on its two sides make no character.
+        cuts = np.union1d(bounds, np.flatnonzero(self._is_control.take(ids)))
+        runs = list(map(_as_text, ragged.spell(self._bytes, ids, cuts).to_pylist()))
+        joined = ("".join(runs[a:b]) for a, b in itertools.pairwise(cuts.searchsorted(bounds)))
+        texts = [text[self._n_added(row) :] for text, row in zip(joined, rows, strict=True)]
         _expect(texts, self._library.decode(rows, num_threads=1) if rows else [])
         return texts
 

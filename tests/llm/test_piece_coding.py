@@ -9,7 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from barwright.llm.piece_coding import decode_tokens, encode_texts
@@ -60,6 +60,7 @@ def test_any_text_gets_the_ids_of_the_library(texts):
 
 
 @given(st.lists(st.integers(0, 300) | st.sampled_from([28_705, 229, 153, 132, 31_999])))
+@example([197, 1, 131])
 @settings(max_examples=300, deadline=None, derandomize=True)
 def test_any_ids_decode_as_in_the_library(ids):
     encoder, decoder = coders()
