@@ -6,6 +6,7 @@ from barwright.functions.expressions import first_that_applies, named
 from barwright.functions.fields import line_date
 from barwright.operators.naming import check_names, with_contract_window
 from barwright.operators.parsing import parse_lines
+from barwright.sizing import fits_broadcast
 from barwright.sources.scratch import materialize
 
 LOADED = "LOADED"
@@ -94,7 +95,12 @@ def lines_of(verdicts: DataFrame, lines: DataFrame, block_lines: int = BLOCK_LIN
 
 
 def tag_lines(files: DataFrame, lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Like `lines_of`, for files whose lines have not been counted. Only their numbers are read."""
+    """Like `lines_of`, for files whose lines have not been counted.
+
+    Few files are broadcast. For more, a pass over the line numbers alone finds each file's blocks.
+    """
+    if fits_broadcast(files):
+        return lines.join(files.hint("broadcast"), "file_id")
     sizes = lines.groupBy("file_id").agg(*named(n_lines="max(line_no)"))
     return lines_of(materialize(files.join(sizes, "file_id")), lines, block_lines)
 

@@ -23,6 +23,12 @@ def tasks_for(spark: SparkSession, n_bytes: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / bytes_per_task))
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark takes the frame to be within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """How many tasks the frame's session deals a shuffle out to."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
