@@ -11,6 +11,7 @@ from barwright.sources.scratch import materialize
 
 LOADED = "LOADED"
 IS_LOADED = f"status = '{LOADED}'"
+UNREADABLE = "UNREADABLE"
 
 # Lines meet their file's verdict in blocks of this many, so no file becomes a hot join key.
 BLOCK_LINES = 1_000_000
@@ -66,9 +67,13 @@ def check_date_range(summaries: DataFrame) -> DataFrame:
 
 
 def judge_files(files: DataFrame, lines: DataFrame, listings: DataFrame) -> DataFrame:
-    """Add `status`: LOADED, or the first reason to reject the file. Files are judged alone."""
+    """Add `status`: LOADED, or the first reason to reject the file. Files are judged alone.
+
+    Files that come from a folder have the column `is_unreadable`; those held in tables need not.
+    """
     content_status = first_that_applies(
         {
+            UNREADABLE: "is_unreadable" if "is_unreadable" in files.columns else "false",
             "ENCODING": "first_undecodable_line IS NOT NULL",
             "TOO_FEW_LINES": "n_lines < 2",
             "ENDPOINT_TIMESTAMP": "first_date IS NULL OR last_date IS NULL",

@@ -33,6 +33,10 @@ _OPENING_BYTES = 64 * 2**10
 _LINE_END = re.compile(rb"\r\n?|\n")
 _SEARCH_BYTES = 4_096
 
+# Why a block of a listed file gives no lines.
+_CHANGED = "changed while it was read"
+_DENIED = "may not be read"
+
 
 class Delivery(NamedTuple):
     """Candidate files and their lines, in the shape that the operators take."""
@@ -51,13 +55,15 @@ def as_delivery(files: DataFrame, landing_dir: str, scratch: Scratch) -> Deliver
 
     The lines are copied to `scratch` once, so what is validated is what is loaded, even if a
     file changes or an executor is lost in between. A file that changed between being listed
-    and being read is left out, for the next run.
+    and being read is left out, for the next run. One that may not be read has `is_unreadable` set.
     """
     worth_reading = files.where(is_contract_code("source_file"))
     lines = scratch.keep(read_lines(worth_reading, landing_dir, ["file_id"]))
-    intact = files.join(lines.where("line_no IS NULL").select("file_id"), "file_id", "left_anti")
+    failed = lines.where("line_no IS NULL").groupBy("file_id")
+    causes = failed.agg(*named(is_unreadable=f"any(raw_line = binary('{_DENIED}'))"))
+    unchanged = files.join(causes, "file_id", "left").where("is_unreadable IS NOT FALSE")
     return Delivery(
-        files=intact.select("file_id", *FILE_COLUMNS, "source_file"),
+        files=unchanged.select("file_id", *FILE_COLUMNS, "source_file", "is_unreadable"),
         lines=lines.where("line_no IS NOT NULL"),
     )
 
@@ -67,10 +73,13 @@ def read_lines(
 ) -> DataFrame:
     """The `line_no` and `raw_line` of listed files, each line with its file's columns `tags`.
 
-    LF, CRLF and CR end a line. A file that is no longer as it was listed gives a row without a
-    `line_no`. No line is shuffled: in a file of several blocks, the lines of all but the last
-    block are counted first, so each task knows the number of its first line. The number of tasks
-    follows the bytes listed, which are summed up first, so `files` should be a stored frame.
+    LF, CRLF and CR end a line. A file that is no longer as it was listed, or may not be read,
+    gives a row without a `line_no`, whose `raw_line` says which. Any other error fails the task,
+    which Spark then tries again.
+
+    No line is shuffled: in a file of several blocks, the lines of all but the last block are
+    counted first, so each task knows the number of its first line. The number of tasks follows
+    the bytes listed, which are summed up first, so `files` should be a stored frame.
     """
     landing_uri = Folder(files.sparkSession, landing_dir).uri
     files = files.select(*dict.fromkeys([*tags, *FILE_COLUMNS]))
@@ -80,9 +89,10 @@ def read_lines(
         system, top = open_folder(landing_uri)
         for batch in batches:
             for row, block in enumerate(batch.to_pylist()):
-                lines = _lines_of_block(system, top, block, block_bytes)
-                if lines is None:
-                    lines, numbers = [None], pa.nulls(1, pa.int64())
+                is_placed = block["lines_before"] is not None
+                lines = _lines_of_block(system, top, block, block_bytes) if is_placed else _CHANGED
+                if isinstance(lines, str):
+                    lines, numbers = [lines.encode()], pa.nulls(1, pa.int64())
                 else:
                     numbers = pa.array(block["lines_before"] + np.arange(1, len(lines) + 1))
                 repeated = [pa.repeat(batch[tag][row], len(lines)) for tag in tags]
@@ -95,14 +105,17 @@ def read_lines(
         in_file = f"PARTITION BY folder, file_name ORDER BY block_start {RUNNING}"
         not_last = _blocks(files, block_bytes).where(f"block_start + {block_bytes} < file_size")
         counted = _with_line_count(_deal_out(not_last, n_tasks), landing_uri, block_bytes)
-        following = f"block_start + {block_bytes}", f"sum(nvl(n_lines, 0)) OVER ({in_file})"
+        # Behind a block that could not be counted no line has a number, even if the file is back.
+        is_counted = f"every(n_lines IS NOT NULL) OVER ({in_file})"
+        lines_before = f"if({is_counted}, sum(n_lines) OVER ({in_file}), NULL)"
+        following = f"block_start + {block_bytes}", lines_before
         blocks = blocks.union(counted.selectExpr(*files.columns, *following))
     columns = {tag: types[tag] for tag in tags} | {"line_no": "bigint", "raw_line": "binary"}
     return _deal_out(blocks, n_tasks).mapInArrow(read, ddl(columns))
 
 
 def count_lines(files: DataFrame, landing_dir: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Listed files with `n_lines`. Empty ones, and those that have changed since, are left out."""
+    """Listed files with `n_lines`. Those that are empty, unreadable or changed are left out."""
     landing_uri = Folder(files.sparkSession, landing_dir).uri
     n_tasks, _ = _plan_tasks(files)
     blocks = _deal_out(_blocks(files.select(*FILE_COLUMNS), block_bytes), n_tasks)
@@ -131,23 +144,25 @@ def _with_line_count(blocks: DataFrame, landing_uri: str, block_bytes: int) -> D
         system, top = open_folder(landing_uri)
         for block in rows:
             lines = _lines_of_block(system, top, block, block_bytes)
-            yield block | {"n_lines": None if lines is None else len(lines)}
+            yield block | {"n_lines": None if isinstance(lines, str) else len(lines)}
 
     return map_rows(blocks, count, dict(blocks.dtypes) | {"n_lines": "bigint"})
 
 
 def _lines_of_block(
     system: fs.FileSystem, top: str, block: dict, block_bytes: int
-) -> list[bytes] | None:
-    """The lines that begin in a block; None if its file has changed or gone."""
+) -> list[bytes] | str:
+    """The lines that begin in a block, or the reason why its file gives none."""
     try:
         with system.open_input_file(path_of(top, block)) as file:
             start = _next_line_start(file, block["block_start"])
             end = _next_line_start(file, block["block_start"] + block_bytes)
             content = file.read_at(max(end - start, 0), start)
     except FileNotFoundError:
-        return None
-    return content.splitlines() if is_unchanged(system, top, block) else None
+        return _CHANGED
+    except PermissionError:
+        return _DENIED
+    return content.splitlines() if is_unchanged(system, top, block) else _CHANGED
 
 
 def _next_line_start(file: pa.NativeFile, position: int) -> int:
@@ -175,17 +190,17 @@ def read_contract_lines(
     """The numbered lines of a folder's contract files, each with its file's place and stem."""
     files = materialize(list_candidates(spark, folder).where(is_contract_code("source_file")))
     tags = ["folder", "file_name", "source_file"]
-    return _failing_on_change(read_lines(files, folder, tags, block_bytes))
+    return _whole_or_failing(read_lines(files, folder, tags, block_bytes))
 
 
 def read_log_files(spark: SparkSession, folder: str, ending: str = ".log") -> DataFrame:
     """The closed logs in a folder as `log_id`, `line_no` and `log_line`, for `operators.logs`."""
     entries = list_entries(spark, folder)
     files = entries.where(~F.col("is_folder") & F.col("file_name").endswith(ending))
-    lines = _failing_on_change(read_lines(materialize(with_file_id(files)), folder, ["file_id"]))
+    lines = _whole_or_failing(read_lines(materialize(with_file_id(files)), folder, ["file_id"]))
     text = "make_valid_utf8(string(raw_line))"
     return lines.select(*named(log_id="file_id", line_no="line_no", log_line=text))
 
 
-def _failing_on_change(lines: DataFrame) -> DataFrame:
-    return lines.where("nvl(line_no, raise_error('a file changed while it was read')) > 0")
+def _whole_or_failing(lines: DataFrame) -> DataFrame:
+    return lines.where("nvl(line_no, raise_error('a file ' || string(raw_line))) > 0")
