@@ -4,12 +4,17 @@ The merging is done here, by an agenda of adjacent pairs. Two characters that st
 in no piece can never merge, so a text falls into segments, mostly words, that are encoded on
 their own and remembered. The `sentencepiece` library supplies the vocabulary and the normaliser,
 and checks each batch: every segment when it is first merged, and every decoded text.
+
+Two kinds of piece have rules of their own. A user-defined symbol is taken whole, the leftmost and
+then the longest first, and merges with nothing. An unused piece merges like any other, but one
+that is left at the end falls apart into the two symbols that made it, or else is unknown.
 """
 
 import itertools
 import re
 from array import array
-from collections.abc import Mapping, Sequence
+from collections import ChainMap
+from collections.abc import Iterator, Mapping, Sequence
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -18,6 +23,7 @@ from sentencepiece import SentencePieceProcessor
 
 from barwright.llm import ragged
 from barwright.llm.memo import Memo
+from barwright.llm.piece_file import user_symbols
 from barwright.llm.token_counts import SPACE_MARK, piece_scores
 
 CACHE_BYTES = 128 * 2**20
@@ -72,15 +78,19 @@ def token_bytes(library: SentencePieceProcessor) -> pa.LargeBinaryArray:
 class PieceEncoder:
     """Gives the ids of `SentencePieceProcessor.encode`, or raises a ValueError.
 
-    The error means that the model follows other rules than merging by score, as a unigram model
-    or one with user-defined symbols does.
+    The error means that the model does not merge by score, as a unigram model does not.
     """
 
     def __init__(self, model: bytes, cache_bytes: int = CACHE_BYTES):
         self.library = library = SentencePieceProcessor(model_proto=model)
         self._referee = SentencePieceProcessor(model_proto=model + _WITHOUT_NORMALIZER)
-        self._costs = {piece: -score for piece, score in piece_scores(library).items()}
-        self._ids = {piece: library.piece_to_id(piece) for piece in self._costs}
+        unused = filter(library.is_unused, range(len(library)))
+        self._unused = {library.id_to_piece(token): library.get_score(token) for token in unused}
+        in_use = piece_scores(library)
+        self._costs = {piece: -score for piece, score in (in_use | self._unused).items()}
+        longest_first = "|".join(map(re.escape, sorted(user_symbols(model), key=len, reverse=True)))
+        self._user_symbol = re.compile(f"({longest_first})") if longest_first else None
+        self._ids = {piece: library.piece_to_id(piece) for piece in in_use}
         self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self._has_bytes = all(map(library.is_byte, self._byte_ids))
         self._segments = Memo(self._encode_segments, cache_bytes)
@@ -108,10 +118,25 @@ class PieceEncoder:
 
     def _encode_segments(self, segments: list[bytes]) -> list[bytes]:
         texts = list(map(bytes.decode, segments))
-        found = [self._ids_of(merge_symbols(text, self._costs)) for text in texts]
+        found = [self._ids_of(self._symbols_of(text)) for text in texts]
         _expect(found, self._referee.encode(texts, num_threads=1))
         return [array("i", ids).tobytes() for ids in found]
 
+    def _symbols_of(self, text: str) -> list[str]:
+        symbols, parts = [], self._user_symbol.split(text) if self._user_symbol else [text]
+        for place, part in enumerate(parts):
+            symbols += [part] if place % 2 else merge_symbols(part, self._costs)
+        return list(self._without_unused(symbols)) if self._unused else symbols
+
+    def _without_unused(self, symbols: list[str]) -> Iterator[str]:
+        """No merge inside a symbol depended on its neighbours, so they replay up to the last."""
+        for symbol in symbols:
+            if symbol in self._unused and len(symbol) > 1:
+                halves = merge_symbols(symbol, ChainMap({symbol: None}, self._costs))
+                yield from self._without_unused(halves)
+            else:
+                yield symbol
+
     def _ids_of(self, symbols: list[str]) -> list[int]:
         known = list(map(self._ids.get, symbols))
         if None not in known:

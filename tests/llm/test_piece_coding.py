@@ -13,12 +13,14 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from barwright.llm.piece_coding import decode_tokens, encode_texts
+from barwright.llm.piece_file import user_symbols
 from barwright.llm.piece_model import PieceDecoder, PieceEncoder, merge_symbols
 from barwright.llm.queries import PIECE_MODEL, piece_round_trips
 from barwright.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 
 UNIGRAM, MERGING = 1, 2
+NORMAL, UNKNOWN, USER_DEFINED, UNUSED = 1, 2, 4, 5
 SCRAPS = [" ", " " * 17, "▁", "\r", "\n", ");", "the", "ing", "é", "漢", "🫠", "<s>", "<0x41>", "7"]
 
 
@@ -28,17 +30,18 @@ def coders() -> tuple[PieceEncoder, PieceDecoder]:
     return PieceEncoder(model, cache_bytes=20_000), PieceDecoder(model)
 
 
-def made_up_model(scores: dict[str, float], kind: int) -> bytes:
-    """A model file with the default normaliser, which squeezes spaces, and no byte pieces."""
+def field(number: int, content: bytes) -> bytes:
+    return bytes([number << 3 | 2, len(content)]) + content
+
 
-    def field(number: int, content: bytes) -> bytes:
-        return bytes([number << 3 | 2, len(content)]) + content
+def piece(text: str, score: float, role: int) -> bytes:
+    return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, role))
 
-    def piece(text: str, score: float, role: int) -> bytes:
-        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, role))
 
-    pieces = b"".join(piece(text, score, role=1) for text, score in scores.items())
-    return piece("<unk>", 0, role=2) + pieces + field(2, bytes([0x18, kind])) + field(3, b"")
+def made_up_model(scores: dict[str, float], kind: int, roles: tuple = (NORMAL,)) -> bytes:
+    """A model file with the default normaliser, which squeezes spaces, and no byte pieces."""
+    pieces = b"".join(map(piece, scores, scores.values(), itertools.cycle(roles)))
+    return piece("<unk>", 0, UNKNOWN) + pieces + field(2, bytes([0x18, kind])) + field(3, b"")
 
 
 def encoded(encoder: PieceEncoder, texts: list[str]) -> list[list[int]]:
@@ -83,6 +86,43 @@ def test_ties_pieces_across_spaces_and_unknown_runs(scores, texts):
     assert decoded == [encoder.library.decode(ids) for ids in expected]
 
 
+@given(
+    st.dictionaries(st.text("ab▁", min_size=1, max_size=4), st.integers(-3, 0), min_size=8),
+    st.lists(st.sampled_from([NORMAL, UNUSED, UNUSED, USER_DEFINED]), min_size=1).map(tuple),
+    st.lists(st.text("aabb é", max_size=24), min_size=1, max_size=6),
+)
+@settings(max_examples=400, deadline=None, derandomize=True)
+def test_user_defined_and_unused_pieces_follow_the_library(scores, roles, texts):
+    model = made_up_model(scores, MERGING, roles)
+    encoder, texts = PieceEncoder(model), [*texts, "".join(scores)]
+    expected = encoder.library.encode(texts)
+    assert encoded(encoder, texts) == expected
+    decoded = PieceDecoder(model).decode(*encoder.encode(texts))
+    assert decoded == [encoder.library.decode(ids) for ids in expected]
+
+
+def test_an_unused_piece_is_a_step_to_longer_ones_but_never_a_result():
+    scores = {"▁": 0, "a": 0, "b": 0, "c": 0, "abc": -2, "ab": -1}
+    encoder = PieceEncoder(made_up_model(scores, MERGING, (NORMAL,) * 5 + (UNUSED,)))
+    (ids,) = encoded(encoder, ["abcab"])
+    assert encoder.library.id_to_piece(ids) == ["▁", "abc", "a", "b"]
+
+
+def test_symbols_added_to_a_real_vocabulary_stay_whole(spark, tmp_path):
+    # The markers and the chat turn are made up for the test.
+    markers, text = ["<turn>", "<turn>user", "|.*|"], "<turn>user the<turn>thing|.*|é <turn"
+    model = Path(tokenizer_file(PIECE_MODEL)).read_bytes()
+    extended = model + b"".join(piece(marker, 0, USER_DEFINED) for marker in markers)
+    assert (user_symbols(model), user_symbols(extended)) == ([], markers)
+    path = tmp_path / "extended.model"
+    path.write_bytes(extended)
+
+    row = decode_tokens(encode_texts(documents(spark, [(1, text)]), str(path)), str(path)).first()
+
+    assert row == (1, PieceEncoder(extended).library.encode(text), text)
+    assert [token - 32_000 for token in row.token_ids if token >= 32_000] == [1, 0, 2]
+
+
 def test_a_model_that_does_not_merge_fails_the_check():
     scores = {"▁": -1, "a": -1, "b": -1, "ab": -9}
     with pytest.raises(ValueError, match="merging kind"):
