@@ -7,7 +7,9 @@ parents could not, and add the differences to their parents' distance; once that
 every pair of fingerprints below them is ruled out (after Tang et al., 2015).
 
 The levels above blocks of fixed size are DataFrames, and descending them is a join. Tasks
-search the levels below. Blocks are equally full however the fingerprints cluster.
+search the levels below. Blocks are equally full however the fingerprints cluster. A task holds
+one stretch of neighbouring blocks, so a block travels once to each stretch that it comes near,
+and not once for every block there.
 """
 
 from collections.abc import Iterator
@@ -19,9 +21,11 @@ from pyspark.sql import functions as F
 
 from barwright.functions.expressions import named
 from barwright.llm.frames import running_total
+from barwright.sizing import shuffle_partitions
 from barwright.sources.scratch import materialize
 
 BLOCK_SIZE = 2**14
+MAX_STRETCH_BLOCKS = 64
 
 _FAN_OUT = 8
 _PAIRS_PER_STEP = 2**14
@@ -37,24 +41,38 @@ def near_links(
     pair of blocks gives a spanning forest, so a dense group never gives all its pairs.
     """
     blocks = materialize(_cut_into_blocks(fingerprints, block_size))
-    probes = blocks.selectExpr("node AS left", "members AS probes")
-    targets = blocks.selectExpr("node AS right", "members AS targets")
-    in_reach = f"filter(probes, p -> bit_count((p ^ right_pattern) & right_mask) <= {max_distance})"
-    searches = (
-        _near_blocks(blocks.drop("members"), max_distance)
-        .join(probes, "left")
-        .select("right", *named(same_block="left = right", probes=in_reach))
-        .join(targets, "right")
-    )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {}
         for batch in batches:
-            for row, same_block in enumerate(batch["same_block"].to_pylist()):
-                sides = (batch[name][row].values.to_numpy() for name in ("probes", "targets"))
-                links = spanning_links(*sides, max_distance, same_block)
-                yield pa.record_batch(list(links), ["node", "neighbour"])
+            for block, members, targets in zip(*batch.columns, strict=True):
+                block, probes, targets = block.as_py(), members.values.to_numpy(), targets.as_py()
+                if block in targets:
+                    held[block] = probes.copy()
+                for target in targets:
+                    links = spanning_links(probes, held[target], max_distance, block == target)
+                    yield pa.record_batch(list(links), ["node", "neighbour"])
+
+    return _visits(blocks, max_distance).mapInArrow(search, "node bigint, neighbour bigint")
+
+
+def _visits(blocks: DataFrame, max_distance: int) -> DataFrame:
+    """A partition per stretch, of the blocks near it: their number, `members` and `targets` there.
 
-    return searches.mapInArrow(search, "node bigint, neighbour bigint")
+    Every block is near itself, and no target lies before its block. In falling order, a stretch's
+    own blocks therefore arrive before any visit that needs them.
+    """
+    n_blocks, n_tasks = blocks.count(), shuffle_partitions(blocks)
+    stretch_blocks = min(n_blocks // (2 * n_tasks) + 1, MAX_STRETCH_BLOCKS)
+    return (
+        _near_blocks(blocks.drop("members"), n_blocks, max_distance)
+        .groupBy("left", *named(stretch=f"right div {stretch_blocks}"))
+        .agg(*named(targets="collect_list(right)"))
+        .join(blocks.selectExpr("node AS left", "members"), "left")
+        .repartitionById(n_blocks // stretch_blocks + 1, F.col("stretch").cast("int"))
+        .sortWithinPartitions(F.desc("left"))
+        .select("left", "members", "targets")
+    )
 
 
 def _cut_into_blocks(fingerprints: DataFrame, block_size: int) -> DataFrame:
@@ -76,9 +94,9 @@ def _cut_into_blocks(fingerprints: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _near_blocks(blocks: DataFrame, max_distance: int) -> DataFrame:
+def _near_blocks(blocks: DataFrame, n_blocks: int, max_distance: int) -> DataFrame:
     """The pairs of blocks, `left` <= `right`, that the upper levels cannot rule out."""
-    levels, n_blocks = [blocks], blocks.count()
+    levels = [blocks]
     shared = named(mask="bit_and(pattern) | bit_and(mask & ~pattern)", pattern="bit_and(pattern)")
     while _FAN_OUT ** len(levels) < n_blocks:
         levels.append(levels[-1].groupBy(*named(node=f"node div {_FAN_OUT}")).agg(*shared))
@@ -97,8 +115,6 @@ def _near_blocks(blocks: DataFrame, max_distance: int) -> DataFrame:
             .join(children(nodes, "left"), "left")
             .join(children(nodes, "right"), "right")
             .select(
-                "right_mask",
-                "right_pattern",
                 *named(
                     left="left_node",
                     right="right_node",

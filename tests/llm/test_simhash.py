@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 import xxhash
 
+from barwright.llm import gray_index
 from barwright.llm.frames import WORD
 from barwright.llm.gray_index import near_links, spanning_links
 from barwright.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
+from barwright.sources.scratch import materialize
 from tests.llm.corpus import (
     assert_clashes_kept,
     assert_texts_shuffle_once,
@@ -78,6 +80,18 @@ def test_the_levels_above_the_blocks_miss_no_link(spark):
     assert groups(values, near_links(table, 2, block_size=9).collect()) == true_groups(values, 2)
 
 
+def test_a_block_travels_once_to_each_stretch_and_a_stretch_is_bounded(spark, monkeypatch):
+    monkeypatch.setattr(gray_index, "MAX_STRETCH_BLOCKS", 16)
+    table = spark.range(4_096).selectExpr("xxhash64(id) AS fingerprint")
+    blocks = materialize(gray_index._cut_into_blocks(table, block_size=8))
+    visits = gray_index._visits(blocks, 2).selectExpr("spark_partition_id()", "left", "targets")
+    visits = visits.collect()
+
+    assert len({(task, block) for task, block, _ in visits}) == len(visits)
+    assert all(target // 16 == task for task, _, targets in visits for target in targets)
+    assert sum(len(visit.targets) for visit in visits) > 3 * len(visits)
+
+
 def test_copies_are_grouped_and_one_of_each_stays(spark):
     rng = random.Random(8)
     base = prose(rng, 3_000)
