@@ -60,12 +60,15 @@ def run_query(spark, tmp_path_factory):
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""
-    changed = []
+    earlier = {}
 
     def change(key: str, value) -> None:
-        changed.append(key)
+        earlier.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
