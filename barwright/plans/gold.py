@@ -21,6 +21,7 @@ from barwright.plans.warehouse import (
     Warehouse,
 )
 from barwright.sources.layer import Table
+from barwright.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -76,18 +77,24 @@ def refresh_gold(warehouse: Warehouse, target: Rollup = DAILY) -> None:
     if seen == silver.version or LAYOUT not in silver.progress:
         return
     layout = Layout.stored_in(silver.progress)
-    if seen < silver.progress[BUILT_IN]:
-        parts, rows = None, target.compute(silver.read(SILVER_BARS))
-    else:
-        repaired = warehouse.silver.appended_by(REPAIRED_BARS, range(seen + 1, silver.version + 1))
-        parts = silver.parts_written_after(SILVER_BARS, seen) | layout.parts_of(repaired)
-        bars = target.with_period(silver.read(SILVER_BARS, parts))
-        merged = bars.where(f"merged_in > {seen}").select(*target.keys)
-        touched = merged.union(target.with_period(repaired).select(*target.keys)).distinct()
-        fresh = target.compute(bars.join(touched, target.keys, "left_semi"))
-        kept = gold.read(target.table, parts).join(touched, target.keys, "left_anti")
-        rows = kept.unionByName(fresh)
-    with warehouse.gold.commit(gold) as commit:
+    with (
+        Scratch(warehouse.spark, warehouse.gold.folder.uri, "_scratch") as scratch,
+        warehouse.gold.commit(gold) as commit,
+    ):
+        if seen < silver.progress[BUILT_IN]:
+            parts, rows = None, target.compute(silver.read(SILVER_BARS))
+        else:
+            since = range(seen + 1, silver.version + 1)
+            repaired = warehouse.silver.appended_by(REPAIRED_BARS, since)
+            parts = silver.parts_written_after(SILVER_BARS, seen) | layout.parts_of(repaired)
+            bars = target.with_period(silver.read(SILVER_BARS, parts))
+            merged = bars.where(f"merged_in > {seen}").select(*target.keys)
+            periods = merged.union(target.with_period(repaired).select(*target.keys))
+            # Once they are stored Spark knows their size, and if it is small shuffles no bar.
+            touched = scratch.keep(periods.distinct())
+            fresh = target.compute(bars.join(touched, target.keys, "left_semi"))
+            kept = gold.read(target.table, parts).join(touched, target.keys, "left_anti")
+            rows = kept.unionByName(fresh)
         commit.replace_parts(target.table, target.arrange(rows, layout), parts)
         commit.progress[target.table.name] = silver.version
 

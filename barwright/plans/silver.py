@@ -5,6 +5,7 @@ stream. Each keeps its own progress, so two of them would count the same rows tw
 first way with another is refused; `build_silver` starts afresh in either.
 """
 
+from collections import Counter
 from dataclasses import asdict
 from functools import partial
 
@@ -13,7 +14,14 @@ from pyspark.sql import functions as F
 
 from barwright.functions.expressions import named
 from barwright.functions.times import format_bar_time
-from barwright.operators.cleaning import flawed_rows, merge_bars, possible_days, sound_rows
+from barwright.operators.chunked import DAY
+from barwright.operators.cleaning import (
+    flawed_rows,
+    merge_bars,
+    possible_days,
+    reduce_copies,
+    sound_rows,
+)
 from barwright.operators.pruning import scan_filter
 from barwright.plans.bronze import LAST_WITHDRAWAL
 from barwright.plans.warehouse import (
@@ -37,6 +45,9 @@ BUILT_IN = "built_in"
 BRONZE_VERSION = "bronze_version"
 REPAIRED_THROUGH = "repaired_through"
 
+# About as many rows as one task of a merge can sort in memory.
+ROWS_PER_TASK = 1_000_000
+
 _BAR = ["contract", "bar_time"]
 
 
@@ -141,9 +152,12 @@ def _merge(commit: Commit, bronze: DataFrame, layout: Layout | None) -> None:
         return
 
     def merge() -> None:
-        parts = layout.parts_of(possible_days(bronze)) if layout == stored_layout else None
-        bars = merge_bars(commit.base.read(SILVER_BARS, parts), sound_rows(bronze), commit.version)
-        commit.replace_parts(SILVER_BARS, layout.arrange(bars, "bar_time"), parts)
+        incoming, sizes = _incoming(bronze, layout)
+        parts = set(sizes) if layout == stored_layout else None
+        stored = commit.base.read(SILVER_BARS, parts)
+        stored_sizes, _ = _weigh(stored.groupBy(*DAY).agg(*named(n_rows="count(*)")), layout)
+        bars = _merged(stored, incoming, commit.version, layout, sizes + stored_sizes)
+        commit.replace_parts(SILVER_BARS, bars, parts)
 
     set_aside = partial(commit.append, FLAWED_ROWS, flawed_rows(bronze))
     side_by_side(bronze.sparkSession, merge, set_aside)
@@ -151,18 +165,46 @@ def _merge(commit: Commit, bronze: DataFrame, layout: Layout | None) -> None:
         commit.progress |= {LAYOUT: asdict(layout), BUILT_IN: commit.version}
 
 
+def _incoming(bronze: DataFrame, layout: Layout) -> tuple[DataFrame, Counter[str]]:
+    """The sound rows, and about how many of them fall in each part that any can fall in.
+
+    A contract's date has at most a bar per second. If one has more rows than a task should take,
+    they are mostly copies, and reducing those first is worth a shuffle of its own.
+    """
+    sizes, fullest_day = _weigh(possible_days(bronze), layout)
+    rows = sound_rows(bronze)
+    return reduce_copies(rows) if fullest_day > ROWS_PER_TASK else rows, sizes
+
+
+def _weigh(days: DataFrame, layout: Layout) -> tuple[Counter[str], int]:
+    """The rows that days with `n_rows` bring to each part's merge, and the most that a day has."""
+    totals = named(size=f"sum(least(n_rows, {ROWS_PER_TASK}))", fullest_day="max(n_rows)")
+    parts = sorted(layout.with_part(days).groupBy("part").agg(*totals).collect())
+    sizes = Counter({row.part: row.size for row in parts})
+    return sizes, max((row.fullest_day for row in parts), default=0)
+
+
+def _merged(
+    stored: DataFrame, incoming: DataFrame, version: int, layout: Layout, sizes: Counter[str]
+) -> DataFrame:
+    """Bars ready to be written: one shuffle and one sort serve both the merge and the layout."""
+    rows = stored.unionByName(incoming, allowMissingColumns=True)
+    return merge_bars(layout.deal_out(rows, sizes, ROWS_PER_TASK), version, ["part", "task"])
+
+
 def _wants_other_layout(warehouse: Warehouse, silver: Snapshot) -> bool:
     return warehouse.layout not in (None, Layout.stored_in(silver.progress))
 
 
 def _write_anew(commit: Commit, bronze: DataFrame, layout: Layout) -> None:
-    nothing = commit.base.read(SILVER_BARS, parts=())
-    bars = merge_bars(nothing, sound_rows(bronze), commit.version)
-    side_by_side(
-        bronze.sparkSession,
-        partial(commit.replace_parts, SILVER_BARS, layout.arrange(bars, "bar_time"), None),
-        partial(commit.replace, FLAWED_ROWS, flawed_rows(bronze)),
-    )
+    def build() -> None:
+        incoming, sizes = _incoming(bronze, layout)
+        nothing = commit.base.read(SILVER_BARS, parts=())
+        bars = _merged(nothing, incoming, commit.version, layout, sizes)
+        commit.replace_parts(SILVER_BARS, bars, None)
+
+    set_aside = partial(commit.replace, FLAWED_ROWS, flawed_rows(bronze))
+    side_by_side(bronze.sparkSession, build, set_aside)
     commit.progress |= {LAYOUT: asdict(layout), BUILT_IN: commit.version}
 
 
@@ -179,8 +221,9 @@ def _repair(commit: Commit, withdrawn: DataFrame, bronze: DataFrame, scratch: Sc
     layout = Layout.stored_in(commit.progress)
     parts = layout.parts_of(touched)
     stored = commit.base.read(SILVER_BARS, parts)
-    remaining = sound_rows(rows_of_bars(bronze, touched))
-    chosen = scratch.keep(merge_bars(stored.limit(0), remaining, commit.version))
+    remaining = reduce_copies(sound_rows(rows_of_bars(bronze, touched)))
+    rows = stored.limit(0).unionByName(remaining, allowMissingColumns=True)
+    chosen = scratch.keep(merge_bars(rows, commit.version))
 
     before = stored.join(touched, _BAR, "left_semi").selectExpr(
         *_BAR, "trade_date", "struct(bronze_id, change, merged_in) AS before"

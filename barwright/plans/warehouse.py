@@ -1,8 +1,11 @@
 """The bronze, silver and gold layers and the tables they hold."""
 
+import math
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,6 +142,24 @@ class Layout:
         keys = ("part", "contract", order)
         return self.with_part(frame).repartitionByRange(*keys).sortWithinPartitions(*keys)
 
+    def deal_out(self, frame: DataFrame, sizes: dict[str, int], rows_per_task: int) -> DataFrame:
+        """Add `part` and `task`, and shuffle by that. `sizes` has the rough row count of each part.
+
+        The parts are laid end to end and cut into even tasks, so small ones share a task and a
+        large one's days spread over many. Unlike `arrange`, this computes the frame only once.
+        """
+        spark = frame.sparkSession
+        *starts, total = accumulate(sizes.values(), initial=0)
+        n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / rows_per_task))
+        spans = spark.createDataFrame(
+            pa.table({"part": list(sizes), "start": starts, "size": list(sizes.values())}),
+            "part string, start bigint, size bigint",
+        )
+        position = "nvl(start + pmod(xxhash64(trade_date, contract), size), 0)"
+        task = named(task=f"int({position} div {total // n_tasks + 1})")
+        placed = self.with_part(frame).join(spans.hint("broadcast"), "part", "left")
+        return placed.select(*frame.columns, "part", *task).repartitionById(n_tasks, "task")
+
 
 class Warehouse:
     """The three layers under one location.
