crossover_backtest: sort each bar once, not once per rule

Symptom: The backtest spilled to disk while working out each week's running profit and peak.
Evidence: Every bar was copied for each of the nine rules before that sort; on 3,084,604 bronze rows (0.05 GB) the stage held up to 487 MB in a task and spilled 119 MB.
Fix: Keep the rules as columns of one row through both windows, and split them into rows only on the way into the weekly totals.
Effect: at 1 GB of input CPU 1631 -> 1299 s, shuffle 4.02 -> 4.02 GB, spill 1.97 -> 0.71 GB, read 0.44 -> 0.44 GB, longest task 64 -> 41 s, peak JVM execution memory of a task 975 -> 908 MB; at 6 GB of input CPU 8506 -> 5487 s, shuffle 25.72 -> 25.72 GB, spill 14.08 -> 3.69 GB, read 2.69 -> 2.69 GB, longest task 116 -> 55 s, peak JVM execution memory of a task 975 -> 977 MB; with hot keys, at 1 GB of input CPU 1258 -> 957 s, shuffle 3.51 -> 3.51 GB, spill 1.82 -> 0.33 GB, read 0.45 -> 0.45 GB, longest task 52 -> 29 s, peak JVM execution memory of a task 740 -> 841 MB.

@@ -32,11 +32,8 @@ def crossover_backtest(
     Weeks are worked out in parallel, and only their totals and extremes meet per rule.
     """
     rules = list(itertools.product(sorted(set(fast_bars)), sorted(set(slow_bars))))
-    in_week = f"OVER (PARTITION BY {_RULE}, week ORDER BY bar_time {RUNNING})"
     weeks = (
         _trades(series, rules)
-        .select("*", *named(so_far=f"sum(profit) {in_week}"))
-        .select("*", *named(fall=f"max(so_far) {in_week} - so_far"))
         .groupBy("root", "fast_bars", "slow_bars", "week")
         .agg(
             *named(
@@ -69,7 +66,10 @@ def crossover_backtest(
 
 
 def _trades(series: DataFrame, rules: list[tuple[int, int]]) -> DataFrame:
-    """Per bar and rule, the `profit` and whether the position changed."""
+    """Per bar and rule, the `profit` and whether the position changed.
+
+    `so_far` is the week's profit up to the bar, and `fall` how far that lies below its peak.
+    """
 
     def running_sum(window: str) -> dict[str, str]:
         return {"closes": f"sum(close_price) OVER ({window} {RUNNING})"}
@@ -105,12 +105,21 @@ def _trades(series: DataFrame, rules: list[tuple[int, int]]) -> DataFrame:
         before=max(map(max, rules)) + 1,
         after=1,
     )
+
+    # The rules stay side by side until the last window, so that a task sorts each bar only once.
+    in_week = f"OVER (PARTITION BY root, week ORDER BY bar_time {RUNNING})"
+    profits = [as_total(f"nvl(held[{n}], 0) * move") for n in range(len(rules))]
+    so_far = {f"so_far_{n}": f"sum({profit}) {in_week}" for n, profit in enumerate(profits)}
+    peaks = {f"peak_{n}": f"max(so_far_{n}) {in_week}" for n in range(len(rules))}
     per_rule = (
-        f"named_struct('fast_bars', {fast}, 'slow_bars', {slow},"
-        f" 'profit', {as_total(f'nvl(held[{n}], 0) * move')},"
+        f"named_struct('fast_bars', {fast}, 'slow_bars', {slow}, 'profit', {profits[n]},"
+        f" 'so_far', so_far_{n}, 'fall', peak_{n} - so_far_{n},"
         f" 'is_trade', nvl(held[{n}], 0) <> nvl(held_before[{n}], 0))"
         for n, (fast, slow) in enumerate(rules)
     )
-    return bars.repartition("root", "week").selectExpr(
-        "root", "week", "bar_time", f"inline(array({', '.join(per_rule)}))"
+    return (
+        bars.repartition("root", "week")
+        .select("*", *named(**so_far))
+        .select("*", *named(**peaks))
+        .selectExpr("root", "week", "bar_time", f"inline(array({', '.join(per_rule)}))")
     )

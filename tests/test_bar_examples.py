@@ -4,6 +4,7 @@ Each sits on the ties and boundaries of its rule. 6 January 2025 is a Monday.
 """
 
 import math
+import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -13,6 +14,7 @@ from pytest import approx
 from barwright.operators.backtest import crossover_backtest
 from barwright.operators.cleaning import clean_bars
 from tests.builders import bar, bronze_frame, rows_of, with_ids
+from tests.compare import plan_of
 
 NOON = datetime(2025, 1, 6, 12)
 MONDAY = NOON.date()
@@ -252,3 +254,30 @@ def test_a_rule_trades_on_the_bar_after_its_signal_and_ties_choose_the_shorter(s
         ("ES", 1, 2, 4, 0, -13, 13, True),
         ("ES", 1, 3, 3, 0, -7, 9, False),
     ]
+
+
+def test_a_backtest_sorts_each_bar_once_for_all_rules(spark):
+    bars = clean_bars(bronze_frame(spark, *series("ESH25", [10, 12, 15])))
+    sorts = re.findall(r"- Sort \[(.*)\]", plan_of(crossover_backtest(bars, MONDAY)))
+    sorts_of_bars = [keys for keys in sorts if "bar_time" in keys]
+    assert sorts_of_bars
+    assert not any("fast_bars" in keys for keys in sorts_of_bars)
+
+
+def test_a_backtest_takes_a_missing_root_missing_prices_repeats_and_no_bars(spark):
+    closes = map(Decimal, [10, 12, 15, 11, 11, 20, 18])
+    rows = [(None, time, close, close) for time, close in zip(weekdays(7), closes, strict=True)]
+    rows += [("NQ", time, None, None) for time in weekdays(7)]
+    rows += [("YM", NOON, Decimal(5), Decimal(5))] * 2
+    prices = "open_price decimal(28,6), close_price decimal(28,6)"
+    bars = spark.createDataFrame(rows, f"root string, bar_time timestamp_ntz, {prices}")
+
+    assert rows_of(crossover_backtest(bars, date(2025, 1, 8), [1], [2, 3])) == [
+        (None, 1, 2, 4, 0, -13, 13, True),
+        (None, 1, 3, 3, 0, -7, 9, False),
+        ("NQ", 1, 2, 0, 0, None, None, True),
+        ("NQ", 1, 3, 0, 0, None, None, False),
+        ("YM", 1, 2, 0, 0, 0, 0, True),
+        ("YM", 1, 3, 0, 0, 0, 0, False),
+    ]
+    assert crossover_backtest(bars.limit(0), MONDAY).isEmpty()
