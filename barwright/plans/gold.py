stream_five_minute_bars: let each merge tell gold which days changed

Symptom: After every batch, gold read the touched silver parts twice and computed its new rows twice.
Evidence: On 292,141 bronze rows, finding the changed buckets read 410,305 silver rows, both joins read that list again, and range partitioning repeated the last stage to sample it.
Fix: The merge stores the days that it already counts, in silver's merged_days; gold recomputes those days and rebalances by part, so nothing is sampled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1147 -> 944 s, shuffle 4.94 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 4.36 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5555 -> 4002 s, shuffle 29.46 -> 19.67 GB, spill 5.75 -> 0.00 GB, read 27.33 -> 26.20 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 1544 -> 805 MB; with hot keys, at 1 GB of input CPU 1164 -> 1022 s, shuffle 4.41 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 4.22 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barwright.functions.expressions import named
 from barwright.functions.prices import rollup
 from barwright.functions.times import bucket_start, trade_date
+from barwright.operators.chunked import DAY
 from barwright.operators.resampling import compare_daily_bars
 from barwright.plans.ingest import ingest_landing
 from barwright.plans.silver import BUILT_IN, refresh_silver
@@ -15,6 +16,7 @@ from barwright.plans.warehouse import (
     DAILY_BARS,
     FIVE_MINUTE_BARS,
     LAYOUT,
+    MERGED_DAYS,
     REPAIRED_BARS,
     SILVER_BARS,
     Layout,
@@ -41,14 +43,17 @@ class Rollup:
         """Add the period that each clean bar belongs to."""
         return bars.withColumn(self.period, F.expr(self.period_of_bar))
 
+    def with_day(self, rows: DataFrame) -> DataFrame:
+        """Add the trading day that each row of the table belongs to."""
+        return rows.withColumn("trade_date", F.expr(trade_date(self.period)))
+
     def compute(self, bars: DataFrame) -> DataFrame:
         """The table's rows for some clean bars."""
         return self.with_period(bars).groupBy(*self.keys).agg(*named(**rollup()))
 
     def arrange(self, rows: DataFrame, layout: Layout) -> DataFrame:
         """Rows of the table, cut into the same parts as the silver bars behind them."""
-        dated = rows.withColumn("trade_date", F.expr(trade_date(self.period)))
-        return layout.arrange(dated, self.period)
+        return layout.arrange(self.with_day(rows), self.period)
 
 
 DAILY = Rollup(DAILY_BARS, "trade_date", "trade_date")
@@ -67,9 +72,9 @@ def build_gold(warehouse: Warehouse, bars: DataFrame, target: Rollup = DAILY) ->
 
 
 def refresh_gold(warehouse: Warehouse, target: Rollup = DAILY) -> None:
-    """Recompute the periods in which silver has merged or repaired a bar since the last refresh.
+    """Recompute the contracts' days that silver has merged or repaired since the last refresh.
 
-    Each such period is summed up again from all its clean bars, so a correction can also lower
+    Each such day is summed up again from all its clean bars, so a correction can also lower
     a high. The layer's progress holds, per table, the silver version that it reflects.
     """
     silver, gold = warehouse.silver.snapshot(), warehouse.gold.snapshot()
@@ -81,20 +86,18 @@ def refresh_gold(warehouse: Warehouse, target: Rollup = DAILY) -> None:
         Scratch(warehouse.spark, warehouse.gold.folder.uri, "_scratch") as scratch,
         warehouse.gold.commit(gold) as commit,
     ):
-        if seen < silver.progress[BUILT_IN]:
+        if seen < silver.progress[BUILT_IN] or MERGED_DAYS.name not in silver.folders:
             parts, rows = None, target.compute(silver.read(SILVER_BARS))
         else:
             since = range(seen + 1, silver.version + 1)
             repaired = warehouse.silver.appended_by(REPAIRED_BARS, since)
             parts = silver.parts_written_after(SILVER_BARS, seen) | layout.parts_of(repaired)
-            bars = target.with_period(silver.read(SILVER_BARS, parts))
-            merged = bars.where(f"merged_in > {seen}").select(*target.keys)
-            periods = merged.union(target.with_period(repaired).select(*target.keys))
+            merged = warehouse.silver.appended_by(MERGED_DAYS, since)
             # Once they are stored Spark knows their size, and if it is small shuffles no bar.
-            touched = scratch.keep(periods.distinct())
-            fresh = target.compute(bars.join(touched, target.keys, "left_semi"))
-            kept = gold.read(target.table, parts).join(touched, target.keys, "left_anti")
-            rows = kept.unionByName(fresh)
+            touched = scratch.keep(merged.select(*DAY).union(repaired.select(*DAY)).distinct())
+            fresh = target.compute(silver.read(SILVER_BARS, parts).join(touched, DAY, "left_semi"))
+            kept = target.with_day(gold.read(target.table, parts)).join(touched, DAY, "left_anti")
+            rows = kept.select(*fresh.columns).unionByName(fresh)
         commit.replace_parts(target.table, target.arrange(rows, layout), parts)
         commit.progress[target.table.name] = silver.version
 

@@ -28,6 +28,7 @@ from barwright.plans.warehouse import (
     BRONZE_BARS,
     FLAWED_ROWS,
     LAYOUT,
+    MERGED_DAYS,
     MERGED_LOADS,
     REPAIRED_BARS,
     SILVER_BARS,
@@ -152,7 +153,8 @@ def _merge(commit: Commit, bronze: DataFrame, layout: Layout | None) -> None:
         return
 
     def merge() -> None:
-        incoming, sizes = _incoming(bronze, layout)
+        days = commit.append(MERGED_DAYS, possible_days(bronze))
+        incoming, sizes = _incoming(bronze, days, layout)
         parts = set(sizes) if layout == stored_layout else None
         stored = commit.base.read(SILVER_BARS, parts)
         stored_sizes, _ = _weigh(stored.groupBy(*DAY).agg(*named(n_rows="count(*)")), layout)
@@ -161,17 +163,18 @@ def _merge(commit: Commit, bronze: DataFrame, layout: Layout | None) -> None:
 
     set_aside = partial(commit.append, FLAWED_ROWS, flawed_rows(bronze))
     side_by_side(bronze.sparkSession, merge, set_aside)
-    if layout != stored_layout:
+    # Gold starts afresh after a new layout, and after merges that did not note their days.
+    if layout != stored_layout or MERGED_DAYS.name not in commit.base.folders:
         commit.progress |= {LAYOUT: asdict(layout), BUILT_IN: commit.version}
 
 
-def _incoming(bronze: DataFrame, layout: Layout) -> tuple[DataFrame, Counter[str]]:
-    """The sound rows, and about how many of them fall in each part that any can fall in.
+def _incoming(bronze: DataFrame, days: DataFrame, layout: Layout) -> tuple[DataFrame, Counter[str]]:
+    """The sound rows, and about how many of them fall in each part of their possible `days`.
 
     A contract's date has at most a bar per second. If one has more rows than a task should take,
     they are mostly copies, and reducing those first is worth a shuffle of its own.
     """
-    sizes, fullest_day = _weigh(possible_days(bronze), layout)
+    sizes, fullest_day = _weigh(days, layout)
     rows = sound_rows(bronze)
     return reduce_copies(rows) if fullest_day > ROWS_PER_TASK else rows, sizes
 
@@ -198,13 +201,14 @@ def _wants_other_layout(warehouse: Warehouse, silver: Snapshot) -> bool:
 
 def _write_anew(commit: Commit, bronze: DataFrame, layout: Layout) -> None:
     def build() -> None:
-        incoming, sizes = _incoming(bronze, layout)
+        incoming, sizes = _incoming(bronze, possible_days(bronze), layout)
         nothing = commit.base.read(SILVER_BARS, parts=())
         bars = _merged(nothing, incoming, commit.version, layout, sizes)
         commit.replace_parts(SILVER_BARS, bars, None)
 
     set_aside = partial(commit.replace, FLAWED_ROWS, flawed_rows(bronze))
     side_by_side(bronze.sparkSession, build, set_aside)
+    commit.create(MERGED_DAYS)
     commit.progress |= {LAYOUT: asdict(layout), BUILT_IN: commit.version}
 
 

@@ -87,6 +87,9 @@ FLAWED_ROWS = Table("flawed_rows", {**BRONZE_COLUMNS, "flaw": "string"})
 
 MERGED_LOADS = Table("merged_loads", {**LOAD_COLUMNS, "first_id": "bigint", "last_id": "bigint"})
 
+# The days on which a merge may have changed bars, as `possible_days` gives them.
+MERGED_DAYS = Table("merged_days", {"contract": "string", "trade_date": "date", "n_rows": "bigint"})
+
 # The bars that a withdrawn load had supplied, and that were restored from another or deleted.
 REPAIRED_BARS = Table(
     "repaired_bars",
@@ -138,15 +141,18 @@ class Layout:
         return {row.part for row in self.with_part(frame).select("part").distinct().collect()}
 
     def arrange(self, frame: DataFrame, order: str) -> DataFrame:
-        """Rows ready to be written, in even ranges that keep parts and contracts together."""
-        keys = ("part", "contract", order)
-        return self.with_part(frame).repartitionByRange(*keys).sortWithinPartitions(*keys)
+        """Rows ready to be written, sorted. Small parts share a task, and Spark splits large ones.
+
+        Cutting ranges instead would compute the frame twice, the first time to sample it.
+        """
+        by_part = self.with_part(frame).hint("rebalance", "part")
+        return by_part.sortWithinPartitions("part", "contract", order)
 
     def deal_out(self, frame: DataFrame, sizes: dict[str, int], rows_per_task: int) -> DataFrame:
         """Add `part` and `task`, and shuffle by that. `sizes` has the rough row count of each part.
 
         The parts are laid end to end and cut into even tasks, so small ones share a task and a
-        large one's days spread over many. Unlike `arrange`, this computes the frame only once.
+        large one's days spread over many. Unlike `arrange`, this keeps a day's rows together.
         """
         spark = frame.sparkSession
         *starts, total = accumulate(sizes.values(), initial=0)
