@@ -220,10 +220,10 @@ def _repair(commit: Commit, withdrawn: DataFrame, bronze: DataFrame, scratch: Sc
     """Choose each bar that a withdrawn row had a part in anew, from the rows left in `bronze`."""
     commit.remove(FLAWED_ROWS, withdrawn.select("id"), scan_filter(withdrawn.select(*LOAD_KEY)))
     touched = scratch.keep(sound_rows(withdrawn).select(*_BAR, "trade_date").distinct())
-    if touched.isEmpty():
-        return
     layout = Layout.stored_in(commit.progress)
     parts = layout.parts_of(touched)
+    if not parts:
+        return
     stored = commit.base.read(SILVER_BARS, parts)
     remaining = reduce_copies(sound_rows(rows_of_bars(bronze, touched)))
     rows = stored.limit(0).unionByName(remaining, allowMissingColumns=True)
@@ -235,6 +235,8 @@ def _repair(commit: Commit, withdrawn: DataFrame, bronze: DataFrame, scratch: Sc
     compared = before.join(chosen, [*_BAR, "trade_date"], "left").selectExpr(
         "*", "bronze_id <=> before.bronze_id AS is_same", "bronze_id IS NULL AS is_deleted"
     )
+    # Both writes need the comparison, and each would read the stored parts again to make it.
+    compared = scratch.keep(compared)
     renewed = compared.where("NOT is_deleted").withColumns(
         {
             "change": F.expr("if(is_same, before.change, 'RESTORED')"),
